@@ -1,0 +1,131 @@
+"""How customers come, stay and go, and which accounts belong together."""
+
+from datetime import date
+
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
+
+from tallymart.functions.money import cents
+from tallymart.functions.statuses import customer_status
+from tallymart.functions.times import utc_date, utc_month
+from tallymart.operators.components import connected_components
+from tallymart.operators.frames import union_all
+from tallymart.operators.joins import skew_join
+from tallymart.operators.lineage import materialize
+from tallymart.operators.sliced_window import SlicedWindow
+
+_CUSTOMER = ("customer_id", "customer_unique_id")
+
+
+def cohort_retention(orders: DataFrame, accounts: DataFrame) -> DataFrame:
+    """Of the persons who first bought in a month, how many bought in each later month.
+
+    Both windows run over one row per month, however much a person or a cohort buys.
+    """
+    purchases = orders.select("customer_id", utc_month("order_purchase_timestamp").alias("month"))
+    active = skew_join(purchases, accounts, "customer_id").select("customer_unique_id", "month").dropna().distinct()
+    counts = (
+        active.withColumn("cohort_month", F.min("month").over(Window.partitionBy("customer_unique_id")))
+        .groupBy("cohort_month", F.months_between("month", "cohort_month").cast("int").alias("months_since"))
+        .agg(F.count("*").alias("active_persons"))
+    )
+    # Everyone is active in their first month, so that is the cohort's largest count.
+    size = F.max("active_persons").over(Window.partitionBy("cohort_month"))
+    return counts.withColumns({"cohort_size": size, "retention": F.col("active_persons") / size})
+
+
+def status_moves_by_month(facts: DataFrame, end: date) -> DataFrame:
+    """On the first of each month through ``end``: the customers by their status then and a month before.
+
+    From one month with purchases to the next, a customer's status depends only on the last purchase
+    day and on whether there was just one order. Customers who agree in these are counted together
+    before the months are spelt out.
+    """
+    timeline = Window.partitionBy(*_CUSTOMER).orderBy("month")
+    before = timeline.rowsBetween(Window.unboundedPreceding, -1)
+    orders_before = F.sum("orders").over(before)
+    status_before = customer_status(orders_before, F.max("last_day").over(before), "month")
+    spells = (
+        facts.withColumn("day", utc_date("order_purchase_timestamp"))
+        .where(F.col("day") < end.replace(day=1))
+        .groupBy(*_CUSTOMER, F.trunc("day", "month").alias("month"))
+        .agg(F.count("*").alias("orders"), F.max("day").alias("last_day"))
+        .select(
+            "last_day",
+            F.add_months("month", 1).alias("first_month"),
+            F.coalesce(F.lead("month").over(timeline), F.lit(end.replace(day=1))).alias("last_month"),
+            F.least(F.sum("orders").over(timeline), F.lit(2)).alias("orders"),
+            F.when(orders_before.isNull(), "none").otherwise(status_before).alias("status_before"),
+        )
+    )
+    offset = F.col("offset")
+    as_of, month_before = F.add_months("first_month", offset), F.add_months("first_month", offset - 1)
+    previous = F.when(offset == 0, F.col("status_before")).otherwise(customer_status("orders", "last_day", month_before))
+    return (
+        spells.groupBy(*spells.columns)
+        .count()
+        .withColumn("offset", F.explode(F.sequence(F.lit(0), F.months_between("last_month", "first_month").cast("int"))))
+        .groupBy(
+            as_of.alias("as_of_date"),
+            previous.alias("previous_status"),
+            customer_status("orders", "last_day", as_of).alias("customer_status"),
+        )
+        .agg(F.sum("count").alias("customer_count"))
+    )
+
+
+def rfm_scores(summary: DataFrame, run_date: date, levels: int = 5) -> DataFrame:
+    """Score each dated customer from 1 to ``levels`` on recency, frequency and money spent.
+
+    A score tells in which part of the ranking the customer falls, going by how many customers are
+    strictly worse, so equal values get equal scores. The few values at which a score steps up are
+    found exactly from a histogram; the customers themselves are never sorted.
+    """
+    customers = materialize(
+        summary.where(F.isnotnull("last_order_date")).select(
+            *_CUSTOMER,
+            F.datediff(F.lit(run_date), utc_date("last_order_date")).alias("recency_days"),
+            "total_orders",
+            "total_lifetime_value",
+        )
+    )
+    merits = {
+        "recency_score": -F.col("recency_days"),
+        "frequency_score": F.col("total_orders"),
+        "monetary_score": cents("total_lifetime_value"),
+    }
+    histogram = customers.withColumns(merits).unpivot([], list(merits), "score", "merit").groupBy("score", "merit").count()
+    worst_first = SlicedWindow(["score"], ["merit"])
+    steps = (
+        worst_first.with_sums(worst_first.slice(histogram), count=F.col("count"))
+        .groupBy("score", F.expr(f"{levels} * (running_count - count) div total_count + 1").alias("level"))
+        .agg(F.min("merit").alias("least_merit"))
+        .collect()
+    )
+    scores = dict.fromkeys(merits, F.lit(1))
+    for score, level, least_merit in sorted(steps):
+        scores[score] = F.when(merits[score] >= least_merit, level).otherwise(scores[score])
+    return customers.withColumns(scores)
+
+
+def identity_groups(raw_customers: DataFrame) -> DataFrame:
+    """Group the accounts that are connected, through chains of any length, by shared person ids.
+
+    Each person is first stood in for by their least account. That settles nearly every group, and
+    leaves to the iterative search only the accounts that are listed under several persons.
+    """
+    listings = raw_customers.where(F.isnotnull("customer_id")).select(*_CUSTOMER)
+    persons = listings.dropna().groupBy("customer_unique_id").agg(F.min("customer_id").alias("anchor"))
+    anchored = materialize(skew_join(listings.distinct(), persons, "customer_unique_id", "left"))
+    accounts = anchored.groupBy("customer_id").agg(F.coalesce(F.min("anchor"), "customer_id").alias("node"))
+    merged = connected_components(skew_join(anchored, accounts, "customer_id").select("anchor", "node"))
+
+    # One row per account, and one without an account id per person.
+    person_rows = anchored.where(F.col("customer_id") == F.col("anchor")).select(F.col("anchor").alias("node"))
+    members = skew_join(union_all([accounts, person_rows]), merged, "node", "left").select(
+        "customer_id", F.coalesce("component", "node").alias("group_id")
+    )
+    sizes = members.groupBy("group_id").agg(
+        F.count("customer_id").alias("account_count"), F.count_if(F.isnull("customer_id")).alias("person_id_count")
+    )
+    return skew_join(members.where(F.isnotnull("customer_id")), sizes, "group_id")
