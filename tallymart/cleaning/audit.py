@@ -15,12 +15,12 @@ from tallymart.sources.schemas import RawTable
 from tallymart.sources.warehouse import Warehouse
 
 _RULES = {
-    schemas.ORDERS: cleaners.order_rules,
-    schemas.CUSTOMERS: cleaners.customer_rules,
-    schemas.ORDER_ITEMS: cleaners.item_rules,
-    schemas.PRODUCTS: cleaners.product_rules,
-    schemas.PAYMENTS: cleaners.payment_rules,
-    schemas.SELLERS: cleaners.seller_rules,
+    schemas.ORDERS: cleaners.ORDER_RULES,
+    schemas.CUSTOMERS: cleaners.CUSTOMER_RULES,
+    schemas.ORDER_ITEMS: cleaners.ITEM_RULES,
+    schemas.PRODUCTS: cleaners.PRODUCT_RULES,
+    schemas.PAYMENTS: cleaners.PAYMENT_RULES,
+    schemas.SELLERS: cleaners.SELLER_RULES,
 }
 
 
@@ -34,7 +34,7 @@ def rejected_rows(raw: RawExport, source: RawTable) -> DataFrame:
     rows = raw.read(source)
     if source == schemas.PRODUCTS:
         rows = cleaners.with_translation(rows, raw.read(schemas.CATEGORY_TRANSLATION))
-    return _RULES[source]().rejected(rows).select(*source.types, "outcome")
+    return _RULES[source].rejected(rows).select(*source.types, "outcome")
 
 
 def audit_cleaning(raw: RawExport, warehouse: Warehouse) -> DataFrame:

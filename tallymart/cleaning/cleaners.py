@@ -4,17 +4,16 @@ Ids are never altered: one in capitals or with a trailing space is another id. T
 spaces only.
 """
 
-from dataclasses import replace
-
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallymart.cleaning.rules import Rules
 from tallymart.config import STATE_CODES
-from tallymart.functions.money import amount, cents, clean_amount
-from tallymart.functions.times import parse_utc
+from tallymart.functions.money import amount, cents
+from tallymart.functions.parsing import utc_time, whole_cents
 from tallymart.operators.joins import skew_join
 from tallymart.sources import schemas
+from tallymart.sources.schemas import RawTable
 
 ORDER_TIMES = (
     "order_purchase_timestamp",
@@ -25,105 +24,88 @@ ORDER_TIMES = (
 )
 ORDER_COLUMNS = ("order_id", "customer_id", "order_status", *ORDER_TIMES)
 PAYMENT_COLUMNS = tuple(schemas.PAYMENTS.types)
+_STATES = ", ".join(f"'{code}'" for code in STATE_CODES)
+
+
+def _unchanged(table: RawTable) -> dict[str, str]:
+    return {name: name for name in table.types}
+
+
+# Orders get their names and types back. A time that cannot be read becomes null and the order stays.
+ORDER_RULES = Rules(
+    columns={
+        "order_id": "col0",
+        "customer_id": "col1",
+        "order_status": "lower(replace(col2, ' ', ''))",
+        **{name: utc_time(f"col{position}") for position, name in enumerate(ORDER_TIMES, start=3)},
+    },
+    checks={"null_key": "order_id IS NOT NULL", "header": "order_id <> 'order_id'"},
+    unique_by=["order_id"],
+)
+
+# The state is not trimmed and is checked last, so a person whose surviving row has a bad one is lost.
+CUSTOMER_RULES = Rules(
+    columns={
+        **_unchanged(schemas.CUSTOMERS),
+        "customer_zip_code_prefix": "coalesce(customer_zip_code_prefix, 0)",
+        "customer_city": "lower(trim(customer_city))",
+        "customer_state": "upper(customer_state)",
+    },
+    unique_by=["customer_unique_id"],
+    survivor_checks={"bad_state": f"customer_state IN ({_STATES})"},
+)
 
+# The state is trimmed and is checked first, so an account stays if any of its rows is valid.
+ACCOUNT_RULES = Rules(
+    columns={**CUSTOMER_RULES.columns, "customer_state": "upper(trim(customer_state))"},
+    checks={"null_key": "customer_id IS NOT NULL", **CUSTOMER_RULES.survivor_checks},
+    unique_by=["customer_id"],
+)
+
+# Each row is one unit sold, so repeated rows stay. So do free items.
+ITEM_RULES = Rules(
+    columns={
+        **_unchanged(schemas.ORDER_ITEMS),
+        "order_item_id": "string(order_item_id)",
+        "shipping_limit_date": utc_time("shipping_limit_date"),
+        "price": whole_cents("price"),
+        "freight_value": whole_cents("freight_value"),
+    },
+    checks={"bad_amount": "price >= 0"},
+)
+
+# These apply to the result of with_translation. A volume too large for 64 bits becomes null; a width
+# of 0 is multiplied in first, since it makes any area fit.
+PRODUCT_RULES = Rules(
+    columns={
+        **{name.replace("_lenght", "_length"): name for name in schemas.PRODUCTS.types},
+        "product_category_name_english": "product_category_name_english",
+        "product_dimension_cm3": """if(
+            product_width_cm = 0,
+            product_width_cm * product_length_cm * product_height_cm,
+            try_multiply(try_multiply(product_length_cm, product_height_cm), product_width_cm))""",
+    },
+    checks={"null_key": "product_id IS NOT NULL", "no_translation": "product_category_name_english IS NOT NULL"},
+)
+
+# Only rows that agree in every column are copies; one sequence number may be used twice.
+PAYMENT_RULES = Rules(
+    columns={**_unchanged(schemas.PAYMENTS), "payment_value": whole_cents("payment_value")},
+    checks={"null_key": "order_id IS NOT NULL", "bad_amount": "payment_value > 0"},
+    unique_by=PAYMENT_COLUMNS,
+)
 
-def _unchanged(*names: str) -> dict[str, Column]:
-    return {name: F.col(name) for name in names}
-
-
-def order_rules() -> Rules:
-    """Orders get their names and types back. A time that cannot be read becomes null and the order stays."""
-    return Rules(
-        columns={
-            "order_id": F.col("col0"),
-            "customer_id": F.col("col1"),
-            "order_status": F.lower(F.replace("col2", F.lit(" "))),
-            **{name: parse_utc(f"col{position}") for position, name in enumerate(ORDER_TIMES, start=3)},
-        },
-        checks={"null_key": F.col("order_id").isNotNull(), "header": F.col("order_id") != "order_id"},
-        unique_by=["order_id"],
-    )
-
-
-def customer_rules() -> Rules:
-    """The state is checked last and is not trimmed, so a person whose surviving row has a bad one is lost."""
-    return Rules(
-        columns={
-            **_unchanged("customer_id", "customer_unique_id"),
-            "customer_zip_code_prefix": F.zeroifnull("customer_zip_code_prefix"),
-            "customer_city": F.lower(F.trim("customer_city")),
-            "customer_state": F.upper("customer_state"),
-        },
-        unique_by=["customer_unique_id"],
-        survivor_checks={"bad_state": F.col("customer_state").isin(*STATE_CODES)},
-    )
-
-
-def account_rules() -> Rules:
-    """The state is trimmed and checked first, so an account stays if any of its rows is valid."""
-    per_person = customer_rules()
-    return replace(
-        per_person,
-        columns={**per_person.columns, "customer_state": F.upper(F.trim("customer_state"))},
-        checks={"null_key": F.col("customer_id").isNotNull(), **per_person.survivor_checks},
-        unique_by=["customer_id"],
-        survivor_checks={},
-    )
-
-
-def item_rules() -> Rules:
-    """Each row is one unit sold, so repeated rows stay. So do free items."""
-    return Rules(
-        columns={
-            "order_id": F.col("order_id"),
-            "order_item_id": F.col("order_item_id").cast("string"),
-            **_unchanged("product_id", "seller_id"),
-            "shipping_limit_date": parse_utc("shipping_limit_date"),
-            "price": clean_amount("price"),
-            "freight_value": clean_amount("freight_value"),
-        },
-        checks={"bad_amount": F.col("price") >= 0},
-    )
-
-
-def product_rules() -> Rules:
-    """Applies to the result of :func:`with_translation`. A volume too large for 64 bits becomes null."""
-    volume = F.try_multiply(F.try_multiply("product_length_cm", "product_height_cm"), "product_width_cm")
-    is_flat = (F.col("product_width_cm") == 0) & F.isnotnull("product_length_cm") & F.isnotnull("product_height_cm")
-    return Rules(
-        columns={
-            **{name.replace("_lenght", "_length"): F.col(name) for name in schemas.PRODUCTS.types},
-            "product_category_name_english": F.col("product_category_name_english"),
-            "product_dimension_cm3": F.when(is_flat, 0).otherwise(volume),
-        },
-        checks={
-            "null_key": F.col("product_id").isNotNull(),
-            "no_translation": F.col("product_category_name_english").isNotNull(),
-        },
-    )
-
-
-def payment_rules() -> Rules:
-    """Only rows that agree in every column are copies; one sequence number may be used twice."""
-    return Rules(
-        columns={**_unchanged(*PAYMENT_COLUMNS), "payment_value": clean_amount("payment_value")},
-        checks={"null_key": F.col("order_id").isNotNull(), "bad_amount": F.col("payment_value") > 0},
-        unique_by=PAYMENT_COLUMNS,
-    )
-
-
-def seller_rules() -> Rules:
-    """The state is checked on the row that survives, as for customers."""
-    return Rules(
-        columns={
-            **_unchanged("seller_id", "seller_zip_code_prefix"),
-            "seller_city": F.lower(F.trim("seller_city")),
-            "seller_state": F.upper(F.trim("seller_state")),
-        },
-        checks={"null_key": F.col("seller_id").isNotNull()},
-        unique_by=["seller_id"],
-        survivor_checks={"bad_state": F.col("seller_state").isin(*STATE_CODES)},
-    )
+# The state is checked on the row that survives, as for customers.
+SELLER_RULES = Rules(
+    columns={
+        **_unchanged(schemas.SELLERS),
+        "seller_city": "lower(trim(seller_city))",
+        "seller_state": "upper(trim(seller_state))",
+    },
+    checks={"null_key": "seller_id IS NOT NULL"},
+    unique_by=["seller_id"],
+    survivor_checks={"bad_state": f"seller_state IN ({_STATES})"},
+)
 
 
 def with_translation(raw_products: DataFrame, raw_translation: DataFrame) -> DataFrame:
@@ -139,47 +121,47 @@ def with_total_price(items: DataFrame) -> DataFrame:
 
 def clean_orders(raw: DataFrame) -> DataFrame:
     """One typed row per order, without header lines."""
-    return order_rules().kept(raw)
+    return ORDER_RULES.kept(raw)
 
 
 def clean_order_updates(raw: DataFrame) -> DataFrame:
     """Every version of an order from the daily drops, typed like the orders, repeats included."""
-    return order_rules().checked(raw, "exported_at", "drop_date")
+    return ORDER_RULES.checked(raw, "exported_at", "drop_date")
 
 
 def clean_customers(raw: DataFrame) -> DataFrame:
     """One row per person. Orders placed under the person's other accounts find no customer here."""
-    return customer_rules().kept(raw)
+    return CUSTOMER_RULES.kept(raw)
 
 
 def clean_accounts(raw: DataFrame) -> DataFrame:
     """One row per customer account, so that all of a person's orders keep their customer."""
-    return account_rules().kept(raw)
+    return ACCOUNT_RULES.kept(raw)
 
 
 def clean_order_items(raw: DataFrame) -> DataFrame:
     """The typed items that have a price of zero or more, with their total price."""
-    return with_total_price(item_rules().kept(raw))
+    return with_total_price(ITEM_RULES.kept(raw))
 
 
 def clean_products(raw: DataFrame, raw_translation: DataFrame) -> DataFrame:
     """The products whose category has an English name, with that name and their volume. Ids may repeat."""
-    return product_rules().kept(with_translation(raw, raw_translation))
+    return PRODUCT_RULES.kept(with_translation(raw, raw_translation))
 
 
 def clean_payments(raw: DataFrame) -> DataFrame:
     """The distinct payments that name an order and have a positive value."""
-    return payment_rules().kept(raw)
+    return PAYMENT_RULES.kept(raw)
 
 
 def clean_sellers(raw: DataFrame) -> DataFrame:
     """One row per seller in a valid state."""
-    return seller_rules().kept(raw)
+    return SELLER_RULES.kept(raw)
 
 
 def items_with_products(raw_items: DataFrame, products: DataFrame) -> DataFrame:
     """Typed items of any price, each beside every clean product row with its product id."""
-    return skew_join(item_rules().typed(raw_items), products, "product_id")
+    return skew_join(ITEM_RULES.typed(raw_items), products, "product_id")
 
 
 def product_categories(products: DataFrame) -> DataFrame:

@@ -3,15 +3,15 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallymart.cleaning.cleaners import PAYMENT_COLUMNS, payment_rules
-from tallymart.functions.text import csv_fields, parse_decimal, parse_integer
+from tallymart.cleaning.cleaners import PAYMENT_COLUMNS, PAYMENT_RULES
+from tallymart.functions.parsing import csv_fields, integer, plain_decimal
 from tallymart.operators.concurrent import concurrently
 from tallymart.operators.frames import union_all
 from tallymart.sources import layout, schemas
 from tallymart.sources.warehouse import Warehouse
 
 _ORIGIN = ("file_name", "line_no", "drop_date")
-_PARSERS = {"bigint": parse_integer, "double": parse_decimal, "string": lambda text: text}
+_PARSERS = {"bigint": integer, "double": plain_decimal, "string": str}
 
 
 def parse_payment_lines(lines: DataFrame) -> DataFrame:
@@ -19,23 +19,24 @@ def parse_payment_lines(lines: DataFrame) -> DataFrame:
 
     A line is valid if it has exactly the payment's fields, properly quoted, each empty or of its type.
     """
-    records = lines.where((F.col("line_no") != 1) & (F.col("line_text") != ""))
-    # Exploding a one-element array stops the optimiser from copying the split into every later filter.
-    split = records.select("*", F.explode(F.array(csv_fields("line_text"))).alias("fields"))
-    is_valid = F.array_size("fields").eqNullSafe(len(PAYMENT_COLUMNS))
-    values = {}
+    values, checks = [], [f"array_size(fields) <=> {len(PAYMENT_COLUMNS)}"]
     for position, (name, data_type) in enumerate(schemas.PAYMENTS.types.items()):
-        text = F.get("fields", position)
-        values[name] = _PARSERS[data_type](text)
-        is_valid &= text.isNull() | F.col(name).isNotNull()
-    parsed = split.withColumns(values).withColumn("is_valid", is_valid)
-    payment = [F.when(F.col("is_valid"), F.col(name)).alias(name) for name in PAYMENT_COLUMNS]
-    return parsed.select(*_ORIGIN, "line_text", "is_valid", *payment)
+        text = f"get(fields, {position})"
+        values.append(f"{_PARSERS[data_type](text)} AS {name}")
+        checks.append(f"({text} IS NULL OR {name} IS NOT NULL)")
+    return (
+        lines.where("line_no <> 1 AND line_text <> ''")
+        # Exploding a one-element array stops the optimiser from copying the split into every later filter.
+        .selectExpr("*", f"explode(array({csv_fields('line_text')})) AS fields")
+        .selectExpr("*", *values)
+        .selectExpr("*", f"{' AND '.join(checks)} AS is_valid")
+        .selectExpr(*_ORIGIN, "line_text", "is_valid", *[f"if(is_valid, {name}, NULL) AS {name}" for name in PAYMENT_COLUMNS])
+    )
 
 
 def clean_payment_lines(lines: DataFrame) -> DataFrame:
     """The files' payments that pass cleaning, with their ``drop_date``, repeats included."""
-    return payment_rules().checked(parse_payment_lines(lines), "drop_date")
+    return PAYMENT_RULES.checked(parse_payment_lines(lines), "drop_date")
 
 
 def ingest_payment_lines(lines: DataFrame, warehouse: Warehouse) -> DataFrame:

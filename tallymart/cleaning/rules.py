@@ -11,23 +11,23 @@ from tallymart.operators.dedupe import flag_least, keep_least
 
 @dataclass(frozen=True)
 class Rules:
-    """The steps of cleaning, in the order in which they apply.
+    """The steps of cleaning as Spark SQL expressions, in the order in which they apply.
 
     Attributes:
-        columns: each clean column as an expression over the raw ones.
-        checks: conditions that a row must meet, under the outcome given to a row that does not.
+        columns: each clean column in terms of the raw ones.
+        checks: conditions on the clean columns, each under the outcome given to a row that fails it.
         unique_by: columns for which only the least row is kept.
         survivor_checks: like ``checks``, but applied to the rows left after de-duplication.
     """
 
-    columns: Mapping[str, Column]
-    checks: Mapping[str, Column] = field(default_factory=dict)
+    columns: Mapping[str, str]
+    checks: Mapping[str, str] = field(default_factory=dict)
     unique_by: Sequence[str] = ()
-    survivor_checks: Mapping[str, Column] = field(default_factory=dict)
+    survivor_checks: Mapping[str, str] = field(default_factory=dict)
 
-    def typed(self, raw: DataFrame, *carried: Column | str) -> DataFrame:
+    def typed(self, raw: DataFrame, *carried: str) -> DataFrame:
         """Every raw row in its clean form, followed by the ``carried`` raw columns."""
-        return raw.select(*[value.alias(name) for name, value in self.columns.items()], *carried)
+        return raw.selectExpr(*[f"{value} AS {name}" for name, value in self.columns.items()], *carried)
 
     def checked(self, raw: DataFrame, *carried: str) -> DataFrame:
         """The typed rows that pass the checks, repeats included. This also works on a stream."""
@@ -42,21 +42,19 @@ class Rules:
 
     def rejected(self, raw: DataFrame) -> DataFrame:
         """Every raw row that is not in the clean table, with the first ``outcome`` that applies."""
-        rows = self.typed(raw, F.struct(*raw.columns).alias("raw")).withColumn("outcome", _first_failure(self.checks))
+        rows = self.typed(raw, "struct(*) AS raw").withColumn("outcome", _first_failure(self.checks))
         if self.unique_by:
             order = [F.asc_nulls_last(name) for name in [*self.columns, "raw"]]
             rows = flag_least(rows, ["outcome", *self.unique_by], order, "survives")
             rows = rows.withColumn("outcome", F.coalesce("outcome", F.when(~F.col("survives"), "duplicate")))
         outcome = F.coalesce("outcome", _first_failure(self.survivor_checks))
-        return rows.select("raw.*", outcome.alias("outcome")).where(F.col("outcome").isNotNull())
+        return rows.select("raw.*", outcome.alias("outcome")).where(F.isnotnull("outcome"))
 
 
-def _passing(rows: DataFrame, checks: Mapping[str, Column]) -> DataFrame:
-    for condition in checks.values():
-        rows = rows.where(condition)
-    return rows
+def _passing(rows: DataFrame, checks: Mapping[str, str]) -> DataFrame:
+    return rows.where(" AND ".join(f"({condition})" for condition in checks.values())) if checks else rows
 
 
-def _first_failure(checks: Mapping[str, Column]) -> Column:
-    failures = [F.when(condition, None).otherwise(outcome) for outcome, condition in checks.items()]
-    return F.coalesce(*failures, F.lit(None).cast("string"))
+def _first_failure(checks: Mapping[str, str]) -> Column:
+    failures = [f"if({condition}, NULL, '{outcome}')" for outcome, condition in checks.items()]
+    return F.expr(f"coalesce({', '.join([*failures, 'string(NULL)'])})")

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallymart.cleaning.export import CleanExport
-from tallymart.drops.orders import newest_version
+from tallymart.drops.orders import newest_by_drop
 from tallymart.drops.payments import first_arrivals
 from tallymart.functions.times import as_utc, midnight
 from tallymart.operators.frames import union_all
@@ -41,13 +41,8 @@ def findings_by_drop(clean: CleanExport) -> DataFrame:
     payments = first_arrivals(clean.payments, clean.payment_updates)
     entries = union_all([item_entries(clean.items), payment_entries(payments, payments.first_drop_date.alias("drop_date"))])
     money = entries.groupBy(*key).agg(*[F.sum(name).alias(name) for name in entries.columns if name not in key])
-    updated = (
-        clean.order_updates.groupBy(*key)
-        .agg(newest_version().alias("newest"))
-        .select(*key, F.min("newest").over(so_far)["order_status"].alias("order_status"))
-    )
     # The struct tells a version without a status from a row that is no version at all.
-    versions = union_all([clean.orders, updated]).select(
+    versions = union_all([clean.orders, newest_by_drop(clean.order_updates)]).select(
         *key, F.struct("order_status").alias("version"), F.lit(1).alias("order_rows")
     )
     rolled = union_all([money, versions]).select(

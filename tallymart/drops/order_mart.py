@@ -1,71 +1,69 @@
 """An order mart that follows the daily drops instead of being rebuilt."""
 
-from __future__ import annotations
-
-from dataclasses import dataclass
+from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
 
 from tallymart.cleaning.export import CleanExport
-from tallymart.drops.orders import open_orders_table, upsert_order_drop
-from tallymart.drops.payments import merge_payment_drop, open_payments_table
-from tallymart.drops.schedule import drop_days
-from tallymart.marts.orders import facts_from_contents, order_contents
+from tallymart.drops.orders import VERSION_COLUMNS, upsert_order_drops
+from tallymart.drops.payments import merge_payment_drops
+from tallymart.drops.schedule import commit_drops, pending_days
+from tallymart.functions.money import cents
+from tallymart.marts.orders import facts_from_totals, order_contents
+from tallymart.marts.totals import paid_by_order
 from tallymart.operators.concurrent import concurrently
-from tallymart.operators.joins import keys_of, skew_join
-from tallymart.sources.batch_table import BatchTable
+from tallymart.operators.frames import union_all
+from tallymart.operators.joins import with_match
+from tallymart.sources.batch_table import CLEARED, BatchTable
+
 
+def refresh_order_mart(root: str, clean: CleanExport, days: Sequence[date], run_date: date) -> BatchTable:
+    """Take the mart in ``<root>/order_facts`` through these days' drops, building it first if it is new.
 
-@dataclass(frozen=True)
-class LiveOrderMart:
-    """The stored mart, with the four stored tables from which its rows are computed."""
+    Each drop replaces the rows of just the orders that it touches, so rows appear, change and vanish.
+    The tables that the mart is computed from are kept beside it and brought up to date first. Every
+    table knows its own drops, so an interrupted refresh goes on from where each had got to.
+    """
+    orders, payments, customers, contents = concurrently(
+        clean.orders.sparkSession,
+        lambda: upsert_order_drops(f"{root}/orders", clean.orders, clean.order_updates, days),
+        lambda: merge_payment_drops(f"{root}/payments", clean.payments, clean.payment_updates, days),
+        lambda: BatchTable.open(f"{root}/customers", clean.customers).read(),
+        lambda: BatchTable.open(f"{root}/order_contents", order_contents(clean.items)).read(),
+    )
+    exported = orders.read_initial().join(paid_by_order(payments.read_initial()), "order_id")
+    mart = BatchTable.open(f"{root}/order_facts", facts_from_totals(exported, contents, customers, run_date), ["order_id"])
 
-    orders: BatchTable
-    customers: BatchTable
-    contents: BatchTable
-    payments: BatchTable
-    facts: BatchTable
-    run_date: date
+    if pending := pending_days(mart, days):
+        versions, new_payments = (_changes_by_drop(table, pending) for table in (orders, payments))
+        touched = union_all(rows.select("order_id", "drop_date") for rows in (versions, new_payments))
+        earlier = [with_match(table.read(before=pending[0]), touched, "order_id") for table in (orders, payments)]
+        paid_orders = _roll_forward(union_all([earlier[0], versions]), union_all([earlier[1], new_payments]))
+        rows = facts_from_totals(paid_orders, contents, customers, run_date, "drop_date")
+        commit_drops(mart, union_all([rows, touched.distinct().withColumn(CLEARED, F.lit(True))]), pending)
+    return mart
 
-    @classmethod
-    def open(cls, root: str, clean: CleanExport, run_date: date) -> LiveOrderMart:
-        """Open the tables under ``root``, building from the full export those that are not there yet."""
-        inputs = concurrently(
-            clean.orders.sparkSession,
-            lambda: open_orders_table(f"{root}/orders", clean.orders),
-            lambda: BatchTable.open(f"{root}/customers", clean.customers),
-            lambda: BatchTable.open(f"{root}/order_contents", order_contents(clean.items)),
-            lambda: open_payments_table(f"{root}/payments", clean.payments),
-        )
-        facts = facts_from_contents(*[table.read() for table in inputs], run_date)
-        return cls(*inputs, BatchTable.open(f"{root}/order_facts", facts, key=["order_id"]), run_date)
 
-    def apply_drop(self, order_updates: DataFrame, payment_updates: DataFrame, day: date) -> None:
-        """Merge a day's orders and payments, then recompute the mart rows of just the orders they touch.
+def _changes_by_drop(table: BatchTable, days: Sequence[date]) -> DataFrame:
+    return table.read_changes(days).withColumn("drop_date", F.to_date("label")).drop("label")
 
-        The mart commits last, so a drop that was interrupted is taken up again at the step it reached.
-        """
-        if self.facts.has(day):
-            return
-        concurrently(
-            self.facts.spark,
-            lambda: upsert_order_drop(self.orders, order_updates, day),
-            lambda: merge_payment_drop(self.payments, payment_updates, day),
-        )
-        changes = [table.read_changes(day).select("order_id") for table in (self.orders, self.payments)]
-        touched = keys_of(DataFrame.union(*changes), "order_id")
-        orders, contents, payments = (
-            skew_join(table.read(), touched, "order_id", "left_semi")
-            for table in (self.orders, self.contents, self.payments)
-        )
-        rows = facts_from_contents(orders, self.customers.read(), contents, payments, self.run_date)
-        self.facts.apply(day, rows, cleared=touched)
 
+def _roll_forward(versions: DataFrame, payments: DataFrame) -> DataFrame:
+    """Each order that exists and has payments after a drop that touched it, with its ``paid_cents`` by then.
 
-def refresh_order_mart(root: str, clean: CleanExport, run_date: date) -> DataFrame:
-    """Bring the mart under ``root`` up to date with every drop, in date order, and return it."""
-    mart = LiveOrderMart.open(root, clean, run_date)
-    for day in drop_days(clean.drop_dates):
-        mart.apply_drop(clean.order_updates, clean.payment_updates, day)
-    return mart.facts.read()
+    Rows without a ``drop_date`` are the state before the first drop. The window has one row per drop at most.
+    """
+    events = union_all(
+        [
+            versions.select("order_id", "drop_date", F.struct(*VERSION_COLUMNS).alias("version")),
+            payments.select("order_id", "drop_date", cents("payment_value").alias("paid")),
+        ]
+    )
+    so_far = Window.partitionBy("order_id").orderBy("drop_date")
+    states = events.groupBy("order_id", "drop_date").agg(
+        F.last(F.first("version", ignorenulls=True), ignorenulls=True).over(so_far).alias("version"),
+        F.sum(F.sum("paid")).over(so_far).alias("paid_cents"),
+    )
+    return states.dropna().select("order_id", "drop_date", "version.*", "paid_cents")

@@ -1,12 +1,13 @@
 """Later versions of orders: the current one of each order, and the history of its status."""
 
+from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallymart.cleaning.cleaners import ORDER_COLUMNS
-from tallymart.drops.schedule import drop_days
+from tallymart.drops.schedule import commit_drops, pending_days
 from tallymart.operators.dedupe import ordered_row
 from tallymart.operators.frames import union_all
 from tallymart.operators.joins import keys_of
@@ -18,7 +19,7 @@ VERSION_COLUMNS = (*ORDER_COLUMNS[1:], "exported_at")
 
 def newest_version() -> Column:
     """Aggregate: the whole version that was exported last, as a struct. Of tied versions the least wins."""
-    return F.min(ordered_row(VERSION_COLUMNS, (-F.unix_micros("exported_at")).alias("age")))
+    return F.min(ordered_row(VERSION_COLUMNS, "-unix_micros(exported_at) AS age"))
 
 
 def version_columns(version: str) -> list[str]:
@@ -26,28 +27,29 @@ def version_columns(version: str) -> list[str]:
     return [f"{version}.{name}" for name in VERSION_COLUMNS]
 
 
-def open_orders_table(path: str, orders: DataFrame) -> BatchTable:
-    """The stored orders, started from the clean ``orders`` if need be. Their ``exported_at`` is null."""
-    return BatchTable.open(path, orders.withColumn("exported_at", F.lit(None).cast("timestamp")), key=["order_id"])
+def newest_by_drop(versions: DataFrame) -> DataFrame:
+    """For each order and each ``drop_date`` among its versions: the newest version known after that drop.
 
+    Versions are reduced to one per drop first, so the window stays short however many an order has.
+    """
+    newest = F.min(newest_version()).over(Window.partitionBy("order_id").orderBy("drop_date"))
+    by_drop = versions.groupBy("order_id", "drop_date").agg(newest.alias("newest"))
+    return by_drop.select("order_id", *version_columns("newest"), "drop_date")
 
-def upsert_order_drop(table: BatchTable, updates: DataFrame, day: date) -> None:
-    """Merge one day's versions, unless that was done before. A version older than the stored one loses."""
-    if table.has(day):
-        return
-    arrived = updates.where(F.col("drop_date") == day).drop("drop_date")
-    # Rows of the full export lose to any update, so only those that were updated before compete.
-    rivals = table.read().where(F.isnotnull("exported_at")).join(keys_of(arrived, "order_id"), "order_id", "left_semi")
-    winners = arrived.unionByName(rivals).groupBy("order_id").agg(newest_version().alias("newest"))
-    table.apply(day, winners.select("order_id", *version_columns("newest")))
 
+def upsert_order_drops(path: str, orders: DataFrame, updates: DataFrame, days: Sequence[date]) -> BatchTable:
+    """Upsert these days' drops into the table at ``path``. A version older than the stored one changes nothing.
 
-def upsert_order_drops(path: str, orders: DataFrame, updates: DataFrame) -> DataFrame:
-    """Bring the orders table at ``path`` up to date with every drop, and return it."""
-    table = open_orders_table(path, orders)
-    for day in drop_days(updates):
-        upsert_order_drop(table, updates, day)
-    return table.read()
+    A new table starts from the clean ``orders``, with a null ``exported_at``. Drops that were merged
+    before are passed over.
+    """
+    table = BatchTable.open(path, orders.withColumn("exported_at", F.lit(None).cast("timestamp")), ["order_id"])
+    if pending := pending_days(table, days):
+        arrived = updates.where(F.col("drop_date").isin(pending))
+        # Rows of the full export lose to any update, so only those that were updated before compete.
+        rivals = table.read().where(F.isnotnull("exported_at")).join(keys_of(arrived, "order_id"), "order_id", "left_semi")
+        commit_drops(table, newest_by_drop(union_all([rivals, arrived])).dropna(subset="drop_date"), pending)
+    return table
 
 
 def status_history(orders: DataFrame, updates: DataFrame) -> DataFrame:

@@ -1,12 +1,13 @@
 """Payments from the daily files, merged so that one sent again is never counted twice."""
 
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallymart.cleaning.cleaners import PAYMENT_COLUMNS
-from tallymart.drops.schedule import drop_days
+from tallymart.drops.schedule import commit_drops, pending_days
 from tallymart.operators.frames import union_all
 from tallymart.operators.joins import with_match
 from tallymart.sources.batch_table import BatchTable
@@ -19,23 +20,14 @@ def first_arrivals(known: DataFrame, updates: DataFrame) -> DataFrame:
     return arrivals.groupBy(*PAYMENT_COLUMNS).agg(first_drop.alias("first_drop_date"))
 
 
-def open_payments_table(path: str, payments: DataFrame) -> BatchTable:
-    """The stored payments, started from the clean ``payments`` if need be."""
-    return BatchTable.open(path, payments.withColumn("first_drop_date", F.lit(None).cast("date")))
+def merge_payment_drops(path: str, payments: DataFrame, updates: DataFrame, days: Sequence[date]) -> BatchTable:
+    """Insert the payments of these days' drops that the table at ``path`` lacks; nothing is updated or deleted.
 
-
-def merge_payment_drop(table: BatchTable, updates: DataFrame, day: date) -> None:
-    """Insert one day's payments that the table lacks, unless that was done before."""
-    if table.has(day):
-        return
-    arrived = updates.where(F.col("drop_date") == day)
-    known = with_match(table.read(), arrived, "order_id")
-    table.apply(day, first_arrivals(known, arrived).where(F.isnotnull("first_drop_date")))
-
-
-def merge_payment_drops(path: str, payments: DataFrame, updates: DataFrame) -> DataFrame:
-    """Bring the payments table at ``path`` up to date with every drop, in date order, and return it."""
-    table = open_payments_table(path, payments)
-    for day in drop_days(updates):
-        merge_payment_drop(table, updates, day)
-    return table.read()
+    A new table starts from the clean ``payments``. Drops that were merged before are passed over.
+    """
+    table = BatchTable.open(path, payments.withColumn("first_drop_date", F.lit(None).cast("date")))
+    if pending := pending_days(table, days):
+        arrived = updates.where(F.col("drop_date").isin(pending))
+        new = first_arrivals(with_match(table.read(), arrived, "order_id"), arrived).dropna(subset="first_drop_date")
+        commit_drops(table, new.withColumn("drop_date", F.col("first_drop_date")), pending)
+    return table

@@ -10,26 +10,30 @@ from tallymart.drops import issues
 from tallymart.drops.order_mart import refresh_order_mart
 from tallymart.drops.orders import status_history, upsert_order_drops
 from tallymart.drops.payments import merge_payment_drops
+from tallymart.drops.schedule import drop_days
 from tallymart.operators.lineage import scratch_folder
-from tallymart.sources import layout
+from tallymart.sources import layout, schemas
 from tallymart.sources.warehouse import Warehouse
 
 
 def orders_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The newest version of every order after all drops."""
     clean = CleanExport.from_parquet(spark, data_dir)
-    return upsert_order_drops(scratch_folder(spark, "orders"), clean.orders, clean.order_updates)
+    path, days = scratch_folder(spark, "orders"), drop_days(clean.order_updates)
+    return upsert_order_drops(path, clean.orders, clean.order_updates, days).read()
 
 
 def payments_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every distinct payment after all drops, with the drop that first brought it."""
     clean = CleanExport.from_parquet(spark, data_dir)
-    return merge_payment_drops(scratch_folder(spark, "payments"), clean.payments, clean.payment_updates)
+    path, days = scratch_folder(spark, "payments"), drop_days(clean.raw.read(schemas.PAYMENT_LINES))
+    return merge_payment_drops(path, clean.payments, clean.payment_updates, days).read()
 
 
 def order_facts_refresh(spark: SparkSession, data_dir: str, run_date: date = EXPORT_DATE) -> DataFrame:
     """The order mart after it has followed all drops."""
-    return refresh_order_mart(scratch_folder(spark, "order-mart"), CleanExport.from_parquet(spark, data_dir), run_date)
+    clean = CleanExport.from_parquet(spark, data_dir)
+    return refresh_order_mart(scratch_folder(spark, "order-mart"), clean, drop_days(clean.drop_dates), run_date).read()
 
 
 def order_status_history(spark: SparkSession, data_dir: str) -> DataFrame:

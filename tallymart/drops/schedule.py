@@ -1,10 +1,33 @@
-"""Which drops there are."""
+"""Taking a table through the drops that it has yet to see.
 
+Looking rows up in a large stored table is the costly part of a merge. So the changes of all pending drops
+are worked out in one pass over it, each on top of those before, and then committed drop by drop. Catching
+up on a week costs about as much as one day, and the table still passes through the state of every day.
+"""
+
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from tallymart.operators.lineage import materialize_by
+from tallymart.sources.batch_table import BatchTable
 
 
 def drop_days(rows: DataFrame) -> list[date]:
     """The distinct values of ``drop_date`` in order: a short list, with one entry per day at most."""
     return sorted(day for (day,) in rows.select("drop_date").distinct().collect())
+
+
+def pending_days(table: BatchTable, days: Sequence[date]) -> list[date]:
+    """The days whose drop the table has not committed."""
+    committed = table.labels()
+    return sorted(day for day in days if str(day) not in committed)
+
+
+def commit_drops(table: BatchTable, changes: DataFrame, days: Sequence[date]) -> None:
+    """Commit the ``changes`` of each ``drop_date`` as one batch, labelled with the date."""
+    staged = materialize_by(changes, "drop_date")
+    for day in days:
+        table.apply(day, staged.where(F.col("drop_date") == day).drop("drop_date"))

@@ -5,5 +5,5 @@ from pyspark.sql import functions as F
 
 
 def column(value: Column | str) -> Column:
-    """Accept a column or its name, as Spark's own functions do."""
-    return F.col(value) if isinstance(value, str) else value
+    """Accept a column, its name or a SQL expression."""
+    return F.expr(value) if isinstance(value, str) else value

@@ -9,18 +9,6 @@ from pyspark.sql import functions as F
 
 from tallymart.functions import column
 
-# The least magnitude that rounds to a trillion.
-_IMPLAUSIBLE = 999_999_999_999.995
-
-
-def clean_amount(raw: Column | str) -> Column:
-    """Round half up to cents. NaN and magnitudes of a trillion or more become null."""
-    raw = column(raw)
-    # round() goes through a decimal, so spare it the amounts that are whole cents already.
-    rounded = F.when(F.rint(raw * 100) / 100 == raw, raw).otherwise(F.round(raw, 2))
-    # Spark orders NaN above every number, and adding zero turns -0.0 into 0.0.
-    return F.when(F.abs(raw) < _IMPLAUSIBLE, rounded + 0.0)
-
 
 def cents(clean: Column | str) -> Column:
     """The exact number of cents in a clean amount."""

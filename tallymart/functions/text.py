@@ -1,40 +1,8 @@
-"""Text helpers: strict CSV fields and accent folding."""
+"""Text comparison that Spark has no function for."""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tallymart.functions import column
-
-# One field by RFC 4180. The quantifiers are possessive, so a long broken line costs linear time.
-_CSV_FIELD = r'(?:"[^"]*+(?:""[^"]*+)*+"|[^",]*+)'
-_INTEGER = r"\A-?\d++\z"
-_PLAIN_DECIMAL = r"\A-?\d++(?:\.\d++)?\z"
-
-
-def csv_fields(line: Column | str) -> Column:
-    """The fields of a CSV line, empty ones as null; null if the line is not properly quoted.
-
-    Spark's ``from_csv`` repairs stray quotes silently, which would let a damaged line pass.
-    """
-    ended = F.concat(column(line), F.lit(","))
-    fields = F.transform(F.regexp_extract_all(ended, F.lit(f"({_CSV_FIELD}),")), _unquote)
-    return F.when(ended.rlike(rf"\A(?:{_CSV_FIELD},)++\z"), fields)
-
-
-def _unquote(field: Column) -> Column:
-    inside = F.replace(F.substring(field, 2, F.length(field) - 2), F.lit('""'), F.lit('"'))
-    return F.when(field.isin("", '""'), None).when(field.startswith('"'), inside).otherwise(field)
-
-
-def parse_integer(text: Column) -> Column:
-    """Digits with an optional minus as a 64-bit integer; null for anything else."""
-    return F.when(text.rlike(_INTEGER), text.try_cast("bigint"))
-
-
-def parse_decimal(text: Column) -> Column:
-    """A plain decimal number as a double; null for exponents, decimal commas, padding and words."""
-    return F.when(text.rlike(_PLAIN_DECIMAL), text.try_cast("double"))
-
 
 def fold_accents(text: Column | str) -> Column:
     """Decompose the text canonically and drop its combining marks.

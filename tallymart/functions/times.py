@@ -7,19 +7,10 @@ from pyspark.sql import functions as F
 
 from tallymart.functions import column
 
-_TIME_TEXT = r"\A(?!0000)\d{4}-\d\d-\d\d \d\d:\d\d:\d\d\z"
 SECONDS_PER_HOUR = 3_600
 SECONDS_PER_DAY = 86_400
 
 
-def parse_utc(text: Column | str) -> Column:
-    """Read ``yyyy-MM-dd HH:mm:ss`` as UTC. Other text and impossible times become null."""
-    text = column(text)
-    # The cast is twice as fast as a format string but lenient, so the pattern checks the form.
-    since_epoch = text.try_cast("timestamp_ntz") - F.expr("timestamp_ntz'1970-01-01'")
-    return F.when(text.rlike(_TIME_TEXT), F.timestamp_seconds(since_epoch.cast("bigint")))
-
-
 def utc_date(time: Column | str) -> Column:
     """The day on which a timestamp falls."""
     return F.date_from_unix_date(F.floor(F.unix_seconds(time) / SECONDS_PER_DAY).cast("int"))

@@ -21,7 +21,7 @@ def customer_summary_strict(strict_facts: DataFrame, run_date: date) -> DataFram
     purchased = F.col("order_purchase_timestamp")
     latest_first = F.struct(purchased.isNull(), -F.unix_micros(purchased), "order_id", "customer_state")
     history = (
-        strict_facts.where(F.col("customer_unique_id").isNotNull())
+        strict_facts.where(F.isnotnull("customer_unique_id"))
         .groupBy("customer_unique_id")
         .agg(
             F.min(latest_first)["customer_state"].alias("customer_state"),

@@ -41,15 +41,15 @@ def order_facts(
     ``year`` and ``month`` are those of the run. Each partition of the stored mart is therefore a whole
     snapshot: read one, never add them up.
     """
-    return facts_from_contents(orders, customers, order_contents(items), payments, run_date)
+    paid_orders = orders.join(paid_by_order(payments), "order_id")
+    return facts_from_totals(paid_orders, order_contents(items), customers, run_date)
 
 
-def facts_from_contents(
-    orders: DataFrame, customers: DataFrame, contents: DataFrame, payments: DataFrame, run_date: date
+def facts_from_totals(
+    paid_orders: DataFrame, contents: DataFrame, customers: DataFrame, run_date: date, *carried: str
 ) -> DataFrame:
-    """:func:`order_facts` for a caller that keeps :func:`order_contents` stored."""
-    settled = orders.join(contents, "order_id").join(paid_by_order(payments), "order_id")
-    return _facts(skew_join(settled, customers, "customer_id"), F.lit(run_date))
+    """:func:`order_facts` from orders that have their ``paid_cents``, and from :func:`order_contents`."""
+    return _facts(skew_join(paid_orders.join(contents, "order_id"), customers, "customer_id"), F.lit(run_date), *carried)
 
 
 def order_facts_strict(orders: DataFrame, accounts: DataFrame, items: DataFrame, payments: DataFrame) -> DataFrame:
@@ -68,7 +68,7 @@ def is_late() -> Column:
     return utc_date("order_delivered_customer_date") > utc_date("order_estimated_delivery_date")
 
 
-def _facts(joined: DataFrame, partition_day: Column) -> DataFrame:
+def _facts(joined: DataFrame, partition_day: Column, *carried: str) -> DataFrame:
     return joined.select(
         *_HEADER,
         amount("owed_cents").alias("order_calculated_total"),
@@ -79,6 +79,7 @@ def _facts(joined: DataFrame, partition_day: Column) -> DataFrame:
         days_to_delivery().alias("days_to_delivery"),
         F.year(partition_day).alias("year"),
         F.month(partition_day).alias("month"),
+        *carried,
     )
 
 

@@ -13,13 +13,13 @@ from tallymart.operators.frames import union_all
 
 def owed_by_order(items: DataFrame, *more: Column) -> DataFrame:
     """``owed_cents`` per order id, null if none of its items has a total, and ``more`` aggregates."""
-    named = items.where(F.col("order_id").isNotNull())
+    named = items.where(F.isnotnull("order_id"))
     return named.groupBy("order_id").agg(F.sum(cents("total_price")).alias("owed_cents"), *more)
 
 
 def paid_by_order(payments: DataFrame, *more: Column) -> DataFrame:
     """``paid_cents`` per order id, and ``more`` aggregates."""
-    named = payments.where(F.col("order_id").isNotNull())
+    named = payments.where(F.isnotnull("order_id"))
     return named.groupBy("order_id").agg(F.sum(cents("payment_value")).alias("paid_cents"), *more)
 
 
@@ -32,7 +32,7 @@ def balances(items: DataFrame, payments: DataFrame) -> DataFrame:
         ]
     )
     return (
-        entries.where(F.col("order_id").isNotNull())
+        entries.where(F.isnotnull("order_id"))
         .groupBy("order_id")
         .agg(F.sum("owed").alias("owed_cents"), F.sum("paid").alias("paid_cents"))
     )

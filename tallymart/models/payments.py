@@ -6,7 +6,7 @@ from collections import defaultdict
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallymart.cleaning.cleaners import payment_rules
+from tallymart.cleaning.cleaners import PAYMENT_RULES
 from tallymart.functions.money import amount, cents
 from tallymart.functions.statuses import is_mismatch
 from tallymart.marts.totals import owed_by_order, paid_by_order
@@ -53,7 +53,7 @@ def score_payment_anomalies(orders: DataFrame, items: DataFrame, raw_payments: D
 def _payment_profiles(raw_payments: DataFrame) -> DataFrame:
     value, installments = cents("payment_value"), F.col("payment_installments")
     return paid_by_order(
-        payment_rules().typed(raw_payments),
+        PAYMENT_RULES.typed(raw_payments),
         F.count("*").alias("payment_count"),
         F.max("payment_sequential").alias("last_number"),
         F.count_if(value > 0).alias("positive"),

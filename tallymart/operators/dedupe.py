@@ -6,10 +6,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def ordered_row(columns: Sequence[str], *leading: Column) -> Column:
-    """A struct of the columns that sorts by ``leading``, then column by column with nulls last."""
-    fields = [field for name in columns for field in (F.isnull(name).alias(f"{name}_is_null"), F.col(name))]
-    return F.struct(*leading, *fields)
+def ordered_row(columns: Sequence[str], *leading: str) -> Column:
+    """A struct of the columns that sorts by the ``leading`` SQL, then column by column with nulls last."""
+    fields = [f"{name} IS NULL AS {name}_is_null, {name}" for name in columns]
+    return F.expr(f"struct({', '.join([*leading, *fields])})")
 
 
 def keep_least(rows: DataFrame, key: Sequence[str]) -> DataFrame:
@@ -22,7 +22,7 @@ def keep_least(rows: DataFrame, key: Sequence[str]) -> DataFrame:
     if not others:
         return rows.distinct()
     least = rows.groupBy(*key).agg(F.min(ordered_row(others)).alias("least"))
-    return least.select(*[name if name in key else f"least.{name}" for name in rows.columns])
+    return least.selectExpr(*[name if name in key else f"least.{name}" for name in rows.columns])
 
 
 def flag_least(rows: DataFrame, key: Sequence[str], order: Sequence[Column], flag: str) -> DataFrame:

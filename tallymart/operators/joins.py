@@ -9,19 +9,13 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# For each type of key, a cheap one-to-one expression that the optimiser does not see through.
-_RECODINGS = {
-    "string": lambda key: key.cast("binary"),
-    "long": F.bitwise_not,
-    "integer": F.bitwise_not,
-    "date": F.unix_date,
-    "timestamp": F.unix_micros,
-}
+# For each type of key, a cheap one-to-one SQL function that the optimiser does not see through.
+_RECODINGS = {"string": "binary", "long": "~", "integer": "~", "date": "unix_date", "timestamp": "unix_micros"}
 
 
 def keys_of(rows: DataFrame, key: str) -> DataFrame:
     """The distinct non-null values of a key."""
-    return rows.select(key).where(F.col(key).isNotNull()).distinct()
+    return rows.select(key).where(F.isnotnull(key)).distinct()
 
 
 def skew_join(rows: DataFrame, other: DataFrame, key: str | Sequence[str], how: str = "inner") -> DataFrame:
@@ -38,7 +32,7 @@ def skew_join(rows: DataFrame, other: DataFrame, key: str | Sequence[str], how:
     conditions = []
     for name, other_name in renamed.items():
         recode = _RECODINGS[rows.schema[name].dataType.typeName()]
-        conditions.append(recode(F.col(name)) == recode(F.col(other_name)))
+        conditions.append(F.expr(f"{recode}({name}) = {recode}({other_name})"))
     return rows.join(other.withColumnsRenamed(renamed), conditions, how).drop(*renamed.values())
 
 

@@ -33,3 +33,10 @@ def materialize(rows: DataFrame) -> DataFrame:
     """Compute the rows once, into a reliable checkpoint, and cut their lineage."""
     shared_folder(rows.sparkSession)
     return rows.checkpoint()
+
+
+def materialize_by(rows: DataFrame, partition: str) -> DataFrame:
+    """Like :func:`materialize`, but stored so that a filter on the ``partition`` column reads only its own rows."""
+    path = scratch_folder(rows.sparkSession, "staged")
+    rows.write.partitionBy(partition).parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)

@@ -62,7 +62,7 @@ def run_jobs(
     Raises:
         RunFailed: a job is ``failed``. The other cleaners still finish; the transformations are ``blocked``.
     """
-    raw = raw if row_cap is None else raw.capped(row_cap)
+    raw = raw.capped(row_cap)
     attempt = _Attempt(warehouse, run={"run_time": as_utc(run_time).isoformat(), "row_cap": row_cap})
     cleaning = [partial(attempt.execute, job.name, partial(job.run, raw, warehouse), resume) for job in CLEANING_JOBS]
     cleaned = concurrently(warehouse.spark, *cleaning)
@@ -94,9 +94,7 @@ class _Attempt:
     def execute(self, job: str, work: Callable[[], object], may_skip: bool) -> str:
         journal = Journal(self.warehouse.spark, f"{self.warehouse.root}/_journal")
         if may_skip and journal.latest(job) == {**self.run, "status": "done"}:
-            for table in JOB_TABLES[job]:
-                if not self.warehouse.exists(table):
-                    self.warehouse.register(table)
+            self.warehouse.attach(JOB_TABLES[job])
             return "skipped"
         # If the process dies from here on, this entry keeps an older success from being trusted.
         journal.record(job, **self.run, status="started")

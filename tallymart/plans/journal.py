@@ -18,7 +18,7 @@ class Journal:
     def record(self, job: str, **entry: object) -> None:
         """Add an entry to a job's history."""
         number = len(files.names_in(self.spark, f"{self.folder}/{job}"))
-        files.create_text(self.spark, f"{self.folder}/{job}/{number:08d}.json", json.dumps(entry))
+        files.write_text(self.spark, f"{self.folder}/{job}/{number:08d}.json", json.dumps(entry))
 
     def latest(self, job: str) -> dict:
         """A job's last entry. It is empty if there is none, or if a crash cut it short."""

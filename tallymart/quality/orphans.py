@@ -73,4 +73,4 @@ def order_mart_losses(
     explained = skew_join(settled, accounts, "customer_id", "left").select(
         "order_id", "customer_id", reason.alias("reason"), amount(F.zeroifnull("paid_cents")).alias("paid_total")
     )
-    return explained.where(F.col("reason").isNotNull())
+    return explained.where(F.isnotnull("reason"))

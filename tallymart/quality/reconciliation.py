@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallymart.cleaning.cleaners import payment_rules
+from tallymart.cleaning.cleaners import PAYMENT_RULES
 from tallymart.functions.money import amount, cents
 from tallymart.functions.statuses import is_mismatch
 from tallymart.marts.totals import balances, published_totals
@@ -26,7 +26,7 @@ def payment_mismatches(items: DataFrame, payments: DataFrame, strict: bool = Fal
 def exact_payment_mismatches(items: DataFrame, raw_payments: DataFrame) -> DataFrame:
     """Order ids whose totals differ at all when every raw payment counts, repeats and refunds included."""
     return (
-        balances(items, payment_rules().typed(raw_payments))
+        balances(items, PAYMENT_RULES.typed(raw_payments))
         .where(F.col("owed_cents") != F.col("paid_cents"))
         .select("order_id", amount("owed_cents").alias("items_total"), amount("paid_cents").alias("payments_total"))
     )
@@ -68,7 +68,7 @@ def payment_sequence_audit(payments: DataFrame) -> DataFrame:
 def repeat_underpayers(strict_facts: DataFrame, min_orders: int = 2) -> DataFrame:
     """People with at least ``min_orders`` underpaid orders, their shortfall and their longest streak."""
     underpaid = F.col("payment_status").eqNullSafe("underpaid")
-    orders = strict_facts.where(F.col("customer_unique_id").isNotNull()).select(
+    orders = strict_facts.where(F.isnotnull("customer_unique_id")).select(
         "customer_unique_id",
         "order_purchase_timestamp",
         "order_id",

@@ -10,8 +10,9 @@ are never rewritten or removed; those before the latest snapshot can be left to
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
+from itertools import takewhile
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -21,6 +22,9 @@ from pyspark.sql.types import StructType
 from tallymart.operators.frames import union_all
 from tallymart.sources import files
 
+# The optional boolean column by which a batch of changes deletes a key.
+CLEARED = "cleared"
+
 _SNAPSHOT, _CHANGES = "snapshot", "changes"
 _WRITE_OPTIONS = {"compression": "snappy", "mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
 
@@ -60,55 +64,52 @@ class BatchTable:
             table.replace("initial", initial)
         return table
 
+    def labels(self) -> set[str]:
+        """The labels of all committed batches."""
+        return {batch.label for batch in self._committed()}
+
     def has(self, label: object) -> bool:
         """Whether a batch with this label was committed."""
-        return any(batch.label == str(label) for batch in self._committed())
+        return str(label) in self.labels()
 
     def replace(self, label: object, rows: DataFrame) -> None:
         """Commit ``rows`` as the table's whole content."""
         self._write(_SNAPSHOT, label, rows)
 
-    def apply(self, label: object, rows: DataFrame, cleared: DataFrame | None = None) -> None:
-        """Commit new ``rows``. The keys in ``cleared`` lose their earlier rows even if they get no new ones."""
-        if cleared is not None:
-            rows = union_all([rows, cleared.select(*self.key, F.lit(True).alias("cleared"))])
+    def apply(self, label: object, rows: DataFrame) -> None:
+        """Commit a batch of changes. A row marked ``CLEARED`` mentions its key without adding anything."""
         self._write(_CHANGES, label, rows)
-        if self.key and len(self._current()[1]) >= self.compact_after:
+        if self.key and len(_since_snapshot(self._committed())[1]) >= self.compact_after:
             self.replace(label, self.read())
 
-    def read(self) -> DataFrame:
-        """The table as of its last committed batch. Later batches do not alter the result."""
-        snapshot, changes = self._current()
+    def read(self, before: object = None) -> DataFrame:
+        """The table as it is now, or as it was ``before`` the batch with that label."""
+        batches = takewhile(lambda batch: before is None or batch.label != str(before), self._committed())
+        snapshot, changes = _since_snapshot(batches)
         if not (self.key and changes):
-            return self._scan([*snapshot, *changes]).select(*self.schema.names)
-        changed = self._scan(changes)
+            return self._scan([*snapshot, *changes]).drop(CLEARED, "batch")
         age = F.rank().over(Window.partitionBy(*self.key).orderBy(F.desc("batch")))
-        parts = [changed.withColumn("age", age).where((F.col("age") == 1) & F.isnull("cleared"))]
+        parts = [self._scan(changes).withColumn("age", age).where(f"age = 1 AND {CLEARED} IS NULL")]
         if snapshot:
-            parts.append(self._scan(snapshot).join(changed, list(self.key), "left_anti"))
-        return union_all(part.select(*self.schema.names) for part in parts)
+            parts.append(self._scan(snapshot).join(self._scan(changes), list(self.key), "left_anti"))
+        return union_all(parts).select(*self.schema.names)
+
+    def read_initial(self) -> DataFrame:
+        """The rows that the table was opened with."""
+        return self._scan(self._committed()[:1]).drop(CLEARED, "batch")
 
-    def read_changes(self, label: object) -> DataFrame:
-        """The rows that one batch of changes brought."""
-        batches = [batch for batch in self._committed() if (batch.kind, batch.label) == (_CHANGES, str(label))]
-        return self._scan(batches).where(F.isnull("cleared")).select(*self.schema.names)
+    def read_changes(self, labels: Iterable[object]) -> DataFrame:
+        """The rows that the batches of changes with these labels brought, each with its ``label``."""
+        wanted = set(map(str, labels))
+        rows = self._scan([batch for batch in self._committed() if batch.kind == _CHANGES and batch.label in wanted])
+        return rows.where(F.isnull(CLEARED)).selectExpr(*self.schema.names, "split(batch, '_', 3)[2] AS label")
 
     def _committed(self) -> list[_Batch]:
         markers = files.matching(self.spark, f"{self.path}/batch=*/_SUCCESS")
         return [_Batch(*marker.split("/")[-2].removeprefix("batch=").split("_", 2)) for marker in markers]
 
-    def _current(self) -> tuple[list[_Batch], list[_Batch]]:
-        """The latest snapshot, if there is one, and the changes since."""
-        snapshot, changes = [], []
-        for batch in self._committed():
-            if batch.kind == _SNAPSHOT:
-                snapshot, changes = [batch], []
-            else:
-                changes.append(batch)
-        return snapshot, changes
-
     def _scan(self, batches: Sequence[_Batch]) -> DataFrame:
-        stored = StructType(list(self.schema)).add("cleared", "boolean").add("batch", "string")
+        stored = StructType(list(self.schema)).add(CLEARED, "boolean").add("batch", "string")
         reader = self.spark.read.schema(stored)
         if batches:
             reader = reader.option("basePath", self.path)
@@ -119,3 +120,14 @@ class BatchTable:
         batch = _Batch(f"{number:010d}", kind, str(label))
         # A folder of this name can only be the remains of an attempt that did not commit.
         rows.write.options(**_WRITE_OPTIONS).parquet(f"{self.path}/{batch.folder}", "overwrite")
+
+
+def _since_snapshot(batches: Iterable[_Batch]) -> tuple[list[_Batch], list[_Batch]]:
+    """The latest snapshot, if there is one, and the changes after it."""
+    snapshot, changes = [], []
+    for batch in batches:
+        if batch.kind == _SNAPSHOT:
+            snapshot, changes = [batch], []
+        else:
+            changes.append(batch)
+    return snapshot, changes

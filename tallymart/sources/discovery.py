@@ -12,8 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tallymart.functions.text import csv_fields, parse_decimal, parse_integer
-from tallymart.functions.times import parse_utc
+from tallymart.functions.parsing import csv_fields, integer, plain_decimal, utc_time
 from tallymart.operators.frames import literal_rows
 from tallymart.sources import files
 from tallymart.sources.raw import CSV_READ_OPTIONS
@@ -76,7 +75,7 @@ def infer_table(spark: SparkSession, folder: str, agreement: float = 0.9) -> Inf
     a header if its fields look like distinct names. Otherwise the columns are ``col0``, ``col1`` and so on.
     """
     lines = spark.read.text(folder).where(F.col("value") != "")
-    records = lines.select(F.explode(F.array(csv_fields("value"))).alias("fields"))
+    records = lines.selectExpr(f"explode(array({csv_fields('value')})) AS fields")
     shapes = records.groupBy(F.array_size("fields").alias("width")).count()
     commonest = F.max_by("width", F.when(F.isnotnull("width"), F.struct("count", "width")))
     width, line_count = shapes.agg(commonest, F.sum("count")).first()
@@ -88,7 +87,7 @@ def infer_table(spark: SparkSession, folder: str, agreement: float = 0.9) -> Inf
     is_header = F.col("fields") == F.lit(header) if header else F.lit(False)
     cells = records.where(F.size("fields") == width).select(is_header.alias("is_header"), F.posexplode("fields"))
     votes = [Counter() for _ in range(width)]
-    kind = F.when(F.col("is_header"), "header").otherwise(_kind_of(F.col("col")))
+    kind = F.when(F.col("is_header"), "header").otherwise(_kind_of("col"))
     for position, name, count in cells.groupBy("pos", kind).count().collect():
         votes[position][name] = count
 
@@ -101,16 +100,17 @@ def infer_table(spark: SparkSession, folder: str, agreement: float = 0.9) -> Inf
     )
 
 
-def _kind_of(text: Column) -> Column:
-    return (
-        F.when(text.isNull(), "null")
-        .when(parse_integer(text).isNotNull(), "bigint")
-        .when(parse_decimal(text).isNotNull(), "double")
-        .when(text.rlike(r"(?i)\A(true|false)\z"), "boolean")
-        .when(parse_utc(F.concat(text, F.lit(" 00:00:00"))).isNotNull(), "date")
-        .when(parse_utc(text).isNotNull(), "timestamp")
-        .otherwise("string")
-    )
+def _kind_of(text: str) -> Column:
+    readings = {
+        "bigint": integer(text),
+        "double": plain_decimal(text),
+        "boolean": f"nullif(lower({text}) IN ('true', 'false'), false)",
+        "date": utc_time(f"concat({text}, ' 00:00:00')"),
+        "timestamp": utc_time(text),
+        "string": text,
+    }
+    cases = " ".join(f"WHEN {value} IS NOT NULL THEN '{kind}'" for kind, value in readings.items())
+    return F.expr(f"CASE {cases} ELSE 'null' END")
 
 
 def _elect(name: str, votes: Counter, agreement: float) -> InferredColumn:

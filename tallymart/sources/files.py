@@ -8,6 +8,12 @@ def _resolve(spark: SparkSession, path: str):
     return resolved.getFileSystem(spark._jsc.hadoopConfiguration()), resolved
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """The absolute path, with its file system."""
+    filesystem, resolved = _resolve(spark, path)
+    return filesystem.makeQualified(resolved).toString()
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether a file or folder exists."""
     filesystem, resolved = _resolve(spark, path)
@@ -32,10 +38,10 @@ def read_text(spark: SparkSession, path: str) -> str:
         stream.close()
 
 
-def create_text(spark: SparkSession, path: str, text: str) -> None:
-    """Write a small new file. It is an error if the file exists."""
+def write_text(spark: SparkSession, path: str, text: str, overwrite: bool = False) -> None:
+    """Write a small file."""
     filesystem, resolved = _resolve(spark, path)
-    stream = filesystem.create(resolved, False)
+    stream = filesystem.create(resolved, overwrite)
     try:
         stream.write(text.encode())
     finally:

@@ -4,10 +4,13 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from dataclasses import dataclass
+from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tallymart.operators.frames import apply_mapping
+from tallymart.operators.sliced_window import SlicedWindow
 from tallymart.sources import schemas
 from tallymart.sources.schemas import RawTable
 
@@ -15,6 +18,7 @@ from tallymart.sources.schemas import RawTable
 CSV_DIALECT = {
     "header": "true",
     "escape": '"',
+    "timeZone": "UTC",
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
 }
@@ -39,13 +43,16 @@ class RawExport:
 
         ``multi_line`` allows line breaks in quoted values, at the price of one task per file. Turn it
         off for an export of few, large files without such values, so that Spark can split them.
+        The payment files of the daily drops are read line by line, as by :func:`read_dropped_lines`.
         """
 
         def read(table: RawTable) -> DataFrame:
+            if table == schemas.PAYMENT_LINES:
+                return read_dropped_lines(spark, f"{root}/{table.folder}")
             reader = spark.read.schema(table.schema).options(**CSV_READ_OPTIONS, multiLine=multi_line)
             return reader.csv(f"{root}/{table.folder}")
 
-        return cls(read)
+        return cls(cache(read))
 
     @classmethod
     def from_catalog(cls, spark: SparkSession, database: str) -> RawExport:
@@ -59,7 +66,7 @@ class RawExport:
 
         return cls(read)
 
-    def capped(self, row_cap: int) -> RawExport:
+    def capped(self, row_cap: int | None) -> RawExport:
         """At most ``row_cap`` arbitrary rows of each table but the translations, for a smoke test.
 
         Tables are cut independently, which creates orphans; ``cleaning.sampling`` does not.
@@ -69,9 +76,24 @@ class RawExport:
             rows = self.read(table)
             return rows if table == schemas.CATEGORY_TRANSLATION else rows.limit(row_cap)
 
-        return RawExport(read)
+        return self if row_cap is None else RawExport(read)
+
+
+def read_dropped_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """The numbered lines of the text files in ``<folder>/drop_date=<date>/``. A large file is read in splits."""
+    lines = spark.read.schema("value string, drop_date date").text(folder).selectExpr(
+        "_metadata.file_path",
+        "_metadata.file_name",
+        "_metadata.file_block_start",
+        "monotonically_increasing_id() AS place_in_block",
+        "drop_date",
+        "value AS line_text",
+    )
+    in_file = SlicedWindow(["file_path"], ["file_block_start", "place_in_block"])
+    numbered = in_file.with_sums(in_file.slice(lines), lines=F.lit(1))
+    return numbered.selectExpr("file_name", "running_lines AS line_no", "drop_date", "line_text")
 
 
 def write_csv(rows: DataFrame, folder: str) -> None:
     """Write a new folder of CSV files from which ``RawExport.from_csv`` gets the same values back."""
-    rows.write.options(**CSV_DIALECT).csv(folder)
+    rows.write.options(**CSV_DIALECT, timestampFormat="yyyy-MM-dd HH:mm:ss.SSSSSS").csv(folder)

@@ -61,5 +61,5 @@ ORDER_UPDATES = RawTable(
     "raw_order_updates", "order_updates", f"{ORDERS.schema}, exported_at timestamp, drop_date date"
 )
 PAYMENT_LINES = RawTable(
-    "payment_file_lines", "payment_file_lines", "file_name string, line_no bigint, drop_date date, line_text string"
+    "payment_file_lines", "payment_files", "file_name string, line_no bigint, drop_date date, line_text string"
 )

@@ -23,15 +23,19 @@ from tallymart.sources.layout import CLEAN, INCONSISTENCIES, Table
 _OPTIONS = {"compression": "snappy", "timeZone": "UTC", "partitionOverwriteMode": "static"}
 
 
-@dataclass(frozen=True)
+@dataclass
 class Warehouse:
-    """The output of the jobs. ``root`` is a full path or URI on storage that all executors reach."""
+    """The output of the jobs. ``root`` is a path or URI on storage that all executors reach."""
 
     spark: SparkSession
     root: str
     clean_database: str = CLEAN
     inconsistencies_database: str = INCONSISTENCIES
 
+    def __post_init__(self) -> None:
+        # Left as given, a relative root would mean one folder to the catalog and another to the writer.
+        self.root = files.qualified(self.spark, self.root)
+
     @classmethod
     def scratch(cls, spark: SparkSession) -> Warehouse:
         """A new, empty warehouse in the shared scratch folder, with databases of its own."""
@@ -60,7 +64,7 @@ class Warehouse:
         The catalog entry is made after the files are committed, so a failed write shows no partial table.
         """
         self._writer(table, rows).mode("overwrite").saveAsTable(self.name(table))
-        return self.read(table).select(*rows.columns)
+        return self._publish(table).select(*rows.columns)
 
     def replace_partition(self, table: Table, rows: DataFrame, *values: int | datetime) -> DataFrame:
         """Make ``rows`` the content of the one partition with these ``values``, and return them as stored.
@@ -70,8 +74,8 @@ class Warehouse:
         texts = [str(as_utc(value).replace(tzinfo=None) if isinstance(value, datetime) else value) for value in values]
         folder = "/".join(f"{name}={quote(text, safe=' ')}" for name, text in zip(table.partition_by, texts, strict=True))
         rows.drop(*table.partition_by).write.options(**_OPTIONS).parquet(f"{self.path(table)}/{folder}", "overwrite")
-        self.register(table, rows.schema)
-        stored = self.read(table).select(*rows.columns)
+        self._register(table, rows.schema)
+        stored = self._publish(table).select(*rows.columns)
         for name, value in zip(table.partition_by, values):
             stored = stored.where(F.col(name) == F.lit(as_utc(value) if isinstance(value, datetime) else value))
         return stored
@@ -82,21 +86,35 @@ class Warehouse:
         Columns that only the rows have are added to the catalog's schema, and read as null from the
         files already stored, which stay untouched. Columns that the rows lack are written as null.
         """
-        if self.exists(table) or files.exists(self.spark, self.path(table)):
-            self.register(table, rows.schema)
+        if files.exists(self.spark, self._schema_file(table)):
+            self.attach([table])
+        if self.exists(table):
+            self._register(table, rows.schema)
             stored = self.read(table)
             rows = union_all([stored.limit(0), without_match(rows, stored, unless_stored) if unless_stored else rows])
         self._writer(table, rows).mode("append").saveAsTable(self.name(table))
-        return self.read(table)
+        return self._publish(table)
 
-    def register(self, table: Table, schema: StructType | None = None) -> None:
-        """Bring the catalog up to date with a table's folder: the entry, new columns and partitions.
+    def attach(self, tables: Iterable[Table]) -> None:
+        """Register stored tables that the catalog does not know, as when it did not outlive the last process."""
+        for table in tables:
+            if not self.exists(table):
+                self._register(table, StructType.fromDDL(files.read_text(self.spark, self._schema_file(table))))
 
-        A catalog that did not outlive its process learns of stored tables this way. Without ``schema``
-        the files' own is used.
-        """
-        name = self.name(table)
-        schema = (schema or self.spark.read.parquet(self.path(table)).schema).toNullable()
+    def row_counts(self, tables: Iterable[Table]) -> DataFrame:
+        """The ``layer``, ``table_name`` and ``row_count`` of each table, as a reader finds it."""
+        return union_all(
+            self.read(table).agg(
+                F.lit(table.layer).alias("layer"),
+                F.lit(table.name).alias("table_name"),
+                F.count("*").alias("row_count"),
+            )
+            for table in tables
+        )
+
+    def _register(self, table: Table, schema: StructType) -> None:
+        """Bring the catalog up to date with a table's folder: the entry, new columns and partitions."""
+        name, schema = self.name(table), schema.toNullable()
         if not self.exists(table):
             self._create_database(table)
             options = ", ".join(f"{option} '{value}'" for option, value in _OPTIONS.items())
@@ -111,16 +129,14 @@ class Warehouse:
             self.spark.catalog.recoverPartitions(name)
         self.spark.catalog.refreshTable(name)
 
-    def row_counts(self, tables: Iterable[Table]) -> DataFrame:
-        """The ``layer``, ``table_name`` and ``row_count`` of each table, as a reader finds it."""
-        return union_all(
-            self.read(table).agg(
-                F.lit(table.layer).alias("layer"),
-                F.lit(table.name).alias("table_name"),
-                F.count("*").alias("row_count"),
-            )
-            for table in tables
-        )
+    def _publish(self, table: Table) -> DataFrame:
+        """Leave the schema with the files. It marks them as complete, and an empty table has no other record of it."""
+        stored = self.read(table)
+        files.write_text(self.spark, self._schema_file(table), stored.schema.toDDL(), overwrite=True)
+        return stored
+
+    def _schema_file(self, table: Table) -> str:
+        return f"{self.path(table)}/_schema.ddl"
 
     def _new_columns(self, table: Table, schema: StructType) -> StructType:
         known = {field.name: field.dataType for field in self.read(table).schema}

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame
 
-from tallymart.cleaning.cleaners import clean_order_items, payment_rules
+from tallymart.cleaning.cleaners import clean_order_items, PAYMENT_RULES
 from tallymart.functions.statuses import payment_status
 from tallymart.marts.totals import balances, published_totals
 from tallymart.streaming.runner import StreamJob, keep_current, start
@@ -41,5 +41,5 @@ def _first_copies(raw_payments: DataFrame) -> DataFrame:
             distinct = pa.table(batch).group_by(batch.schema.names, use_threads=False).aggregate([])
             yield from distinct.to_batches()
 
-    payments = payment_rules().checked(raw_payments)
+    payments = PAYMENT_RULES.checked(raw_payments)
     return payments.mapInArrow(thin, payments.schema).dropDuplicates()

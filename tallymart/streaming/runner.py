@@ -1,5 +1,6 @@
 """What the streaming jobs have in common: their source, their start and their exactly-once sink."""
 
+import threading
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
@@ -18,6 +19,7 @@ _STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
+_STARTING = threading.Lock()
 
 
 @dataclass(frozen=True)
@@ -42,7 +44,7 @@ def arriving(spark: SparkSession, folder: str, table: RawTable, files_per_batch:
 def start(spark: SparkSession, writer: DataStreamWriter, folder: str, every: str | None) -> StreamingQuery:
     """Run a batch ``every`` so often, such as ``"5 minutes"``, or without it until all that has landed is done."""
     trigger = {"processingTime": every} if every else {"availableNow": True}
-    with _defaults(spark, _STATE_SETTINGS):
+    with _STARTING, _defaults(spark, _STATE_SETTINGS):
         return writer.trigger(**trigger).option("checkpointLocation", f"{folder}/checkpoint").start()
 
 
