@@ -18,6 +18,7 @@ from tallymart.sources.schemas import RawTable
 CSV_DIALECT = {
     "header": "true",
     "escape": '"',
+    "charToEscapeQuoteEscaping": '"',
     "timeZone": "UTC",
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",

@@ -13,12 +13,15 @@ from tallymart.operators.joins import skew_join
 from tallymart.operators.lineage import materialize, scratch_folder, shared_folder
 from tallymart.operators.sliced_window import SlicedWindow
 from tests.compare import rows_of
+from tests.settings import setting
 
 
 @pytest.fixture
 def lopsided(spark):
-    """Half of the rows are in one group, and the rest in groups of a few."""
-    return spark.range(3_000).selectExpr("if(id % 2 = 0, 'hot', string(id % 499)) AS key", "id", "hash(id) % 7 AS value")
+    """Half of the rows are in one group, and the rest in groups of a few. Small partitions are not merged."""
+    columns = ("if(id % 2 = 0, 'hot', string(id % 499)) AS key", "id", "hash(id) % 7 AS value")
+    with setting(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        yield spark.range(3_000).selectExpr(*columns)
 
 
 @pytest.mark.parametrize("group", [["key"], []])

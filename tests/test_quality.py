@@ -23,7 +23,7 @@ def test_the_three_reconciliations_differ_in_what_they_forgive(export):
     strict = reconciliation.payment_mismatches(clean.items, clean.payments, strict=True)
     assert ids(reconciliation.payment_mismatches(clean.items, clean.payments)) == ["refunded", "two cents"]
     assert ids(strict) == ["no items", "refunded", "two cents", "unpaid"]
-    assert ids(exact) == ["one cent", "sent twice"]
+    assert ids(exact) == ["one cent", "sent twice", "two cents"]
 
 
 def test_delivered_orders_without_money(export):
