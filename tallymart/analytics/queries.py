@@ -25,13 +25,13 @@ def daily_revenue_trend(spark: SparkSession, data_dir: str, run_date: date = EXP
 def installment_schedule(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cash due from instalments in each month."""
     clean = CleanExport.from_parquet(spark, data_dir)
-    return revenue.installment_schedule(clean.orders, clean.payments)
+    return revenue.installment_schedule(clean.purchases, clean.payments)
 
 
 def top_products_per_category(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five best-selling products of each category and month."""
     clean = CleanExport.from_parquet(spark, data_dir)
-    return products.top_products_per_category(clean.orders, clean.items, clean.products)
+    return products.top_products_per_category(clean.purchases, clean.items, clean.products)
 
 
 def product_abc_classes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -70,7 +70,7 @@ def open_order_backlog(spark: SparkSession, data_dir: str, run_date: date = EXPO
 def cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many persons of each first-purchase month buy again in later months."""
     clean = CleanExport.from_parquet(spark, data_dir)
-    return customers.cohort_retention(clean.orders, clean.accounts)
+    return customers.cohort_retention(clean.purchases, clean.accounts)
 
 
 def customer_status_by_month(spark: SparkSession, data_dir: str, run_date: date = EXPORT_DATE) -> DataFrame:
@@ -91,7 +91,7 @@ def customer_identity_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_product_reach(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated orders and customers of each product."""
     clean = CleanExport.from_parquet(spark, data_dir)
-    return sketches.product_reach(clean.orders, clean.items)
+    return sketches.product_reach(clean.order_statuses, clean.items)
 
 
 def approx_order_value_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -106,4 +106,4 @@ def approx_best_sellers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_active_customers(spark: SparkSession, data_dir: str, run_date: date = EXPORT_DATE) -> DataFrame:
     """For every day, an estimate of the customers who ordered in the last 90 days."""
-    return sketches.active_customers(CleanExport.from_parquet(spark, data_dir).orders, run_date)
+    return sketches.active_customers(CleanExport.from_parquet(spark, data_dir).purchases, run_date)

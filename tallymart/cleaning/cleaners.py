@@ -119,9 +119,9 @@ def with_total_price(items: DataFrame) -> DataFrame:
     return items.withColumn("total_price", amount(cents("price") + cents("freight_value")))
 
 
-def clean_orders(raw: DataFrame) -> DataFrame:
-    """One typed row per order, without header lines."""
-    return ORDER_RULES.kept(raw)
+def clean_orders(raw: DataFrame, through: str | None = None) -> DataFrame:
+    """One typed row per order, without header lines. Columns after ``through`` are not even read."""
+    return ORDER_RULES.kept(raw, through)
 
 
 def clean_order_updates(raw: DataFrame) -> DataFrame:

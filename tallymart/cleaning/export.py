@@ -27,6 +27,16 @@ class CleanExport:
     def orders(self) -> DataFrame:
         return cleaners.clean_orders(self.raw.read(schemas.ORDERS))
 
+    @cached_property
+    def purchases(self) -> DataFrame:
+        """The orders with only their customer, status and purchase time."""
+        return cleaners.clean_orders(self.raw.read(schemas.ORDERS), through="order_purchase_timestamp")
+
+    @cached_property
+    def order_statuses(self) -> DataFrame:
+        """The orders with only their customer and status."""
+        return cleaners.clean_orders(self.raw.read(schemas.ORDERS), through="order_status")
+
     @cached_property
     def customers(self) -> DataFrame:
         return cleaners.clean_customers(self.raw.read(schemas.CUSTOMERS))

@@ -33,9 +33,15 @@ class Rules:
         """The typed rows that pass the checks, repeats included. This also works on a stream."""
         return _passing(self.typed(raw, *carried), self.checks)
 
-    def kept(self, raw: DataFrame) -> DataFrame:
-        """The clean table."""
+    def kept(self, raw: DataFrame, through: str | None = None) -> DataFrame:
+        """The clean table, or just its columns up to and including ``through``.
+
+        The least row is chosen column by column, so later columns cannot change the earlier ones. Spark
+        does not know that, and would read, parse and shuffle them all for a query that uses a few.
+        """
         rows = self.checked(raw)
+        if through:
+            rows = rows.select(*rows.columns[: rows.columns.index(through) + 1])
         if self.unique_by:
             rows = keep_least(rows, self.unique_by)
         return _passing(rows, self.survivor_checks)

@@ -13,7 +13,7 @@ from tallymart.cleaning.export import CleanExport
 from tallymart.drops.orders import newest_by_drop
 from tallymart.drops.payments import first_arrivals
 from tallymart.functions.times import as_utc, midnight
-from tallymart.operators.frames import union_all
+from tallymart.operators.frames import sum_by, union_all
 from tallymart.quality import reports
 from tallymart.quality.ledger import TALLIES, findings, item_entries, payment_entries
 from tallymart.sources import layout
@@ -38,11 +38,10 @@ def findings_by_drop(clean: CleanExport) -> DataFrame:
     """
     key = ("order_id", "drop_date")
     so_far = Window.partitionBy("order_id").orderBy("drop_date")
-    payments = first_arrivals(clean.payments, clean.payment_updates)
-    entries = union_all([item_entries(clean.items), payment_entries(payments, payments.first_drop_date.alias("drop_date"))])
-    money = entries.groupBy(*key).agg(*[F.sum(name).alias(name) for name in entries.columns if name not in key])
+    payments = first_arrivals(clean.payments, clean.payment_updates).withColumnRenamed("first_drop_date", "drop_date")
+    money = sum_by(union_all([item_entries(clean.items), payment_entries(payments, "drop_date")]), *key)
     # The struct tells a version without a status from a row that is no version at all.
-    versions = union_all([clean.orders, newest_by_drop(clean.order_updates)]).select(
+    versions = union_all([clean.order_statuses, newest_by_drop(clean.order_updates)]).select(
         *key, F.struct("order_status").alias("version"), F.lit(1).alias("order_rows")
     )
     rolled = union_all([money, versions]).select(

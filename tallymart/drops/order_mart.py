@@ -33,16 +33,22 @@ def refresh_order_mart(root: str, clean: CleanExport, days: Sequence[date], run_
         lambda: BatchTable.open(f"{root}/customers", clean.customers).read(),
         lambda: BatchTable.open(f"{root}/order_contents", order_contents(clean.items)).read(),
     )
-    exported = orders.read_initial().join(paid_by_order(payments.read_initial()), "order_id")
-    mart = BatchTable.open(f"{root}/order_facts", facts_from_totals(exported, contents, customers, run_date), ["order_id"])
 
+    def mart_rows(paid_orders: DataFrame, *carried: str) -> DataFrame:
+        return facts_from_totals(paid_orders.join(contents, "order_id"), customers, run_date, *carried)
+
+    exported = orders.read_initial().join(paid_by_order(payments.read_initial()), "order_id")
+    mart = BatchTable.open(f"{root}/order_facts", mart_rows(exported), ["order_id"])
     if pending := pending_days(mart, days):
-        versions, new_payments = (_changes_by_drop(table, pending) for table in (orders, payments))
-        touched = union_all(rows.select("order_id", "drop_date") for rows in (versions, new_payments))
-        earlier = [with_match(table.read(before=pending[0]), touched, "order_id") for table in (orders, payments)]
-        paid_orders = _roll_forward(union_all([earlier[0], versions]), union_all([earlier[1], new_payments]))
-        rows = facts_from_totals(paid_orders, contents, customers, run_date, "drop_date")
-        commit_drops(mart, union_all([rows, touched.distinct().withColumn(CLEARED, F.lit(True))]), pending)
+        new_versions = _changes_by_drop(orders, pending)
+        new_payments = _changes_by_drop(payments, pending)
+        touched = union_all([new_versions, new_payments]).select("order_id", "drop_date")
+        paid_orders = _roll_forward(
+            union_all([with_match(orders.read(before=pending[0]), touched, "order_id"), new_versions]),
+            union_all([with_match(payments.read(before=pending[0]), touched, "order_id"), new_payments]),
+        )
+        cleared = touched.distinct().withColumn(CLEARED, F.lit(True))
+        commit_drops(mart, union_all([mart_rows(paid_orders, "drop_date"), cleared]), pending)
     return mart
 
 

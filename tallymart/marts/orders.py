@@ -25,12 +25,9 @@ _PRODUCT = ("product_id", "product_category_name", "product_category_name_englis
 
 
 def order_contents(items: DataFrame) -> DataFrame:
-    """Per order: what it owes, its units and its distinct products."""
-    return owed_by_order(
-        items,
-        F.count("*").alias("total_items_count"),
-        F.count_distinct("product_id").alias("unique_products_count"),
-    )
+    """Per order: its ``owed_cents``, its ``item_rows`` and its ``distinct_products``."""
+    products = F.count_distinct("product_id")
+    return owed_by_order(items, F.count("*").alias("item_rows"), products.alias("distinct_products"))
 
 
 def order_facts(
@@ -41,15 +38,13 @@ def order_facts(
     ``year`` and ``month`` are those of the run. Each partition of the stored mart is therefore a whole
     snapshot: read one, never add them up.
     """
-    paid_orders = orders.join(paid_by_order(payments), "order_id")
-    return facts_from_totals(paid_orders, order_contents(items), customers, run_date)
+    complete = orders.join(paid_by_order(payments), "order_id").join(order_contents(items), "order_id")
+    return facts_from_totals(complete, customers, run_date)
 
 
-def facts_from_totals(
-    paid_orders: DataFrame, contents: DataFrame, customers: DataFrame, run_date: date, *carried: str
-) -> DataFrame:
-    """:func:`order_facts` from orders that have their ``paid_cents``, and from :func:`order_contents`."""
-    return _facts(skew_join(paid_orders.join(contents, "order_id"), customers, "customer_id"), F.lit(run_date), *carried)
+def facts_from_totals(orders: DataFrame, customers: DataFrame, run_date: date, *carried: str) -> DataFrame:
+    """:func:`order_facts` from orders that have their ``paid_cents`` and :func:`order_contents` already."""
+    return _facts(skew_join(orders, customers, "customer_id"), F.lit(run_date), *carried)
 
 
 def order_facts_strict(orders: DataFrame, accounts: DataFrame, items: DataFrame, payments: DataFrame) -> DataFrame:
@@ -74,8 +69,8 @@ def _facts(joined: DataFrame, partition_day: Column, *carried: str) -> DataFrame
         amount("owed_cents").alias("order_calculated_total"),
         amount("paid_cents").alias("order_paid_total"),
         payment_status("owed_cents", "paid_cents").alias("payment_status"),
-        F.zeroifnull("total_items_count").alias("total_items_count"),
-        F.zeroifnull("unique_products_count").alias("unique_products_count"),
+        F.zeroifnull("item_rows").alias("total_items_count"),
+        F.zeroifnull("distinct_products").alias("unique_products_count"),
         days_to_delivery().alias("days_to_delivery"),
         F.year(partition_day).alias("year"),
         F.month(partition_day).alias("month"),

@@ -16,9 +16,10 @@ def product_performance(line_facts: DataFrame) -> DataFrame:
     whole order. :func:`product_performance_strict` gives figures that add up across products.
     """
     expected, actual, orders = F.col("order_calculated_total"), F.col("order_paid_total"), F.col("number_of_orders")
-    reach = line_facts.groupBy("product_id", "product_category_name_english", expected, actual).agg(
-        F.count_distinct("order_id").alias("number_of_orders"), *_customers_and_dates()
-    )
+    group = ("product_id", "product_category_name_english", expected, actual)
+    # With one row per order first, only one distinct count is left. Two would make Spark triple the rows.
+    sales = line_facts.select(*group, "order_id", "customer_id", "order_purchase_timestamp").distinct()
+    reach = sales.groupBy(*group).agg(F.count("*").alias("number_of_orders"), *_customers_and_dates())
     revenue = {
         "total_revenue_expected": expected,
         "total_actual_revenue": actual,

@@ -40,7 +40,7 @@ def product_category_model(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def customer_inactivity_model(spark: SparkSession, data_dir: str, cutoff: date = date(2025, 7, 3)) -> DataFrame:
     """The chance that each customer places no order in the next 90 days."""
-    return predict_inactivity(CleanExport.from_parquet(spark, data_dir).orders, cutoff)
+    return predict_inactivity(CleanExport.from_parquet(spark, data_dir).purchases, cutoff)
 
 
 def customer_clusters(spark: SparkSession, data_dir: str, run_date: date = EXPORT_DATE) -> DataFrame:
@@ -51,16 +51,16 @@ def customer_clusters(spark: SparkSession, data_dir: str, run_date: date = EXPOR
 def product_recommendations(spark: SparkSession, data_dir: str, cutoff: date = date(2025, 7, 1)) -> DataFrame:
     """Ten products that are new to each customer, best first."""
     clean = CleanExport.from_parquet(spark, data_dir)
-    return recommend_products(clean.orders, clean.items, cutoff)
+    return recommend_products(clean.purchases, clean.items, cutoff)
 
 
 def category_demand_forecast(spark: SparkSession, data_dir: str, start: date = date(2025, 8, 4)) -> DataFrame:
     """Forecast and actual units of each category for eight weeks."""
     clean = CleanExport.from_parquet(spark, data_dir)
-    return forecast_demand(clean.orders, clean.items, clean.products, start)
+    return forecast_demand(clean.purchases, clean.items, clean.products, start)
 
 
 def payment_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """How unusual each order's payments are, and in what."""
     clean = CleanExport.from_parquet(spark, data_dir)
-    return score_payment_anomalies(clean.orders, clean.items, clean.raw.read(schemas.PAYMENTS))
+    return score_payment_anomalies(clean.order_statuses, clean.items, clean.raw.read(schemas.PAYMENTS))

@@ -12,6 +12,11 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), frames)
 
 
+def sum_by(rows: DataFrame, *key: str) -> DataFrame:
+    """One row per key, with the sum of each other column under its own name."""
+    return rows.groupBy(*key).agg(*[F.sum(name).alias(name) for name in rows.columns if name not in key])
+
+
 def apply_mapping(rows: DataFrame, mapping: Iterable[tuple[str, str, str]]) -> DataFrame:
     """Rename and cast by ``(source, target, type)``. Unlisted columns go; values that do not fit become null."""
     return rows.select(*[rows[source].try_cast(data_type).alias(target) for source, target, data_type in mapping])

@@ -8,13 +8,14 @@ from pyspark.sql import functions as F
 
 from tallymart.functions.times import as_utc
 from tallymart.marts.customers import customer_summary
-from tallymart.marts.orders import line_item_facts, order_facts
+from tallymart.marts.orders import facts_from_totals, line_item_facts
 from tallymart.marts.products import product_performance
 from tallymart.marts.snapshots import store_snapshot
 from tallymart.operators.concurrent import concurrently
 from tallymart.operators.lineage import materialize
-from tallymart.quality import business_rules, orphans, reports
-from tallymart.quality.reconciliation import payment_mismatches
+from tallymart.quality import reports
+from tallymart.quality.ledger import has_findings, is_complete, ledger, line_entries, offending_rows, payment_entries
+from tallymart.quality.orphans import invalid_product_refs
 from tallymart.sources import layout
 from tallymart.sources.warehouse import Warehouse
 
@@ -37,47 +38,58 @@ OUTPUTS = (*MARTS, *FINDINGS.values(), layout.QUALITY_SUMMARY, layout.ISSUES_LOG
 def run_transformations(warehouse: Warehouse, run_time: datetime) -> None:
     """Read the ``INPUTS`` from the catalog, and write and register the ``OUTPUTS``.
 
-    Nothing is computed twice: a mart that builds on another reads it as stored, and the reports count
-    the stored tables. The two fact tables keep one snapshot per month and the reports one entry per run
-    time. A repeated run replaces its own and leaves the rest.
+    Nothing is computed twice. Orders, items and payments meet once, in the ledger, from which the checks
+    and the order mart are read. A mart that builds on another reads it as stored, and the reports count
+    the stored tables.
+
+    The two fact tables keep one snapshot per month and the reports one entry per run time. A repeated
+    run replaces its own and leaves the rest.
     """
     run_time = as_utc(run_time)
-    orders, _, items, products, payments = map(warehouse.read, INPUTS)
-    found = {
-        layout.ORPHAN_ORDERS: orphans.orphan_orders(orders, items),
-        layout.ORPHAN_ITEMS: orphans.orphan_items(items, orders),
-        layout.INVALID_PRODUCT_REFS: orphans.invalid_product_refs(items, products),
-        layout.ORPHAN_PAYMENTS: orphans.orphan_payments(payments, orders),
-        layout.PAYMENT_MISMATCHES: payment_mismatches(items, payments),
-        layout.DELIVERED_UNPAID: business_rules.delivered_unpaid(orders, payments),
-        layout.CANCELLED_PAID: business_rules.cancelled_paid(orders, payments),
-    }
-    facts, *_ = concurrently(
+    orders, items, payments = map(warehouse.read, (layout.ORDERS, layout.ORDER_ITEMS, layout.PAYMENTS))
+    book = materialize(ledger(orders, line_entries(items), payment_entries(payments)))
+    facts, _ = concurrently(
         warehouse.spark,
-        partial(_write_marts, warehouse, run_time.date()),
-        *[partial(warehouse.replace, table, rows) for table, rows in found.items()],
+        partial(_write_marts, warehouse, book, run_time.date()),
+        partial(_write_findings, warehouse, book),
     )
+    _write_reports(warehouse, facts, run_time)
 
-    counted = {"order_rows": orders, "item_rows": items, "payment_rows": payments}
-    counted.update({measure: warehouse.read(table) for measure, table in FINDINGS.items()})
-    tally, stamp = materialize(reports.tally_tables(counted, facts)), F.lit(run_time)
-    concurrently(
-        warehouse.spark,
-        partial(warehouse.replace_partition, layout.QUALITY_SUMMARY, reports.quality_summary(tally, stamp), run_time),
-        partial(warehouse.replace_partition, layout.ISSUES_LOG, reports.issues_log(tally, stamp), run_time),
-    )
+
+def _write_findings(warehouse: Warehouse, book: DataFrame) -> None:
+    items, products, payments = map(warehouse.read, (layout.ORDER_ITEMS, layout.PRODUCTS, layout.PAYMENTS))
+    # Few orders have findings, so one pass over the ledger leaves each check little to read and few files to write.
+    flagged = materialize(book.where(has_findings()).hint("rebalance", "order_id"))
+    found = {**offending_rows(flagged, items, payments), "invalid_product_refs": invalid_product_refs(items, products)}
+    writes = [partial(warehouse.replace, table, found[check]) for check, table in FINDINGS.items()]
+    concurrently(warehouse.spark, *writes)
 
 
-def _write_marts(warehouse: Warehouse, run_date: date) -> DataFrame:
+def _write_marts(warehouse: Warehouse, book: DataFrame, run_date: date) -> DataFrame:
     """Write the four marts and return this run's snapshot of the order mart."""
-    orders, customers, items, products, payments = map(warehouse.read, INPUTS)
-    month = (run_date.year, run_date.month)
-    facts = store_snapshot(warehouse, order_facts(orders, customers, items, payments, run_date), run_date)
+    customers, items, products = map(warehouse.read, (layout.CUSTOMERS, layout.ORDER_ITEMS, layout.PRODUCTS))
+    facts = store_snapshot(warehouse, facts_from_totals(book.where(is_complete()), customers, run_date), run_date)
+
+    def write_lines_and_products() -> None:
+        lines = line_item_facts(facts, items, products)
+        stored = warehouse.replace_partition(layout.LINE_ITEM_FACTS, lines, run_date.year, run_date.month)
+        warehouse.replace(layout.PRODUCT_PERFORMANCE, product_performance(stored))
 
-    def lines_and_products() -> None:
-        lines = warehouse.replace_partition(layout.LINE_ITEM_FACTS, line_item_facts(facts, items, products), *month)
-        warehouse.replace(layout.PRODUCT_PERFORMANCE, product_performance(lines))
+    def write_customers() -> None:
+        warehouse.replace(layout.CUSTOMER_SUMMARY, customer_summary(facts, run_date))
 
-    summary = partial(warehouse.replace, layout.CUSTOMER_SUMMARY, customer_summary(facts, run_date))
-    concurrently(warehouse.spark, lines_and_products, summary)
+    concurrently(warehouse.spark, write_lines_and_products, write_customers)
     return facts
+
+
+def _write_reports(warehouse: Warehouse, facts: DataFrame, run_time: datetime) -> None:
+    counted = {"order_rows": layout.ORDERS, "item_rows": layout.ORDER_ITEMS, "payment_rows": layout.PAYMENTS}
+    stored = {measure: warehouse.read(table) for measure, table in (counted | FINDINGS).items()}
+    tally = materialize(reports.tally_tables(stored, facts))
+    summary = reports.quality_summary(tally, F.lit(run_time))
+    log = reports.issues_log(tally, F.lit(run_time))
+    concurrently(
+        warehouse.spark,
+        partial(warehouse.replace_partition, layout.QUALITY_SUMMARY, summary, run_time),
+        partial(warehouse.replace_partition, layout.ISSUES_LOG, log, run_time),
+    )

@@ -1,40 +1,53 @@
 """The ledger: one row per order id with what the orders, items and payments tables hold for it.
 
-Every issue that turns on an order id can be read off that row. Reports that need counts, not the
-offending rows, therefore shuffle each table once instead of once for each check.
+Every issue that turns on an order id can be read off that row, and so can most of the order mart. A job
+that makes several checks therefore shuffles each table once instead of once for each check.
 """
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallymart.cleaning.cleaners import ORDER_COLUMNS
 from tallymart.functions.money import cents
 from tallymart.functions.statuses import is_mismatch
-from tallymart.operators.frames import union_all
+from tallymart.operators.frames import sum_by, union_all
+from tallymart.operators.joins import skew_join
 from tallymart.quality.business_rules import CANCELLED, DELIVERED
+from tallymart.quality.reconciliation import mismatches_among
 
 # The ledger's columns that are sums of its entries. They are null where an id has no such entry.
 TALLIES = ("order_rows", "item_rows", "owed_cents", "payment_rows", "paid_cents")
 
 
-def ledger(orders: DataFrame, items: DataFrame, payments: DataFrame) -> DataFrame:
-    """The order's columns and the ``TALLIES`` for every id in any table. Items without an id share a row."""
-    entries = union_all([item_entries(items), payment_entries(payments)])
-    tallies = entries.groupBy("order_id").agg(*[F.sum(name).alias(name) for name in entries.columns[1:]])
+def ledger(orders: DataFrame, *entries: DataFrame) -> DataFrame:
+    """The order's columns and the sums of its ``entries``, for every id in either. Items without an id share a row."""
+    tallies = sum_by(union_all(entries), "order_id")
     return orders.withColumn("order_rows", F.lit(1)).join(tallies, "order_id", "full")
 
 
-def item_entries(items: DataFrame) -> DataFrame:
+def item_entries(items: DataFrame, *carried: str) -> DataFrame:
     """What each item adds to its order's tallies."""
-    return items.select("order_id", F.lit(1).alias("item_rows"), cents("total_price").alias("owed_cents"))
+    return items.select("order_id", F.lit(1).alias("item_rows"), cents("total_price").alias("owed_cents"), *carried)
 
 
-def payment_entries(payments: DataFrame, *carried: Column | str) -> DataFrame:
+def line_entries(items: DataFrame) -> DataFrame:
+    """Like :func:`item_entries`, and at the cost of one more shuffle the order's ``distinct_products`` too."""
+    lines = sum_by(item_entries(items, "product_id"), "order_id", "product_id")
+    return lines.withColumn("distinct_products", F.isnotnull("product_id").cast("int")).drop("product_id")
+
+
+def payment_entries(payments: DataFrame, *carried: str) -> DataFrame:
     """What each payment adds to its order's tallies."""
     return payments.select(
         "order_id", F.lit(1).alias("payment_rows"), cents("payment_value").alias("paid_cents"), *carried
     )
 
 
+def is_complete() -> Column:
+    """Whether a ledger row has its order, items and payments, as the order mart requires."""
+    return F.isnotnull("order_rows") & F.isnotnull("item_rows") & F.isnotnull("payment_rows")
+
+
 def findings() -> dict[str, Column]:
     """For each check, the number of rows that it reports for a ledger row; null where it reports none."""
     exists, has_payments = F.isnotnull("order_rows"), F.isnotnull("payment_rows")
@@ -48,3 +61,23 @@ def findings() -> dict[str, Column]:
         "delivered_unpaid_strict": F.when(delivered & ~has_payments, 1),
         "cancelled_paid": F.when((F.col("order_status") == CANCELLED) & has_payments, 1),
     }
+
+
+def has_findings() -> Column:
+    """Whether any check reports a ledger row."""
+    return F.coalesce(*findings().values()).isNotNull()
+
+
+def offending_rows(book: DataFrame, items: DataFrame, payments: DataFrame) -> dict[str, DataFrame]:
+    """For each check, the rows that it reports, given the ledger ``book`` of these items and payments."""
+    flagged = {check: book.where(count.isNotNull()) for check, count in findings().items()}
+
+    def of_flagged_ids(rows: DataFrame, check: str) -> DataFrame:
+        return skew_join(rows, flagged[check].select("order_id"), "order_id", "left_semi")
+
+    return {
+        **{check: rows.select(*ORDER_COLUMNS) for check, rows in flagged.items()},
+        "orphan_order_items": of_flagged_ids(items, "orphan_order_items").union(items.where(F.isnull("order_id"))),
+        "orphan_payments": of_flagged_ids(payments, "orphan_payments"),
+        "payment_mismatch": mismatches_among(book),
+    }

@@ -11,7 +11,9 @@ from tallymart.operators.sliced_window import SlicedWindow
 
 def nonpositive_price_items(raw_items: DataFrame, products: DataFrame) -> DataFrame:
     """Items of known products that were given away or sold below zero."""
-    items = with_total_price(items_with_products(raw_items, products).where(F.col("price") <= 0))
+    # Unlike the test on the rounded price, this one reaches the scan, which can then skip most of the data.
+    cheap = raw_items.where(F.col("price") < 0.01)
+    items = with_total_price(items_with_products(cheap, products).where(F.col("price") <= 0))
     return items.select(*raw_items.columns, "total_price", "product_category_name_english")
 
 

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tallymart.cleaning.export import CleanExport
 from tallymart.cleaning.jobs import CLEANING_JOBS
 from tallymart.config import EXPORT_TIME
+from tallymart.functions.times import as_utc
 from tallymart.marts.export import MartExport
 from tallymart.operators.frames import row_counts
 from tallymart.quality import business_rules, orphans, prices, profile, reconciliation, reports
@@ -52,7 +53,7 @@ def order_facts_losses(spark: SparkSession, data_dir: str) -> DataFrame:
     """The orders that are missing from the order mart, why, and what was paid for them."""
     clean = CleanExport.from_parquet(spark, data_dir)
     raw_customers = clean.raw.read(schemas.CUSTOMERS)
-    return orphans.order_mart_losses(clean.orders, clean.customers, raw_customers, clean.items, clean.payments)
+    return orphans.order_mart_losses(clean.order_statuses, clean.customers, raw_customers, clean.items, clean.payments)
 
 
 def payment_mismatch(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -141,14 +142,14 @@ def table_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def dq_summary(spark: SparkSession, data_dir: str, run_time: datetime = EXPORT_TIME) -> DataFrame:
     """The run's row of the quality summary."""
     clean = CleanExport.from_parquet(spark, data_dir)
-    tally = reports.tally_everything(clean.orders, clean.customers, clean.items, clean.payments, clean.products)
-    summary = reports.quality_summary(tally, F.lit(run_time))
+    tally = reports.tally_everything(clean.order_statuses, clean.customers, clean.items, clean.payments, clean.products)
+    summary = reports.quality_summary(tally, F.lit(as_utc(run_time)))
     return Warehouse.scratch(spark).replace_partition(layout.QUALITY_SUMMARY, summary, run_time)
 
 
 def issues_log(spark: SparkSession, data_dir: str, run_time: datetime = EXPORT_TIME) -> DataFrame:
     """The run's rows of the issues log."""
     clean = CleanExport.from_parquet(spark, data_dir)
-    tally = reports.tally_issues(clean.orders, clean.items, clean.payments, clean.products)
-    log = reports.issues_log(tally, F.lit(run_time))
+    tally = reports.tally_issues(clean.order_statuses, clean.items, clean.payments, clean.products)
+    log = reports.issues_log(tally, F.lit(as_utc(run_time)))
     return Warehouse.scratch(spark).replace_partition(layout.ISSUES_LOG, log, run_time)

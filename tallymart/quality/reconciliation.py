@@ -16,10 +16,13 @@ def payment_mismatches(items: DataFrame, payments: DataFrame, strict: bool = Fal
     An order that lacks one of the two totals is passed over, unless ``strict`` counts that total as 0.
     """
     both = balances(items, payments)
-    if strict:
-        both = both.fillna(0)
+    return mismatches_among(both.fillna(0) if strict else both)
+
+
+def mismatches_among(totals: DataFrame) -> DataFrame:
+    """Report the order ids whose ``owed_cents`` and ``paid_cents`` differ by more than the tolerance."""
     difference = amount(F.abs(F.col("owed_cents") - F.col("paid_cents")))
-    mismatches = both.where(is_mismatch("owed_cents", "paid_cents"))
+    mismatches = totals.where(is_mismatch("owed_cents", "paid_cents"))
     return mismatches.select("order_id", *published_totals(), difference.alias("difference"))
 
 

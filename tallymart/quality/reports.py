@@ -9,9 +9,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallymart.functions.statuses import payment_status
-from tallymart.operators.frames import union_all
+from tallymart.operators.frames import sum_by, union_all
 from tallymart.operators.joins import keys_of
-from tallymart.quality.ledger import findings, ledger
+from tallymart.quality.ledger import findings, is_complete, item_entries, ledger, payment_entries
 
 # The summary's columns, each with the measure that it shows.
 SUMMARY_COLUMNS = {
@@ -67,7 +67,8 @@ def tally_tables(tables: Mapping[str, DataFrame], facts: DataFrame) -> DataFrame
 
 def tally_issues(orders: DataFrame, items: DataFrame, payments: DataFrame, products: DataFrame) -> DataFrame:
     """Tally the issues log's measures straight from the clean tables."""
-    found = ledger(orders, items, payments).select(*[count.alias(name) for name, count in findings().items()])
+    book = ledger(orders, item_entries(items), payment_entries(payments))
+    found = book.select(*[count.alias(name) for name, count in findings().items()])
     return _add_up([found, invalid_product_counts(items, products)])
 
 
@@ -76,16 +77,15 @@ def tally_everything(
 ) -> DataFrame:
     """Tally the summary's measures straight from the clean tables, without building the order mart."""
     sizes = ("order_rows", "item_rows", "payment_rows")
-    in_mart = F.isnotnull("order_rows") & F.isnotnull("item_rows") & F.isnotnull("payment_rows")
-    status = F.when(in_mart, payment_status("owed_cents", "paid_cents"))
+    status = F.when(is_complete(), payment_status("owed_cents", "paid_cents"))
     # Only unsettled orders need their customer; all others collapse into one row before the shuffle.
-    found = ledger(orders, items, payments).select(
+    found = ledger(orders, item_entries(items), payment_entries(payments)).select(
         F.when(status.isin(*_UNSETTLED), F.col("customer_id")).alias("customer_id"),
         *sizes,
         *[count.alias(name) for name, count in findings().items()],
         *_status_flags(status),
     )
-    by_customer = found.groupBy("customer_id").agg(*[F.sum(name).alias(name) for name in found.columns[1:]])
+    by_customer = sum_by(found, "customer_id")
     # The order mart has a row for each person who holds the order's account.
     holders = customers.groupBy("customer_id").agg(F.count("*").alias("holders"))
     weighted = by_customer.join(holders, "customer_id", "left").withColumns(

@@ -10,6 +10,7 @@ are never rewritten or removed; those before the latest snapshot can be left to
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 from itertools import takewhile
@@ -118,8 +119,11 @@ class BatchTable:
     def _write(self, kind: str, label: object, rows: DataFrame) -> None:
         number = max((int(batch.number) + 1 for batch in self._committed()), default=0)
         batch = _Batch(f"{number:010d}", kind, str(label))
-        # A folder of this name can only be the remains of an attempt that did not commit.
-        rows.write.options(**_WRITE_OPTIONS).parquet(f"{self.path}/{batch.folder}", "overwrite")
+        folder = f"{self.path}/{batch.folder}"
+        if files.exists(self.spark, folder):
+            # The remains of an attempt that did not commit.
+            files.move(self.spark, folder, f"{self.path}/_abandoned/{uuid.uuid4().hex}")
+        rows.write.options(**_WRITE_OPTIONS).parquet(folder)
 
 
 def _since_snapshot(batches: Iterable[_Batch]) -> tuple[list[_Batch], list[_Batch]]:

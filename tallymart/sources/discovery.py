@@ -14,7 +14,7 @@ from pyspark.sql.types import StructType
 
 from tallymart.functions.parsing import csv_fields, integer, plain_decimal, utc_time
 from tallymart.operators.frames import literal_rows
-from tallymart.sources import files
+from tallymart.sources import catalog, files
 from tallymart.sources.raw import CSV_READ_OPTIONS
 
 # The kinds of value that each type can hold, narrowest type first.
@@ -57,7 +57,7 @@ def discover_tables(spark: SparkSession, root: str, database: str, agreement: fl
 
     A table that is registered already gets the new schema. No file is changed.
     """
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS {database} LOCATION :root", {"root": root})
+    root = files.qualified(spark, root)
     report = []
     for name in files.names_in(spark, root):
         table = infer_table(spark, f"{root}/{name}", agreement) if re.fullmatch(r"[^\W_]\w*", name) else None
@@ -132,11 +132,9 @@ def _column_name(field: str) -> str:
 
 
 def _register(spark: SparkSession, name: str, folder: str, table: InferredTable) -> None:
-    if spark.catalog.tableExists(name):
-        # Dropping a managed table would delete its files.
-        if spark.catalog.getTable(name).tableType != "EXTERNAL":
-            raise ValueError(f"{name} exists and is not an external table")
-        spark.sql(f"DROP TABLE {name}")
-    columns = ", ".join(f"`{column.name}` {column.data_type}" for column in table.columns)
-    options = {**CSV_READ_OPTIONS, "header": str(table.has_header).lower(), "timeZone": "UTC"}
-    spark.catalog.createTable(name, folder, "csv", StructType.fromDDL(columns), **options)
+    catalog.check_claim(spark, name, folder)
+    # CSV is read by position and by its header option, so an earlier entry cannot simply be extended.
+    spark.sql(f"DROP TABLE IF EXISTS {name}")
+    schema = StructType.fromDDL(", ".join(f"`{column.name}` {column.data_type}" for column in table.columns))
+    options = {**CSV_READ_OPTIONS, "header": str(table.has_header).lower()}
+    catalog.register(spark, name, folder, schema, "csv", options)

@@ -1,13 +1,8 @@
-"""Listing and small files on any storage that Spark can reach: HDFS, object stores or a local disk."""
+"""Listing, moving and small files on any storage that Spark can reach: HDFS, object stores or a local disk."""
 
 from pyspark.sql import SparkSession
 
 
-def _resolve(spark: SparkSession, path: str):
-    resolved = spark._jvm.org.apache.hadoop.fs.Path(path)
-    return resolved.getFileSystem(spark._jsc.hadoopConfiguration()), resolved
-
-
 def qualified(spark: SparkSession, path: str) -> str:
     """The absolute path, with its file system."""
     filesystem, resolved = _resolve(spark, path)
@@ -28,6 +23,23 @@ def names_in(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in filesystem.listStatus(resolved))
 
 
+def matching(spark: SparkSession, pattern: str) -> list[str]:
+    """The sorted paths that match a glob pattern."""
+    filesystem, resolved = _resolve(spark, pattern)
+    return sorted(status.getPath().toString() for status in filesystem.globStatus(resolved) or [])
+
+
+def move(spark: SparkSession, source: str, target: str) -> None:
+    """Rename a folder to a path that is not in use."""
+    filesystem, resolved = _resolve(spark, target)
+    # Hadoop would move the source into an existing folder instead of failing.
+    if filesystem.exists(resolved):
+        raise FileExistsError(target)
+    filesystem.mkdirs(resolved.getParent())
+    if not filesystem.rename(_resolve(spark, source)[1], resolved):
+        raise OSError(f"could not move {source} to {target}")
+
+
 def read_text(spark: SparkSession, path: str) -> str:
     """The content of a small file."""
     filesystem, resolved = _resolve(spark, path)
@@ -48,7 +60,7 @@ def write_text(spark: SparkSession, path: str, text: str, overwrite: bool = Fals
         stream.close()
 
 
-def matching(spark: SparkSession, pattern: str) -> list[str]:
-    """The sorted paths that match a glob pattern."""
-    filesystem, resolved = _resolve(spark, pattern)
-    return sorted(status.getPath().toString() for status in filesystem.globStatus(resolved) or [])
+def _resolve(spark: SparkSession, path: str):
+    """The Hadoop file system of a path, and the path in its terms. PySpark has no file API of its own."""
+    resolved = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return resolved.getFileSystem(spark._jsc.hadoopConfiguration()), resolved

@@ -1,11 +1,16 @@
-"""Snappy Parquet tables under one root, registered in the session's catalog as they are written."""
+"""Snappy Parquet tables under one root, registered in the session's catalog as they are written.
+
+A table or partition is replaced by writing its successor under ``<root>/_staging`` and renaming that into
+place. Readers see the old rows until then, and a write that fails changes nothing. What was replaced is
+kept under ``<root>/_replaced``, for a rollback or for the storage's retention rule; nothing is deleted.
+"""
 
 from __future__ import annotations
 
 import uuid
 from collections.abc import Iterable
 from dataclasses import dataclass
-from datetime import datetime
+from datetime import datetime, timezone
 from urllib.parse import quote
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
@@ -16,11 +21,13 @@ from tallymart.functions.times import as_utc
 from tallymart.operators.frames import union_all
 from tallymart.operators.joins import without_match
 from tallymart.operators.lineage import scratch_folder
-from tallymart.sources import files
+from tallymart.sources import catalog, files
 from tallymart.sources.layout import CLEAN, INCONSISTENCIES, Table
 
 # The time zone is that of timestamps in partition folder names.
-_OPTIONS = {"compression": "snappy", "timeZone": "UTC", "partitionOverwriteMode": "static"}
+_OPTIONS = {"compression": "snappy", "timeZone": "UTC"}
+# Lies with each table's files, since an empty table has no other record of its columns.
+_SCHEMA_FILE = "_schema.ddl"
 
 
 @dataclass
@@ -48,7 +55,8 @@ class Warehouse:
 
     def name(self, table: Table) -> str:
         """The table's qualified name in the catalog."""
-        return f"{self._database(table)}.{table.name}"
+        database = {CLEAN: self.clean_database, INCONSISTENCIES: self.inconsistencies_database}[table.layer]
+        return f"{database}.{table.name}"
 
     def exists(self, table: Table) -> bool:
         """Whether a reader finds the table in the catalog."""
@@ -59,47 +67,55 @@ class Warehouse:
         return self.spark.table(self.name(table))
 
     def replace(self, table: Table, rows: DataFrame) -> DataFrame:
-        """Make ``rows`` the table's whole content, and return them as stored.
-
-        The catalog entry is made after the files are committed, so a failed write shows no partial table.
-        """
-        self._writer(table, rows).mode("overwrite").saveAsTable(self.name(table))
-        return self._publish(table).select(*rows.columns)
+        """Make ``rows`` the table's whole content, and return them as stored."""
+        catalog.check_claim(self.spark, self.name(table), self.path(table))
+        staged = self._staging_folder(table)
+        _writer(table, rows).parquet(staged)
+        files.write_text(self.spark, f"{staged}/{_SCHEMA_FILE}", rows.schema.toDDL())
+        self._swap(staged, self.path(table))
+        return self._register(table, rows.schema).select(*rows.columns)
 
     def replace_partition(self, table: Table, rows: DataFrame, *values: int | datetime) -> DataFrame:
         """Make ``rows`` the content of the one partition with these ``values``, and return them as stored.
 
         Unlike a dynamic overwrite, this also empties the partition when there are no rows.
         """
-        texts = [str(as_utc(value).replace(tzinfo=None) if isinstance(value, datetime) else value) for value in values]
-        folder = "/".join(f"{name}={quote(text, safe=' ')}" for name, text in zip(table.partition_by, texts, strict=True))
-        rows.drop(*table.partition_by).write.options(**_OPTIONS).parquet(f"{self.path(table)}/{folder}", "overwrite")
-        self._register(table, rows.schema)
-        stored = self._publish(table).select(*rows.columns)
-        for name, value in zip(table.partition_by, values):
-            stored = stored.where(F.col(name) == F.lit(as_utc(value) if isinstance(value, datetime) else value))
+        catalog.check_claim(self.spark, self.name(table), self.path(table))
+        in_utc = [as_utc(value) if isinstance(value, datetime) else value for value in values]
+        partition = dict(zip(table.partition_by, in_utc, strict=True))
+        schema = self._widened_schema(table, rows.schema)
+        staged = self._staging_folder(table)
+        rows.drop(*partition).write.options(**_OPTIONS).parquet(staged)
+        self._swap(staged, f"{self.path(table)}/{_partition_folder(partition)}")
+        self._store_schema(table, schema)
+
+        stored = self._register(table, schema).select(*rows.columns)
+        for name, value in partition.items():
+            stored = stored.where(F.col(name) == F.lit(value))
         return stored
 
     def append(self, table: Table, rows: DataFrame, unless_stored: str | None = None) -> DataFrame:
         """Add rows, except those whose value of ``unless_stored`` is there already; return the whole table.
 
         Columns that only the rows have are added to the catalog's schema, and read as null from the
-        files already stored, which stay untouched. Columns that the rows lack are written as null.
+        files already stored, which stay untouched. Columns that the rows lack read as null in them.
         """
-        if files.exists(self.spark, self._schema_file(table)):
-            self.attach([table])
-        if self.exists(table):
-            self._register(table, rows.schema)
-            stored = self.read(table)
-            rows = union_all([stored.limit(0), without_match(rows, stored, unless_stored) if unless_stored else rows])
-        self._writer(table, rows).mode("append").saveAsTable(self.name(table))
-        return self._publish(table)
+        catalog.check_claim(self.spark, self.name(table), self.path(table))
+        schema = self._widened_schema(table, rows.schema)
+        if unless_stored and self._stored_schema(table):
+            rows = without_match(rows, self._register(table, schema), unless_stored)
+        _writer(table, rows).parquet(self.path(table), "append")
+        self._store_schema(table, schema)
+        return self._register(table, schema)
 
     def attach(self, tables: Iterable[Table]) -> None:
-        """Register stored tables that the catalog does not know, as when it did not outlive the last process."""
+        """Register tables that an earlier process stored, for a catalog that did not outlive it."""
         for table in tables:
-            if not self.exists(table):
-                self._register(table, StructType.fromDDL(files.read_text(self.spark, self._schema_file(table))))
+            catalog.check_claim(self.spark, self.name(table), self.path(table))
+            schema = self._stored_schema(table)
+            if not schema:
+                raise FileNotFoundError(f"no table is stored at {self.path(table)}")
+            self._register(table, schema)
 
     def row_counts(self, tables: Iterable[Table]) -> DataFrame:
         """The ``layer``, ``table_name`` and ``row_count`` of each table, as a reader finds it."""
@@ -112,53 +128,51 @@ class Warehouse:
             for table in tables
         )
 
-    def _register(self, table: Table, schema: StructType) -> None:
-        """Bring the catalog up to date with a table's folder: the entry, new columns and partitions."""
-        name, schema = self.name(table), schema.toNullable()
-        if not self.exists(table):
-            self._create_database(table)
-            options = ", ".join(f"{option} '{value}'" for option, value in _OPTIONS.items())
-            partitions = f"PARTITIONED BY ({', '.join(table.partition_by)})" if table.partition_by else ""
-            self.spark.sql(
-                f"CREATE TABLE {name} ({schema.toDDL()}) USING parquet OPTIONS ({options}) {partitions} LOCATION :path",
-                {"path": self.path(table)},
-            )
-        elif added := self._new_columns(table, schema):
-            self.spark.sql(f"ALTER TABLE {name} ADD COLUMNS ({added.toDDL()})")
-        if table.partition_by:
-            self.spark.catalog.recoverPartitions(name)
-        self.spark.catalog.refreshTable(name)
-
-    def _publish(self, table: Table) -> DataFrame:
-        """Leave the schema with the files. It marks them as complete, and an empty table has no other record of it."""
-        stored = self.read(table)
-        files.write_text(self.spark, self._schema_file(table), stored.schema.toDDL(), overwrite=True)
-        return stored
-
-    def _schema_file(self, table: Table) -> str:
-        return f"{self.path(table)}/_schema.ddl"
-
-    def _new_columns(self, table: Table, schema: StructType) -> StructType:
-        known = {field.name: field.dataType for field in self.read(table).schema}
-        retyped = [field.name for field in schema if known.get(field.name, field.dataType) != field.dataType]
-        if retyped:
-            raise ValueError(f"{self.name(table)} stores another type in: {', '.join(retyped)}")
-        return StructType([field for field in schema if field.name not in known])
-
-    def _writer(self, table: Table, rows: DataFrame) -> DataFrameWriter:
-        self._create_database(table)
-        if table.partition_by:
-            # Gathers small partitions into whole files and splits large ones, such as the biggest state.
-            writer = rows.hint("rebalance", *table.partition_by).write.partitionBy(*table.partition_by)
-        else:
-            writer = rows.write
-        return writer.format("parquet").options(**_OPTIONS, path=self.path(table))
-
-    def _database(self, table: Table) -> str:
-        return {CLEAN: self.clean_database, INCONSISTENCIES: self.inconsistencies_database}[table.layer]
-
-    def _create_database(self, table: Table) -> None:
-        self.spark.sql(
-            f"CREATE DATABASE IF NOT EXISTS {self._database(table)} LOCATION :path",
-            {"path": f"{self.root}/{table.layer}"},
-        )
+    def _staging_folder(self, table: Table) -> str:
+        return f"{self.root}/_staging/{table.name}-{uuid.uuid4().hex}"
+
+    def _swap(self, staged: str, target: str) -> None:
+        if files.exists(self.spark, target):
+            version = f"{datetime.now(timezone.utc):%Y%m%dT%H%M%S.%fZ}"
+            files.move(self.spark, target, f"{self.root}/_replaced{target.removeprefix(self.root)}/{version}")
+        files.move(self.spark, staged, target)
+
+    def _register(self, table: Table, schema: StructType) -> DataFrame:
+        name, path = self.name(table), self.path(table)
+        catalog.register(self.spark, name, path, schema, "parquet", _OPTIONS, table.partition_by)
+        return self.read(table)
+
+    def _stored_schema(self, table: Table) -> StructType:
+        """The columns of the stored table; none if it has never been written."""
+        path = f"{self.path(table)}/{_SCHEMA_FILE}"
+        if not files.exists(self.spark, path):
+            return StructType()
+        return StructType.fromDDL(files.read_text(self.spark, path))
+
+    def _store_schema(self, table: Table, schema: StructType) -> None:
+        if schema != self._stored_schema(table):
+            files.write_text(self.spark, f"{self.path(table)}/{_SCHEMA_FILE}", schema.toDDL(), overwrite=True)
+
+    def _widened_schema(self, table: Table, arriving: StructType) -> StructType:
+        """The stored columns, followed by those that only the arriving rows have."""
+        fields = {field.name: field for field in self._stored_schema(table)}
+        for field in arriving:
+            if fields.setdefault(field.name, field).dataType != field.dataType:
+                raise ValueError(f"{self.name(table)} stores another type in {field.name}")
+        return StructType(list(fields.values()))
+
+
+def _writer(table: Table, rows: DataFrame) -> DataFrameWriter:
+    if not table.partition_by:
+        return rows.write.options(**_OPTIONS)
+    # Rebalancing gathers small partitions into whole files and splits large ones, such as the biggest state.
+    return rows.hint("rebalance", *table.partition_by).write.partitionBy(*table.partition_by).options(**_OPTIONS)
+
+
+def _partition_folder(partition: dict[str, int | datetime]) -> str:
+    """The path that Spark gives a partition within its table."""
+    parts = []
+    for name, value in partition.items():
+        text = str(value.replace(tzinfo=None) if isinstance(value, datetime) else value)
+        parts.append(f"{name}={quote(text, safe=' ')}")
+    return "/".join(parts)

@@ -42,6 +42,40 @@ def test_a_failed_write_shows_no_partial_table(spark, warehouse):
     assert not warehouse.exists(PLAIN)
 
 
+def test_a_failed_rerun_leaves_the_stored_table_and_partition_as_they_were(spark, warehouse):
+    run = F.lit(1)
+    warehouse.replace(PLAIN, states(spark, ("RJ", 1)))
+    warehouse.replace_partition(BY_RUN, states(spark, ("RJ", 2)).withColumn("run", run), 1)
+    with pytest.raises(Exception, match="lost"):
+        warehouse.replace(PLAIN, failing(spark))
+    with pytest.raises(Exception, match="lost"):
+        warehouse.replace_partition(BY_RUN, failing(spark).withColumn("run", run), 1)
+    assert rows_of(warehouse.read(PLAIN)) == [("RJ", 1)]
+    assert rows_of(warehouse.read(BY_RUN)) == [("RJ", 2, 1)]
+
+
+def test_a_table_can_be_replaced_by_rows_derived_from_it_and_its_old_files_are_kept(spark, warehouse):
+    first = warehouse.replace(PLAIN, states(spark, ("SP", 1)))
+    warehouse.replace(PLAIN, first.selectExpr("string(n + 1) AS n"))
+    assert rows_of(warehouse.read(PLAIN)) == [("2",)]
+    assert rows_of(spark.read.parquet(f"{warehouse.root}/_replaced/clean/plain/*")) == [("SP", 1)]
+
+
+def test_another_root_cannot_take_over_a_registered_name(spark, warehouse, tmp_path):
+    warehouse.replace(PLAIN, states(spark, ("SP", 1)))
+    with pytest.raises(ValueError, match="is registered at"):
+        replace(warehouse, root=str(tmp_path)).replace(PLAIN, states(spark, ("RJ", 2)))
+    assert rows_of(warehouse.read(PLAIN)) == [("SP", 1)]
+
+
+def test_a_managed_table_of_the_same_name_is_left_alone(spark, warehouse):
+    spark.sql(f"CREATE DATABASE {warehouse.clean_database}")
+    spark.range(1).write.saveAsTable(warehouse.name(PLAIN))
+    with pytest.raises(ValueError, match="not an external table"):
+        warehouse.replace(PLAIN, states(spark, ("RJ", 2)))
+    assert rows_of(warehouse.read(PLAIN)) == [(0,)]
+
+
 def test_a_run_time_names_the_same_partition_in_every_zone(spark, warehouse):
     first, second = datetime(2025, 10, 1), datetime(2025, 10, 1, 0, 0, 0, 500)
     for number, run in enumerate([first, second, datetime(2025, 10, 1, 3, tzinfo=timezone(timedelta(hours=3)))]):
@@ -67,6 +101,7 @@ def test_a_new_catalog_can_attach_stored_tables_even_empty_ones(spark, tmp_path)
     first.replace(BY_STATE, states(spark))
     second = replace(first, clean_database="second_catalog")
     second.attach([PLAIN, BY_STATE])
+    first.attach([PLAIN, BY_STATE])
     assert rows_of(second.row_counts([PLAIN, BY_STATE])) == [("clean", "by_state", 0), ("clean", "plain", 1)]
 
 
