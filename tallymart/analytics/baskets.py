@@ -1,20 +1,12 @@
-"""What is bought together.
-
-The pairs within an order grow with the square of its size, so one bulk order could outweigh all the
-rest. The results here are exact for orders of every size, yet none comes from listing all those pairs.
-"""
+"""Orders as baskets of distinct products, on which the analyses of co-purchases build."""
 
 from __future__ import annotations
 
-import math
 from dataclasses import dataclass
-from fractions import Fraction
 
-from pyspark.ml.fpm import FPGrowth
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallymart.cleaning.cleaners import product_categories
 from tallymart.operators.concurrent import concurrently
 from tallymart.operators.joins import skew_join
 from tallymart.operators.lineage import materialize
@@ -51,94 +43,44 @@ class Baskets:
             lambda: numbered("order_id", "basket", "size"),
             lambda: numbered("product_id", "product", "orders"),
         )
-        members = skew_join(skew_join(lines, orders.where(F.col("size") > 1), "order_id"), products, "product_id")
+        members = skew_join(lines, orders.where(F.col("size") > 1), "order_id")
+        members = skew_join(members, products, "product_id")
         return cls(orders, products, materialize(members.select("basket", "size", "product")))
 
 
-def partners(members: DataFrame, others: DataFrame) -> DataFrame:
-    """Each row of ``members`` beside each other product of its basket that ``others`` lists, as ``partner``.
-
-    A large basket is cut into a grid of tiles, each a join key of its own, so its work spreads over tasks.
-    """
-    bands = F.ceil(F.col("size") / TILE)
-    own_band, every_band = F.pmod(F.xxhash64("product"), bands), F.explode(F.sequence(F.lit(0), bands - 1))
-    rows = members.withColumn("row", own_band).withColumn("column", every_band)
-    columns = others.select("basket", every_band.alias("row"), own_band.alias("column"), F.col("product").alias("partner"))
-    tiled = rows.join(columns, ["basket", "row", "column"])
-    return tiled.where(F.col("product") != F.col("partner")).select(*members.columns, "partner")
+def is_large() -> Column:
+    """Whether a member's basket is too large for one task to pair up its products."""
+    return F.col("size") > TILE
 
 
-def bought_together(items: DataFrame, min_orders: int = 3) -> DataFrame:
-    """The pairs of products that share at least ``min_orders`` orders, and their lift over chance.
+def partners(members: DataFrame, others: DataFrame) -> DataFrame:
+    """Each row of ``members`` beside each other product of its basket that ``others`` lists, as ``partner``.
 
-    This is prefix filtering. Each product sets aside its ``min_orders - 1`` biggest large baskets. Two
-    products that share enough baskets share one that neither has set aside, so candidates come from the
-    rest alone, and the baskets set aside are only looked up for them.
+    Callers first take out of ``members`` the baskets that they can account for without pairs.
     """
-    baskets = Baskets.of(items)
-    biggest_first = Window.partitionBy("product").orderBy(F.desc("size"), "basket")
-    set_aside = (
-        baskets.members.where(F.col("size") > TILE)
-        .withColumn("place", F.row_number().over(biggest_first))
-        .where(F.col("place") < min_orders)
-        .groupBy("product")
-        .agg(F.collect_list("basket").alias("aside"))
-    )
-    frequent = materialize(
-        baskets.products.where(F.col("orders") >= min_orders)
-        .join(set_aside, "product", "left")
-        .withColumn("aside", F.coalesce("aside", F.array()))
-    )
-    kept = skew_join(baskets.members, frequent, "product").where(~F.array_contains("aside", F.col("basket")))
-    seen = partners(kept, kept).where(F.col("product") < F.col("partner")).groupBy("product", "partner").count()
-
-    for number, side in (("product", "a"), ("partner", "b")):
-        details = F.struct("product_id", "orders", "aside").alias(side)
-        seen = skew_join(seen, frequent.select(F.col("product").alias(number), details), number)
-    # A basket that either set aside is large, and a product with a large basket has set one aside.
-    unseen = F.when((F.size("a.aside") > 0) & (F.size("b.aside") > 0), F.array_union("a.aside", "b.aside"))
-    candidates = seen.withColumn("unseen", unseen).where(F.col("count") + F.zeroifnull(F.array_size("unseen")) >= min_orders)
-
-    probes = candidates.withColumn("basket", F.explode_outer("unseen")).withColumn(
-        "member", F.when(F.array_contains("a.aside", F.col("basket")), F.col("partner")).otherwise(F.col("product"))
-    )
-    large = baskets.members.where(F.col("size") > TILE).withColumnRenamed("product", "member")
-    pairs = (
-        skew_join(probes, large, ["basket", "member"], "left")
-        .groupBy(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
-        .agg((F.max("count") + F.count("size")).alias("orders_both"))
-        .where(F.col("orders_both") >= min_orders)
-    )
-    return pairs.select(
-        F.col("a.product_id").alias("product_a"),
-        F.col("b.product_id").alias("product_b"),
-        "orders_both",
-        F.col("a.orders").alias("orders_a"),
-        F.col("b.orders").alias("orders_b"),
-        (F.col("orders_both") / F.col("a.orders") * baskets.orders.count() / F.col("b.orders")).alias("lift"),
-    )
+    others = others.select("basket", "size", F.col("product").alias("partner"))
+    small = members.where(~is_large()).join(others.where(~is_large()).drop("size"), "basket")
+    large = _join_in_tiles(members.where(is_large()), others.where(is_large()))
+    return small.unionByName(large).where(F.col("product") != F.col("partner"))
 
 
-def frequent_category_sets(
-    items: DataFrame, products: DataFrame, min_orders: int = 5, min_share: Fraction = Fraction(2, 1000)
-) -> DataFrame:
-    """Every set of categories found in at least ``min_orders`` orders and in ``min_share`` of them.
+def _join_in_tiles(members: DataFrame, others: DataFrame) -> DataFrame:
+    """Cut each basket's grid of members by partners into tiles, each a join key of its own.
 
-    A basket is at most as long as the list of categories, and FP-growth never spells out its subsets.
+    A grid is only as high as the members that are left, so a basket without any costs nothing.
     """
-    baskets = materialize(
-        skew_join(items.where(F.isnotnull("order_id")), product_categories(products), "product_id")
-        .groupBy("order_id")
-        .agg(F.collect_set("category").alias("items"))
-        .select("items")
+    heights = members.groupBy("basket").agg(F.ceil(F.count("*") / TILE).alias("height"))
+    height, width = F.col("height"), F.ceil(F.col("size") / TILE)
+    rows = (
+        skew_join(members, heights, "basket")
+        .withColumn("row", F.pmod(F.xxhash64("product"), height))
+        .withColumn("column", F.explode(F.sequence(F.lit(0), width - 1)))
     )
-    count = baskets.count()
-    needed = max(min_orders, math.ceil(min_share * count))
-    # Half an order of slack keeps the rounding of the fraction from losing a set on the boundary.
-    sets = FPGrowth(minSupport=(needed - 0.5) / max(count, needed)).fit(baskets).freqItemsets
-    return sets.where(F.col("freq") >= needed).select(
-        F.array_join(F.array_sort("items"), ",").alias("categories"),
-        F.size("items").alias("set_size"),
-        F.col("freq").alias("order_count"),
-        (F.col("freq") / count).alias("support"),
+    columns = skew_join(others, heights, "basket").select(
+        "basket",
+        F.explode(F.sequence(F.lit(0), height - 1)).alias("row"),
+        F.pmod(F.xxhash64("partner"), width).alias("column"),
+        "partner",
     )
+    # Spark's size estimates ignore explode, so without the hint it might broadcast a side that is far too big.
+    return rows.join(columns.hint("merge"), ["basket", "row", "column"]).select(*members.columns, "partner")

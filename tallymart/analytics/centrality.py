@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallymart.analytics.baskets import Baskets, partners
-from tallymart.operators.frames import union_all
+from tallymart.operators.concurrent import concurrently
 from tallymart.operators.joins import skew_join
 from tallymart.operators.lineage import materialize
 
@@ -26,32 +26,45 @@ def copurchase_rank(items: DataFrame, iterations: int = 20, damping: float = 0.8
             F.max_by("basket", "size").alias("biggest"),
         )
     )
-    even_share = 1 / max(nodes.count(), 1)
-    # A private basket, with a negative number and sign, takes each product's own part back out.
-    weighted = skew_join(baskets.members, nodes, "product")
-    flows = materialize(
-        union_all(
-            [
-                weighted.select("basket", "product", "weight", F.lit(1).alias("sign")),
-                nodes.select((-1 - nodes.product).alias("basket"), "product", "weight", (-nodes.baskets).alias("sign")),
-            ]
-        )
+    scores, neighbours = concurrently(
+        items.sparkSession,
+        lambda: _scores(baskets.members, nodes, iterations, damping),
+        lambda: materialize(_neighbour_counts(baskets.members, nodes)),
     )
+    ranked = scores.join(neighbours, "product").join(baskets.products, "product")
+    return ranked.select("product_id", "neighbour_count", "score")
+
+
+def _scores(members: DataFrame, nodes: DataFrame, iterations: int, damping: float) -> DataFrame:
+    even_share = 1 / max(nodes.count(), 1)
+    flows = materialize(_flows(members, nodes))
+    pot = F.sum(F.col("score") / F.col("weight"))
+    new_score = (1 - damping) * even_share + damping * F.sum(F.col("pot") * F.col("draws"))
+
     scores = nodes.select("product", F.lit(even_share).alias("score"))
     for done in range(1, iterations + 1):
-        pots = skew_join(flows, scores, "product").groupBy("basket").agg(F.sum(F.expr("score / weight")).alias("pot"))
-        score = (1 - damping) * even_share + damping * F.sum(F.col("pot") * F.col("sign"))
-        scores = skew_join(flows, pots, "basket").groupBy("product").agg(score.alias("score"))
+        pots = skew_join(flows, scores, "product").groupBy("basket").agg(pot.alias("pot"))
+        scores = skew_join(flows, pots, "basket").groupBy("product").agg(new_score.alias("score"))
         if done % _ITERATIONS_PER_CHECKPOINT == 0:
             scores = materialize(scores)
+    return scores
 
-    ranked = scores.join(_neighbour_counts(baskets.members, nodes), "product").join(baskets.products, "product")
-    return ranked.select("product_id", "neighbour_count", "score")
+
+def _flows(members: DataFrame, nodes: DataFrame) -> DataFrame:
+    """The baskets that each product pays into, and how many times it ``draws`` their sum.
+
+    It draws each real basket once. To take its own part back out, it also pays into a private basket,
+    numbered below zero, and draws that minus once for each real one.
+    """
+    real = skew_join(members, nodes, "product").select("basket", "product", "weight", F.lit(1).alias("draws"))
+    private = nodes.selectExpr("-1 - product AS basket", "product", "weight", "-baskets AS draws")
+    return real.union(private)
 
 
 def _neighbour_counts(members: DataFrame, nodes: DataFrame) -> DataFrame:
     """A product's biggest basket is counted by its size; only partners outside of it are listed."""
-    smaller = skew_join(members, nodes.select("product", "biggest"), "product").where(F.col("basket") != F.col("biggest"))
+    with_biggest = skew_join(members, nodes.select("product", "biggest"), "product")
+    smaller = materialize(with_biggest.where(F.col("basket") != F.col("biggest")))
     in_biggest = members.select(F.col("basket").alias("biggest"), F.col("product").alias("partner"))
     outside = (
         partners(smaller, members)

@@ -4,7 +4,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallymart.analytics import baskets, centrality, customers, logistics, products, revenue, sketches
+from tallymart.analytics import category_sets, centrality, customers, logistics, pairs, products, revenue, sketches
 from tallymart.cleaning.export import CleanExport
 from tallymart.config import EXPORT_DATE
 from tallymart.marts.export import MartExport
@@ -41,7 +41,7 @@ def product_abc_classes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def products_bought_together(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pairs of products that share at least three orders, with their lift."""
-    return baskets.bought_together(CleanExport.from_parquet(spark, data_dir).items)
+    return pairs.bought_together(CleanExport.from_parquet(spark, data_dir).items)
 
 
 def product_copurchase_rank(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -52,7 +52,7 @@ def product_copurchase_rank(spark: SparkSession, data_dir: str) -> DataFrame:
 def frequent_category_sets(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sets of categories that are often ordered together."""
     clean = CleanExport.from_parquet(spark, data_dir)
-    return baskets.frequent_category_sets(clean.items, clean.products)
+    return category_sets.frequent_category_sets(clean.items, clean.products)
 
 
 def delivery_times_by_route(spark: SparkSession, data_dir: str) -> DataFrame:

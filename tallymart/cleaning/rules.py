@@ -33,6 +33,10 @@ class Rules:
         """The typed rows that pass the checks, repeats included. This also works on a stream."""
         return _passing(self.typed(raw, *carried), self.checks)
 
+    def failed_check(self) -> Column:
+        """The outcome of the first check that a typed row fails; null if it passes all."""
+        return _first_failure(self.checks)
+
     def kept(self, raw: DataFrame, through: str | None = None) -> DataFrame:
         """The clean table, or just its columns up to and including ``through``.
 
@@ -48,7 +52,7 @@ class Rules:
 
     def rejected(self, raw: DataFrame) -> DataFrame:
         """Every raw row that is not in the clean table, with the first ``outcome`` that applies."""
-        rows = self.typed(raw, "struct(*) AS raw").withColumn("outcome", _first_failure(self.checks))
+        rows = self.typed(raw, "struct(*) AS raw").withColumn("outcome", self.failed_check())
         if self.unique_by:
             order = [F.asc_nulls_last(name) for name in [*self.columns, "raw"]]
             rows = flag_least(rows, ["outcome", *self.unique_by], order, "survives")

@@ -7,15 +7,17 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallymart.cleaning.export import CleanExport
-from tallymart.drops.orders import VERSION_COLUMNS, upsert_order_drops
-from tallymart.drops.payments import merge_payment_drops
+from tallymart.drops.orders import VERSION_COLUMNS, newest_orders, upsert_order_drops
+from tallymart.drops.payments import first_arrivals, merge_payment_drops
 from tallymart.drops.schedule import commit_drops, pending_days
 from tallymart.functions.money import cents
 from tallymart.marts.orders import facts_from_totals, order_contents
 from tallymart.marts.totals import paid_by_order
 from tallymart.operators.concurrent import concurrently
+from tallymart.operators.diff import row_changes
 from tallymart.operators.frames import union_all
-from tallymart.operators.joins import with_match
+from tallymart.operators.joins import keys_of, with_match
+from tallymart.operators.lineage import materialize
 from tallymart.sources.batch_table import CLEARED, BatchTable
 
 
@@ -52,6 +54,28 @@ def refresh_order_mart(root: str, clean: CleanExport, days: Sequence[date], run_
     return mart
 
 
+def order_mart_changes(clean: CleanExport, run_date: date) -> DataFrame:
+    """What the drops would do to the order mart of the full export, without storing anything.
+
+    Both versions of the mart are computed for the touched orders only.
+    """
+    touched = materialize(keys_of(union_all([clean.order_updates, clean.payment_updates]), "order_id"))
+    orders, payments, contents = concurrently(
+        touched.sparkSession,
+        lambda: materialize(clean.orders.join(touched, "order_id", "left_semi")),
+        lambda: materialize(with_match(clean.payments, touched, "order_id")),
+        lambda: materialize(order_contents(with_match(clean.items, touched, "order_id"))),
+    )
+
+    def mart_rows(orders: DataFrame, payments: DataFrame) -> DataFrame:
+        complete = orders.join(paid_by_order(payments), "order_id").join(contents, "order_id")
+        return facts_from_totals(complete, clean.customers, run_date)
+
+    before = mart_rows(orders, payments)
+    after = mart_rows(newest_orders(orders, clean.order_updates), first_arrivals(payments, clean.payment_updates))
+    return row_changes(before, after, ["order_id", "customer_unique_id"])
+
+
 def _changes_by_drop(table: BatchTable, days: Sequence[date]) -> DataFrame:
     return table.read_changes(days).withColumn("drop_date", F.to_date("label")).drop("label")
 

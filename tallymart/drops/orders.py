@@ -18,8 +18,11 @@ VERSION_COLUMNS = (*ORDER_COLUMNS[1:], "exported_at")
 
 
 def newest_version() -> Column:
-    """Aggregate: the whole version that was exported last, as a struct. Of tied versions the least wins."""
-    return F.min(ordered_row(VERSION_COLUMNS, "-unix_micros(exported_at) AS age"))
+    """Aggregate: the whole version that was exported last, as a struct. Of tied versions the least wins.
+
+    A row of the full export, which has no ``exported_at``, loses to any update.
+    """
+    return F.min(ordered_row(VERSION_COLUMNS, "exported_at IS NULL AS is_initial", "-unix_micros(exported_at) AS age"))
 
 
 def version_columns(version: str) -> list[str]:
@@ -27,6 +30,12 @@ def version_columns(version: str) -> list[str]:
     return [f"{version}.{name}" for name in VERSION_COLUMNS]
 
 
+def newest_orders(orders: DataFrame, updates: DataFrame) -> DataFrame:
+    """The newest version of each order that the full export or an update has."""
+    newest = union_all([orders, updates]).groupBy("order_id").agg(newest_version().alias("newest"))
+    return newest.select("order_id", *version_columns("newest"))
+
+
 def newest_by_drop(versions: DataFrame) -> DataFrame:
     """For each order and each ``drop_date`` among its versions: the newest version known after that drop.
 
@@ -47,7 +56,8 @@ def upsert_order_drops(path: str, orders: DataFrame, updates: DataFrame, days: S
     if pending := pending_days(table, days):
         arrived = updates.where(F.col("drop_date").isin(pending))
         # Rows of the full export lose to any update, so only those that were updated before compete.
-        rivals = table.read().where(F.isnotnull("exported_at")).join(keys_of(arrived, "order_id"), "order_id", "left_semi")
+        updated = table.read().where(F.isnotnull("exported_at"))
+        rivals = updated.join(keys_of(arrived, "order_id"), "order_id", "left_semi")
         commit_drops(table, newest_by_drop(union_all([rivals, arrived])).dropna(subset="drop_date"), pending)
     return table
 
@@ -61,11 +71,19 @@ def status_history(orders: DataFrame, updates: DataFrame) -> DataFrame:
     later = updates.groupBy("order_id", F.col("exported_at").alias("valid_from")).agg(
         newest_version()["order_status"].alias("order_status")
     )
+    # Most orders have no update. They have a single period and need not be sorted.
+    updated = keys_of(updates, "order_id")
+    untouched = exported.join(updated, "order_id", "left_anti")
+    single_periods = untouched.withColumns({"version": F.lit(1), "is_current": F.lit(True)})
+    versions = union_all([exported.join(updated, "order_id", "left_semi"), later])
+    return union_all([_periods(versions), single_periods])
+
+
+def _periods(versions: DataFrame) -> DataFrame:
+    """Merge each run of versions that have the same status."""
     timeline = SlicedWindow(["order_id"], ["valid_from"])
-    versions = timeline.with_previous(
-        timeline.slice(union_all([exported, later])), "previous", "valid_from", "order_status"
-    )
-    starts = versions.where(F.isnull("previous") | ~F.col("order_status").eqNullSafe(F.col("previous.order_status")))
+    in_sequence = timeline.with_previous(timeline.slice(versions), "previous", "valid_from", "order_status")
+    starts = in_sequence.where(F.isnull("previous") | ~F.equal_null("order_status", "previous.order_status"))
     periods = timeline.with_next(timeline.with_sums(starts, periods=F.lit(1)), "next", "valid_from")
     return periods.select(
         "order_id",

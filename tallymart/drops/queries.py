@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tallymart.cleaning.export import CleanExport
 from tallymart.config import EXPORT_DATE, EXPORT_TIME
 from tallymart.drops import issues
-from tallymart.drops.order_mart import refresh_order_mart
+from tallymart.drops.order_mart import order_mart_changes, refresh_order_mart
 from tallymart.drops.orders import status_history, upsert_order_drops
 from tallymart.drops.payments import merge_payment_drops
 from tallymart.drops.schedule import drop_days
@@ -36,10 +36,15 @@ def order_facts_refresh(spark: SparkSession, data_dir: str, run_date: date = EXP
     return refresh_order_mart(scratch_folder(spark, "order-mart"), clean, drop_days(clean.drop_dates), run_date).read()
 
 
+def order_facts_changes(spark: SparkSession, data_dir: str, run_date: date = EXPORT_DATE) -> DataFrame:
+    """The order mart rows that the drops insert, update or delete, and the columns that change."""
+    return order_mart_changes(CleanExport.from_parquet(spark, data_dir), run_date)
+
+
 def order_status_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """The periods in which each order had each of its statuses."""
     clean = CleanExport.from_parquet(spark, data_dir)
-    history = status_history(clean.orders, clean.order_updates)
+    history = status_history(clean.order_statuses, clean.order_updates)
     return Warehouse.scratch(spark).replace(layout.ORDER_STATUS_HISTORY, history)
 
 

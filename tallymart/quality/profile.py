@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallymart.operators.frames import literal_rows, union_all
+from tallymart.operators.joins import with_match
 from tallymart.sources import schemas
 from tallymart.sources.raw import RawExport
 from tallymart.sources.schemas import RawTable
@@ -72,8 +73,10 @@ def duplicate_key_conflicts(raw: RawExport) -> DataFrame:
 def _conflicts(table: RawTable, rows: DataFrame) -> DataFrame:
     key, *others = rows.columns
     differing = [F.when(_varies(name), name) for name in others]
+    # Few keys repeat, and finding them takes only the key column. Just their rows are compared.
+    repeated = rows.groupBy(key).count().where(F.col("count") > 1)
     return (
-        rows.where(F.isnotnull(key))
+        with_match(rows, repeated, key)
         .groupBy(*rows.columns)
         .count()
         .groupBy(F.lit(table.name).alias("table_name"), F.col(key).alias("key_value"))
@@ -82,7 +85,6 @@ def _conflicts(table: RawTable, rows: DataFrame) -> DataFrame:
             F.count("*").alias("version_count"),
             F.concat_ws(",", *differing).alias("differing_columns"),
         )
-        .where(F.col("row_count") > 1)
     )
 
 

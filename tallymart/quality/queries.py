@@ -11,7 +11,8 @@ from tallymart.config import EXPORT_TIME
 from tallymart.functions.times import as_utc
 from tallymart.marts.export import MartExport
 from tallymart.operators.frames import row_counts
-from tallymart.quality import business_rules, orphans, prices, profile, reconciliation, reports
+from tallymart.quality import business_rules, orphans, prices, profile, reconciliation, references, reports, trends
+from tallymart.quality.mismatch_causes import mismatch_causes
 from tallymart.sources import layout, schemas
 from tallymart.sources.raw import RawExport
 from tallymart.sources.warehouse import Warehouse
@@ -49,6 +50,14 @@ def invalid_product_causes(spark: SparkSession, data_dir: str) -> DataFrame:
     return orphans.invalid_product_causes(clean.items, clean.products, clean.raw.read(schemas.PRODUCTS))
 
 
+def broken_references(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every null or unknown id in any table, with the id that was probably meant."""
+    clean = CleanExport.from_parquet(spark, data_dir)
+    return references.broken_references(
+        clean.order_statuses, clean.accounts, clean.items, clean.payments, clean.products, clean.sellers
+    )
+
+
 def order_facts_losses(spark: SparkSession, data_dir: str) -> DataFrame:
     """The orders that are missing from the order mart, why, and what was paid for them."""
     clean = CleanExport.from_parquet(spark, data_dir)
@@ -76,6 +85,12 @@ def payment_mismatch_exact(spark: SparkSession, data_dir: str) -> DataFrame:
     return Warehouse.scratch(spark).replace(layout.EXACT_PAYMENT_MISMATCHES, found)
 
 
+def payment_mismatch_causes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each payment mismatch with the fault in the export that probably caused it."""
+    raw = RawExport.from_parquet(spark, data_dir)
+    return mismatch_causes(raw.read(schemas.ORDER_ITEMS), raw.read(schemas.PAYMENTS))
+
+
 def payment_sequence_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Orders with lost payments, reused payment numbers or double charges."""
     return reconciliation.payment_sequence_audit(CleanExport.from_parquet(spark, data_dir).payments)
@@ -139,6 +154,12 @@ def table_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return row_counts({job.table.name: job.rows(clean) for job in CLEANING_JOBS}, "table_name")
 
 
+def weekly_issue_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The share of each week's orders that each check reports, with an alarm where it jumps."""
+    clean = CleanExport.from_parquet(spark, data_dir)
+    return trends.weekly_issue_rates(clean.purchases, clean.items, clean.payments)
+
+
 def dq_summary(spark: SparkSession, data_dir: str, run_time: datetime = EXPORT_TIME) -> DataFrame:
     """The run's row of the quality summary."""
     clean = CleanExport.from_parquet(spark, data_dir)
