@@ -4,7 +4,18 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallymart.analytics import category_sets, centrality, customers, logistics, pairs, products, revenue, sketches
+from tallymart.analytics import (
+    category_sets,
+    centrality,
+    cohorts,
+    identity,
+    logistics,
+    pairs,
+    products,
+    revenue,
+    rfm,
+    sketches,
+)
 from tallymart.cleaning.export import CleanExport
 from tallymart.config import EXPORT_DATE
 from tallymart.marts.export import MartExport
@@ -70,22 +81,22 @@ def open_order_backlog(spark: SparkSession, data_dir: str, run_date: date = EXPO
 def cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many persons of each first-purchase month buy again in later months."""
     clean = CleanExport.from_parquet(spark, data_dir)
-    return customers.cohort_retention(clean.purchases, clean.accounts)
+    return cohorts.cohort_retention(clean.purchases, clean.accounts)
 
 
 def customer_status_by_month(spark: SparkSession, data_dir: str, run_date: date = EXPORT_DATE) -> DataFrame:
     """The moves between new, regular and inactive, month by month."""
-    return customers.status_moves_by_month(MartExport.from_parquet(spark, data_dir).order_facts(run_date), run_date)
+    return cohorts.status_moves_by_month(MartExport.from_parquet(spark, data_dir).order_facts(run_date), run_date)
 
 
 def customer_rfm_scores(spark: SparkSession, data_dir: str, run_date: date = EXPORT_DATE) -> DataFrame:
     """Each customer's fifth by recency, frequency and money spent."""
-    return customers.rfm_scores(MartExport.from_parquet(spark, data_dir).customer_summary(run_date), run_date)
+    return rfm.rfm_scores(MartExport.from_parquet(spark, data_dir).customer_summary(run_date), run_date)
 
 
 def customer_identity_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """The accounts that belong to one buyer."""
-    return customers.identity_groups(RawExport.from_parquet(spark, data_dir).read(schemas.CUSTOMERS))
+    return identity.identity_groups(RawExport.from_parquet(spark, data_dir).read(schemas.CUSTOMERS))
 
 
 def approx_product_reach(spark: SparkSession, data_dir: str) -> DataFrame:

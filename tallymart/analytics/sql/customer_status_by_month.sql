@@ -1,6 +1,8 @@
 WITH known AS (
     SELECT customer_id, customer_unique_id, order_purchase_timestamp::DATE AS bought,
-        unnest(generate_series(date_trunc('month', bought) + INTERVAL 1 MONTH, DATE '2025-10-01', INTERVAL 1 MONTH))::DATE AS as_of_date
+        unnest(
+            generate_series(date_trunc('month', bought) + INTERVAL 1 MONTH, DATE '2025-10-01', INTERVAL 1 MONTH)
+        )::DATE AS as_of_date
     FROM order_facts
 ), statuses AS (
     SELECT customer_id, customer_unique_id, as_of_date,

@@ -1,5 +1,6 @@
 WITH sales AS (
-    SELECT customer_state, order_purchase_timestamp::DATE AS sale_date, order_id, order_paid_total::DECIMAL(18, 2) AS paid
+    SELECT customer_state, order_purchase_timestamp::DATE AS sale_date, order_id,
+        order_paid_total::DECIMAL(18, 2) AS paid
     FROM order_facts_strict
     WHERE customer_state IS NOT NULL AND order_purchase_timestamp < TIMESTAMP '2025-10-01'
 ), calendar AS (

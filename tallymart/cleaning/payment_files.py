@@ -24,13 +24,14 @@ def parse_payment_lines(lines: DataFrame) -> DataFrame:
         text = f"get(fields, {position})"
         values.append(f"{_PARSERS[data_type](text)} AS {name}")
         checks.append(f"({text} IS NULL OR {name} IS NOT NULL)")
+    payment_if_valid = [f"if(is_valid, {name}, NULL) AS {name}" for name in PAYMENT_COLUMNS]
     return (
         lines.where("line_no <> 1 AND line_text <> ''")
         # Exploding a one-element array stops the optimiser from copying the split into every later filter.
         .selectExpr("*", f"explode(array({csv_fields('line_text')})) AS fields")
         .selectExpr("*", *values)
         .selectExpr("*", f"{' AND '.join(checks)} AS is_valid")
-        .selectExpr(*_ORIGIN, "line_text", "is_valid", *[f"if(is_valid, {name}, NULL) AS {name}" for name in PAYMENT_COLUMNS])
+        .selectExpr(*_ORIGIN, "line_text", "is_valid", *payment_if_valid)
     )
 
 

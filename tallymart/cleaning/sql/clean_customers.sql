@@ -5,4 +5,4 @@ FROM (
     FROM raw_customers
     QUALIFY row_number() OVER (PARTITION BY customer_unique_id ORDER BY customer_id, zip, city, state) = 1
 ) AS survivors (customer_id, customer_unique_id, customer_zip_code_prefix, customer_city, customer_state)
-WHERE customer_state IN string_split('AC AL AP AM BA CE DF ES GO MA MT MS MG PA PB PR PE PI RJ RN RS RO RR SC SP SE TO', ' ')
+WHERE customer_state IN (FROM state_codes)

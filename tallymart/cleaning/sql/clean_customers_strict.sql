@@ -6,7 +6,7 @@ FROM (
     FROM raw_customers
 )
 WHERE customer_id IS NOT NULL
-    AND customer_state IN string_split('AC AL AP AM BA CE DF ES GO MA MT MS MG PA PB PR PE PI RJ RN RS RO RR SC SP SE TO', ' ')
+    AND customer_state IN (FROM state_codes)
 QUALIFY row_number() OVER (
     PARTITION BY customer_id ORDER BY customer_unique_id, customer_zip_code_prefix, customer_city, customer_state
 ) = 1

@@ -6,4 +6,4 @@ FROM (
     WHERE seller_id IS NOT NULL
     QUALIFY row_number() OVER (PARTITION BY seller_id ORDER BY zip, city, state) = 1
 ) AS survivors (seller_id, seller_zip_code_prefix, seller_city, seller_state)
-WHERE seller_state IN string_split('AC AL AP AM BA CE DF ES GO MA MT MS MG PA PB PR PE PI RJ RN RS RO RR SC SP SE TO', ' ')
+WHERE seller_state IN (FROM state_codes)

@@ -2,7 +2,7 @@
 
 import argparse
 import sys
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tallymart.cleaning.audit import audit_cleaning
 from tallymart.cleaning.export import CleanExport
 from tallymart.cleaning.jobs import CLEANING_JOBS
+from tallymart.cleaning.payment_files import ingest_payment_lines
 from tallymart.cleaning.sampling import write_sample
 from tallymart.drops.issues import extend_issues_log, with_count_change
 from tallymart.drops.order_mart import refresh_order_mart
@@ -17,11 +18,13 @@ from tallymart.drops.schedule import drop_days
 from tallymart.functions.times import as_utc
 from tallymart.plans import transformations
 from tallymart.plans.daily_run import RunFailed, run_jobs, visible_rows
+from tallymart.queries import ready_made
 from tallymart.session import build_session
-from tallymart.sources import layout
+from tallymart.sources import layout, schemas
 from tallymart.sources.discovery import discover_tables
 from tallymart.sources.raw import RawExport
 from tallymart.sources.warehouse import Warehouse
+from tallymart.streaming.jobs import STREAM_JOBS, start_stream
 
 _READERS = {
     "csv": RawExport.from_csv,
@@ -72,11 +75,18 @@ def _transform(spark: SparkSession, args: argparse.Namespace) -> None:
 def _apply_drops(spark: SparkSession, args: argparse.Namespace) -> None:
     """merge the daily drops into orders, payments and the order mart, and extend the issues log"""
     clean, warehouse = CleanExport(_raw(spark, args)), _warehouse(spark, args)
-    refresh_order_mart(f"{warehouse.root}/current", clean, drop_days(clean.drop_dates), args.run_time.date())
-    log = with_count_change(extend_issues_log(clean, warehouse, args.run_time))
+    refresh_order_mart(f"{warehouse.root}/current", clean, drop_days(clean.drop_dates), args.export_time.date())
+    log = with_count_change(extend_issues_log(clean, warehouse, args.export_time))
     _show(log.orderBy(log.job_run_timestamp.desc(), "issue_type"))
 
 
+def _ingest_payments(spark: SparkSession, args: argparse.Namespace) -> None:
+    """store the lines of the daily payment files as typed rows, and quarantine malformed ones"""
+    warehouse = _warehouse(spark, args)
+    ingest_payment_lines(_raw(spark, args).read(schemas.PAYMENT_LINES), warehouse)
+    _show(warehouse.row_counts([layout.PAYMENT_FILE_ROWS, layout.MALFORMED_PAYMENT_LINES]))
+
+
 def _audit(spark: SparkSession, args: argparse.Namespace) -> None:
     """quarantine the rows that cleaning rejects, and count them by reason"""
     _show(audit_cleaning(_raw(spark, args), _warehouse(spark, args)).orderBy("table_name", "outcome"))
@@ -94,6 +104,21 @@ def _discover(spark: SparkSession, args: argparse.Namespace) -> None:
     _show(discover_tables(spark, args.raw, args.database))
 
 
+def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
+    """start or resume a streaming job on landing Parquet files"""
+    job = start_stream(args.job, args.raw, _warehouse(spark, args), args.every, args.files_per_batch)
+    print(f"{args.job}: {job.result().count()} rows")
+
+
+def _query(spark: SparkSession, args: argparse.Namespace) -> None:
+    """run a ready-made query on raw Parquet tables, and show or save its result"""
+    result = ready_made()[args.name](spark, args.raw)
+    if args.save:
+        result.write.parquet(args.save)
+    else:
+        _show(result)
+
+
 def _raw(spark: SparkSession, args: argparse.Namespace) -> RawExport:
     return _READERS[args.raw_format](spark, args.raw)
 
@@ -107,34 +132,52 @@ def _show(report: DataFrame) -> None:
 
 
 def _parser() -> argparse.ArgumentParser:
-    source, form, target, timed, capped = (argparse.ArgumentParser(add_help=False) for _ in range(5))
-    source.add_argument("--raw", required=True, help="root of the raw export, or its catalog database")
-    form.add_argument("--raw-format", choices=_READERS, default="csv")
-    target.add_argument("--output", required=True, help="root of the warehouse")
-    target.add_argument("--clean-database", default=layout.CLEAN)
-    target.add_argument("--inconsistencies-database", default=layout.INCONSISTENCIES)
-    timed.add_argument("--run-time", required=True, type=_time, help="ISO 8601; UTC unless it names a zone")
-    capped.add_argument("--row-cap", type=int, help="read at most this many rows of each raw table")
-
     parser = argparse.ArgumentParser(prog="tallymart")
     parser.add_argument("--master", help="Spark master; leave it out under spark-submit")
-    commands = parser.add_subparsers(required=True)
+    commands = parser.add_subparsers(required=True, metavar="command")
 
-    def add(name: str, command, *options: argparse.ArgumentParser) -> argparse.ArgumentParser:
-        added = commands.add_parser(name, parents=options, help=command.__doc__, description=command.__doc__)
+    def add(name: str, command: Callable, *arguments: str) -> None:
+        added = commands.add_parser(name, help=command.__doc__, description=command.__doc__)
         added.set_defaults(command=command)
-        return added
-
-    daily = add("daily-run", _daily_run, source, form, target, timed, capped)
-    daily.add_argument("--redo", action="store_true", help="also run the jobs that an earlier attempt finished")
-    add("clean", _clean, source, form, target, capped).add_argument("table", choices=_CLEANERS)
-    add("transform", _transform, target, timed)
-    add("apply-drops", _apply_drops, source, form, target, timed)
-    add("audit", _audit, source, form, target)
-    add("sample", _sample, source, form, target).add_argument("--one-in", type=int, default=10)
-    add("discover", _discover, source).add_argument("--database", default="raw")
+        for argument in arguments:
+            added.add_argument(argument, **_arguments()[argument])
+
+    source = ("--raw", "--raw-format")
+    target = ("--output", "--clean-database", "--inconsistencies-database")
+    add("daily-run", _daily_run, *source, *target, "--run-time", "--row-cap", "--redo")
+    add("clean", _clean, "table", *source, *target, "--row-cap")
+    add("transform", _transform, *target, "--run-time")
+    add("apply-drops", _apply_drops, *source, *target, "--export-time")
+    add("ingest-payments", _ingest_payments, *source, *target)
+    add("audit", _audit, *source, *target)
+    add("sample", _sample, *source, *target, "--one-in")
+    add("discover", _discover, "--raw", "--database")
+    add("stream", _stream, "job", "--raw", *target, "--every", "--files-per-batch")
+    add("query", _query, "name", "--raw", "--save")
     return parser
 
 
+def _arguments() -> dict[str, dict]:
+    return {
+        "table": {"choices": _CLEANERS},
+        "job": {"choices": STREAM_JOBS},
+        "name": {"choices": ready_made(), "metavar": "name", "help": "one of: %(choices)s"},
+        "--raw": {"required": True, "help": "root of the raw data, or its catalog database"},
+        "--raw-format": {"choices": _READERS, "default": "csv"},
+        "--output": {"required": True, "help": "root of the warehouse"},
+        "--clean-database": {"default": layout.CLEAN},
+        "--inconsistencies-database": {"default": layout.INCONSISTENCIES},
+        "--run-time": {"required": True, "type": _time, "help": "ISO 8601; UTC unless it names a zone"},
+        "--export-time": {"required": True, "type": _time, "help": "when the full export was taken, in ISO 8601"},
+        "--row-cap": {"type": int, "help": "read at most this many rows of each raw table"},
+        "--redo": {"action": "store_true", "help": "also run the jobs that an earlier attempt finished"},
+        "--one-in": {"type": int, "default": 10, "help": "take one order in this many"},
+        "--database": {"default": "raw", "help": "catalog database for the tables found"},
+        "--every": {"help": "keep running, with a batch this often, such as '5 minutes'"},
+        "--files-per-batch": {"type": int},
+        "--save": {"help": "a new folder for the whole result, as Parquet"},
+    }
+
+
 def _time(text: str) -> datetime:
     return as_utc(datetime.fromisoformat(text))

@@ -20,7 +20,8 @@ WITH runs AS (
 ), found (run, issue_type) AS (
     SELECT run, 'orphaned_orders' FROM known ANTI JOIN clean_order_items USING (order_id)
     UNION ALL SELECT run, 'orphaned_payments' FROM received ANTI JOIN known USING (run, order_id)
-    UNION ALL SELECT run, 'orphaned_order_items' FROM (FROM clean_order_items, runs) ANTI JOIN known USING (run, order_id)
+    UNION ALL SELECT run, 'orphaned_order_items' FROM (FROM clean_order_items, runs)
+        ANTI JOIN known USING (run, order_id)
     UNION ALL SELECT run, 'invalid_product_references' FROM invalid_product_refs, runs
     UNION ALL SELECT run, 'payment_mismatches' FROM received JOIN order_balances USING (order_id)
         GROUP BY run, order_id, owed HAVING abs(sum(value) - owed) > 0.01

@@ -67,12 +67,17 @@ def cluster_customers(summary: DataFrame, run_date: date, segments: int = 5, see
             "customer_id", "customer_unique_id", *[F.log1p(value).alias(name) for name, value in measures.items()]
         )
     )
-    spreads = [F.struct(F.avg(name), F.when(F.min(name) < F.max(name), F.stddev_pop(name))) for name in measures]
-    count, *moments = logs.agg(F.count("*"), *spreads).first()
-    if not count:
+    if logs.isEmpty():
         return logs.withColumn("segment", F.lit(0))
-    points = logs.withColumns(
-        {name: (F.col(name) - mean) / spread if spread else F.lit(0.0) for name, (mean, spread) in zip(measures, moments)}
-    ).withColumn("features", vector(*measures))
+    points = _standardised(logs, list(measures)).withColumn("features", vector(*measures))
     model = KMeans(k=segments, seed=seed, maxIter=50, tol=0.01, predictionCol="segment").fit(points)
     return model.transform(points).drop("features")
+
+
+def _standardised(rows: DataFrame, names: list[str]) -> DataFrame:
+    """Scale each column to mean 0 and standard deviation 1, or to 0 if all its values are equal."""
+    # Rounding can leave a constant column a tiny deviation, so its extremes decide whether it varies.
+    moments = [F.struct(F.avg(name), F.when(F.min(name) < F.max(name), F.stddev_pop(name))) for name in names]
+    for name, (mean, deviation) in zip(names, rows.agg(*moments).first(), strict=True):
+        rows = rows.withColumn(name, (F.col(name) - mean) / deviation if deviation else F.lit(0.0))
+    return rows

@@ -2,7 +2,7 @@
 
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallymart.config import STATE_CODES
@@ -27,26 +27,7 @@ def predict_late_deliveries(
     speed. ``late_probability`` is the chance that this time exceeds the one promised. Learning the time
     itself gets more from each order than learning the rare yes-or-no would.
     """
-    purchased, delivered = F.col("order_purchase_timestamp"), F.col("order_delivered_customer_date")
-    deadline = midnight(F.date_add(utc_date("order_estimated_delivery_date"), 1))
-    is_scored = purchased >= midnight(cutoff)
-    is_training = ~is_scored & (delivered < midnight(cutoff)) & (delivered > purchased)
-
-    def log_days_until(time):
-        return F.ln((F.unix_seconds(time) - F.unix_seconds(purchased)) / SECONDS_PER_DAY)
-
-    known = materialize(
-        skew_join(orders.where(deadline.isNotNull() & (is_scored | is_training)), accounts, "customer_id", "left").select(
-            "order_id",
-            "customer_state",
-            "customer_zip_code_prefix",
-            F.month(utc_date(purchased)).alias("month"),
-            log_days_until(deadline).alias("allowed"),
-            is_late().alias("is_late"),
-            F.when(is_training, log_days_until(delivered)).alias("label"),
-            F.when(is_training, log_days_until("order_delivered_carrier_date")).alias("handling"),
-        )
-    )
+    known = materialize(_timed_orders(orders, accounts, cutoff))
     features = vector(
         *one_hot(F.col("customer_state"), STATE_CODES),
         *one_hot(F.col("month"), range(1, 13)),
@@ -59,7 +40,8 @@ def predict_late_deliveries(
             "order_id", "is_late", "allowed", "label", features.alias("features")
         )
     )
-    model, scored = fit_ridge(examples.where(F.isnotnull("label"))), examples.where(F.isnull("label"))
+    model = fit_ridge(examples.where(F.isnotnull("label")))
+    scored = examples.where(F.isnull("label"))
     if model is None:
         return scored.select("order_id", "is_late", F.lit(0.5).alias("late_probability"))
     margin = (F.col("allowed") - F.col("prediction")) / max(model.summary.rootMeanSquaredError, 0.01)
@@ -68,6 +50,33 @@ def predict_late_deliveries(
     return model.transform(scored).select("order_id", "is_late", probability.alias("late_probability"))
 
 
+def _timed_orders(orders: DataFrame, accounts: DataFrame, cutoff: date) -> DataFrame:
+    """The orders to train on and to score, with their spans as logarithms of days since the purchase.
+
+    ``allowed`` runs to the end of the promised day. Only training orders have the ``label``, which runs
+    to the delivery, and ``handling``, which runs to the hand-over to the carrier.
+    """
+    purchased, delivered = F.col("order_purchase_timestamp"), F.col("order_delivered_customer_date")
+    deadline = midnight(F.date_add(utc_date("order_estimated_delivery_date"), 1))
+    is_scored = purchased >= midnight(cutoff)
+    is_training = ~is_scored & (delivered < midnight(cutoff)) & (delivered > purchased)
+
+    def log_days_until(time: Column | str) -> Column:
+        return F.ln((F.unix_seconds(time) - F.unix_seconds(purchased)) / SECONDS_PER_DAY)
+
+    usable = orders.where(deadline.isNotNull() & (is_scored | is_training))
+    return skew_join(usable, accounts, "customer_id", "left").select(
+        "order_id",
+        "customer_state",
+        "customer_zip_code_prefix",
+        F.month(utc_date(purchased)).alias("month"),
+        log_days_until(deadline).alias("allowed"),
+        is_late().alias("is_late"),
+        F.when(is_training, log_days_until(delivered)).alias("label"),
+        F.when(is_training, log_days_until("order_delivered_carrier_date")).alias("handling"),
+    )
+
+
 def _shipments(known: DataFrame, items: DataFrame, sellers: DataFrame) -> DataFrame:
     """Per order: how far its sellers are, and how much slower than usual they were on other orders."""
     usual = known.agg(F.zeroifnull(F.avg("handling"))).first()[0]

@@ -41,6 +41,8 @@ def estimate_freight(
     label = F.when(is_scored, None).otherwise(F.log1p(F.greatest("freight_value", F.lit(0))))
     examples = materialize(described.select(*_ITEM, label.alias("label"), features.alias("features")))
 
-    model, scored = fit_ridge(examples.where(F.isnotnull("label"))), examples.where(F.isnull("label"))
+    model = fit_ridge(examples.where(F.isnotnull("label")))
+    scored = examples.where(F.isnull("label"))
     predicted = model.transform(scored) if model else scored.withColumn("prediction", F.lit(0.0))
-    return predicted.select(*_ITEM, F.round(F.greatest(F.expm1("prediction"), F.lit(0.0)), 2).alias("estimated_freight"))
+    estimate = F.round(F.greatest(F.expm1("prediction"), F.lit(0.0)), 2)
+    return predicted.select(*_ITEM, estimate.alias("estimated_freight"))

@@ -2,6 +2,7 @@
 
 import math
 from collections import defaultdict
+from collections.abc import Iterable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -38,7 +39,8 @@ def score_payment_anomalies(orders: DataFrame, items: DataFrame, raw_payments: D
         )
     )
     histograms = defaultdict(dict)
-    for trait, name, count in binned.unpivot([], list(traits), "trait", "bin").groupBy("trait", "bin").count().collect():
+    bins = binned.unpivot([], list(traits), "trait", "bin")
+    for trait, name, count in bins.groupBy("trait", "bin").count().collect():
         histograms[trait][name] = count
     return binned.withColumns({trait: _surprise(trait, histograms[trait]) for trait in traits}).select(
         "order_id",
@@ -81,11 +83,13 @@ def _traits() -> dict[str, Column]:
 
 
 def _surprise(trait: str, histogram: dict[str, int]) -> Column:
+    """How much rarer an order's bin is than the trait's fullest, as a logarithm."""
     fullest = max(histogram.values(), default=1)
     surprises = [math.log(fullest / count) for count in histogram.values()]
     return F.map_from_arrays(F.lit(list(histogram)), F.lit(surprises)).cast("map<string, double>")[F.col(trait)]
 
 
-def _strongest(traits) -> Column:
+def _strongest(traits: Iterable[str]) -> Column:
+    """The trait with the greatest surprise; null if there is none."""
     strongest = F.greatest(*[F.struct(F.col(trait).alias("surprise"), F.lit(trait).alias("trait")) for trait in traits])
     return F.when(strongest["surprise"] > 0, strongest["trait"])

@@ -29,7 +29,7 @@ def late_delivery_model(spark: SparkSession, data_dir: str, cutoff: date = date(
 def freight_estimate_model(spark: SparkSession, data_dir: str, cutoff: date = date(2025, 7, 1)) -> DataFrame:
     """Estimated freight for the items that lack it and for recent ones."""
     clean = CleanExport.from_parquet(spark, data_dir)
-    return estimate_freight(clean.items, clean.products, clean.sellers, clean.orders, clean.accounts, cutoff)
+    return estimate_freight(clean.items, clean.products, clean.sellers, clean.order_statuses, clean.accounts, cutoff)
 
 
 def product_category_model(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -35,7 +35,8 @@ def recommend_products(orders: DataFrame, items: DataFrame, cutoff: date, top: i
     )
     catalog = materialize(_by_popularity(bought))
     customers = bought.groupBy("customer_id").agg(F.count("*").alias("owned"))
-    history = materialize(skew_join(skew_join(bought, customers, "customer_id"), catalog, "product_id").drop("product_id"))
+    history = skew_join(skew_join(bought, customers, "customer_id"), catalog, "product_id")
+    history = materialize(history.drop("product_id"))
 
     by_rule = skew_join(history, _rules(history), "rank").select(
         "customer_id", F.col("consequent").alias("rank"), (F.col("confidence") / F.col("owned")).alias("affinity")
@@ -48,6 +49,7 @@ def recommend_products(orders: DataFrame, items: DataFrame, cutoff: date, top: i
         .agg(F.sum(F.col("affinity").cast("decimal(8, 7)")).alias("affinity"), F.count("is_own").alias("is_own"))
         .where(F.col("is_own") == 0)
     )
+    # Spark applies the limit within each task before it shuffles, so a big buyer's candidates never meet.
     best_first = Window.partitionBy("customer_id").orderBy(F.desc(F.zeroifnull("affinity") + F.col("share")), "rank")
     ranked = skew_join(candidates, catalog, "rank").withColumn("position", F.row_number().over(best_first))
     return ranked.where(F.col("position") <= top).select("customer_id", "position", "product_id")

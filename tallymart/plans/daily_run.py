@@ -45,7 +45,10 @@ def daily_run(
     inconsistencies_database: str = INCONSISTENCIES,
     row_cap: int | None = None,
 ) -> DataFrame:
-    """Turn the CSV folders under ``raw_root`` into all 19 tables, and return their sizes."""
+    """Turn the CSV folders under ``raw_root`` into all 19 tables, and return their sizes.
+
+    For an export in another form, give :func:`run_jobs` its ``RawExport``.
+    """
     warehouse = Warehouse(spark, output_root, clean_database, inconsistencies_database)
     run_jobs(RawExport.from_csv(spark, raw_root), warehouse, run_time, row_cap)
     return warehouse.row_counts(TABLES)

@@ -53,8 +53,12 @@ def quality_summary(tally: DataFrame, run_time: Column) -> DataFrame:
 def issues_log(tally: DataFrame, run_time: Column) -> DataFrame:
     """Every kind of issue with its description and count, also where that is 0."""
     entries = [
-        F.struct(F.lit(issue).alias("issue_type"), F.lit(text).alias("issue_description"), tally[measure].alias("count"))
-        for measure, (issue, text) in ISSUES.items()
+        F.struct(
+            F.lit(issue).alias("issue_type"),
+            F.lit(description).alias("issue_description"),
+            F.col(measure).alias("count"),
+        )
+        for measure, (issue, description) in ISSUES.items()
     ]
     return tally.select(F.inline(F.array(*entries)), run_time.alias("job_run_timestamp"))
 

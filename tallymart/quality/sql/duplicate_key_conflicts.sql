@@ -10,7 +10,8 @@ SELECT 'raw_orders' AS table_name, col0 AS key_value, count(*) AS row_count, cou
     ) AS differing_columns
 FROM raw_orders t WHERE col0 <> 'order_id' GROUP BY ALL HAVING count(*) > 1
 UNION ALL
-SELECT 'raw_customers' AS table_name, customer_id AS key_value, count(*) AS row_count, count(DISTINCT t) AS version_count,
+SELECT 'raw_customers' AS table_name, customer_id AS key_value, count(*) AS row_count,
+    count(DISTINCT t) AS version_count,
     concat_ws(',',
         if(count(DISTINCT [customer_unique_id]) > 1, 'customer_unique_id', NULL),
         if(count(DISTINCT [customer_zip_code_prefix]) > 1, 'customer_zip_code_prefix', NULL),

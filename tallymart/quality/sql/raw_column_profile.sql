@@ -25,7 +25,8 @@ SELECT table_name, column_name, count(*) AS row_count, count(*) - count(cell) AS
     if(is_number, NULL, count(*) FILTER (trim(cell, ' ') = '')) AS blank_count,
     if(is_number, NULL, max(length(cell)))::INT AS max_length
 FROM (
-    SELECT *, regexp_matches(column_name, '(prefix|item_id|price|value|sequential|installments|lenght|qty|_g|_cm)$') AS is_number
+    SELECT *, regexp_matches(column_name, '(prefix|item_id|price|value|sequential|installments|lenght|qty|_g|_cm)$')
+        AS is_number
     FROM cells
 )
 GROUP BY table_name, column_name, is_number

@@ -10,6 +10,7 @@ are never rewritten or removed; those before the latest snapshot can be left to
 
 from __future__ import annotations
 
+import json
 import uuid
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
@@ -27,6 +28,7 @@ from tallymart.sources import files
 CLEARED = "cleared"
 
 _SNAPSHOT, _CHANGES = "snapshot", "changes"
+_DEFINITION_FILE = "_table.json"
 _WRITE_OPTIONS = {"compression": "snappy", "mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
 
 
@@ -65,6 +67,12 @@ class BatchTable:
             table.replace("initial", initial)
         return table
 
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> BatchTable:
+        """A table that some job has written, for a reader who knows only its path."""
+        definition = json.loads(files.read_text(spark, f"{path}/{_DEFINITION_FILE}"))
+        return cls(spark, path, StructType.fromJson(definition["schema"]), definition["key"])
+
     def labels(self) -> set[str]:
         """The labels of all committed batches."""
         return {batch.label for batch in self._committed()}
@@ -118,6 +126,9 @@ class BatchTable:
 
     def _write(self, kind: str, label: object, rows: DataFrame) -> None:
         number = max((int(batch.number) + 1 for batch in self._committed()), default=0)
+        if number == 0:
+            definition = json.dumps({"schema": self.schema.jsonValue(), "key": list(self.key)})
+            files.write_text(self.spark, f"{self.path}/{_DEFINITION_FILE}", definition, overwrite=True)
         batch = _Batch(f"{number:010d}", kind, str(label))
         folder = f"{self.path}/{batch.folder}"
         if files.exists(self.spark, folder):

@@ -71,10 +71,12 @@ def discover_tables(spark: SparkSession, root: str, database: str, agreement: fl
 def infer_table(spark: SparkSession, folder: str, agreement: float = 0.9) -> InferredTable | None:
     """The layout of a folder's CSV files, in which no record spans lines; None if they hold no record.
 
-    A column gets the narrowest type that holds the ``agreement`` share of its values. The first line is
-    a header if its fields look like distinct names. Otherwise the columns are ``col0``, ``col1`` and so on.
+    A column gets the narrowest type that holds the ``agreement`` share of its values. The line that most
+    files begin with is a header if its fields look like distinct names. Otherwise the columns are
+    ``col0``, ``col1`` and so on.
     """
-    lines = spark.read.text(folder).where(F.col("value") != "")
+    lines = spark.read.text(folder, recursiveFileLookup=True).where(F.col("value") != "")
+    # Exploding a one-element array stops the optimiser from copying the split into every later filter.
     records = lines.selectExpr(f"explode(array({csv_fields('value')})) AS fields")
     shapes = records.groupBy(F.array_size("fields").alias("width")).count()
     commonest = F.max_by("width", F.when(F.isnotnull("width"), F.struct("count", "width")))
@@ -82,24 +84,38 @@ def infer_table(spark: SparkSession, folder: str, agreement: float = 0.9) -> Inf
     if width is None:
         return None
 
-    first = records.first().fields or []
+    first = _usual_first_fields(lines)
     header = first if len(first) == width and _are_names(first) else None
-    is_header = F.col("fields") == F.lit(header) if header else F.lit(False)
-    cells = records.where(F.size("fields") == width).select(is_header.alias("is_header"), F.posexplode("fields"))
-    votes = [Counter() for _ in range(width)]
-    kind = F.when(F.col("is_header"), "header").otherwise(_kind_of("col"))
-    for position, name, count in cells.groupBy("pos", kind).count().collect():
-        votes[position][name] = count
-
+    votes = _votes(records, width, header)
     names = [_column_name(name) for name in header] if header else [f"col{position}" for position in range(width)]
     return InferredTable(
         has_header=bool(header),
         row_count=votes[0].total() - votes[0]["header"],
         malformed_rows=line_count - votes[0].total(),
-        columns=[_elect(name, column_votes, agreement) for name, column_votes in zip(names, votes)],
+        columns=[_elect(name, column_votes, agreement) for name, column_votes in zip(names, votes, strict=True)],
     )
 
 
+def _usual_first_fields(lines: DataFrame) -> list[str | None]:
+    """The fields of the line that most files begin with; none if it is badly quoted."""
+    first_blocks = lines.where("_metadata.file_block_start = 0")
+    placed = first_blocks.select("_metadata.file_path", "value", F.monotonically_increasing_id().alias("place"))
+    first_lines = placed.groupBy("file_path").agg(F.min_by("value", "place").alias("value"))
+    usual = first_lines.groupBy("value").count().orderBy(F.desc("count"), "value").limit(1)
+    return next((fields for (fields,) in usual.selectExpr(csv_fields("value")).collect() if fields), [])
+
+
+def _votes(records: DataFrame, width: int, header: list[str] | None) -> list[Counter]:
+    """For each position, how many of the records of this width hold each kind of value there."""
+    is_header = F.col("fields") == F.lit(header) if header else F.lit(False)
+    cells = records.where(F.size("fields") == width).select(is_header.alias("is_header"), F.posexplode("fields"))
+    kind = F.when(F.col("is_header"), "header").otherwise(_kind_of("col"))
+    votes = [Counter() for _ in range(width)]
+    for position, name, count in cells.groupBy("pos", kind).count().collect():
+        votes[position][name] = count
+    return votes
+
+
 def _kind_of(text: str) -> Column:
     readings = {
         "bigint": integer(text),
@@ -136,5 +152,5 @@ def _register(spark: SparkSession, name: str, folder: str, table: InferredTable)
     # CSV is read by position and by its header option, so an earlier entry cannot simply be extended.
     spark.sql(f"DROP TABLE IF EXISTS {name}")
     schema = StructType.fromDDL(", ".join(f"`{column.name}` {column.data_type}" for column in table.columns))
-    options = {**CSV_READ_OPTIONS, "header": str(table.has_header).lower()}
+    options = {**CSV_READ_OPTIONS, "header": str(table.has_header).lower(), "recursiveFileLookup": "true"}
     catalog.register(spark, name, folder, schema, "csv", options)

@@ -13,7 +13,9 @@ from tallymart.functions.times import utc_hour
 from tallymart.sources.batch_table import BatchTable
 from tallymart.streaming.runner import StreamJob, keep_current, start
 
-_HOURLY_COUNTS = "hour_start timestamp, order_status string, on_time_count bigint, late_count bigint, newest_micros bigint"
+_HOURLY_COUNTS = (
+    "hour_start timestamp, order_status string, on_time_count bigint, late_count bigint, newest_micros bigint"
+)
 
 
 def track_order_state(raw_updates: DataFrame, folder: str, every: str | None = None) -> StreamJob:
@@ -51,9 +53,16 @@ def _count_batch(batch: DataFrame, batch_id: int, counts: BatchTable, late: Batc
     is_late = F.coalesce(exported < mark - grace // timedelta(microseconds=1), F.lit(False))
     if not late.has(batch_id):
         late.apply(batch_id, batch.where(is_late))
-    arrived = batch.select(utc_hour("exported_at"), "order_status", (~is_late).cast("int"), is_late.cast("int"), exported)
+    arrived = batch.select(
+        utc_hour("exported_at").alias("hour_start"),
+        "order_status",
+        (~is_late).cast("int").alias("on_time_count"),
+        is_late.cast("int").alias("late_count"),
+        exported.alias("newest_micros"),
+    )
     # The table has a row per hour and status, however many updates there are, so it is rewritten whole.
-    totals = stored.union(arrived).groupBy("hour_start", "order_status").agg(
+    by_hour = stored.unionByName(arrived).groupBy("hour_start", "order_status")
+    totals = by_hour.agg(
         F.sum("on_time_count").alias("on_time_count"),
         F.sum("late_count").alias("late_count"),
         F.max("newest_micros").alias("newest_micros"),

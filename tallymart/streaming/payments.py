@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame
 
-from tallymart.cleaning.cleaners import clean_order_items, PAYMENT_RULES
+from tallymart.cleaning.cleaners import PAYMENT_RULES, clean_order_items
 from tallymart.functions.statuses import payment_status
 from tallymart.marts.totals import balances, published_totals
 from tallymart.streaming.runner import StreamJob, keep_current, start
@@ -15,7 +15,9 @@ def clean_payment_stream(raw_payments: DataFrame, folder: str, every: str | None
     return StreamJob(start(spark, writer, folder, every), lambda: spark.read.schema(payments.schema).parquet(path))
 
 
-def reconcile_streams(raw_items: DataFrame, raw_payments: DataFrame, folder: str, every: str | None = None) -> StreamJob:
+def reconcile_streams(
+    raw_items: DataFrame, raw_payments: DataFrame, folder: str, every: str | None = None
+) -> StreamJob:
     """Keep each order's totals and payment status current, whichever of its rows come first.
 
     The streams are summed together rather than joined, so an order's state is two numbers.

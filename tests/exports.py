@@ -17,6 +17,18 @@ _ARROW_TYPES = {
     "timestamp": pa.timestamp("us"),
     "date": pa.date32(),
 }
+_BAD_TIMES = [
+    None,
+    "",
+    "n/a",
+    "0000-00-00 00:00:00",
+    "2025-02-30 10:00:00",
+    "2025-03-01 24:00:01",
+    "2025-03-01",
+    "2025-3-1 1:02:03",
+    "2025-03-01 10:00:00\n",
+]
+_ODD_AMOUNTS = [None, 0.0, -0.0, -0.004, -5.0, 0.004, 0.005, 1.005, 2.675, 900.0, float("nan"), float("inf"), 1e12]
 PAYMENT_HEADER = "order_id,payment_sequential,payment_type,payment_installments,payment_value"
 
 
@@ -49,6 +61,18 @@ def payment_file(drop_day, *lines):
     return [(f"{day}.csv", number, day, line) for number, line in enumerate([PAYMENT_HEADER, *lines], start=1)]
 
 
+def shop(export, orders, **tables):
+    """An export in which, unless a table is given, each order has one item of 10.00 and is paid in full."""
+    defaults = {
+        "raw_order_items": [item(row[0]) for row in orders],
+        "raw_order_payments": [payment(row[0]) for row in orders],
+        "raw_customers": [customer(account, f"person of {account}") for account in {row[1] for row in orders}],
+        "raw_products": [product("p1"), product("p2")],
+        "raw_category_translation": [("redes", "hammocks"), ("jogos", "games")],
+    }
+    return export(raw_orders=orders, **{**defaults, **tables})
+
+
 def write_rows(path: Path, table: RawTable, rows: list[tuple]) -> None:
     schema = pa.schema([(name, _ARROW_TYPES[kind]) for name, kind in table.types.items()])
     path.parent.mkdir(parents=True, exist_ok=True)
@@ -71,26 +95,27 @@ def tangled_tables(seed: int) -> dict[str, list[tuple]]:
         return rng.choice(odd if rng.random() < 0.12 else usual)
 
     def key(prefix, count):
-        return pick([f"{prefix}{number}" for number in range(count)], [None, None, "", f"{prefix.upper()}1", f"{prefix}1 ", "～", "\U0001f600"])
+        odd = [None, None, "", f"{prefix.upper()}1", f"{prefix}1 ", "\uff5e", "\U0001f600"]
+        return pick([f"{prefix}{number}" for number in range(count)], odd)
 
     def time():
         moment = datetime(2025, 10, 3) - timedelta(days=rng.choice([0, 2, 3, 32, 92, 93, rng.randrange(300)]))
-        odd = [None, "", "n/a", "0000-00-00 00:00:00", "2025-02-30 10:00:00", "2025-03-01 24:00:01", "2025-03-01", "2025-3-1 1:02:03", "2025-03-01 10:00:00\n"]
-        return pick([str(moment - timedelta(seconds=rng.choice([0, 1, 40_000])))], odd)
+        return pick([str(moment - timedelta(seconds=rng.choice([0, 1, 40_000])))], _BAD_TIMES)
 
     def money():
-        odd = [None, 0.0, -0.0, -0.004, -5.0, 0.004, 0.005, 1.005, 2.675, 900.0, float("nan"), float("inf"), 1e12]
-        return pick([10.0, 10.0, 10.01, 10.02, 9.99, 20.0, 0.1, 0.2], odd)
+        return pick([10.0, 10.0, 10.01, 10.02, 9.99, 20.0, 0.1, 0.2], _ODD_AMOUNTS)
 
     def size():
         return pick([1, 10, 25], [None, 0, -3, 9_999_999, 2**40])
 
     def address():
-        city = pick(["são joão", "sao joao", " SÃO JOÃO ", "são joao", "vila nova"], [None, "", " ", "\tvila", 'a,"b"\nc'])
+        cities = ["são joão", "sao joao", " SÃO JOÃO ", "são joao", "vila nova"]
+        city = pick(cities, [None, "", " ", "\tvila", 'a,"b"\nc'])
         return pick([1, 2, 3], [None, 0]), city, pick(["SP", "SP", "rj", "MG"], [None, "", "XX", " SP", "SP\t"])
 
     def order_row(ids):
-        status = pick(["delivered", "delivered", " Deli vered", "cancelled", "shipped"], [None, "canceled", "unavailable", "delivered\t"])
+        statuses = ["delivered", "delivered", " Deli vered", "cancelled", "shipped"]
+        status = pick(statuses, [None, "canceled", "unavailable", "delivered\t"])
         return (pick([key("o", ids)], ["order_id", "o1"]), key("c", 25), status, *[time() for _ in range(5)])
 
     def payment_row():
@@ -100,7 +125,14 @@ def tangled_tables(seed: int) -> dict[str, list[tuple]]:
     def payment_line():
         fields = ["" if value is None else str(value) for value in rng.choice([payment_row(), rng.choice(payments)])]
         quoted = ",".join('"' + field.replace('"', '""') + '"' for field in fields)
-        return pick([quoted, ",".join(fields)], ["", " ", quoted + ",", quoted[:-1], "o1,1,x,1", 'o1,1,x,1,"12,50"', f"o1,{2**63},x,1,1"])
+        damaged = ["", " ", quoted + ",", quoted[:-1], "o1,1,x,1", 'o1,1,x,1,"12,50"', f"o1,{2**63},x,1,1"]
+        return pick([quoted, ",".join(fields)], damaged)
+
+    def item_row():
+        return (key("o", 130), rng.randrange(3), key("p", 12), key("s", 8), time(), money(), pick([0.0, money()]))
+
+    def product_row():
+        return (key("p", 11), pick(["redes", "jogos", "água", "velas"], [None, "Redes"]), *[size() for _ in range(7)])
 
     def repeated(count, make):
         rows = [make() for _ in range(count)]
@@ -109,19 +141,16 @@ def tangled_tables(seed: int) -> dict[str, list[tuple]]:
 
     def update_row():
         exported = datetime(2025, 9, 30) + timedelta(hours=12 * rng.randrange(8), microseconds=rng.choice([0, 0, 1]))
-        return (*order_row(rng.choice([10, 140])), exported, date(2025, 9, 30) + timedelta(days=rng.choice([0, 1, 2, 4])))
+        version = order_row(rng.choice([10, 140]))
+        return (*version, exported, date(2025, 9, 30) + timedelta(days=rng.choice([0, 1, 2, 4])))
 
     payments = repeated(220, payment_row)
     return {
         "raw_orders": repeated(220, lambda: order_row(120)),
         "raw_customers": repeated(70, lambda: (key("c", 28), key("u", 70), *address())),
-        "raw_order_items": repeated(
-            330, lambda: (key("o", 130), rng.randrange(3), key("p", 12), key("s", 8), time(), money(), pick([0.0, money()]))
-        ),
+        "raw_order_items": repeated(330, item_row),
         "raw_order_payments": payments,
-        "raw_products": repeated(
-            22, lambda: (key("p", 11), pick(["redes", "jogos", "água", "velas"], [None, "Redes"]), *[size() for _ in range(7)])
-        ),
+        "raw_products": [*repeated(22, product_row), product("p11", "Redes"), product("P1", None)],
         "raw_sellers": repeated(14, lambda: (key("s", 9), *address())),
         "raw_category_translation": [("redes", "hammocks"), ("jogos", "games"), ("água", "water"), ("velas", "games")],
         "raw_order_updates": repeated(150, update_row),

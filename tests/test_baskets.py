@@ -15,7 +15,8 @@ from tests.exports import item, write_export
 def test_overlapping_bulk_orders_are_counted_exactly(spark, tmp_path, query):
     rng = random.Random(0)
     sizes = [TILE, TILE + 1, TILE + 1, 2 * TILE, 2 * TILE + 5, 3 * TILE, *[rng.randint(1, 12) for _ in range(150)]]
-    rows = [item(f"o{n}", f"p{product}") for n, size in enumerate(sizes) for product in rng.sample(range(4 * TILE), size)]
+    baskets = [rng.sample(range(4 * TILE), size) for size in sizes]
+    rows = [item(f"o{number}", f"p{product}") for number, basket in enumerate(baskets) for product in basket]
     data_dir = write_export(tmp_path, raw_order_items=rows)
     assert_matches_sql(query(spark, data_dir), sql_for(query.__name__), data_dir)
 

@@ -15,7 +15,8 @@ from tests.exports import customer, item, order, payment, payment_file, product
 
 
 def test_orders_lose_null_ids_and_header_lines_and_their_status_is_normalised(export):
-    rows = [order(None), order("order_id"), order("a", status=" Deli vered "), order("A", status="x\t"), order("b", status=None)]
+    rows = [order(None), order("order_id")]
+    rows += [order("a", status=" Deli vered "), order("A", status="x\t"), order("b", status=None)]
     orders = export(raw_orders=rows).orders
     assert rows_of(orders.select("order_id", "order_status")) == [("A", "x\t"), ("a", "delivered"), ("b", None)]
 
@@ -29,11 +30,17 @@ def test_only_possible_times_of_the_exact_form_are_read(export):
 
 
 def test_the_surviving_order_is_the_least_whole_row_with_nulls_last(export):
-    rows = [order("a", None, "approved"), order("a", "c2", "approved"), order("a", "c1", None), order("a", "c1", "shipped")]
+    rows = [order("a", None, "approved"), order("a", "c2", "approved")]
+    rows += [order("a", "c1", None), order("a", "c1", "shipped")]
     for arrival in (rows, rows[::-1]):
         assert rows_of(export(raw_orders=arrival).orders.select("customer_id", "order_status")) == [("c1", "shipped")]
 
 
+def test_the_leading_columns_of_the_orders_do_not_depend_on_the_later_ones(tangled):
+    for leading in (tangled.purchases, tangled.order_statuses):
+        assert rows_of(leading) == rows_of(tangled.orders.select(*leading.columns))
+
+
 def test_a_person_is_lost_to_a_bad_survivor_but_their_valid_accounts_are_not(export):
     clean = export(
         raw_customers=[
@@ -139,13 +146,18 @@ def _edits(left, right):
 
 
 def test_city_repair_agrees_with_a_brute_force_version(spark, small_dir, export):
+    # The misspellings and the pasted note are made up for this test.
     spellings = {
         1: ["são joão"] * 3 + ["sao joao", "são joã", "sxx joão", "xxx joão", "", None, "nota " * 500],
         2: ["вила", "вилла", "вулкан", "ви", "в", "\U0001f600вила\U0001f600", "́"],
         3: ["́", "́", "ab", "abc"],
         0: ["skipped"],
     }
-    rows = [customer(f"{prefix}-{n}", "u", prefix, city) for prefix in spellings for n, city in enumerate(spellings[prefix])]
+    rows = [
+        customer(f"{prefix}-{number}", "u", prefix, city)
+        for prefix, cities in spellings.items()
+        for number, city in enumerate(cities)
+    ]
     for accounts in (export(raw_customers=rows).accounts, CleanExport.from_parquet(spark, small_dir).accounts):
         counts = Counter((row[2], row[3]) for row in rows_of(accounts) if row[2] and row[3])
         usual = dict(sorted(counts, key=lambda spelling: (-counts[spelling], spelling[1]), reverse=True))

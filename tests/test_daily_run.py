@@ -41,7 +41,7 @@ def assert_table_is_right(warehouse, name, data_dir):
     assert_matches_sql(warehouse.read(CONTENTS[name]).select(*columns), sql_for(name), data_dir)
 
 
-def test_a_failed_run_resumes_in_a_new_catalog_and_ends_with_all_19_tables_right(spark, csv_root, tangled_dir, warehouse):
+def test_a_failed_run_resumes_in_a_new_catalog_and_gets_all_19_tables_right(spark, csv_root, tangled_dir, warehouse):
     raw = RawExport.from_csv(spark, csv_root)
 
     def read_with_fault(table):
@@ -65,7 +65,8 @@ def test_a_failed_run_resumes_in_a_new_catalog_and_ends_with_all_19_tables_right
 def test_a_repeated_run_doubles_nothing_and_a_later_one_adds_its_own(spark, csv_root, warehouse):
     def run(run_time):
         databases = (warehouse.clean_database, warehouse.inconsistencies_database)
-        return {name: count for _, name, count in rows_of(daily_run(spark, csv_root, warehouse.root, run_time, *databases))}
+        sizes = daily_run(spark, csv_root, warehouse.root, run_time, *databases)
+        return dict(rows_of(sizes.select("table_name", "row_count")))
 
     first = run(EXPORT_TIME)
     assert set(run_jobs(RawExport.from_csv(spark, csv_root), warehouse, EXPORT_TIME, resume=False).values()) == {"done"}

@@ -28,10 +28,13 @@ def test_a_payment_sent_again_keeps_its_first_drop(export, tmp_path):
     for day in (date(2025, 10, 1), date(2025, 10, 2)):
         days.append(day)
         table = merge_payment_drops(str(tmp_path), clean.payments, clean.payment_updates, days)
-    assert [(*row[:2], row[-1]) for row in rows_of(table.read())] == [("a", 1, None), ("b", 1, days[0]), ("b", 2, days[1])]
+    merged = table.read().select("order_id", "payment_sequential", "first_drop_date")
+    assert rows_of(merged) == [("a", 1, None), ("b", 1, days[0]), ("b", 2, days[1])]
 
 
-def test_an_interrupted_refresh_resumes_and_the_mart_was_right_after_every_drop(tangled, tangled_dir, tmp_path, monkeypatch):
+def test_an_interrupted_refresh_resumes_and_the_mart_was_right_after_every_drop(
+    tangled, tangled_dir, tmp_path, monkeypatch
+):
     root, days, apply = str(tmp_path / "mart"), drop_days(tangled.drop_dates), BatchTable.apply
     crashes = [("payments", days[1]), ("order_facts", days[3])]
 
@@ -51,7 +54,8 @@ def test_an_interrupted_refresh_resumes_and_the_mart_was_right_after_every_drop(
         tables = tangled_tables(seed=1)
         tables["raw_order_updates"] = [row for row in tables["raw_order_updates"] if row[-1] < day]
         tables["payment_file_lines"] = [row for row in tables["payment_file_lines"] if row[2] < day]
-        assert_matches_sql(mart.read(before=day), sql_for("order_facts_refresh"), write_export(tmp_path / str(day), **tables))
+        known_by_then = write_export(tmp_path / str(day), **tables)
+        assert_matches_sql(mart.read(before=day), sql_for("order_facts_refresh"), known_by_then)
 
 
 def test_a_status_that_returns_starts_a_new_period(export):

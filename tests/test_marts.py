@@ -5,32 +5,21 @@ from tallymart.marts.customers import customer_summary_strict
 from tallymart.marts.products import product_performance, product_performance_strict
 from tallymart.marts.snapshots import snapshot_totals, store_snapshot
 from tests.compare import rows_of
-from tests.exports import customer, item, order, payment, product
-
-
-def shop(export, orders, **tables):
-    """An export in which, unless a table is given, each order has one item of 10.00 and is paid in full."""
-    defaults = {
-        "raw_order_items": [item(row[0]) for row in orders],
-        "raw_order_payments": [payment(row[0]) for row in orders],
-        "raw_customers": [customer(account, f"person of {account}") for account in {row[1] for row in orders}],
-        "raw_products": [product("p1"), product("p2")],
-        "raw_category_translation": [("redes", "hammocks"), ("jogos", "games")],
-    }
-    return export(raw_orders=orders, **{**defaults, **tables})
+from tests.exports import customer, item, order, payment, product, shop
 
 
 def test_payment_status_allows_exactly_one_cent(export):
     paid = {"0.28": "underpaid", "0.29": "fully_paid", "0.3": "fully_paid", "0.31": "fully_paid", "0.32": "overpaid"}
-    marts = shop(
-        export,
-        [order(name) for name in [*paid, "no freight", "nothing"]],
-        raw_order_items=[*[item(name, price=0.1) for name in paid] * 3, item("no freight", freight=None), item("nothing")],
-        raw_order_payments=[*[payment(name, float(name)) for name in paid], payment("no freight"), payment("nothing", 0.0)],
-    )
-    statuses = {**paid, "no freight": None}
-    assert dict(rows_of(marts.order_facts(EXPORT_DATE).select("order_id", "payment_status"))) == statuses
-    assert dict(rows_of(marts.order_facts_strict().select("order_id", "payment_status"))) == {**statuses, "nothing": "unpaid"}
+    orders = [order(name) for name in [*paid, "no freight", "nothing"]]
+    items = [item(name, price=0.1) for name in paid] * 3 + [item("no freight", freight=None), item("nothing")]
+    payments = [payment(name, float(name)) for name in paid] + [payment("no freight"), payment("nothing", 0.0)]
+    marts = shop(export, orders, raw_order_items=items, raw_order_payments=payments)
+
+    def statuses(facts):
+        return dict(rows_of(facts.select("order_id", "payment_status")))
+
+    assert statuses(marts.order_facts(EXPORT_DATE)) == {**paid, "no freight": None}
+    assert statuses(marts.order_facts_strict()) == {**paid, "no freight": None, "nothing": "unpaid"}
 
 
 def test_days_and_months_are_those_of_the_utc_calendar(export):
@@ -42,14 +31,20 @@ def test_days_and_months_are_those_of_the_utc_calendar(export):
 
 def test_an_account_of_two_persons_gives_two_rows_with_the_orders_own_figures(export):
     items = [item("a"), item("a"), item("a", None)]
-    marts = shop(export, [order("a")], raw_customers=[customer(person="u1"), customer(person="u2")], raw_order_items=items)
+    holders = [customer(person="u1"), customer(person="u2")]
+    marts = shop(export, [order("a")], raw_customers=holders, raw_order_items=items)
     columns = ("customer_unique_id", "order_calculated_total", "total_items_count", "unique_products_count")
     assert rows_of(marts.order_facts(EXPORT_DATE).select(*columns)) == [("u1", 30.0, 3, 1), ("u2", 30.0, 3, 1)]
 
 
 def test_a_customer_turns_inactive_after_more_than_ninety_days_unless_new(export):
     old = "2024-01-01 00:00:00"
-    bought = {"once": [old], "90": [old, "2025-07-03 00:00:00"], "91": [old, "2025-07-02 23:59:59"], "undated": [None, None]}
+    bought = {
+        "once": [old],
+        "90": [old, "2025-07-03 00:00:00"],
+        "91": [old, "2025-07-02 23:59:59"],
+        "undated": [None, None],
+    }
     orders = [order(f"{name}-{n}", name, bought=time) for name, times in bought.items() for n, time in enumerate(times)]
     statuses = shop(export, orders).customer_summary(EXPORT_DATE).select("customer_id", "customer_status")
     assert dict(rows_of(statuses)) == {"once": "new", "90": "regular", "91": "inactive", "undated": "regular"}
@@ -77,7 +72,10 @@ def test_the_product_marts_give_whole_order_revenue_and_a_true_share(export):
         ("p2", "games", 40.0, 20.0),
         ("p2", "hammocks", 40.0, 20.0),
     ]
-    assert [(*row[:3], *row[-2:]) for row in rows_of(shared)] == [("p1", "hammocks", 1, 10.0, 5.0), ("p2", "games", 2, 30.0, 15.0)]
+    assert [(*row[:3], *row[-2:]) for row in rows_of(shared)] == [
+        ("p1", "hammocks", 1, 10.0, 5.0),
+        ("p2", "games", 2, 30.0, 15.0),
+    ]
 
 
 def test_a_snapshot_replaces_only_its_own_month_even_when_empty(export, warehouse):

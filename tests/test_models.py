@@ -23,7 +23,8 @@ WEEKLY_UNITS = """SELECT category, date_trunc('week', order_purchase_timestamp):
 OUTPUTS = {
     "late_delivery_model": (
         """SELECT order_id, order_delivered_customer_date::DATE > order_estimated_delivery_date::DATE AS is_late
-        FROM clean_orders WHERE order_purchase_timestamp >= '2025-06-01' AND order_estimated_delivery_date IS NOT NULL""",
+        FROM clean_orders
+        WHERE order_purchase_timestamp >= '2025-06-01' AND order_estimated_delivery_date IS NOT NULL""",
         lambda row: 0 <= row["late_probability"] <= 1,
     ),
     "freight_estimate_model": (
@@ -32,7 +33,8 @@ OUTPUTS = {
         lambda row: 0 <= row["estimated_freight"] < 1e6,
     ),
     "product_category_model": (
-        """SELECT DISTINCT product_id, category AS known_category FROM raw_products LEFT JOIN product_categories USING (product_id)
+        """SELECT DISTINCT product_id, category AS known_category
+        FROM raw_products LEFT JOIN product_categories USING (product_id)
         WHERE product_id IS NOT NULL AND (category IS NULL OR product_id[1] IN ('0', '1', '2'))""",
         lambda row: row["predicted_category"],
     ),
@@ -48,7 +50,8 @@ OUTPUTS = {
     ),
     "product_recommendations": (
         f"""WITH past AS (FROM ({PURCHASES}) WHERE is_past)
-        SELECT customer_id, unnest(range(least(10, (SELECT count(DISTINCT product_id) FROM past) - count(*)))) + 1 AS position
+        SELECT customer_id,
+            unnest(range(least(10, (SELECT count(DISTINCT product_id) FROM past) - count(*)))) + 1 AS position
         FROM past GROUP BY customer_id""",
         lambda row: row["product_id"] is not None,
     ),
@@ -93,7 +96,8 @@ def check_late_deliveries(result, data_dir):
 def check_freight(result, data_dir):
     training = "FROM clean_order_items WHERE (shipping_limit_date >= '2025-07-01') IS NOT TRUE"
     ((median,),) = exact(f"SELECT median(freight_value) {training}", data_dir)
-    assert (result.estimated_freight - result.freight_value).abs().mean() <= 0.75 * (result.freight_value - median).abs().mean()
+    error = (result.estimated_freight - result.freight_value).abs().mean()
+    assert error <= 0.75 * (result.freight_value - median).abs().mean()
 
 
 def check_categories(result, data_dir):

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tallymart.operators.components import connected_components
 from tallymart.operators.concurrent import concurrently
 from tallymart.operators.dedupe import flag_least
+from tallymart.operators.diff import row_changes
 from tallymart.operators.frames import apply_mapping, literal_rows
 from tallymart.operators.joins import skew_join
 from tallymart.operators.lineage import materialize, scratch_folder, shared_folder
@@ -28,12 +29,14 @@ def lopsided(spark):
 def test_sliced_sums_equal_those_of_a_plain_window(lopsided, group):
     window, plain = SlicedWindow(group, [F.desc("value"), "id"]), Window.partitionBy(*group)
     summed = window.with_sums(window.slice(lopsided), value=F.col("value"))
-    expected = lopsided.select("id", F.sum("value").over(plain.orderBy(*window.order)).alias("a"), F.sum("value").over(plain))
+    running = F.sum("value").over(plain.orderBy(*window.order))
+    expected = lopsided.select("id", running.alias("running"), F.sum("value").over(plain))
     assert rows_of(summed.select("id", "running_value", "total_value")) == rows_of(expected)
 
 
 def test_sliced_neighbours_reach_across_slices_that_a_filter_emptied(lopsided):
-    window, plain, kept = SlicedWindow(["key"], ["id"]), Window.partitionBy("key").orderBy("id"), "id NOT BETWEEN 99 AND 2500"
+    window, plain = SlicedWindow(["key"], ["id"]), Window.partitionBy("key").orderBy("id")
+    kept = "id NOT BETWEEN 99 AND 2500"
     rows = window.with_next(window.with_previous(window.slice(lopsided).where(kept), "before", "id"), "after", "id")
     expected = lopsided.where(kept).select("id", F.lag("id").over(plain), F.lead("id").over(plain))
     assert rows_of(rows.selectExpr("id", "before.id AS b", "after.id AS a")) == rows_of(expected)
@@ -70,6 +73,17 @@ def test_components_agree_with_merging_sets_one_edge_at_a_time(spark):
     assert rows_of(found) == sorted((node, min(group)) for node, group in groups.items() if node != min(group))
 
 
+def test_changes_between_two_tables_treat_null_as_a_value(spark):
+    schema = "key string, a int, b int"
+    before = literal_rows(spark, [(None, 1, None), ("gone", None, None), ("edited", 1, None)], schema)
+    after = literal_rows(spark, [(None, 1, None), ("new", None, None), ("edited", None, 2)], schema)
+    assert rows_of(row_changes(before, after, ["key"])) == [
+        ("edited", "updated", "a,b"),
+        ("gone", "deleted", None),
+        ("new", "inserted", None),
+    ]
+
+
 def test_a_mapping_renames_casts_and_drops(spark):
     rows = literal_rows(spark, [("1", 2, "x"), ("n/a", 3, "y")], "a string, b int, c string")
     mapped = apply_mapping(rows, [("b", "text", "string"), ("a", "number", "bigint")])

@@ -1,4 +1,5 @@
-from tallymart.quality import business_rules, prices, profile, reconciliation
+from tallymart.quality import business_rules, prices, profile, reconciliation, references, trends
+from tallymart.quality.mismatch_causes import mismatch_causes
 from tallymart.sources import schemas
 from tests.compare import rows_of
 from tests.exports import customer, item, order, payment
@@ -26,6 +27,49 @@ def test_the_three_reconciliations_differ_in_what_they_forgive(export):
     assert ids(exact) == ["one cent", "sent twice", "two cents"]
 
 
+def test_a_mismatch_is_put_down_only_to_a_fault_that_errs_in_its_direction(export):
+    def second_item(order_id, **fields):
+        return (order_id, 2, *item(order_id, **fields)[2:])
+
+    items = [item(name) for name in ("double_charge", "unpriced_item", "rejected_payment", "missing_payment")]
+    items += [second_item("unpriced_item", price=None), second_item("missing_item"), *[item("repeated_item")] * 2]
+    for name in ("missing_freight", "unexplained"):
+        items += [item(name), second_item(name, freight=None)]
+    payments = [payment(name, 25.0) for name in ("unpriced_item", "missing_freight", "missing_item")]
+    payments += [payment("double_charge"), payment("double_charge", number=2), payment("repeated_item")]
+    payments += [payment("rejected_payment", 5.0), payment("rejected_payment", None, number=2)]
+    payments += [payment("missing_payment", 5.0, number=2), payment("unexplained", 5.0)]
+    raw = export(raw_order_items=items, raw_order_payments=payments).raw
+
+    causes = mismatch_causes(raw.read(schemas.ORDER_ITEMS), raw.read(schemas.PAYMENTS))
+
+    assert dict(rows_of(causes.select("order_id", "likely_cause"))) == {row[0]: row[0] for row in payments}
+
+
+def test_a_misspelt_id_gets_a_suggestion_only_if_one_known_id_fits(export):
+    clean = export(
+        raw_orders=[order("ab"), order("cd"), order("CD")],
+        raw_order_items=[item(name) for name in ("ab", "AB ", "AB ", "cD", "ef", None)],
+    )
+    assert rows_of(references.unknown_ids(clean.items, clean.orders, "order_id")) == [
+        ("AB ", 2, "ab"),
+        ("cD", 1, None),
+        ("ef", 1, None),
+        (None, 1, None),
+    ]
+
+
+def test_only_a_jump_in_an_issues_rate_raises_an_alarm(export):
+    unpaid_by_day = {1: 5, 8: 4, 15: 7, 22: 25}
+    names = [(day, number, f"{day}-{number}") for day in unpaid_by_day for number in range(50)]
+    clean = export(
+        raw_orders=[order(name, bought=f"2025-09-{day:02} 00:00:00") for day, _, name in names],
+        raw_order_payments=[payment(name) for day, number, name in names if number >= unpaid_by_day[day]],
+    )
+    alarms = trends.weekly_issue_rates(clean.orders, clean.items, clean.payments).where("is_alarm")
+    assert rows_of(alarms.selectExpr("issue", "day(week_start)", "rate")) == [("delivered_unpaid_strict", 22, 0.5)]
+
+
 def test_delivered_orders_without_money(export):
     clean = export(
         raw_orders=[order("paid"), order("valueless"), order("none"), order("shipped", status="shipped")],
@@ -66,7 +110,11 @@ def test_an_unpaid_order_ends_a_streak_of_underpayment(export):
 
 
 def test_a_price_must_be_strictly_beyond_five_times_the_exact_median(export):
-    sold = {"even": [2.0, 2.01, 10.0, 10.01, 50.02, 50.03], "odd": [2.0, 10.0, 10.0, 50.0, 50.01], "rare": [1.0, 1.0, 1.0, 99.0, 0.0]}
+    sold = {
+        "even": [2.0, 2.01, 10.0, 10.01, 50.02, 50.03],
+        "odd": [2.0, 10.0, 10.0, 50.0, 50.01],
+        "rare": [1.0, 1.0, 1.0, 99.0, 0.0],
+    }
     items = export(raw_order_items=[item("a", name, price) for name in sold for price in sold[name]]).items
     outliers = prices.price_outliers(items).select("product_id", "price", "median_price")
     assert rows_of(outliers) == [("even", 2.0, 10.005), ("even", 50.03, 10.005), ("odd", 50.01, 10.0)]

@@ -28,7 +28,8 @@ def close(estimate, truth, share, slack):
 
 def test_product_reach(spark, data_dir):
     truths = exact(
-        """SELECT product_id, count(*) AS units, count(DISTINCT order_id) AS orders, count(DISTINCT customer_id) AS buyers
+        """SELECT product_id, count(*) AS units, count(DISTINCT order_id) AS orders,
+            count(DISTINCT customer_id) AS buyers
         FROM clean_order_items JOIN clean_orders USING (order_id) WHERE product_id IS NOT NULL GROUP BY ALL""",
         data_dir,
     )
@@ -70,8 +71,9 @@ def test_best_sellers(spark, data_dir):
 
 
 def test_best_sellers_among_far_more_keys_than_a_sketch_holds(spark):
+    product = "CASE WHEN id % 500 = 0 THEN -1 WHEN id % 1002 = 1 THEN -2 WHEN id < 900 THEN -3 ELSE id END"
     items = spark.range(400_000, numPartitions=12).selectExpr(
-        "string(CASE WHEN id % 500 = 0 THEN -1 WHEN id % 1002 = 1 THEN -2 WHEN id < 900 THEN -3 ELSE id END) AS product_id",
+        f"string({product}) AS product_id",
         "string(floor(pow(id % 100003, 0.25) * id % 997)) AS seller_id",
     )
     keys = items.toDF("product", "seller").toArrow().to_pydict()

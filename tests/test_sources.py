@@ -18,8 +18,10 @@ def put(path, *lines, end="\n"):
 
 def test_every_value_survives_a_trip_through_csv(spark, export, tmp_path):
     # Made-up text, put together from the characters that CSV readers get wrong.
-    rng, pieces = random.Random(0), ['"', ",", " ", "\t", "\n", "\r", "\r\n", "\\", "#", "a", "ã", "ã", "\x00", "﻿"]
-    texts = [None, "", "null", "\\N", "x" * 10_000, *["".join(rng.choices(pieces, k=rng.randint(1, 5))) for _ in range(1_500)]]
+    rng = random.Random(0)
+    pieces = ['"', ",", " ", "\t", "\n", "\r", "\r\n", "\\", "#", "a", "\u00e3", "a\u0303", "\x00", "\ufeff"]
+    texts = [None, "", "null", "\\N", "x" * 10_000]
+    texts += ["".join(rng.choices(pieces, k=rng.randint(1, 5))) for _ in range(1_500)]
     numbers = [None, -0.0, 0.1 + 0.2, 1e-300, math.nan, math.inf, -math.inf]
     rows = [item(text, rng.choice(texts), rng.choice(numbers), rng.choice(numbers)) for text in texts]
     original = export(

@@ -81,7 +81,10 @@ def test_a_late_item_counts_in_its_own_utc_week(run):
 def test_an_update_is_late_only_beyond_a_day_before_an_earlier_batch(spark, run, tmp_path):
     first = [update("a", "2025-10-03 10:30", 3), update("b", "2025-10-01 10:00", 3), update(None, "2025-10-09", 3)]
     run(count_statuses_hourly, {schemas.ORDER_UPDATES: first})
-    second = [update("on time", "2025-10-02 10:30", 4, status=None), update("late", "2025-10-02 10:29:59", 4, status=None)]
+    second = [
+        update("on time", "2025-10-02 10:30", 4, status=None),
+        update("late", "2025-10-02 10:29:59", 4, status=None),
+    ]
     assert run(count_statuses_hourly, {schemas.ORDER_UPDATES: second}) == [
         (datetime(2025, 10, 1, 10), "delivered", 1, 0),
         (datetime(2025, 10, 2, 10), None, 1, 1),
