@@ -28,7 +28,7 @@ from tallymart.streaming.jobs import STREAM_JOBS, start_stream
 
 _READERS = {
     "csv": RawExport.from_csv,
-    "splittable-csv": lambda spark, root: RawExport.from_csv(spark, root, multi_line=False),
+    "single-line-csv": lambda spark, root: RawExport.from_csv(spark, root, multi_line=False),
     "parquet": RawExport.from_parquet,
     "catalog": RawExport.from_catalog,
 }

@@ -14,7 +14,7 @@ _ZIP_PREFIXES = 100_000
 
 def vector(*features: Column | str) -> Column:
     """A feature vector of numbers and booleans, in which null counts as 0."""
-    return array_to_vector(F.transform(F.array(*[column(value).cast("double") for value in features]), F.zeroifnull))
+    return array_to_vector(F.array(*[F.zeroifnull(column(value).cast("double")) for value in features]))
 
 
 def one_hot(value: Column, choices: Iterable) -> list[Column]:

@@ -81,7 +81,10 @@ def _rules(history: DataFrame) -> DataFrame:
 def _best_sellers(customers: DataFrame, history: DataFrame, top: int) -> DataFrame:
     """Ranks that are sure to include each customer's ``top`` best ones that the customer does not own.
 
-    Each of those follows an owned rank, or the start of the list, by no more than ``top`` places.
+    Those that are not among the first ``top`` ranks follow an owned rank by no more than ``top`` places.
     """
-    starts = union_all([customers.withColumn("rank", F.lit(0)), history.where(F.col("rank") < F.col("owned") + top)])
-    return starts.select("customer_id", F.explode(F.sequence(F.col("rank") + 1, F.col("rank") + top)).alias("rank"))
+    rank = F.col("rank")
+    first = customers.select("customer_id", F.sequence(F.lit(1), F.lit(top)).alias("ranks"))
+    near_top = history.where(rank < F.col("owned") + top)
+    further = near_top.select("customer_id", F.sequence(F.greatest(rank, F.lit(top)) + 1, rank + top).alias("ranks"))
+    return first.union(further).select("customer_id", F.explode("ranks").alias("rank"))

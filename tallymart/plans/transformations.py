@@ -58,8 +58,8 @@ def run_transformations(warehouse: Warehouse, run_time: datetime) -> None:
 
 def _write_findings(warehouse: Warehouse, book: DataFrame) -> None:
     items, products, payments = map(warehouse.read, (layout.ORDER_ITEMS, layout.PRODUCTS, layout.PAYMENTS))
-    # Few orders have findings, so one pass over the ledger leaves each check little to read and few files to write.
-    flagged = materialize(book.where(has_findings()).hint("rebalance", "order_id"))
+    # Few orders have findings, so one pass over the ledger leaves each check little to read.
+    flagged = materialize(book.where(has_findings()))
     found = {**offending_rows(flagged, items, payments), "invalid_product_refs": invalid_product_refs(items, products)}
     writes = [partial(warehouse.replace, table, found[check]) for check, table in FINDINGS.items()]
     concurrently(warehouse.spark, *writes)

@@ -15,7 +15,7 @@ from pyspark.sql.types import StructType
 from tallymart.functions.parsing import csv_fields, integer, plain_decimal, utc_time
 from tallymart.operators.frames import literal_rows
 from tallymart.sources import catalog, files
-from tallymart.sources.raw import CSV_READ_OPTIONS
+from tallymart.sources.csv_files import CSV_READ_OPTIONS
 
 # The kinds of value that each type can hold, narrowest type first.
 _HOLDS = {

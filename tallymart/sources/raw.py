@@ -7,25 +7,12 @@ from dataclasses import dataclass
 from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tallymart.operators.frames import apply_mapping
-from tallymart.operators.sliced_window import SlicedWindow
 from tallymart.sources import schemas
+from tallymart.sources.csv_files import read_csv, read_dropped_lines
 from tallymart.sources.schemas import RawTable
 
-# RFC 4180 with a header line. Nothing is trimmed, a bare empty field is null and "" is empty text.
-CSV_DIALECT = {
-    "header": "true",
-    "escape": '"',
-    "charToEscapeQuoteEscaping": '"',
-    "timeZone": "UTC",
-    "ignoreLeadingWhiteSpace": "false",
-    "ignoreTrailingWhiteSpace": "false",
-}
-# Spark reads "" as null too, unless it is given another spelling of null that the data never uses.
-CSV_READ_OPTIONS = {**CSV_DIALECT, "nullValue": "\uffffnull\uffff"}
-
 
 @dataclass(frozen=True)
 class RawExport:
@@ -40,18 +27,16 @@ class RawExport:
 
     @classmethod
     def from_csv(cls, spark: SparkSession, root: str, multi_line: bool = True) -> RawExport:
-        """One folder of CSV files per table. A number that cannot be read becomes null.
+        """One folder of CSV files per table. The payment files of the daily drops are read line by line.
 
-        ``multi_line`` allows line breaks in quoted values, at the price of one task per file. Turn it
-        off for an export of few, large files without such values, so that Spark can split them.
-        The payment files of the daily drops are read line by line, as by :func:`read_dropped_lines`.
+        Turn ``multi_line`` off if no value holds a line break; large files then need no search for one.
         """
 
         def read(table: RawTable) -> DataFrame:
+            folder = f"{root}/{table.folder}"
             if table == schemas.PAYMENT_LINES:
-                return read_dropped_lines(spark, f"{root}/{table.folder}")
-            reader = spark.read.schema(table.schema).options(**CSV_READ_OPTIONS, multiLine=multi_line)
-            return reader.csv(f"{root}/{table.folder}")
+                return read_dropped_lines(spark, folder)
+            return read_csv(spark, folder, table.schema, multi_line)
 
         return cls(cache(read))
 
@@ -78,23 +63,3 @@ class RawExport:
             return rows if table == schemas.CATEGORY_TRANSLATION else rows.limit(row_cap)
 
         return self if row_cap is None else RawExport(read)
-
-
-def read_dropped_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """The numbered lines of the text files in ``<folder>/drop_date=<date>/``. A large file is read in splits."""
-    lines = spark.read.schema("value string, drop_date date").text(folder).selectExpr(
-        "_metadata.file_path",
-        "_metadata.file_name",
-        "_metadata.file_block_start",
-        "monotonically_increasing_id() AS place_in_block",
-        "drop_date",
-        "value AS line_text",
-    )
-    in_file = SlicedWindow(["file_path"], ["file_block_start", "place_in_block"])
-    numbered = in_file.with_sums(in_file.slice(lines), lines=F.lit(1))
-    return numbered.selectExpr("file_name", "running_lines AS line_no", "drop_date", "line_text")
-
-
-def write_csv(rows: DataFrame, folder: str) -> None:
-    """Write a new folder of CSV files from which ``RawExport.from_csv`` gets the same values back."""
-    rows.write.options(**CSV_DIALECT, timestampFormat="yyyy-MM-dd HH:mm:ss.SSSSSS").csv(folder)

@@ -129,7 +129,7 @@ class Warehouse:
         )
 
     def _staging_folder(self, table: Table) -> str:
-        return f"{self.root}/_staging/{table.name}-{uuid.uuid4().hex}"
+        return f"{self.root}/_staging/{table.layer}/{table.name}/{uuid.uuid4().hex}"
 
     def _swap(self, staged: str, target: str) -> None:
         if files.exists(self.spark, target):
@@ -163,10 +163,11 @@ class Warehouse:
 
 
 def _writer(table: Table, rows: DataFrame) -> DataFrameWriter:
-    if not table.partition_by:
-        return rows.write.options(**_OPTIONS)
-    # Rebalancing gathers small partitions into whole files and splits large ones, such as the biggest state.
-    return rows.hint("rebalance", *table.partition_by).write.partitionBy(*table.partition_by).options(**_OPTIONS)
+    # Findings are a few rows from every task, and so are small partitions. Rebalancing gathers them into
+    # whole files, and splits a large partition such as the biggest state.
+    if table.partition_by or table.layer == INCONSISTENCIES:
+        rows = rows.hint("rebalance", *table.partition_by)
+    return rows.write.partitionBy(*table.partition_by).options(**_OPTIONS)
 
 
 def _partition_folder(partition: dict[str, int | datetime]) -> str:

@@ -14,6 +14,8 @@ def spark(tmp_path_factory):
     settings = {
         "spark.sql.shuffle.partitions": "8",
         "spark.driver.memory": "6g",
+        # Thousands of tiny jobs never repay the optimising compiler.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
         # Far from UTC and not a whole number of hours, so any reliance on the session's zone shows.
         "spark.sql.session.timeZone": "Asia/Kathmandu",
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),

@@ -11,7 +11,8 @@ from tallymart.plans.daily_run import JOB_TABLES, TRANSFORMATIONS, RunFailed, da
 from tallymart.plans.journal import Journal
 from tallymart.plans.transformations import FINDINGS
 from tallymart.sources import layout, schemas
-from tallymart.sources.raw import RawExport, write_csv
+from tallymart.sources.csv_files import write_csv
+from tallymart.sources.raw import RawExport
 from tallymart.sql_definitions import sql_for
 from tests.compare import assert_matches_sql, rows_of, run_sql
 

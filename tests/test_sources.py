@@ -2,10 +2,13 @@ import math
 import random
 from datetime import date
 
+from pyspark.sql import functions as F
+
 from tallymart.cleaning.export import CleanExport
 from tallymart.sources import schemas
+from tallymart.sources.csv_files import read_csv, read_dropped_lines, write_csv
 from tallymart.sources.discovery import discover_tables
-from tallymart.sources.raw import RawExport, read_dropped_lines, write_csv
+from tallymart.sources.raw import RawExport
 from tests.compare import rows_of
 from tests.exports import PAYMENT_HEADER, item, update
 from tests.settings import setting
@@ -42,6 +45,20 @@ def test_csv_is_read_by_position_and_a_bad_number_costs_only_itself(spark, tmp_p
         assert rows_of(payments) == [("o1", None, "", None, 1.5), ("o2", 1, "voucher", 2, 3.0)]
 
 
+def test_a_large_file_is_split_unless_one_of_its_values_spans_lines(spark, tmp_path):
+    put(tmp_path / "plain.csv", "file,text", *['plain,"a, ""b"""'] * 1_000)
+    put(tmp_path / "spanning 100%.csv", "file,text", *['spanning,"a\nb"'] * 1_000)
+    put(tmp_path / "small.csv", "file,text", 'small,"a\nb"')
+    with setting(spark, {"spark.sql.files.maxPartitionBytes": "4000"}):
+        rows = read_csv(spark, str(tmp_path), "file string, text string", large_file_bytes=4_000)
+        by_file = rows.withColumn("task", F.spark_partition_id()).groupBy("file", "text")
+        assert rows_of(by_file.agg(F.count("*"), F.count_distinct("task") > 1)) == [
+            ("plain", 'a, "b"', 1_000, True),
+            ("small", "a\nb", 1, False),
+            ("spanning", "a\nb", 1_000, False),
+        ]
+
+
 def test_lines_keep_their_numbers_when_a_file_is_read_in_splits(spark, tmp_path):
     lines = [str(number) if number % 9 else "" for number in range(1, 2_001)]
     for day in (1, 2):
