@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tallymart.analytics.baskets import Baskets, partners
 from tallymart.operators.concurrent import concurrently
 from tallymart.operators.joins import skew_join
-from tallymart.operators.lineage import materialize
+from tallymart.operators.lineage import materialize, materialize_as_table
 
 _ITERATIONS_PER_CHECKPOINT = 4
 
@@ -46,7 +46,7 @@ def _scores(members: DataFrame, nodes: DataFrame, iterations: int, damping: floa
         pots = skew_join(flows, scores, "product").groupBy("basket").agg(pot.alias("pot"))
         scores = skew_join(flows, pots, "basket").groupBy("product").agg(new_score.alias("score"))
         if done % _ITERATIONS_PER_CHECKPOINT == 0:
-            scores = materialize(scores)
+            scores = materialize_as_table(scores)
     return scores
 
 

@@ -75,7 +75,9 @@ def _transform(spark: SparkSession, args: argparse.Namespace) -> None:
 def _apply_drops(spark: SparkSession, args: argparse.Namespace) -> None:
     """merge the daily drops into orders, payments and the order mart, and extend the issues log"""
     clean, warehouse = CleanExport(_raw(spark, args)), _warehouse(spark, args)
-    refresh_order_mart(f"{warehouse.root}/current", clean, drop_days(clean.drop_dates), args.export_time.date())
+    # The merged tables start from one full export, so a new export gets a folder of its own.
+    export_date = args.export_time.date()
+    refresh_order_mart(f"{warehouse.root}/merged/{export_date}", clean, drop_days(clean.drop_dates), export_date)
     log = with_count_change(extend_issues_log(clean, warehouse, args.export_time))
     _show(log.orderBy(log.job_run_timestamp.desc(), "issue_type"))
 

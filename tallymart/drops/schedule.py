@@ -11,7 +11,7 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallymart.operators.lineage import materialize_by
+from tallymart.operators.lineage import materialize_as_table
 from tallymart.sources.batch_table import BatchTable
 
 
@@ -28,6 +28,6 @@ def pending_days(table: BatchTable, days: Sequence[date]) -> list[date]:
 
 def commit_drops(table: BatchTable, changes: DataFrame, days: Sequence[date]) -> None:
     """Commit the ``changes`` of each ``drop_date`` as one batch, labelled with the date."""
-    staged = materialize_by(changes, "drop_date")
+    staged = materialize_as_table(changes, "drop_date")
     for day in days:
         table.apply(day, staged.where(F.col("drop_date") == day).drop("drop_date"))

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallymart.operators.joins import skew_join
-from tallymart.operators.lineage import materialize
+from tallymart.operators.lineage import materialize_as_table
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -19,9 +19,9 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """
     ends = edges.columns
     links = edges.select(F.greatest(*ends).alias("high"), F.least(*ends).alias("low"))
-    links = materialize(links.where(F.col("high") != F.col("low")).distinct())
+    links = materialize_as_table(links.where(F.col("high") != F.col("low")).distinct())
     while not _only_stars(links):
-        links = materialize(_small_star(_large_star(links)).distinct())
+        links = materialize_as_table(_small_star(_large_star(links)).distinct())
     return links.toDF("node", "component")
 
 

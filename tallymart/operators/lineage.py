@@ -35,8 +35,12 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def materialize_by(rows: DataFrame, partition: str) -> DataFrame:
-    """Like :func:`materialize`, but stored so that a filter on the ``partition`` column reads only its own rows."""
+def materialize_as_table(rows: DataFrame, *partition_by: str) -> DataFrame:
+    """Like :func:`materialize`, but as Parquet, which has a true size and can be read by partition.
+
+    Loops need this. A checkpoint inherits its plan's size estimate, which every join multiplies, so
+    after a dozen iterations the estimate has millions of digits and planning stalls.
+    """
     path = scratch_folder(rows.sparkSession, "staged")
-    rows.write.partitionBy(partition).parquet(path)
+    rows.write.partitionBy(*partition_by).parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)

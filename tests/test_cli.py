@@ -43,7 +43,7 @@ def test_a_sample_can_be_transformed(run, target, parquet, tangled_dir):
 def test_applying_the_drops_twice_changes_nothing(spark, run, target, parquet, tangled_dir):
     for _ in range(2):
         assert run("apply-drops", *parquet, "--export-time", "2025-10-01") == 0
-    mart = BatchTable.load(spark, f"{target.root}/current/order_facts")
+    mart = BatchTable.load(spark, f"{target.root}/merged/2025-10-01/order_facts")
     assert_matches_sql(mart.read(), sql_for("order_facts_refresh"), tangled_dir)
     assert target.read(layout.ISSUES_LOG).count() == run_sql(sql_for("issues_log_history"), tangled_dir).num_rows
 

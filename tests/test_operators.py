@@ -73,6 +73,12 @@ def test_components_agree_with_merging_sets_one_edge_at_a_time(spark):
     assert rows_of(found) == sorted((node, min(group)) for node, group in groups.items() if node != min(group))
 
 
+def test_a_chain_that_takes_many_iterations_does_not_stall_planning(spark):
+    chain = spark.range(50_000).selectExpr("xxhash64(id) AS a", "xxhash64(id + 1) AS b")
+    least = chain.agg(F.min(F.least("a", "b"))).first()[0]
+    assert rows_of(connected_components(chain).groupBy("component").count()) == [(least, 50_000)]
+
+
 def test_changes_between_two_tables_treat_null_as_a_value(spark):
     schema = "key string, a int, b int"
     before = literal_rows(spark, [(None, 1, None), ("gone", None, None), ("edited", 1, None)], schema)
