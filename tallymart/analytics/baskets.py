@@ -70,7 +70,8 @@ def _join_in_tiles(members: DataFrame, others: DataFrame) -> DataFrame:
     A grid is only as high as the members that are left, so a basket without any costs nothing.
     """
     heights = members.groupBy("basket").agg(F.ceil(F.count("*") / TILE).alias("height"))
-    height, width = F.col("height"), F.ceil(F.col("size") / TILE)
+    height = F.col("height")
+    width = F.ceil(F.col("size") / TILE)
     rows = (
         skew_join(members, heights, "basket")
         .withColumn("row", F.pmod(F.xxhash64("product"), height))

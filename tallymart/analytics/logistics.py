@@ -5,15 +5,13 @@ from datetime import date
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tallymart.config import ABANDONED
 from tallymart.functions.money import amount
 from tallymart.functions.times import days_until, utc_date
 from tallymart.marts.orders import days_to_delivery, is_late
 from tallymart.marts.totals import owed_by_order
 from tallymart.operators.joins import skew_join
 
-# Statuses of orders that will never be delivered.
-ABANDONED = ("cancelled", "canceled", "unavailable")
-
 
 def delivery_times_by_route(orders: DataFrame, accounts: DataFrame, items: DataFrame, sellers: DataFrame) -> DataFrame:
     """Mean, median and 90th percentile of delivery days, and late orders, from state to state.

@@ -14,6 +14,7 @@ from tallymart.analytics import (
     products,
     revenue,
     rfm,
+    settlement,
     sketches,
 )
 from tallymart.cleaning.export import CleanExport
@@ -39,6 +40,18 @@ def installment_schedule(spark: SparkSession, data_dir: str) -> DataFrame:
     return revenue.installment_schedule(clean.purchases, clean.payments)
 
 
+def seller_settlements(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each seller's monthly share of the money received for delivered orders, exact to the cent."""
+    clean = CleanExport.from_parquet(spark, data_dir)
+    return settlement.seller_settlements(clean.purchases, clean.items, clean.payments)
+
+
+def aged_balances(spark: SparkSession, data_dir: str, run_date: date = EXPORT_DATE) -> DataFrame:
+    """The money that customers still owe or should get back, by the age of the order."""
+    clean = CleanExport.from_parquet(spark, data_dir)
+    return settlement.aged_balances(clean.purchases, clean.items, clean.payments, run_date)
+
+
 def top_products_per_category(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five best-selling products of each category and month."""
     clean = CleanExport.from_parquet(spark, data_dir)

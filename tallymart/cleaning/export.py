@@ -21,10 +21,12 @@ class CleanExport:
 
     @classmethod
     def from_parquet(cls, spark: SparkSession, folder: str) -> CleanExport:
+        """The export whose raw tables lie in a folder as Parquet."""
         return cls(RawExport.from_parquet(spark, folder))
 
     @cached_property
     def orders(self) -> DataFrame:
+        """One row per order."""
         return cleaners.clean_orders(self.raw.read(schemas.ORDERS))
 
     @cached_property
@@ -39,38 +41,47 @@ class CleanExport:
 
     @cached_property
     def customers(self) -> DataFrame:
+        """One row per person."""
         return cleaners.clean_customers(self.raw.read(schemas.CUSTOMERS))
 
     @cached_property
     def accounts(self) -> DataFrame:
+        """One row per customer account."""
         return cleaners.clean_accounts(self.raw.read(schemas.CUSTOMERS))
 
     @cached_property
     def items(self) -> DataFrame:
+        """One row per unit sold."""
         return cleaners.clean_order_items(self.raw.read(schemas.ORDER_ITEMS))
 
     @cached_property
     def products(self) -> DataFrame:
+        """The products with a translated category. Ids may repeat."""
         return cleaners.clean_products(self.raw.read(schemas.PRODUCTS), self.raw.read(schemas.CATEGORY_TRANSLATION))
 
     @cached_property
     def payments(self) -> DataFrame:
+        """The distinct payments."""
         return cleaners.clean_payments(self.raw.read(schemas.PAYMENTS))
 
     @cached_property
     def sellers(self) -> DataFrame:
+        """One row per seller."""
         return cleaners.clean_sellers(self.raw.read(schemas.SELLERS))
 
     @cached_property
     def order_updates(self) -> DataFrame:
+        """The order versions of the daily drops, repeats included."""
         return cleaners.clean_order_updates(self.raw.read(schemas.ORDER_UPDATES))
 
     @cached_property
     def payment_updates(self) -> DataFrame:
+        """The payments of the daily drops, repeats included."""
         return clean_payment_lines(self.raw.read(schemas.PAYMENT_LINES))
 
     @cached_property
     def drop_dates(self) -> DataFrame:
         """The days on which anything landed, even if none of it was usable."""
-        orders, payments = self.raw.read(schemas.ORDER_UPDATES), self.raw.read(schemas.PAYMENT_LINES)
+        orders = self.raw.read(schemas.ORDER_UPDATES)
+        payments = self.raw.read(schemas.PAYMENT_LINES)
         return orders.select("drop_date").union(payments.select("drop_date")).distinct()

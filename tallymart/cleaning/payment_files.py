@@ -19,7 +19,8 @@ def parse_payment_lines(lines: DataFrame) -> DataFrame:
 
     A line is valid if it has exactly the payment's fields, properly quoted, each empty or of its type.
     """
-    values, checks = [], [f"array_size(fields) <=> {len(PAYMENT_COLUMNS)}"]
+    values = []
+    checks = [f"array_size(fields) <=> {len(PAYMENT_COLUMNS)}"]
     for position, (name, data_type) in enumerate(schemas.PAYMENTS.types.items()):
         text = f"get(fields, {position})"
         values.append(f"{_PARSERS[data_type](text)} AS {name}")

@@ -59,7 +59,8 @@ def _daily_run(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _clean(spark: SparkSession, args: argparse.Namespace) -> None:
     """run one cleaning job"""
-    job, warehouse = _CLEANERS[args.table], _warehouse(spark, args)
+    job = _CLEANERS[args.table]
+    warehouse = _warehouse(spark, args)
     job.run(_raw(spark, args).capped(args.row_cap), warehouse)
     _show(warehouse.row_counts([job.table]))
 
@@ -74,7 +75,8 @@ def _transform(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _apply_drops(spark: SparkSession, args: argparse.Namespace) -> None:
     """merge the daily drops into orders, payments and the order mart, and extend the issues log"""
-    clean, warehouse = CleanExport(_raw(spark, args)), _warehouse(spark, args)
+    clean = CleanExport(_raw(spark, args))
+    warehouse = _warehouse(spark, args)
     # The merged tables start from one full export, so a new export gets a folder of its own.
     export_date = args.export_time.date()
     refresh_order_mart(f"{warehouse.root}/merged/{export_date}", clean, drop_days(clean.drop_dates), export_date)

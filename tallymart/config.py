@@ -10,6 +10,11 @@ EXPORT_DATE = EXPORT_TIME.date()
 # Codes of Brazil's 26 states and its federal district.
 STATE_CODES = tuple("AC AL AP AM BA CE DF ES GO MA MT MS MG PA PB PR PE PI RJ RN RS RO RR SC SP SE TO".split())
 
+# Order statuses: the two that the business rules test, and all those of orders that will never be delivered.
+DELIVERED = "delivered"
+CANCELLED = "cancelled"
+ABANDONED = (CANCELLED, "canceled", "unavailable")
+
 # An order counts as fully paid when it is off by no more than this.
 TOLERANCE_CENTS = 1
 

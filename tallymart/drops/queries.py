@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tallymart.cleaning.export import CleanExport
 from tallymart.config import EXPORT_DATE, EXPORT_TIME
 from tallymart.drops import issues
+from tallymart.drops.audit import audit_drops
 from tallymart.drops.order_mart import order_mart_changes, refresh_order_mart
 from tallymart.drops.orders import status_history, upsert_order_drops
 from tallymart.drops.payments import merge_payment_drops
@@ -19,17 +20,24 @@ from tallymart.sources.warehouse import Warehouse
 def orders_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The newest version of every order after all drops."""
     clean = CleanExport.from_parquet(spark, data_dir)
-    path, days = scratch_folder(spark, "orders"), drop_days(clean.order_updates)
+    path = scratch_folder(spark, "orders")
+    days = drop_days(clean.order_updates)
     return upsert_order_drops(path, clean.orders, clean.order_updates, days).read()
 
 
 def payments_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every distinct payment after all drops, with the drop that first brought it."""
     clean = CleanExport.from_parquet(spark, data_dir)
-    path, days = scratch_folder(spark, "payments"), drop_days(clean.raw.read(schemas.PAYMENT_LINES))
+    path = scratch_folder(spark, "payments")
+    days = drop_days(clean.raw.read(schemas.PAYMENT_LINES))
     return merge_payment_drops(path, clean.payments, clean.payment_updates, days).read()
 
 
+def drop_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many rows of each drop were inserted, updated, known already or rejected."""
+    return audit_drops(CleanExport.from_parquet(spark, data_dir))
+
+
 def order_facts_refresh(spark: SparkSession, data_dir: str, run_date: date = EXPORT_DATE) -> DataFrame:
     """The order mart after it has followed all drops."""
     clean = CleanExport.from_parquet(spark, data_dir)
@@ -50,7 +58,8 @@ def order_status_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def catalog_schema_update(spark: SparkSession, data_dir: str) -> DataFrame:
     """A catalog table of the clean orders, after appending their updates, which bring two more columns."""
-    clean, warehouse = CleanExport.from_parquet(spark, data_dir), Warehouse.scratch(spark)
+    clean = CleanExport.from_parquet(spark, data_dir)
+    warehouse = Warehouse.scratch(spark)
     warehouse.replace(layout.ORDER_VERSIONS, clean.orders)
     return warehouse.append(layout.ORDER_VERSIONS, clean.order_updates)
 

@@ -42,7 +42,8 @@ def _history() -> list[Column]:
 
 
 def _with_rhythm(history: DataFrame, run_date: date) -> DataFrame:
-    orders, last_day = F.col("total_orders"), utc_date("last_order_date")
+    orders = F.col("total_orders")
+    last_day = utc_date("last_order_date")
     tenure = F.datediff(last_day, utc_date("first_order_date"))
     return history.withColumns(
         {

@@ -13,13 +13,17 @@ class MartExport(CleanExport):
     """The clean tables, and the marts that other queries build on."""
 
     def order_facts(self, run_date: date) -> DataFrame:
+        """The orders that have a customer, items and payments."""
         return order_facts(self.orders, self.customers, self.items, self.payments, run_date)
 
     def order_facts_strict(self) -> DataFrame:
+        """Every order, complete or not."""
         return order_facts_strict(self.orders, self.accounts, self.items, self.payments)
 
     def line_item_facts(self, run_date: date) -> DataFrame:
+        """The products of each row of the order mart."""
         return line_item_facts(self.order_facts(run_date), self.items, self.products)
 
     def customer_summary(self, run_date: date) -> DataFrame:
+        """The customers of the order mart."""
         return customer_summary(self.order_facts(run_date), run_date)

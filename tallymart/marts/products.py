@@ -15,7 +15,9 @@ def product_performance(line_facts: DataFrame) -> DataFrame:
     A product has one row for each pair of totals that its orders had, and the revenue is that of the
     whole order. :func:`product_performance_strict` gives figures that add up across products.
     """
-    expected, actual, orders = F.col("order_calculated_total"), F.col("order_paid_total"), F.col("number_of_orders")
+    expected = F.col("order_calculated_total")
+    actual = F.col("order_paid_total")
+    orders = F.col("number_of_orders")
     group = ("product_id", "product_category_name_english", expected, actual)
     # With one row per order first, only one distinct count is left. Two would make Spark triple the rows.
     sales = line_facts.select(*group, "order_id", "customer_id", "order_purchase_timestamp").distinct()

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tallymart.cleaning.export import CleanExport
 from tallymart.config import EXPORT_DATE
 from tallymart.functions.money import amount
-from tallymart.marts import customers, orders, products, sellers, totals
+from tallymart.marts import customers, products, sellers, totals
 from tallymart.marts.export import MartExport
 from tallymart.marts.snapshots import store_snapshot
 from tallymart.sources import layout

@@ -25,7 +25,8 @@ def predict_inactivity(orders: DataFrame, cutoff: date, horizon_days: int = INAC
     purchases = orders.select("customer_id", utc_date("order_purchase_timestamp").alias("day")).dropna()
     as_of_dates = F.explode(F.lit([cutoff - timedelta(days=horizon_days), cutoff]))
     examples = materialize(_histories(purchases.withColumn("as_of", as_of_dates), horizon_days))
-    training, scored = examples.where(F.col("as_of") < cutoff), examples.where(F.col("as_of") == cutoff)
+    training = examples.where(F.col("as_of") < cutoff)
+    scored = examples.where(F.col("as_of") == cutoff)
     if training.select("went_inactive").distinct().count() < 2:
         probability = F.lit(0.5)
     else:
@@ -39,7 +40,9 @@ def _histories(purchases: DataFrame, horizon_days: int) -> DataFrame:
     """Per customer and ``as_of`` date: features from the purchases before it, and the outcome after it."""
     days_after = F.datediff("day", "as_of")
     age = F.when(days_after < 0, -days_after)
-    count, recency, tenure = F.count(age), F.min(age), F.max(age)
+    count = F.count(age)
+    recency = F.min(age)
+    tenure = F.max(age)
     features = vector(
         *map(F.ln, (count, recency, tenure)),
         *[F.log1p(F.count_if(age <= span)) for span in _RECENT_SPANS_DAYS],

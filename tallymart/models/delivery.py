@@ -56,7 +56,8 @@ def _timed_orders(orders: DataFrame, accounts: DataFrame, cutoff: date) -> DataF
     ``allowed`` runs to the end of the promised day. Only training orders have the ``label``, which runs
     to the delivery, and ``handling``, which runs to the hand-over to the carrier.
     """
-    purchased, delivered = F.col("order_purchase_timestamp"), F.col("order_delivered_customer_date")
+    purchased = F.col("order_purchase_timestamp")
+    delivered = F.col("order_delivered_customer_date")
     deadline = midnight(F.date_add(utc_date("order_estimated_delivery_date"), 1))
     is_scored = purchased >= midnight(cutoff)
     is_training = ~is_scored & (delivered < midnight(cutoff)) & (delivered > purchased)

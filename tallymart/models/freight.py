@@ -30,7 +30,9 @@ def estimate_freight(
     described = skew_join(items, skew_join(orders, accounts, "customer_id"), "order_id", "left")
     described = skew_join(skew_join(described, sizes, "product_id", "left"), sellers, "seller_id", "left")
 
-    weight, volume, distance = F.col("weight"), F.col("volume"), zip_distance()
+    weight = F.col("weight")
+    volume = F.col("volume")
+    distance = zip_distance()
     features = vector(
         *(weight, weight * weight, weight.isNull()),
         *(volume, volume * volume, volume.isNull()),

@@ -53,7 +53,8 @@ def score_payment_anomalies(orders: DataFrame, items: DataFrame, raw_payments: D
 
 
 def _payment_profiles(raw_payments: DataFrame) -> DataFrame:
-    value, installments = cents("payment_value"), F.col("payment_installments")
+    value = cents("payment_value")
+    installments = F.col("payment_installments")
     return paid_by_order(
         PAYMENT_RULES.typed(raw_payments),
         F.count("*").alias("payment_count"),

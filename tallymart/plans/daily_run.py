@@ -95,6 +95,7 @@ class _Attempt:
     errors: list[Exception] = field(default_factory=list)
 
     def execute(self, job: str, work: Callable[[], object], may_skip: bool) -> str:
+        """Do a job's work, unless it may be skipped and is done already, and return its status."""
         journal = Journal(self.warehouse.spark, f"{self.warehouse.root}/_journal")
         if may_skip and journal.latest(job) == {**self.run, "status": "done"}:
             self.warehouse.attach(JOB_TABLES[job])

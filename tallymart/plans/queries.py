@@ -15,7 +15,8 @@ from tallymart.sources.warehouse import Warehouse
 
 def business_transformations(spark: SparkSession, data_dir: str, run_time: datetime = EXPORT_TIME) -> DataFrame:
     """Store the five clean tables, derive the 13 findings, marts and reports, and return their sizes."""
-    raw, warehouse = RawExport.from_parquet(spark, data_dir), Warehouse.scratch(spark)
+    raw = RawExport.from_parquet(spark, data_dir)
+    warehouse = Warehouse.scratch(spark)
     concurrently(spark, *[partial(job.run, raw, warehouse) for job in CLEANING_JOBS if job.table in INPUTS])
     run_transformations(warehouse, run_time)
     return warehouse.row_counts(OUTPUTS)

@@ -6,12 +6,10 @@ from itertools import combinations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallymart.config import CANCELLED, DELIVERED
 from tallymart.marts.totals import paid_by_order
 from tallymart.operators.joins import keys_of
 
-DELIVERED = "delivered"
-CANCELLED = "cancelled"
-
 # The steps of an order, in the sequence in which they should happen.
 ORDER_STEPS = {
     "purchase": "order_purchase_timestamp",

@@ -8,11 +8,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallymart.cleaning.cleaners import ORDER_COLUMNS
+from tallymart.config import CANCELLED, DELIVERED
 from tallymart.functions.money import cents
 from tallymart.functions.statuses import is_mismatch
 from tallymart.operators.frames import sum_by, union_all
 from tallymart.operators.joins import skew_join
-from tallymart.quality.business_rules import CANCELLED, DELIVERED
 from tallymart.quality.reconciliation import mismatches_among
 
 # The ledger's columns that are sums of its entries. They are null where an id has no such entry.

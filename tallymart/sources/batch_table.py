@@ -1,5 +1,6 @@
 """A Parquet table that changes batch by batch, at the cost of the batch rather than of the table.
 
+Plain Parquet has no MERGE, and the jobs should not depend on a table format that has to be installed.
 Each batch is a partition folder, ``batch=<number>_<kind>_<label>``, and counts only once Spark has
 put its ``_SUCCESS`` file there. Readers thus see a batch whole or not at all, and a writer that is
 restarted finds out from the labels which batches it has already applied.
@@ -39,6 +40,7 @@ class _Batch(NamedTuple):
 
     @property
     def folder(self) -> str:
+        """The name of the batch's partition folder."""
         return f"batch={'_'.join(self)}"
 
 

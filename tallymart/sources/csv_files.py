@@ -36,7 +36,8 @@ def read_csv(
     if not multi_line:
         return read(whole_files=False)
     # Filters on file metadata apply to the listing, so files that fail them are never opened.
-    path, is_large = F.col("_metadata.file_path"), F.col("_metadata.file_size") > large_file_bytes
+    path = F.col("_metadata.file_path")
+    is_large = F.col("_metadata.file_size") > large_file_bytes
     leaves_quote_open = F.regexp_count("value", F.lit('"')) % 2 == 1
     unsplittable = spark.read.text(folder).where(is_large & leaves_quote_open).select(path).distinct().collect()
     is_split = is_large & ~path.isin([row.file_path for row in unsplittable])

@@ -138,7 +138,8 @@ class Warehouse:
         files.move(self.spark, staged, target)
 
     def _register(self, table: Table, schema: StructType) -> DataFrame:
-        name, path = self.name(table), self.path(table)
+        name = self.name(table)
+        path = self.path(table)
         catalog.register(self.spark, name, path, schema, "parquet", _OPTIONS, table.partition_by)
         return self.read(table)
 

@@ -30,7 +30,8 @@ def check_item_references(
 
     The job's main table is the quarantine. The known ids are read once, when the job starts.
     """
-    spark, items = raw_items.sparkSession, clean_order_items(raw_items)
+    spark = raw_items.sparkSession
+    items = clean_order_items(raw_items)
     ids = [partial(materialize, keys_of(table, key)) for table, key in zip((orders, products, sellers), _FLAGS)]
     known = dict(zip(_FLAGS, concurrently(spark, *ids)))
 
@@ -43,7 +44,8 @@ def check_item_references(
     quarantine = BatchTable(spark, f"{folder}/quarantine", with_flags(items).schema)
 
     def route(batch: DataFrame, batch_id: int) -> None:
-        flagged, is_broken = materialize(with_flags(batch)), F.greatest(*_FLAGS.values())
+        flagged = materialize(with_flags(batch))
+        is_broken = F.greatest(*_FLAGS.values())
         parts = [(accepted, flagged.where(~is_broken).select(*items.columns)), (quarantine, flagged.where(is_broken))]
         concurrently(spark, *[partial(table.apply, batch_id, rows) for table, rows in parts if not table.has(batch_id)])
 

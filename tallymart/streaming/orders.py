@@ -37,7 +37,8 @@ def count_statuses_hourly(
     An update is late if it was exported more than ``grace`` before the newest one of any earlier batch.
     A Spark watermark would discard such rows unseen, so the mark is kept in the counts table instead.
     """
-    spark, updates = raw_updates.sparkSession, clean_order_updates(raw_updates)
+    spark = raw_updates.sparkSession
+    updates = clean_order_updates(raw_updates)
     counts = BatchTable(spark, f"{folder}/table", StructType.fromDDL(_HOURLY_COUNTS))
     late = BatchTable(spark, f"{folder}/late", updates.schema)
     writer = updates.writeStream.foreachBatch(partial(_count_batch, counts=counts, late=late, grace=grace))
@@ -48,7 +49,8 @@ def _count_batch(batch: DataFrame, batch_id: int, counts: BatchTable, late: Batc
     """The counts commit last. Until they do, a replay of the batch finds the same mark."""
     if counts.has(batch_id):
         return
-    stored, exported = counts.read(), F.unix_micros("exported_at")
+    stored = counts.read()
+    exported = F.unix_micros("exported_at")
     mark = F.lit(stored.agg(F.max("newest_micros")).first()[0]).cast("bigint")
     is_late = F.coalesce(exported < mark - grace // timedelta(microseconds=1), F.lit(False))
     if not late.has(batch_id):

@@ -10,7 +10,9 @@ from tallymart.streaming.runner import StreamJob, keep_current, start
 
 def clean_payment_stream(raw_payments: DataFrame, folder: str, every: str | None = None) -> StreamJob:
     """Append each clean payment to ``<folder>/table`` when it first arrives, however late a copy follows."""
-    spark, path, payments = raw_payments.sparkSession, f"{folder}/table", _first_copies(raw_payments)
+    spark = raw_payments.sparkSession
+    path = f"{folder}/table"
+    payments = _first_copies(raw_payments)
     writer = payments.writeStream.format("parquet").options(path=path, compression="snappy")
     return StreamJob(start(spark, writer, folder, every), lambda: spark.read.schema(payments.schema).parquet(path))
 

@@ -2,7 +2,7 @@
 
 from datetime import date
 
-from tallymart.analytics import cohorts, identity, logistics, products, revenue, rfm
+from tallymart.analytics import cohorts, identity, logistics, products, revenue, rfm, settlement
 from tallymart.analytics.category_sets import frequent_category_sets
 from tallymart.config import EXPORT_DATE
 from tallymart.sources import schemas
@@ -21,6 +21,25 @@ def test_the_first_instalment_takes_the_remainder_and_an_absurd_term_counts_as_o
     ]
 
 
+def test_the_sellers_shares_add_up_to_what_was_paid(export):
+    items = [item("a", seller="s1"), item("a", seller="s2"), item("a", seller=None), item("b", seller="s1")]
+    marts = shop(export, [order("a"), order("b", status="shipped")], raw_order_items=items)
+    shares = settlement.seller_settlements(marts.orders, marts.items, marts.payments).drop("purchase_month")
+    assert rows_of(shares) == [("s1", 1, 10.0, 3.33), ("s2", 1, 10.0, 3.34), (None, 1, 10.0, 3.33)]
+
+
+def test_a_balance_is_open_only_on_a_finished_order_and_ages_by_whole_days(export):
+    orders = [order("29", bought="2025-09-02 00:00:00"), order("30", bought="2025-09-01 23:59:59"), order("a cent")]
+    orders += [order("called off", status="canceled", bought=None), order("under way", status="shipped")]
+    payments = [payment("30", 4.0), payment("a cent", 9.99), payment("called off")]
+    marts = shop(export, orders, raw_order_payments=payments)
+    assert rows_of(settlement.aged_balances(marts.orders, marts.items, marts.payments, EXPORT_DATE)) == [
+        ("receivable", 0, 1, 10.0),
+        ("receivable", 30, 1, 6.0),
+        ("refund_due", None, 1, 10.0),
+    ]
+
+
 def test_a_sale_leaves_the_weekly_revenue_after_seven_days(export):
     facts = shop(export, [order("a", bought="2025-09-22 12:00:00")]).order_facts_strict()
     trend = rows_of(revenue.daily_revenue_trend(facts, EXPORT_DATE))

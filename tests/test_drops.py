@@ -4,6 +4,7 @@ import pytest
 
 from tallymart.cleaning.export import CleanExport
 from tallymart.config import EXPORT_DATE, EXPORT_TIME
+from tallymart.drops.audit import audit_drops
 from tallymart.drops.issues import extend_issues_log
 from tallymart.drops.order_mart import refresh_order_mart
 from tallymart.drops.orders import status_history, upsert_order_drops
@@ -58,6 +59,20 @@ def test_an_interrupted_refresh_resumes_and_the_mart_was_right_after_every_drop(
         assert_matches_sql(mart.read(before=day), sql_for("order_facts_refresh"), known_by_then)
 
 
+def test_every_row_of_a_drop_gets_one_outcome(export):
+    updates = [update("a", "2025-10-01 09:00", 1), update("a", "2025-10-01 08:00", 2), update(None, "2025-10-01", 1)]
+    updates += [update("new", "2025-10-02", 2)] * 2
+    # The damaged line is made up for this test.
+    lines = payment_file(1, "a,1,voucher,1,10", "b,1,voucher,1,10", "b,1,voucher,1,10", "b,2,voucher,1,0", "cut off")
+    clean = export(
+        raw_orders=[order("a")], raw_order_updates=updates, raw_order_payments=[payment("a")], payment_file_lines=lines
+    )
+    assert [(day.day, outcome, count) for _, day, outcome, count in rows_of(audit_drops(clean))] == [
+        *[(1, "bad_amount", 1), (1, "inserted", 1), (1, "malformed", 1), (1, "sent_again", 2)],
+        *[(1, "null_key", 1), (1, "updated", 1), (2, "inserted", 1), (2, "superseded", 2)],
+    ]
+
+
 def test_a_status_that_returns_starts_a_new_period(export):
     updates = [
         update("a", "2025-10-01 01:00", 1, status="shipped"),
