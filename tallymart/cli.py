@@ -19,7 +19,7 @@ from tallymart.functions.times import as_utc
 from tallymart.plans import transformations
 from tallymart.plans.daily_run import RunFailed, run_jobs, visible_rows
 from tallymart.queries import ready_made
-from tallymart.session import build_session
+from tallymart.session import build_session, size_shuffles
 from tallymart.sources import layout, schemas
 from tallymart.sources.discovery import discover_tables
 from tallymart.sources.raw import RawExport
@@ -52,7 +52,7 @@ def main(argv: Sequence[str] | None = None) -> int:
 def _daily_run(spark: SparkSession, args: argparse.Namespace) -> None:
     """clean all six tables, then write the marts, findings and reports"""
     warehouse = _warehouse(spark, args)
-    statuses = run_jobs(_raw(spark, args), warehouse, args.run_time, args.row_cap, resume=not args.redo)
+    statuses = run_jobs(_open_export(spark, args), warehouse, args.run_time, args.row_cap, resume=not args.redo)
     for job, rows in visible_rows(warehouse).items():
         print(f"{job}: {statuses[job]}, {rows} rows")
 
@@ -61,7 +61,7 @@ def _clean(spark: SparkSession, args: argparse.Namespace) -> None:
     """run one cleaning job"""
     job = _CLEANERS[args.table]
     warehouse = _warehouse(spark, args)
-    job.run(_raw(spark, args).capped(args.row_cap), warehouse)
+    job.run(_open_export(spark, args).capped(args.row_cap), warehouse)
     _show(warehouse.row_counts([job.table]))
 
 
@@ -69,13 +69,14 @@ def _transform(spark: SparkSession, args: argparse.Namespace) -> None:
     """write the marts, findings and reports from stored clean tables"""
     warehouse = _warehouse(spark, args)
     warehouse.attach(transformations.INPUTS)
+    size_shuffles(spark, warehouse.path(layout.ORDER_ITEMS))
     transformations.run_transformations(warehouse, args.run_time)
     _show(warehouse.row_counts(transformations.OUTPUTS))
 
 
 def _apply_drops(spark: SparkSession, args: argparse.Namespace) -> None:
     """merge the daily drops into orders, payments and the order mart, and extend the issues log"""
-    clean = CleanExport(_raw(spark, args))
+    clean = CleanExport(_open_export(spark, args))
     warehouse = _warehouse(spark, args)
     # The merged tables start from one full export, so a new export gets a folder of its own.
     export_date = args.export_time.date()
@@ -87,19 +88,19 @@ def _apply_drops(spark: SparkSession, args: argparse.Namespace) -> None:
 def _ingest_payments(spark: SparkSession, args: argparse.Namespace) -> None:
     """store the lines of the daily payment files as typed rows, and quarantine malformed ones"""
     warehouse = _warehouse(spark, args)
-    ingest_payment_lines(_raw(spark, args).read(schemas.PAYMENT_LINES), warehouse)
+    ingest_payment_lines(_open_export(spark, args).read(schemas.PAYMENT_LINES), warehouse)
     _show(warehouse.row_counts([layout.PAYMENT_FILE_ROWS, layout.MALFORMED_PAYMENT_LINES]))
 
 
 def _audit(spark: SparkSession, args: argparse.Namespace) -> None:
     """quarantine the rows that cleaning rejects, and count them by reason"""
-    _show(audit_cleaning(_raw(spark, args), _warehouse(spark, args)).orderBy("table_name", "outcome"))
+    _show(audit_cleaning(_open_export(spark, args), _warehouse(spark, args)).orderBy("table_name", "outcome"))
 
 
 def _sample(spark: SparkSession, args: argparse.Namespace) -> None:
     """write clean tables for a repeatable share of the orders, for a trial run of transform"""
     warehouse = _warehouse(spark, args)
-    write_sample(CleanExport(_raw(spark, args)), warehouse, args.one_in)
+    write_sample(CleanExport(_open_export(spark, args)), warehouse, args.one_in)
     _show(warehouse.row_counts(transformations.INPUTS))
 
 
@@ -116,6 +117,7 @@ def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _query(spark: SparkSession, args: argparse.Namespace) -> None:
     """run a ready-made query on raw Parquet tables, and show or save its result"""
+    size_shuffles(spark, args.raw)
     result = ready_made()[args.name](spark, args.raw)
     if args.save:
         result.write.parquet(args.save)
@@ -123,7 +125,10 @@ def _query(spark: SparkSession, args: argparse.Namespace) -> None:
         _show(result)
 
 
-def _raw(spark: SparkSession, args: argparse.Namespace) -> RawExport:
+def _open_export(spark: SparkSession, args: argparse.Namespace) -> RawExport:
+    """The raw export, with the session's shuffles sized for it."""
+    if args.raw_format != "catalog":
+        size_shuffles(spark, args.raw)
     return _READERS[args.raw_format](spark, args.raw)
 
 

@@ -4,10 +4,14 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
+from tallymart.sources import files
+
 SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # Beyond 2,000 partitions, Spark reports average block sizes, which hides hot keys from the skew handling.
+    "spark.shuffle.accurateBlockSkewedFactor": "5",
     # Unlike the default INT96, this type has statistics that let a scan skip row groups.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
@@ -23,3 +27,15 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     """Get or create the session. Leave ``master`` unset under ``spark-submit``."""
     builder = SparkSession.builder.appName("tallymart").config(map={**SETTINGS, **(settings or {})})
     return (builder.master(master) if master else builder).getOrCreate()
+
+
+def size_shuffles(spark: SparkSession, folder: str, partition_bytes: int = 128 * 1024**2) -> None:
+    """Use a shuffle partition for every ``partition_bytes`` of input in a folder, and at least one per core.
+
+    Spark's default of 200 is too few for terabytes, and adaptive execution only merges partitions. A number
+    that the session names stays as it is.
+    """
+    setting = "spark.sql.shuffle.partitions"
+    if spark.conf.get(setting, None) is None and files.exists(spark, folder):
+        needed = files.size_of(spark, folder) // partition_bytes
+        spark.conf.set(setting, max(needed, spark.sparkContext.defaultParallelism))

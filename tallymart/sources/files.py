@@ -15,6 +15,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return filesystem.exists(resolved)
 
 
+def size_of(spark: SparkSession, folder: str) -> int:
+    """The bytes in all files under a folder."""
+    filesystem, resolved = _resolve(spark, folder)
+    return filesystem.getContentSummary(resolved).getLength()
+
+
 def names_in(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names of a folder's entries; none if the folder does not exist."""
     filesystem, resolved = _resolve(spark, folder)

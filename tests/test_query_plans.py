@@ -8,6 +8,7 @@ from tallymart.config import EXPORT_DATE
 from tallymart.marts.products import product_performance
 from tallymart.operators.joins import skew_join
 from tallymart.queries import ready_made
+from tallymart.session import size_shuffles
 from tests.settings import setting
 
 # As on a cluster, where no side is small enough to broadcast and a hot partition is far over the threshold.
@@ -28,10 +29,15 @@ def plan_of(capsys):
     return explain
 
 
-@pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
-def test_a_hot_key_is_split_even_when_the_other_side_was_just_aggregated(spark, plan_of, how):
+@pytest.fixture
+def rows(spark):
+    """A third of them have the same key."""
     ids = spark.range(30_000, numPartitions=8)
-    rows = ids.selectExpr("if(id % 3 = 0, 'hot', string(id)) AS key", "md5(string(id)) AS payload")
+    return ids.selectExpr("if(id % 3 = 0, 'hot', string(id)) AS key", "md5(string(id)) AS payload")
+
+
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
+def test_a_hot_key_is_split_even_when_the_other_side_was_just_aggregated(spark, rows, plan_of, how):
     sizes = rows.groupBy("key").count()
     with setting(spark, AS_IF_LARGE):
         split, plain = skew_join(rows, sizes, "key", how), rows.join(sizes, "key", how)
@@ -41,6 +47,13 @@ def test_a_hot_key_is_split_even_when_the_other_side_was_just_aggregated(spark,
     assert "skew=true" not in plan_of(plain, "simple")
 
 
+def test_a_hot_key_is_still_noticed_among_thousands_of_partitions(spark, rows, plan_of):
+    with setting(spark, {**AS_IF_LARGE, "spark.sql.shuffle.partitions": "2500"}):
+        joined = skew_join(rows, spark.range(1_000).selectExpr("string(id) AS key"), "key", "left")
+        assert len(joined.collect()) == 30_000
+    assert "skew=true" in plan_of(joined, "simple")
+
+
 @pytest.mark.parametrize(
     ("name", "columns"),
     [
@@ -54,6 +67,17 @@ def test_a_query_reads_only_the_columns_it_needs(spark, tangled_dir, plan_of, na
     assert {field.split(":")[0] for scan in scans for field in scan.split(",")} == columns
 
 
+def test_shuffles_are_sized_by_the_input_unless_the_session_names_a_number(spark, tmp_path):
+    (tmp_path / "input").write_bytes(bytes(50_000))
+    partitions = "spark.sql.shuffle.partitions"
+    with setting(spark, {partitions: "3"}):
+        size_shuffles(spark, str(tmp_path), partition_bytes=10)
+        assert spark.conf.get(partitions) == "3"
+        spark.conf.unset(partitions)
+        size_shuffles(spark, str(tmp_path), partition_bytes=10)
+        assert spark.conf.get(partitions) == "5000"
+
+
 def test_the_search_for_free_items_is_pushed_into_the_scan(spark, tangled_dir, plan_of):
     assert "LessThan(price,0.01)" in plan_of(ready_made()["nonpositive_price_items"](spark, tangled_dir))
 
