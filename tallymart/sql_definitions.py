@@ -1,7 +1,8 @@
 """Plain DuckDB SQL that states what the queries return, independently of their Spark code.
 
 Each statement lies in the ``sql`` folder of its query's package and may read the raw tables and, by
-file name, the results of other statements. The tests compare every query with its statement.
+file name, the results of other statements. The tests compare every query with its statement. For an
+estimate or a model, the statements give the exact answer or the rows that it has to score.
 """
 
 import re

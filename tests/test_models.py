@@ -8,63 +8,22 @@ import numpy as np
 import pytest
 
 from tallymart.models import queries
-from tallymart.sql_definitions import standalone
+from tallymart.sql_definitions import sql_for, standalone
 from tests.ahead import running_ahead
 from tests.compare import rows_of, run_sql
 from tests.exports import item, order, payment, tangled_tables, write_export
 
-PURCHASES = """SELECT DISTINCT customer_id, product_id, order_purchase_timestamp < '2025-07-01' AS is_past
-    FROM clean_orders JOIN clean_order_items USING (order_id)
-    WHERE customer_id IS NOT NULL AND product_id IS NOT NULL AND is_past IS NOT NULL"""
-WEEKLY_UNITS = """SELECT category, date_trunc('week', order_purchase_timestamp)::DATE AS week_start, count(*) AS units
-    FROM clean_order_items JOIN clean_orders USING (order_id) JOIN product_categories USING (product_id) GROUP BY ALL"""
-
-# For each model: SQL for the columns that are not predictions, and a condition that every prediction meets.
+# For each model: the statement for the columns that are not predictions, and a condition that every prediction meets.
 OUTPUTS = {
-    "late_delivery_model": (
-        """SELECT order_id, order_delivered_customer_date::DATE > order_estimated_delivery_date::DATE AS is_late
-        FROM clean_orders
-        WHERE order_purchase_timestamp >= '2025-06-01' AND order_estimated_delivery_date IS NOT NULL""",
-        lambda row: 0 <= row["late_probability"] <= 1,
-    ),
-    "freight_estimate_model": (
-        """SELECT order_id, order_item_id, product_id, seller_id, freight_value
-        FROM clean_order_items WHERE freight_value IS NULL OR shipping_limit_date >= '2025-07-01'""",
-        lambda row: 0 <= row["estimated_freight"] < 1e6,
-    ),
-    "product_category_model": (
-        """SELECT DISTINCT product_id, category AS known_category
-        FROM raw_products LEFT JOIN product_categories USING (product_id)
-        WHERE product_id IS NOT NULL AND (category IS NULL OR product_id[1] IN ('0', '1', '2'))""",
-        lambda row: row["predicted_category"],
-    ),
-    "customer_inactivity_model": (
-        """SELECT customer_id, count(*) FILTER (order_purchase_timestamp < '2025-07-03') AS prior_orders,
-            count(*) FILTER (order_purchase_timestamp < '2025-10-01') = prior_orders AS went_inactive
-        FROM clean_orders WHERE customer_id IS NOT NULL GROUP BY customer_id HAVING prior_orders > 0""",
-        lambda row: 0 <= row["inactive_probability"] <= 1,
-    ),
-    "customer_clusters": (
-        "SELECT customer_id, customer_unique_id FROM customer_summary WHERE last_order_date IS NOT NULL",
-        lambda row: row["segment"] in range(5),
-    ),
-    "product_recommendations": (
-        f"""WITH past AS (FROM ({PURCHASES}) WHERE is_past)
-        SELECT customer_id,
-            unnest(range(least(10, (SELECT count(DISTINCT product_id) FROM past) - count(*)))) + 1 AS position
-        FROM past GROUP BY customer_id""",
-        lambda row: row["product_id"] is not None,
-    ),
-    "category_demand_forecast": (
-        f"""WITH weekly AS ({WEEKLY_UNITS})
-        SELECT category, week_start, coalesce(units, 0) AS actual_units
-        FROM (SELECT DISTINCT category, DATE '2025-08-04' + 7 * range::INT AS week_start
-            FROM weekly, range(8) WHERE weekly.week_start < '2025-08-04')
-        LEFT JOIN weekly USING (category, week_start)""",
-        lambda row: row["forecast_units"] >= 0,
-    ),
+    "late_delivery_model": ("scored_deliveries", lambda row: 0 <= row["late_probability"] <= 1),
+    "freight_estimate_model": ("scored_items", lambda row: 0 <= row["estimated_freight"] < 1e6),
+    "product_category_model": ("scored_products", lambda row: row["predicted_category"]),
+    "customer_inactivity_model": ("scored_customers", lambda row: 0 <= row["inactive_probability"] <= 1),
+    "customer_clusters": ("clustered_customers", lambda row: row["segment"] in range(5)),
+    "product_recommendations": ("recommendation_slots", lambda row: row["product_id"] is not None),
+    "category_demand_forecast": ("forecast_weeks", lambda row: row["forecast_units"] >= 0),
     "payment_anomaly_scores": (
-        "SELECT order_id, count(*) AS payment_count FROM raw_order_payments WHERE order_id IS NOT NULL GROUP BY ALL",
+        "raw_payment_counts",
         lambda row: row["anomaly_score"] >= 0 and (row["main_reason"] is None) == (row["anomaly_score"] == 0),
     ),
 }
@@ -76,8 +35,9 @@ def exact(sql, data_dir):
 
 def predict(spark, name, data_dir):
     """The model's result as a pandas frame, after checking that it scores exactly the right rows."""
-    result, (sql, is_sound) = getattr(queries, name)(spark, data_dir).toArrow(), OUTPUTS[name]
-    expected = run_sql(standalone(sql), data_dir)
+    statement, is_sound = OUTPUTS[name]
+    result = getattr(queries, name)(spark, data_dir).toArrow()
+    expected = run_sql(sql_for(statement), data_dir)
     assert rows_of(result.select(expected.column_names)) == rows_of(expected)
     assert all(map(is_sound, result.to_pylist()))
     return result.to_pandas()
@@ -121,7 +81,7 @@ def check_clusters(result, data_dir):
 
 def check_recommendations(result, data_dir):
     past, later = defaultdict(set), defaultdict(set)
-    for buyer, product, is_past in exact(PURCHASES, data_dir):
+    for buyer, product, is_past in exact("FROM customer_purchases", data_dir):
         (past if is_past else later)[buyer].add(product)
     buyers = Counter(product for products in past.values() for product in products)
     popular = sorted(buyers, key=lambda product: (-buyers[product], product))
@@ -134,7 +94,8 @@ def check_recommendations(result, data_dir):
 
 
 def check_forecast(result, data_dir):
-    last_week = {name: units for name, week, units in exact(WEEKLY_UNITS, data_dir) if week == date(2025, 7, 28)}
+    weekly = exact("FROM weekly_category_units", data_dir)
+    last_week = {name: units for name, week, units in weekly if week == date(2025, 7, 28)}
     naive = result.category.map(last_week).fillna(0)
     assert (result.forecast_units - result.actual_units).abs().sum() < (naive - result.actual_units).abs().sum()
 
@@ -187,6 +148,26 @@ def test_later_purchases_change_no_prediction(spark, tangled_dir, tmp_path, name
     assert before and after == [(*row[:-1], pytest.approx(row[-1])) for row in before]
 
 
+@pytest.mark.parametrize("name", ["late_delivery_model", "freight_estimate_model"])
+def test_what_became_of_the_scored_rows_changes_no_prediction(spark, tmp_path, name):
+    def predictions(status, delivered, freight):
+        tables = tangled_tables(seed=1)
+        for number in range(20):
+            past = {"bought": "2025-01-01 10:00:00", "promised": "2025-01-10 00:00:00"}
+            arrived = f"2025-01-{number + 2:02} 10:00:00"
+            tables["raw_orders"].append(order(f"earlier{number}", f"c{number}", delivered=arrived, **past))
+            tables["raw_order_items"].append(item(f"earlier{number}", seller=[None, "s1", "s2"][number % 3]))
+            times = ("2025-08-01 10:00:00", delivered, delivered, delivered, "2025-08-10 00:00:00")
+            tables["raw_orders"].append((f"later{number}", f"c{number}", status, *times))
+            tables["raw_order_items"].append(item(f"later{number}", freight=freight, due="2025-08-03 10:00:00"))
+        result = getattr(queries, name)(spark, write_export(tmp_path / status, **tables))
+        return [prediction for _, prediction in rows_of(result.select("order_id", result.columns[-1]))]
+
+    quick_and_cheap = predictions("delivered", "2025-08-02 10:00:00", 1.0)
+    assert len(set(quick_and_cheap)) > 1
+    assert predictions("shipped", "2025-09-20 10:00:00", 500.0) == pytest.approx(quick_and_cheap)
+
+
 def test_planted_payment_anomalies_score_highest_and_are_explained(spark, tmp_path):
     names = [f"o{number}" for number in range(200)]
     payments = [payment(name, 100.0) for name in names[3:]]

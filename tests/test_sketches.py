@@ -27,12 +27,7 @@ def close(estimate, truth, share, slack):
 
 
 def test_product_reach(spark, data_dir):
-    truths = exact(
-        """SELECT product_id, count(*) AS units, count(DISTINCT order_id) AS orders,
-            count(DISTINCT customer_id) AS buyers
-        FROM clean_order_items JOIN clean_orders USING (order_id) WHERE product_id IS NOT NULL GROUP BY ALL""",
-        data_dir,
-    )
+    truths = exact("FROM exact_product_reach", data_dir)
     estimates = rows_of(queries.approx_product_reach(spark, data_dir))
     assert [row[:2] for row in estimates] == [row[:2] for row in truths]
 
