@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallymart.cleaning.export import CleanExport
-from tallymart.drops.orders import VERSION_COLUMNS, newest_orders, upsert_order_drops
+from tallymart.drops.orders import newest_orders, ranked_version, upsert_order_drops, version_columns
 from tallymart.drops.payments import first_arrivals, merge_payment_drops
 from tallymart.drops.schedule import commit_drops, pending_days
 from tallymart.functions.money import cents
@@ -46,8 +46,8 @@ def refresh_order_mart(root: str, clean: CleanExport, days: Sequence[date], run_
         new_payments = _changes_by_drop(payments, pending)
         touched = union_all([new_versions, new_payments]).select("order_id", "drop_date")
         paid_orders = _roll_forward(
-            union_all([with_match(orders.read(before=pending[0]), touched, "order_id"), new_versions]),
-            union_all([with_match(payments.read(before=pending[0]), touched, "order_id"), new_payments]),
+            union_all([with_match(orders.read(without=pending), touched, "order_id"), new_versions]),
+            union_all([with_match(payments.read(without=pending), touched, "order_id"), new_payments]),
         )
         cleared = touched.distinct().withColumn(CLEARED, F.lit(True))
         commit_drops(mart, union_all([mart_rows(paid_orders, "drop_date"), cleared]), pending)
@@ -87,13 +87,13 @@ def _roll_forward(versions: DataFrame, payments: DataFrame) -> DataFrame:
     """
     events = union_all(
         [
-            versions.select("order_id", "drop_date", F.struct(*VERSION_COLUMNS).alias("version")),
+            versions.select("order_id", "drop_date", ranked_version().alias("version")),
             payments.select("order_id", "drop_date", cents("payment_value").alias("paid")),
         ]
     )
     so_far = Window.partitionBy("order_id").orderBy("drop_date")
     states = events.groupBy("order_id", "drop_date").agg(
-        F.last(F.first("version", ignorenulls=True), ignorenulls=True).over(so_far).alias("version"),
+        F.min(F.min("version")).over(so_far).alias("version"),
         F.sum(F.sum("paid")).over(so_far).alias("paid_cents"),
     )
-    return states.dropna().select("order_id", "drop_date", "version.*", "paid_cents")
+    return states.dropna().select("order_id", "drop_date", *version_columns("version"), "paid_cents")

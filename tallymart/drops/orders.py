@@ -17,16 +17,21 @@ from tallymart.sources.batch_table import BatchTable
 VERSION_COLUMNS = (*ORDER_COLUMNS[1:], "exported_at")
 
 
-def newest_version() -> Column:
-    """Aggregate: the whole version that was exported last, as a struct. Of tied versions the least wins.
+def ranked_version() -> Column:
+    """A version of an order as a struct that sorts the one exported last first, and tied ones least first.
 
-    A row of the full export, which has no ``exported_at``, loses to any update.
+    A row of the full export, which has no ``exported_at``, comes after any update.
     """
-    return F.min(ordered_row(VERSION_COLUMNS, "exported_at IS NULL AS is_initial", "-unix_micros(exported_at) AS age"))
+    return ordered_row(VERSION_COLUMNS, "exported_at IS NULL AS is_initial", "-unix_micros(exported_at) AS age")
+
+
+def newest_version() -> Column:
+    """Aggregate: the whole version that counts, as a struct."""
+    return F.min(ranked_version())
 
 
 def version_columns(version: str) -> list[str]:
-    """The order's columns within a struct made by :func:`newest_version`."""
+    """The order's columns within a struct made by :func:`ranked_version`."""
     return [f"{version}.{name}" for name in VERSION_COLUMNS]
 
 

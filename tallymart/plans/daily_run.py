@@ -66,14 +66,16 @@ def run_jobs(
         RunFailed: a job is ``failed``. The other cleaners still finish; the transformations are ``blocked``.
     """
     raw = raw.capped(row_cap)
-    attempt = _Attempt(warehouse, run={"run_time": as_utc(run_time).isoformat(), "row_cap": row_cap})
-    cleaning = [partial(attempt.execute, job.name, partial(job.run, raw, warehouse), resume) for job in CLEANING_JOBS]
-    cleaned = concurrently(warehouse.spark, *cleaning)
-
-    statuses = dict(zip(JOB_TABLES, [*cleaned, "blocked"], strict=True))
+    journal = Journal(warehouse.spark, f"{warehouse.root}/_journal")
+    attempt = _Attempt(warehouse, journal, {"run_time": as_utc(run_time).isoformat(), "row_cap": row_cap}, resume)
+    if not all(attempt.may_skip(job.name) for job in CLEANING_JOBS):
+        # Whatever was derived from the clean tables is about to go stale, even if this process dies.
+        attempt.record(TRANSFORMATIONS, "blocked")
+    cleaning = [partial(attempt.execute, job.name, partial(job.run, raw, warehouse)) for job in CLEANING_JOBS]
+    statuses = dict(zip(JOB_TABLES, [*concurrently(warehouse.spark, *cleaning), "blocked"], strict=True))
     if not attempt.errors:
         transform = partial(transformations.run_transformations, warehouse, run_time)
-        statuses[TRANSFORMATIONS] = attempt.execute(TRANSFORMATIONS, transform, may_skip="done" not in cleaned)
+        statuses[TRANSFORMATIONS] = attempt.execute(TRANSFORMATIONS, transform)
     if attempt.errors:
         raise RunFailed(statuses) from attempt.errors[0]
     return statuses
@@ -91,23 +93,32 @@ class _Attempt:
     """Runs jobs on behalf of one ``run``, keeping the journal and collecting their errors."""
 
     warehouse: Warehouse
+    journal: Journal
     run: dict
+    resume: bool
     errors: list[Exception] = field(default_factory=list)
 
-    def execute(self, job: str, work: Callable[[], object], may_skip: bool) -> str:
-        """Do a job's work, unless it may be skipped and is done already, and return its status."""
-        journal = Journal(self.warehouse.spark, f"{self.warehouse.root}/_journal")
-        if may_skip and journal.latest(job) == {**self.run, "status": "done"}:
+    def may_skip(self, job: str) -> bool:
+        """Whether the last thing that happened to a job is that this run finished it."""
+        return self.resume and self.journal.latest(job) == {**self.run, "status": "done"}
+
+    def record(self, job: str, status: str, **details: str) -> None:
+        """Note a job's status in the journal."""
+        self.journal.record(job, **self.run, status=status, **details)
+
+    def execute(self, job: str, work: Callable[[], object]) -> str:
+        """Do a job's work unless it may be skipped, and return its status."""
+        if self.may_skip(job):
             self.warehouse.attach(JOB_TABLES[job])
             return "skipped"
         # If the process dies from here on, this entry keeps an older success from being trusted.
-        journal.record(job, **self.run, status="started")
+        self.record(job, "started")
         try:
             work()
         except Exception as error:
             logger.error("%s failed: %s", job, error)
             self.errors.append(error)
-            journal.record(job, **self.run, status="failed", error=str(error))
+            self.record(job, "failed", error=str(error))
             return "failed"
-        journal.record(job, **self.run, status="done")
+        self.record(job, "done")
         return "done"

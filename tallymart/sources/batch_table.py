@@ -15,7 +15,6 @@ import json
 import uuid
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
-from itertools import takewhile
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -93,10 +92,10 @@ class BatchTable:
         if self.key and len(_since_snapshot(self._committed())[1]) >= self.compact_after:
             self.replace(label, self.read())
 
-    def read(self, before: object = None) -> DataFrame:
-        """The table as it is now, or as it was ``before`` the batch with that label."""
-        batches = takewhile(lambda batch: before is None or batch.label != str(before), self._committed())
-        snapshot, changes = _since_snapshot(batches)
+    def read(self, without: Iterable[object] = ()) -> DataFrame:
+        """The table as it is now. Read ``without`` the labels of its last batches, it is as it was before them."""
+        left_out = set(map(str, without))
+        snapshot, changes = _since_snapshot(batch for batch in self._committed() if batch.label not in left_out)
         if not (self.key and changes):
             return self._scan([*snapshot, *changes]).drop(CLEARED, "batch")
         age = F.rank().over(Window.partitionBy(*self.key).orderBy(F.desc("batch")))

@@ -36,7 +36,7 @@ def register(
     New columns are added to an existing entry, which keeps its grants and comments. An entry with a
     column that is gone or has changed its type is made anew.
     """
-    database, schema = name.split(".")[0], schema.toNullable()
+    database, schema = name.rsplit(".", 1)[0], schema.toNullable()
     known = spark.table(name).schema if spark.catalog.tableExists(name) else None
     if known is None or not _typed_columns(known) <= _typed_columns(schema):
         spark.sql(f"CREATE DATABASE IF NOT EXISTS {database} LOCATION {_quoted(path.rsplit('/', 1)[0])}")

@@ -104,8 +104,9 @@ class Warehouse:
         schema = self._widened_schema(table, rows.schema)
         if unless_stored and self._stored_schema(table):
             rows = without_match(rows, self._register(table, schema), unless_stored)
-        _writer(table, rows).parquet(self.path(table), "append")
+        # The schema goes first, so that a retry after a crash looks for rows that are stored already.
         self._store_schema(table, schema)
+        _writer(table, rows).parquet(self.path(table), "append")
         return self._register(table, schema)
 
     def attach(self, tables: Iterable[Table]) -> None:

@@ -32,8 +32,8 @@ def check_item_references(
     """
     spark = raw_items.sparkSession
     items = clean_order_items(raw_items)
-    ids = [partial(materialize, keys_of(table, key)) for table, key in zip((orders, products, sellers), _FLAGS)]
-    known = dict(zip(_FLAGS, concurrently(spark, *ids)))
+    listed_in = {"order_id": orders, "product_id": products, "seller_id": sellers}
+    known = {key: materialize(keys_of(table, key)) for key, table in listed_in.items()}
 
     def with_flags(rows: DataFrame) -> DataFrame:
         for key, flag in _FLAGS.items():

@@ -19,6 +19,7 @@ _STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
+_MIN_CLUSTER_PARTITIONS = 200
 _STARTING = threading.Lock()
 
 
@@ -44,7 +45,8 @@ def arriving(spark: SparkSession, folder: str, table: RawTable, files_per_batch:
 def start(spark: SparkSession, writer: DataStreamWriter, folder: str, every: str | None) -> StreamingQuery:
     """Run a batch ``every`` so often, such as ``"5 minutes"``, or without it until all that has landed is done."""
     trigger = {"processingTime": every} if every else {"availableNow": True}
-    with _STARTING, _defaults(spark, _STATE_SETTINGS):
+    settings = {**_STATE_SETTINGS, "spark.sql.shuffle.partitions": str(_state_partitions(spark))}
+    with _STARTING, _defaults(spark, settings):
         return writer.trigger(**trigger).option("checkpointLocation", f"{folder}/checkpoint").start()
 
 
@@ -63,6 +65,13 @@ def keep_current(aggregate: DataFrame, key: list[str], folder: str, every: str |
     return StreamJob(start(table.spark, writer, folder, every), table.read)
 
 
+def _state_partitions(spark: SparkSession) -> int:
+    """One per core, since each costs a store of its own. A cluster may still grow, so it gets a minimum."""
+    context = spark.sparkContext
+    least = 1 if context.master.startswith("local") else _MIN_CLUSTER_PARTITIONS
+    return max(context.defaultParallelism, least)
+
+
 @contextmanager
 def _defaults(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
     """Apply the settings that the session leaves open. A query copies them as it starts."""

@@ -54,6 +54,8 @@ def test_a_failed_run_resumes_in_a_new_catalog_and_gets_all_19_tables_right(spar
     unfinished = {"clean_payments": "failed", TRANSFORMATIONS: "blocked"}
     assert failure.value.statuses == {**dict.fromkeys(JOB_TABLES, "done"), **unfinished}
     assert {job for job, rows in visible_rows(warehouse).items() if not rows} == set(unfinished)
+    journal = Journal(spark, f"{warehouse.root}/_journal")
+    assert {job: journal.latest(job)["status"] for job in JOB_TABLES} == failure.value.statuses
 
     restarted = replace(warehouse, clean_database="restarted_clean", inconsistencies_database="restarted_findings")
     statuses = run_jobs(raw, restarted, EXPORT_TIME)

@@ -51,12 +51,21 @@ def test_an_interrupted_refresh_resumes_and_the_mart_was_right_after_every_drop(
     mart = refresh_order_mart(root, tangled, days, EXPORT_DATE)
 
     assert_matches_sql(mart.read(), sql_for("order_facts_refresh"), tangled_dir)
-    for day in days:
+    for done, day in enumerate(days):
         tables = tangled_tables(seed=1)
         tables["raw_order_updates"] = [row for row in tables["raw_order_updates"] if row[-1] < day]
         tables["payment_file_lines"] = [row for row in tables["payment_file_lines"] if row[2] < day]
         known_by_then = write_export(tmp_path / str(day), **tables)
-        assert_matches_sql(mart.read(before=day), sql_for("order_facts_refresh"), known_by_then)
+        assert_matches_sql(mart.read(without=days[done:]), sql_for("order_facts_refresh"), known_by_then)
+
+
+def test_an_earlier_drop_that_lands_before_the_restart_doubles_nothing(tangled, tangled_dir, tmp_path):
+    days = drop_days(tangled.drop_dates)
+    # As if a refresh had died after merging the later drops, but before it got to the mart.
+    upsert_order_drops(f"{tmp_path}/orders", tangled.orders, tangled.order_updates, days[1:])
+    merge_payment_drops(f"{tmp_path}/payments", tangled.payments, tangled.payment_updates, days[1:])
+    mart = refresh_order_mart(str(tmp_path), tangled, days, EXPORT_DATE)
+    assert_matches_sql(mart.read(), sql_for("order_facts_refresh"), tangled_dir)
 
 
 def test_every_row_of_a_drop_gets_one_outcome(export):

@@ -112,7 +112,7 @@ def test_a_batch_replaces_and_clears_keys_and_earlier_states_stay_readable(spark
     table.apply("day_2", states(spark, ("RJ", None), ("SP", None)).withColumn(CLEARED, F.lit(True)))
 
     assert rows_of(table.read()) == [("AC", 6), ("AC", 7), ("MG", 4)]
-    assert rows_of(table.read(before="day_2")) == [("AC", 6), ("AC", 7), ("MG", 4), ("RJ", 3), ("SP", 5)]
+    assert rows_of(table.read(without=["day_2"])) == [("AC", 6), ("AC", 7), ("MG", 4), ("RJ", 3), ("SP", 5)]
     changes = table.read_changes(["day_1", "day_2"])
     assert rows_of(changes) == [("AC", 6, "day_1"), ("AC", 7, "day_1"), ("SP", 5, "day_1")]
     assert rows_of(opened) == rows_of(table.read_initial()) == [("MG", 4), ("RJ", 3), ("SP", 1), ("SP", 2)]
