@@ -2,7 +2,7 @@
 
 from datetime import datetime, timezone
 
-# When the full export was taken. Jobs never read the clock, so that a rerun repeats its result;
+# When the full export was taken. No result depends on the clock, so that a rerun repeats it;
 # the ready-made queries use this time unless they are given another.
 EXPORT_TIME = datetime(2025, 10, 1, tzinfo=timezone.utc)
 EXPORT_DATE = EXPORT_TIME.date()
