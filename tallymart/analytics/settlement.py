@@ -10,29 +10,31 @@ from tallymart.config import ABANDONED, DELIVERED
 from tallymart.functions.money import amount, cents
 from tallymart.functions.statuses import is_mismatch
 from tallymart.functions.times import utc_date, utc_month
-from tallymart.marts.totals import balances
+from tallymart.marts.totals import balances, owed_by_order, paid_by_order
 from tallymart.operators.frames import union_all
 from tallymart.operators.joins import skew_join
+from tallymart.operators.lineage import materialize
 
 
 def seller_settlements(orders: DataFrame, items: DataFrame, payments: DataFrame) -> DataFrame:
     """Per seller and month of purchase: the sales in delivered, paid orders, and the share of their payments.
 
-    An order's payments are split by its sellers' item totals, in whole cents. What rounding leaves over goes
-    to the seller with the greatest total, so the shares add up to the money received exactly. Items without
-    a seller count under a null seller, and undated orders under a null month.
+    An order's payments are split, in whole cents, by what its sellers' items cost; unknown freight counts as none.
+    What rounding leaves over goes to the seller with the greatest sales. The null seller stands for items without
+    a seller, and gets the payments of orders whose items are missing or free. So the shares add up to all the
+    money received for delivered orders. Undated orders count under a null month.
     """
-    paid_orders = (
+    items = _with_known_cost(items)
+    paid_orders = materialize(
         orders.where(F.col("order_status") == DELIVERED)
         .select("order_id", utc_month("order_purchase_timestamp").alias("purchase_month"))
-        .join(balances(items, payments), "order_id")
-        .where((F.col("owed_cents") > 0) & F.isnotnull("paid_cents"))
+        .join(balances(items, payments).where(F.isnotnull("paid_cents")), "order_id")
     )
-    priced = items.where(F.isnotnull("total_price"))
-    parcels = priced.groupBy("order_id", "seller_id").agg(F.sum(cents("total_price")).alias("sold_cents"))
+    has_weight = F.zeroifnull("owed_cents") > 0
+    parcels = items.groupBy("order_id", "seller_id").agg(F.sum(cents("total_price")).alias("sold_cents"))
     # The product of two amounts can exceed 64 bits.
     share = F.expr("CAST(paid_cents AS decimal(19, 0)) * sold_cents div owed_cents")
-    shares = skew_join(parcels, paid_orders, "order_id").withColumn("share_cents", share)
+    shares = skew_join(parcels, paid_orders.where(has_weight), "order_id").withColumn("share_cents", share)
     leftovers = (
         shares.where(F.col("paid_cents") != F.col("owed_cents"))
         .groupBy("order_id", "purchase_month")
@@ -41,8 +43,9 @@ def seller_settlements(orders: DataFrame, items: DataFrame, payments: DataFrame)
             (F.max("paid_cents") - F.sum("share_cents")).alias("share_cents"),
         )
     )
+    unassigned = paid_orders.where(~has_weight).selectExpr("*", "0 AS sold_cents", "paid_cents AS share_cents")
     return (
-        union_all([shares, leftovers])
+        union_all([shares, leftovers, unassigned])
         .groupBy("seller_id", "purchase_month")
         .agg(
             F.count("sold_cents").alias("order_count"),
@@ -57,18 +60,30 @@ def aged_balances(
 ) -> DataFrame:
     """The orders on which money is ``receivable`` or a ``refund_due``, by the days since their purchase.
 
-    A delivered order should have paid its items, and an abandoned one nothing. Orders under way are left out,
-    as are delivered ones without an item total. ``min_age_days`` is the greatest of the ``ages`` that an
-    order has reached, else 0, and null for an undated order.
+    A delivered order should have paid its items, and an abandoned one nothing. Where some of a delivered order's
+    freight is unknown, the balance is on the rest and has a kind of its own: ``receivable_plus_freight`` is the
+    least that is owed, and a ``surplus_before_freight`` may be just that freight. Orders under way are left out,
+    as are delivered ones without items. ``min_age_days`` is the greatest of the ``ages`` that an order has reached,
+    else 0, and null for an undated order.
     """
     status = F.col("order_status")
+    owed = owed_by_order(_with_known_cost(items), F.bool_or(F.isnull("freight_value")).alias("lacks_freight"))
     due = F.when(status == DELIVERED, F.col("owed_cents")).when(status.isin(*ABANDONED), 0)
     paid = F.zeroifnull("paid_cents")
+    certain = F.when(paid < due, "receivable").otherwise("refund_due")
+    uncertain = F.when(paid < due, "receivable_plus_freight").otherwise("surplus_before_freight")
+    kind = F.when((status == DELIVERED) & F.col("lacks_freight"), uncertain).otherwise(certain)
     age = F.datediff(F.lit(run_date), utc_date("order_purchase_timestamp"))
     reached = F.greatest(F.when(age.isNotNull(), 0), *[F.when(age >= days, days) for days in ages])
     return (
-        orders.join(balances(items, payments), "order_id")
+        orders.join(owed, "order_id", "left")
+        .join(paid_by_order(payments), "order_id", "left")
         .where(is_mismatch(due, paid))
-        .groupBy(F.when(paid < due, "receivable").otherwise("refund_due").alias("kind"), reached.alias("min_age_days"))
+        .groupBy(kind.alias("kind"), reached.alias("min_age_days"))
         .agg(F.count("*").alias("order_count"), amount(F.sum(F.abs(due - paid))).alias("balance"))
     )
+
+
+def _with_known_cost(items: DataFrame) -> DataFrame:
+    """An item whose freight is unknown has no total, but it still costs its price."""
+    return items.withColumn("total_price", F.coalesce("total_price", "price"))

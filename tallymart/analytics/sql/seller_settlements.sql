@@ -1,12 +1,16 @@
-WITH parcels AS (
-    SELECT order_id, seller_id, date_trunc('month', order_purchase_timestamp)::DATE AS purchase_month,
-        (paid * 100)::HUGEINT AS paid_cents, (owed * 100)::HUGEINT AS owed_cents,
-        (sum(total_price) * 100)::HUGEINT AS sold_cents
+WITH sold AS (
+    SELECT order_id, seller_id, (sum(price + coalesce(freight_value, 0)) * 100)::HUGEINT AS cents,
+        sum(cents) OVER (PARTITION BY order_id) AS owed_cents
     FROM exact_items
-    JOIN clean_orders USING (order_id)
+    GROUP BY order_id, seller_id
+    QUALIFY owed_cents > 0
+), parcels AS (
+    SELECT order_id, seller_id, date_trunc('month', order_purchase_timestamp)::DATE AS purchase_month,
+        (paid * 100)::HUGEINT AS paid_cents, coalesce(owed_cents, 1) AS owed_cents, coalesce(cents, 0) AS sold_cents
+    FROM clean_orders
     JOIN order_balances USING (order_id)
-    WHERE order_status = 'delivered' AND total_price IS NOT NULL AND owed > 0 AND paid IS NOT NULL
-    GROUP BY ALL
+    LEFT JOIN sold USING (order_id)
+    WHERE order_status = 'delivered' AND paid IS NOT NULL
 ), shares AS (
     SELECT *, paid_cents * sold_cents // owed_cents AS rounded_down,
         row_number() OVER (PARTITION BY order_id ORDER BY sold_cents DESC, seller_id DESC NULLS LAST) AS place,

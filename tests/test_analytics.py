@@ -4,7 +4,9 @@ from datetime import date
 
 from tallymart.analytics import cohorts, identity, logistics, products, revenue, rfm, settlement
 from tallymart.analytics.category_sets import frequent_category_sets
+from tallymart.cleaning.export import CleanExport
 from tallymart.config import EXPORT_DATE
+from tallymart.functions.money import total
 from tallymart.sources import schemas
 from tests.compare import rows_of
 from tests.exports import customer, item, order, payment, product, shop
@@ -28,6 +30,23 @@ def test_the_sellers_shares_add_up_to_what_was_paid(export):
     assert rows_of(shares) == [("s1", 1, 10.0, 3.33), ("s2", 1, 10.0, 3.34), (None, 1, 10.0, 3.33)]
 
 
+def test_an_item_with_unknown_freight_still_earns_its_price_and_causes_no_refund(export):
+    items = [item("a", seller="s1"), item("a", price=990.0, freight=None, seller="s2"), item("b", freight=None)]
+    payments = [payment("a", 1_000.0), payment("b", 12.0), payment("no items", 7.0)]
+    marts = shop(export, list(map(order, ["a", "b", "no items"])), raw_order_items=items, raw_order_payments=payments)
+    shares = settlement.seller_settlements(marts.orders, marts.items, marts.payments)
+    assert rows_of(shares.select("seller_id", "paid_share")) == [("s1", 22.0), ("s2", 990.0), (None, 7.0)]
+    open_balances = settlement.aged_balances(marts.orders, marts.items, marts.payments, EXPORT_DATE)
+    assert rows_of(open_balances) == [("surplus_before_freight", 30, 1, 2.0)]
+
+
+def test_the_shares_are_all_the_money_received_for_delivered_orders(spark, large_dir):
+    clean = CleanExport.from_parquet(spark, large_dir)
+    received = clean.payments.join(clean.orders.where("order_status = 'delivered'"), "order_id")
+    shares = settlement.seller_settlements(clean.orders, clean.items, clean.payments)
+    assert rows_of(shares.agg(total("paid_share"))) == rows_of(received.agg(total("payment_value")))
+
+
 def test_a_balance_is_open_only_on_a_finished_order_and_ages_by_whole_days(export):
     orders = [order("29", bought="2025-09-02 00:00:00"), order("30", bought="2025-09-01 23:59:59"), order("a cent")]
     orders += [order("called off", status="canceled", bought=None), order("under way", status="shipped")]
