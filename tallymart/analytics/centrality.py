@@ -3,8 +3,9 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallymart.analytics.baskets import Baskets, partners
+from tallymart.analytics.baskets import Baskets, is_large, partners
 from tallymart.operators.concurrent import concurrently
+from tallymart.operators.frames import union_all
 from tallymart.operators.joins import skew_join
 from tallymart.operators.lineage import materialize, materialize_as_table
 
@@ -23,7 +24,7 @@ def copurchase_rank(items: DataFrame, iterations: int = 20, damping: float = 0.8
             F.sum(F.col("size") - 1).alias("weight"),
             F.count("*").alias("baskets"),
             F.max("size").alias("biggest_size"),
-            F.max_by("basket", "size").alias("biggest"),
+            F.max_by("basket", F.struct("size", "basket")).alias("biggest"),
         )
     )
     scores, neighbours = concurrently(
@@ -62,17 +63,40 @@ def _flows(members: DataFrame, nodes: DataFrame) -> DataFrame:
 
 
 def _neighbour_counts(members: DataFrame, nodes: DataFrame) -> DataFrame:
-    """A product's biggest basket is counted by its size; only partners outside of it are listed."""
-    with_biggest = skew_join(members, nodes.select("product", "biggest"), "product")
+    """A product's biggest basket is counted by its size; only partners outside of it are listed.
+
+    Products that lie in the same large baskets are twins, with the same partners there. One *leader* stands for
+    them all, so bulk orders of the same products list no pairs, however large they are.
+    """
+    large, small = members.where(is_large()), members.where(~is_large())
+    leaders = materialize(_leaders(large))
+    led = skew_join(large, leaders.where("product = leader"), "product", "left_semi")
+    bulk_pairs = materialize(_outside_biggest(led, members, nodes))
+    group_sizes = leaders.groupBy(F.col("leader").alias("partner")).count()
+    by_leader = skew_join(bulk_pairs, group_sizes, "partner").groupBy(F.col("product").alias("leader")).sum("count")
+    in_bulk = skew_join(leaders, by_leader.toDF("leader", "count"), "leader")
+
+    pairs = skew_join(_outside_biggest(small, members, nodes), leaders, "product", "left")
+    pairs = skew_join(pairs, leaders.toDF("partner", "partner_leader"), "partner", "left")
+    both_leaders = ["leader", "partner_leader"]
+    only_in_small = skew_join(pairs, bulk_pairs.toDF(*both_leaders), both_leaders, "left_anti")
+    in_biggest = nodes.withColumn("count", F.col("biggest_size") - 1)
+    counted = union_all([in_biggest, in_bulk, only_in_small.withColumn("count", F.lit(1))])
+    return counted.groupBy("product").agg(F.sum("count").alias("neighbour_count"))
+
+
+def _leaders(large: DataFrame) -> DataFrame:
+    """Each ``product`` of a large basket with its ``leader``. A set of baskets is known by a 128-bit hash."""
+    halves = [F.bit_xor(F.xxhash64(F.lit(half), "basket")).alias(half) for half in ("high", "low")]
+    hashed = large.groupBy("product").agg(*halves)
+    least = hashed.groupBy("high", "low").agg(F.min("product").alias("leader"))
+    return skew_join(hashed, least, ["high", "low"]).select("product", "leader")
+
+
+def _outside_biggest(chosen: DataFrame, members: DataFrame, nodes: DataFrame) -> DataFrame:
+    """The distinct pairs of ``product`` and ``partner`` among the chosen members, but for its biggest basket's."""
+    with_biggest = skew_join(chosen, nodes.select("product", "biggest"), "product")
     smaller = materialize(with_biggest.where(F.col("basket") != F.col("biggest")))
     in_biggest = members.select(F.col("basket").alias("biggest"), F.col("product").alias("partner"))
-    outside = (
-        partners(smaller, members)
-        .select("product", "biggest", "partner")
-        .distinct()
-        .join(in_biggest, ["biggest", "partner"], "left_anti")
-        .groupBy("product")
-        .count()
-    )
-    neighbours = F.col("biggest_size") - 1 + F.zeroifnull("count")
-    return nodes.join(outside, "product", "left").select("product", neighbours.alias("neighbour_count"))
+    pairs = partners(smaller, chosen).select("product", "biggest", "partner").distinct()
+    return pairs.join(in_biggest, ["biggest", "partner"], "left_anti").select("product", "partner")

@@ -21,6 +21,17 @@ def test_overlapping_bulk_orders_are_counted_exactly(spark, tmp_path, query):
     assert_matches_sql(query(spark, data_dir), sql_for(query.__name__), data_dir)
 
 
+@pytest.mark.parametrize("n_orders", [2, 3])
+def test_bulk_orders_of_the_same_products_list_no_pairs(spark, tmp_path, n_orders):
+    size = 50_000
+    rows = [item(f"o{n}", name) for n in range(n_orders) for name in (f"only in {n}", *map(str, range(size)))]
+    rows += [item("small", name) for name in ("0", "only in 0", "only in 1")]
+    ranks = queries.product_copurchase_rank(spark, write_export(tmp_path, raw_order_items=rows))
+    expected = dict.fromkeys(map(str, range(size)), size - 1 + n_orders)
+    expected |= {f"only in {n}": size + (n < 2) for n in range(n_orders)}
+    assert dict(ranks.select("product_id", "neighbour_count").collect()) == expected
+
+
 def test_an_order_with_a_billion_pairs_is_never_expanded(spark, tmp_path):
     size = 50_000
     rows = [item("giant", f"p{number}") for number in range(size)]
