@@ -16,6 +16,8 @@ from tallymart.operators.lineage import materialize
 _SELLER_PRIOR_ORDERS = 3
 # A logistic curve this steep is within 0.01 of the normal distribution function.
 _LOGISTIC_SCALE = 1.702
+# A delivery that is recorded sooner than this, or even before its purchase, counts as taking so long.
+_LEAST_DAYS = 1.0
 
 
 def predict_late_deliveries(
@@ -60,7 +62,7 @@ def _timed_orders(orders: DataFrame, accounts: DataFrame, cutoff: date) -> DataF
     delivered = F.col("order_delivered_customer_date")
     deadline = midnight(F.date_add(utc_date("order_estimated_delivery_date"), 1))
     is_scored = purchased >= midnight(cutoff)
-    is_training = ~is_scored & (delivered < midnight(cutoff)) & (delivered > purchased)
+    is_training = ~is_scored & (delivered < midnight(cutoff))
 
     def log_days_until(time: Column | str) -> Column:
         return F.ln((F.unix_seconds(time) - F.unix_seconds(purchased)) / SECONDS_PER_DAY)
@@ -73,7 +75,7 @@ def _timed_orders(orders: DataFrame, accounts: DataFrame, cutoff: date) -> DataF
         F.month(utc_date(purchased)).alias("month"),
         log_days_until(deadline).alias("allowed"),
         is_late().alias("is_late"),
-        F.when(is_training, log_days_until(delivered)).alias("label"),
+        F.when(is_training, F.greatest(log_days_until(delivered), F.ln(F.lit(_LEAST_DAYS)))).alias("label"),
         F.when(is_training, log_days_until("order_delivered_carrier_date")).alias("handling"),
     )
 

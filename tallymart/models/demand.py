@@ -1,9 +1,8 @@
 """Weekly demand for each category in the weeks to come."""
 
 from datetime import date
-from itertools import combinations
-from statistics import median
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -12,15 +11,16 @@ from tallymart.functions.times import utc_week
 from tallymart.operators.joins import skew_join
 from tallymart.operators.lineage import materialize
 
-_TREND_WEEKS = 52
-_SHARE_WEEKS = 26
+# A week weighs half as much as one this much later.
+_HALF_LIFE_WEEKS = 26
+_FITTING_ROUNDS = 50
 
 
 def forecast_demand(orders: DataFrame, items: DataFrame, products: DataFrame, start: date, weeks: int = 8) -> DataFrame:
     """Forecast each category's units for ``weeks`` weeks from the Monday ``start``, beside the actual ones.
 
-    The forecast is top-down: the whole shop's trend over the past year, split by each category's share
-    of the past half year. A single category's weeks are too noisy to carry a trend of their own.
+    The forecast is top-down: the whole shop's trend, split by each category's share. Both come from the whole
+    history, with older weeks weighing less. A single category's weeks are too noisy to carry a trend of their own.
     """
     if start.weekday():
         raise ValueError(f"{start} is not a Monday")
@@ -33,11 +33,13 @@ def forecast_demand(orders: DataFrame, items: DataFrame, products: DataFrame, st
         .agg(F.sum("count").alias("units"))
     )
 
-    totals = dict(weekly.where(F.col("week").between(-_TREND_WEEKS, -1)).groupBy("week").sum("units").collect())
-    level, slope = _robust_line({week: totals.get(week, 0) for week in range(min(totals, default=-1), 0)})
-    recent_total = sum(units for week, units in totals.items() if week >= -_SHARE_WEEKS)
-    recent = F.zeroifnull(F.sum(F.when(F.col("week") >= -_SHARE_WEEKS, F.col("units"))))
-    shares = weekly.where(F.col("week") < 0).groupBy("category").agg((recent / max(recent_total, 1)).alias("share"))
+    past = weekly.where(F.col("week") < 0)
+    totals = dict(past.groupBy("week").sum("units").collect())
+    level, slope = _robust_line(totals)
+    latest = max(totals, default=0)
+    weighted = F.sum(F.col("units") * F.pow(0.5, (latest - F.col("week")) / _HALF_LIFE_WEEKS))
+    weighted_total = sum(units * 0.5 ** ((latest - week) / _HALF_LIFE_WEEKS) for week, units in totals.items())
+    shares = past.groupBy("category").agg((weighted / max(weighted_total, 1)).alias("share"))
     return (
         shares.withColumn("week", F.explode(F.lit(list(range(weeks)))))
         .join(weekly, ["category", "week"], "left")
@@ -50,8 +52,17 @@ def forecast_demand(orders: DataFrame, items: DataFrame, products: DataFrame, st
     )
 
 
-def _robust_line(points: dict[int, int]) -> tuple[float, float]:
-    """The Theil-Sen intercept and slope. They are medians, so a sales event or a bulk order does not tilt them."""
-    slopes = [(points[late] - points[early]) / (late - early) for early, late in combinations(points, 2)]
-    slope = median(slopes) if slopes else 0.0
-    return median(units - slope * week for week, units in points.items()), slope
+def _robust_line(units_by_week: dict[int, int]) -> tuple[float, float]:
+    """The intercept and slope with the least weighted absolute error, which a sales event or a bulk order cannot tilt.
+
+    They are found by reweighted least squares. Weeks count back from 0, and one without sales has 0 units.
+    """
+    weeks = np.arange(min(units_by_week, default=-1), 0)
+    units = np.array([units_by_week.get(week, 0) for week in weeks], float)
+    if len(weeks) == 1:
+        return float(units[0]), 0.0
+    recency, errors = 0.5 ** (-weeks / _HALF_LIFE_WEEKS), np.ones(len(weeks))
+    for _ in range(_FITTING_ROUNDS):
+        slope, level = np.polyfit(weeks, units, 1, w=np.sqrt(recency / errors))
+        errors = np.maximum(np.abs(units - level - slope * weeks), 1e-3)
+    return float(level), float(slope)

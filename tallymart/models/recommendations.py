@@ -2,7 +2,7 @@
 
 from datetime import date
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallymart.functions.times import midnight
@@ -11,21 +11,24 @@ from tallymart.operators.joins import skew_join
 from tallymart.operators.lineage import materialize
 from tallymart.operators.sliced_window import SlicedWindow
 
-# Two products go together for a customer who first bought them at most this many steps apart.
-_CONTEXT_STEPS = 4
 # A rule needs this many customers, and this share of the buyers of the product that it starts from.
 _MIN_SUPPORT, _MIN_CONFIDENCE = 2, 0.02
 # Imagined further buyers, which keep a rule about a rare product from looking certain.
 _PRIOR_BUYERS = 10
-# A longer history is read as several interleaved ones, so that no task has to sort all of it.
-_STRAND_LENGTH = 10_000
+# Histories are paired in blocks of so many purchases, which changes the plan but not the rules.
+_BLOCK_STEPS = 1_000
 
 
-def recommend_products(orders: DataFrame, items: DataFrame, cutoff: date, top: int = 10) -> DataFrame:
+def recommend_products(
+    orders: DataFrame, items: DataFrame, cutoff: date, top: int = 10, context_steps: int = 4
+) -> DataFrame:
     """The ``top`` products that each customer has not bought, going by the purchases before ``cutoff``.
 
     A product scores the mean confidence of the rules that lead to it from the customer's own, plus its
     share of all purchases. So where no rule applies, the best sellers fill the list.
+
+    Two products go together for a customer who first bought them at most ``context_steps`` purchases apart.
+    Products bought at the same moment are put in an order by hash, which differs from customer to customer.
     """
     past = orders.where(F.isnotnull("customer_id") & (F.col("order_purchase_timestamp") < midnight(cutoff)))
     bought = materialize(
@@ -38,15 +41,16 @@ def recommend_products(orders: DataFrame, items: DataFrame, cutoff: date, top: i
     history = skew_join(skew_join(bought, customers, "customer_id"), catalog, "product_id")
     history = materialize(history.drop("product_id"))
 
-    by_rule = skew_join(history, _rules(history), "rank").select(
-        "customer_id", F.col("consequent").alias("rank"), (F.col("confidence") / F.col("owned")).alias("affinity")
+    by_rule = skew_join(history, purchase_rules(history, context_steps), "rank").select(
+        "customer_id", F.col("consequent").alias("rank"), "confidence", "owned"
     )
     own = history.select("customer_id", "rank", F.lit(True).alias("is_own"))
+    # Summed as decimals, since the order of adding doubles could decide a tie.
+    affinity = F.sum(F.col("confidence").cast("decimal(8, 7)")).cast("double") / F.max("owned")
     candidates = (
         union_all([by_rule, _best_sellers(customers, history, top), own])
         .groupBy("customer_id", "rank")
-        # Summed as decimals, since the order of adding doubles could decide a tie.
-        .agg(F.sum(F.col("affinity").cast("decimal(8, 7)")).alias("affinity"), F.count("is_own").alias("is_own"))
+        .agg(affinity.alias("affinity"), F.count("is_own").alias("is_own"))
         .where(F.col("is_own") == 0)
     )
     # Spark applies the limit within each task before it shuffles, so a big buyer's candidates never meet.
@@ -64,13 +68,24 @@ def _by_popularity(bought: DataFrame) -> DataFrame:
     )
 
 
-def _rules(history: DataFrame) -> DataFrame:
-    """From each product's ``rank`` to a ``consequent`` one that its buyers tend to buy around the same time."""
-    strand = F.col("rank") % F.ceil(F.col("owned") / _STRAND_LENGTH)
-    nearby = Window.partitionBy("customer_id", strand).orderBy("first_bought", F.xxhash64("customer_id", "rank"))
-    context = F.collect_list("rank").over(nearby.rowsBetween(-_CONTEXT_STEPS, _CONTEXT_STEPS))
+def purchase_rules(history: DataFrame, context_steps: int) -> DataFrame:
+    """From each product's ``rank`` to a ``consequent`` one that its buyers tend to buy around the same time.
+
+    Each history is numbered exactly, however long it is, and cut into blocks for the pairing. A block also gets
+    copies of the purchases just beyond its ends, so no neighbour is lost.
+    """
+    in_order = SlicedWindow(["customer_id"], ["first_bought", "lot", "rank"])
+    sliced = in_order.slice(history.withColumn("lot", F.xxhash64("customer_id", "rank")))
+    numbered = in_order.with_sums(sliced, steps=F.lit(1)).withColumnRenamed("running_steps", "step")
+
+    def block(shift: int) -> Column:
+        return F.floor(F.greatest(F.least(F.col("step") + shift, F.col("owned")), F.lit(1)) / _BLOCK_STEPS)
+
+    nearby = Window.partitionBy("customer_id", "block").orderBy("step").rowsBetween(-context_steps, context_steps)
     return (
-        history.withColumn("context", context)
+        numbered.withColumn("block", F.explode(F.sequence(block(-context_steps), block(context_steps))))
+        .withColumn("context", F.collect_list("rank").over(nearby))
+        .where(F.col("block") == block(0))
         .withColumn("consequent", F.explode(F.array_remove("context", F.col("rank"))))
         .groupBy("rank", "consequent")
         .agg(F.count("*").alias("support"), (F.count("*") / (F.max("buyers") + _PRIOR_BUYERS)).alias("confidence"))

@@ -8,10 +8,12 @@ import numpy as np
 import pytest
 
 from tallymart.models import queries
+from tallymart.models.demand import forecast_demand
+from tallymart.models.recommendations import purchase_rules
 from tallymart.sql_definitions import sql_for, standalone
 from tests.ahead import running_ahead
 from tests.compare import rows_of, run_sql
-from tests.exports import item, order, payment, tangled_tables, write_export
+from tests.exports import item, order, payment, product, shop, tangled_tables, write_export
 
 # For each model: the statement for the columns that are not predictions, and a condition that every prediction meets.
 OUTPUTS = {
@@ -185,3 +187,22 @@ def test_planted_payment_anomalies_score_highest_and_are_explained(spark, tmp_pa
         ("o1", "tiny_installments"),
         ("o2", "number_of_payments"),
     ]
+
+
+def test_a_very_long_history_pairs_each_product_with_its_direct_neighbours(spark):
+    size = 10_500
+    history = spark.range(size).selectExpr(
+        "explode(array('a', 'b')) AS customer_id", "id AS first_bought", "id AS rank", f"{size} AS owned", "2 AS buyers"
+    )
+    expected = [(a, b, 2) for a in range(size) for b in range(max(a - 4, 0), min(a + 5, size)) if a != b]
+    assert rows_of(purchase_rules(history, context_steps=4).drop("confidence")) == expected
+
+
+def test_a_category_that_last_sold_long_ago_keeps_a_small_forecast(export):
+    days = [date(year, month, day) for year in (2024, 2025) for month in range(1, 13) for day in range(1, 29, 2)]
+    orders = [order(str(day), bought=f"{day} 10:00:00") for day in days]
+    items = [item(row[0]) for row in orders] + [item("2024-01-01", "p2")]
+    marts = shop(export, orders, raw_order_items=items, raw_products=[product("p1"), product("p2", "jogos")])
+    forecast = forecast_demand(marts.orders, marts.items, marts.products, date(2025, 8, 4), weeks=1)
+    games, hammocks = (row[-1] for row in rows_of(forecast))
+    assert 0 < games < 0.01 * hammocks
