@@ -14,12 +14,12 @@ WITH reported AS (
     LEFT JOIN reported r USING (issue, order_id)
     GROUP BY ALL
 )
-SELECT *, (rate > baseline_rate + 3 * sqrt(baseline_rate * (1 - baseline_rate) / order_count)) IS TRUE AS is_alarm
-FROM (
-    SELECT *, affected_orders / order_count AS rate, (
-        SELECT sum(e.affected_orders) / sum(e.order_count)
-        FROM weekly e
-        WHERE e.issue = w.issue AND w.week_start - e.week_start BETWEEN 7 AND 56
-    ) AS baseline_rate
-    FROM weekly w
+SELECT w.*, affected_orders / order_count AS rate, affected_before / orders_before AS baseline_rate,
+    ((affected_orders - 1) / order_count
+        > usual + 3 * sqrt(usual * (1 - usual) * (1 / order_count + 1 / orders_before))) IS TRUE AS is_alarm
+FROM weekly w, LATERAL (
+    SELECT sum(e.affected_orders) AS affected_before, sum(e.order_count) AS orders_before,
+        (affected_before + 1) / (orders_before + 2) AS usual
+    FROM weekly e
+    WHERE e.issue = w.issue AND w.week_start - e.week_start BETWEEN 7 AND 56
 )

@@ -17,7 +17,8 @@ def weekly_issue_rates(
 
     The issues log only shows totals, which grow with the shop. This is a control chart of proportions:
     ``is_alarm`` marks a rate more than ``sigmas`` standard errors above that of the ``baseline_weeks``
-    before. Without orders in those weeks, ``baseline_rate`` is null and there is no alarm.
+    before. The baseline is smoothed and its own error counted, and one order is allowed for, so a rare issue raises
+    no alarm by turning up once. Without orders in those weeks, ``baseline_rate`` is null and there is no alarm.
     """
     counts = (
         ledger(orders, item_entries(items), payment_entries(payments))
@@ -28,13 +29,15 @@ def weekly_issue_rates(
     )
     # The window is over one row per week.
     before = Window.partitionBy("issue").orderBy(F.unix_date("week_start")).rangeBetween(-7 * baseline_weeks, -1)
-    rate, baseline = F.col("rate"), F.col("baseline_rate")
-    limit = baseline + sigmas * F.sqrt(baseline * (1 - baseline) / F.col("order_count"))
+    affected_before, orders_before = F.sum("affected_orders").over(before), F.sum("order_count").over(before)
+    usual = (affected_before + 1) / (orders_before + 2)
+    limit = usual + sigmas * F.sqrt(usual * (1 - usual) * (1 / F.col("order_count") + 1 / orders_before))
     return counts.select(
         "issue",
         "week_start",
         "order_count",
         "affected_orders",
         (F.col("affected_orders") / F.col("order_count")).alias("rate"),
-        (F.sum("affected_orders").over(before) / F.sum("order_count").over(before)).alias("baseline_rate"),
-    ).withColumn("is_alarm", F.coalesce(rate > limit, F.lit(False)))
+        (affected_before / orders_before).alias("baseline_rate"),
+        F.coalesce((F.col("affected_orders") - 1) / F.col("order_count") > limit, F.lit(False)).alias("is_alarm"),
+    )

@@ -70,6 +70,15 @@ def test_only_a_jump_in_an_issues_rate_raises_an_alarm(export):
     assert rows_of(alarms.selectExpr("issue", "day(week_start)", "rate")) == [("delivered_unpaid_strict", 22, 0.5)]
 
 
+def test_one_order_after_eight_clean_weeks_raises_no_alarm(export):
+    days = [f"{month:02}-{day:02}" for month in (7, 8) for day in (1, 8, 15, 22)] + ["09-01"]
+    orders = [order(f"{day} {number}", bought=f"2025-{day} 00:00:00") for day in days for number in range(20)]
+    clean = export(raw_orders=orders, raw_order_payments=[payment(row[0]) for row in orders[:-1]])
+    rates = trends.weekly_issue_rates(clean.orders, clean.items, clean.payments)
+    found = rates.where("issue = 'delivered_unpaid_strict' AND affected_orders > 0")
+    assert rows_of(found.select("affected_orders", "baseline_rate", "is_alarm")) == [(1, 0.0, False)]
+
+
 def test_delivered_orders_without_money(export):
     clean = export(
         raw_orders=[order("paid"), order("valueless"), order("none"), order("shipped", status="shipped")],
