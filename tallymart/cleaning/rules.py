@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallymart.operators.dedupe import flag_least, keep_least
+from tallymart.operators.joins import skew_join
 
 
 @dataclass(frozen=True)
@@ -52,13 +53,21 @@ class Rules:
 
     def rejected(self, raw: DataFrame) -> DataFrame:
         """Every raw row that is not in the clean table, with the first ``outcome`` that applies."""
-        rows = self.typed(raw, "struct(*) AS raw").withColumn("outcome", self.failed_check())
+        rows = self.typed(raw, "struct(*) AS raw")
+        passed, outcome = _passing(rows, self.checks), _first_failure(self.survivor_checks)
         if self.unique_by:
             order = [F.asc_nulls_last(name) for name in [*self.columns, "raw"]]
-            rows = flag_least(rows, ["outcome", *self.unique_by], order, "survives")
-            rows = rows.withColumn("outcome", F.coalesce("outcome", F.when(~F.col("survives"), "duplicate")))
-        outcome = F.coalesce("outcome", _first_failure(self.survivor_checks))
-        return rows.select("raw.*", outcome.alias("outcome")).where(F.isnotnull("outcome"))
+            passed = flag_least(self._in_doubt(passed), self.unique_by, order, "survives")
+            outcome = F.when(F.col("survives"), outcome).otherwise("duplicate")
+        judged = rows.select("raw.*", self.failed_check().alias("outcome")).union(passed.select("raw.*", outcome))
+        return judged.where(F.isnotnull("outcome"))
+
+    def _in_doubt(self, passed: DataFrame) -> DataFrame:
+        """The rows of the keys that repeat or may fail a survivor check. Few do, and only those need ranking."""
+        hashed = passed.withColumn("key_hash", F.xxhash64(*self.unique_by))
+        doubt = (F.count("*") > 1) | (F.count(_first_failure(self.survivor_checks)) > 0)
+        doubtful = hashed.groupBy("key_hash").agg(doubt.alias("doubt")).where("doubt")
+        return skew_join(hashed, doubtful, "key_hash", "left_semi")
 
 
 def _passing(rows: DataFrame, checks: Mapping[str, str]) -> DataFrame:

@@ -7,6 +7,8 @@ from tallymart.cleaning.cleaners import PAYMENT_RULES
 from tallymart.functions.money import amount, cents
 from tallymart.functions.statuses import is_mismatch
 from tallymart.marts.totals import balances, published_totals
+from tallymart.operators.joins import skew_join
+from tallymart.operators.lineage import materialize
 from tallymart.operators.sliced_window import SlicedWindow
 
 
@@ -77,6 +79,10 @@ def repeat_underpayers(strict_facts: DataFrame, min_orders: int = 2) -> DataFram
         "order_id",
         F.when(underpaid, cents("order_calculated_total") - cents("order_paid_total")).alias("short_cents"),
     )
+    orders = materialize(orders)
+    # Few people qualify, and only their orders need sorting.
+    repeaters = orders.dropna(subset="short_cents").groupBy("customer_unique_id").count()
+    orders = skew_join(orders, repeaters.where(F.col("count") >= min_orders), "customer_unique_id", "left_semi")
     history = SlicedWindow(["customer_unique_id"], [F.asc_nulls_last("order_purchase_timestamp"), "order_id"])
     # The underpaid orders of one streak all follow the same number of other orders.
     streaks = (
@@ -84,10 +90,9 @@ def repeat_underpayers(strict_facts: DataFrame, min_orders: int = 2) -> DataFram
         .groupBy("customer_unique_id", "running_breaks")
         .agg(F.count("*").alias("orders"), F.count("short_cents").alias("length"), F.sum("short_cents").alias("short"))
     )
-    people = streaks.groupBy("customer_unique_id").agg(
+    return streaks.groupBy("customer_unique_id").agg(
         F.sum("orders").alias("order_count"),
         F.sum("length").alias("underpaid_orders"),
         amount(F.sum("short")).alias("shortfall"),
         F.max("length").alias("longest_streak"),
     )
-    return people.where(F.col("underpaid_orders") >= min_orders)
