@@ -1,23 +1,25 @@
 """The six cleaning jobs. Each reads only raw tables and replaces one clean table, so they can run side by side."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
 from tallymart.cleaning.export import CleanExport
-from tallymart.sources import layout
+from tallymart.sources import layout, schemas
 from tallymart.sources.layout import Table
 from tallymart.sources.raw import RawExport
+from tallymart.sources.schemas import RawTable
 from tallymart.sources.warehouse import Warehouse
 
 
 @dataclass(frozen=True)
 class CleaningJob:
-    """A named job that stores one of the export's clean tables."""
+    """A named job that stores one of the export's clean tables, made from its raw ``sources``."""
 
     name: str
     table: Table
+    sources: Sequence[RawTable]
     rows: Callable[[CleanExport], DataFrame]
 
     def run(self, raw: RawExport, warehouse: Warehouse) -> DataFrame:
@@ -25,11 +27,13 @@ class CleaningJob:
         return warehouse.replace(self.table, self.rows(CleanExport(raw)))
 
 
-ORDERS = CleaningJob("clean_orders", layout.ORDERS, lambda clean: clean.orders)
-CUSTOMERS = CleaningJob("clean_customers", layout.CUSTOMERS, lambda clean: clean.customers)
-ORDER_ITEMS = CleaningJob("clean_order_items", layout.ORDER_ITEMS, lambda clean: clean.items)
-PRODUCTS = CleaningJob("clean_products", layout.PRODUCTS, lambda clean: clean.products)
-PAYMENTS = CleaningJob("clean_payments", layout.PAYMENTS, lambda clean: clean.payments)
-SELLERS = CleaningJob("clean_sellers", layout.SELLERS, lambda clean: clean.sellers)
+ORDERS = CleaningJob("clean_orders", layout.ORDERS, [schemas.ORDERS], lambda clean: clean.orders)
+CUSTOMERS = CleaningJob("clean_customers", layout.CUSTOMERS, [schemas.CUSTOMERS], lambda clean: clean.customers)
+ORDER_ITEMS = CleaningJob("clean_order_items", layout.ORDER_ITEMS, [schemas.ORDER_ITEMS], lambda clean: clean.items)
+PRODUCTS = CleaningJob(
+    "clean_products", layout.PRODUCTS, [schemas.PRODUCTS, schemas.CATEGORY_TRANSLATION], lambda clean: clean.products
+)
+PAYMENTS = CleaningJob("clean_payments", layout.PAYMENTS, [schemas.PAYMENTS], lambda clean: clean.payments)
+SELLERS = CleaningJob("clean_sellers", layout.SELLERS, [schemas.SELLERS], lambda clean: clean.sellers)
 
 CLEANING_JOBS = (ORDERS, CUSTOMERS, ORDER_ITEMS, PRODUCTS, PAYMENTS, SELLERS)

@@ -1,5 +1,8 @@
 """A repeatable sample of orders with all their related rows, for trial runs without false orphans."""
 
+from dataclasses import replace
+from functools import cache
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -7,7 +10,9 @@ from tallymart.cleaning.export import CleanExport
 from tallymart.operators.concurrent import concurrently
 from tallymart.operators.frames import union_all
 from tallymart.operators.joins import with_match
-from tallymart.sources import layout
+from tallymart.sources import layout, schemas
+from tallymart.sources.raw import RawExport
+from tallymart.sources.schemas import RawTable
 from tallymart.sources.warehouse import Warehouse
 
 # The sampled tables, with the id by which their rows are taken.
@@ -25,12 +30,47 @@ def is_sampled(key: Column | str, one_in: int) -> Column:
     return F.conv(F.substring(F.md5(key), 1, 8), 16, 10).cast("bigint") % one_in == 0
 
 
+def capped(raw: RawExport, row_cap: int | None) -> RawExport:
+    """The export cut down to at most ``row_cap`` rows each of orders, items and payments, and the rows they name.
+
+    Order ids are taken whole, by ascending hash, until one of the three tables is full. So the same input gives
+    the same sample, and it has only the orphans that the whole export has too. An account brings all rows of its
+    person along, so that cleaning picks the same survivor. Translations and daily drops stay whole.
+    """
+    order_ids = {schemas.ORDERS: "col0", schemas.ORDER_ITEMS: "order_id", schemas.PAYMENTS: "order_id"}
+    named_by_items = {schemas.PRODUCTS: "product_id", schemas.SELLERS: "seller_id"}
+
+    @cache
+    def first_hash_left_out() -> int:
+        hashes = [raw.read(table).select(key).dropna().select(F.xxhash64(key)) for table, key in order_ids.items()]
+        beyond_cap = [row[0] for own in hashes for row in own.orderBy(own[0]).offset(row_cap).take(1)]
+        return min(beyond_cap, default=2**63 - 1)
+
+    def read(table: RawTable) -> DataFrame:
+        rows = raw.read(table)
+        if key := order_ids.get(table):
+            return rows.where(F.isnotnull(key) & (F.xxhash64(key) < first_hash_left_out()))
+        if key := named_by_items.get(table):
+            return with_match(rows, read(schemas.ORDER_ITEMS), key)
+        if table == schemas.CUSTOMERS:
+            # Unlike the id, its hash also matches among the rows without a person, which cleaning treats as one.
+            people = rows.withColumn("person", F.xxhash64("customer_unique_id"))
+            named = with_match(people, read(schemas.ORDERS).selectExpr("col1 AS customer_id"), "customer_id")
+            return with_match(people, named, "person").drop("person")
+        return rows
+
+    return raw if row_cap is None else replace(raw, read=read)
+
+
 def write_sample(clean: CleanExport, warehouse: Warehouse, one_in: int = 10) -> DataFrame:
     """Write the five tables that the transformations read, and count their rows by the id that took them.
 
     Orders, items and payments each decide by their own order id, so they need no join and real orphans
-    keep their share. Customers and products follow the sampled rows that name them.
+    keep their share. Customers and products follow the sampled rows that name them. Full tables are not replaced.
     """
+    warehouse = replace(warehouse, is_sample=True)
+    for table in _TAKEN_BY:
+        warehouse.check_writable(table)
     sampled = is_sampled("order_id", one_in)
 
     def orders_and_customers() -> None:

@@ -3,6 +3,7 @@
 import argparse
 import sys
 from collections.abc import Callable, Sequence
+from dataclasses import replace
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,26 +12,31 @@ from tallymart.cleaning.audit import audit_cleaning
 from tallymart.cleaning.export import CleanExport
 from tallymart.cleaning.jobs import CLEANING_JOBS
 from tallymart.cleaning.payment_files import ingest_payment_lines
-from tallymart.cleaning.sampling import write_sample
+from tallymart.cleaning.sampling import capped, write_sample
 from tallymart.drops.issues import extend_issues_log, with_count_change
 from tallymart.drops.order_mart import refresh_order_mart
 from tallymart.drops.schedule import drop_days
 from tallymart.functions.times import as_utc
+from tallymart.marts.star import publish_star_schema
+from tallymart.operators.lineage import shared_folder
 from tallymart.plans import transformations
-from tallymart.plans.daily_run import RunFailed, run_jobs, visible_rows
+from tallymart.plans.catalog_run import catalog_run
+from tallymart.plans.catch_up import catch_up
+from tallymart.plans.daily_run import TABLES, RunFailed, run_jobs, visible_rows
+from tallymart.plans.erasure import erase_dormant
 from tallymart.queries import ready_made
 from tallymart.session import build_session, size_shuffles
-from tallymart.sources import layout, schemas
+from tallymart.sources import files, layout, schemas
 from tallymart.sources.discovery import discover_tables
 from tallymart.sources.raw import RawExport
 from tallymart.sources.warehouse import Warehouse
-from tallymart.streaming.jobs import STREAM_JOBS, start_stream
+from tallymart.streaming.jobs import STREAM_JOBS, run_streams
 
 _READERS = {
-    "csv": RawExport.from_csv,
-    "single-line-csv": lambda spark, root: RawExport.from_csv(spark, root, multi_line=False),
-    "parquet": RawExport.from_parquet,
-    "catalog": RawExport.from_catalog,
+    "csv": lambda spark, args: RawExport.from_csv(spark, args.raw, quarantine=args.quarantine),
+    "single-line-csv": lambda spark, args: RawExport.from_csv(spark, args.raw, False, args.quarantine),
+    "parquet": lambda spark, args: RawExport.from_parquet(spark, args.raw),
+    "catalog": lambda spark, args: RawExport.from_catalog(spark, args.raw),
 }
 _CLEANERS = {job.table.name: job for job in CLEANING_JOBS}
 _SHOWN_ROWS = 200
@@ -40,6 +46,8 @@ def main(argv: Sequence[str] | None = None) -> int:
     """Run one command and return the exit code."""
     args = _parser().parse_args(argv)
     spark = SparkSession.getActiveSession() or build_session(args.master)
+    if "output" in args:
+        shared_folder(spark, files.qualified(spark, args.output))
     try:
         args.command(spark, args)
     except RunFailed as failure:
@@ -57,11 +65,37 @@ def _daily_run(spark: SparkSession, args: argparse.Namespace) -> None:
         print(f"{job}: {statuses[job]}, {rows} rows")
 
 
+def _catalog_run(spark: SparkSession, args: argparse.Namespace) -> None:
+    """register the raw CSV folders in the catalog, and make the daily run from those tables"""
+    databases = (args.database, args.clean_database, args.inconsistencies_database)
+    _show(catalog_run(spark, args.raw, args.output, args.run_time, *databases))
+
+
+def _catch_up(spark: SparkSession, args: argparse.Namespace) -> None:
+    """merge all waiting drops into the clean tables, and bring the marts, findings and reports up to date"""
+    warehouse = _warehouse(spark, args)
+    catch_up(_open_export(spark, args), warehouse, args.run_time)
+    _show(warehouse.row_counts(TABLES))
+
+
+def _star_schema(spark: SparkSession, args: argparse.Namespace) -> None:
+    """publish the sales fact table and its four dimensions"""
+    warehouse = _warehouse(spark, args)
+    publish_star_schema(CleanExport(_open_export(spark, args)), warehouse)
+    _show(warehouse.row_counts([layout.SALES_FACTS]))
+
+
+def _erase_dormant(spark: SparkSession, args: argparse.Namespace) -> None:
+    """erase the people who have bought nothing since a cutoff from the customer table and the marts"""
+    customers = _open_export(spark, args).read(schemas.CUSTOMERS)
+    _show(erase_dormant(_warehouse(spark, args), customers, args.cutoff, args.hold))
+
+
 def _clean(spark: SparkSession, args: argparse.Namespace) -> None:
     """run one cleaning job"""
     job = _CLEANERS[args.table]
-    warehouse = _warehouse(spark, args)
-    job.run(_open_export(spark, args).capped(args.row_cap), warehouse)
+    warehouse = replace(_warehouse(spark, args), is_sample=args.row_cap is not None)
+    job.run(capped(_open_export(spark, args), args.row_cap), warehouse)
     _show(warehouse.row_counts([job.table]))
 
 
@@ -78,9 +112,10 @@ def _apply_drops(spark: SparkSession, args: argparse.Namespace) -> None:
     """merge the daily drops into orders, payments and the order mart, and extend the issues log"""
     clean = CleanExport(_open_export(spark, args))
     warehouse = _warehouse(spark, args)
-    # The merged tables start from one full export, so a new export gets a folder of its own.
+    # The merged tables start from one full export, so a new export gets a folder and a database of its own.
     export_date = args.export_time.date()
-    refresh_order_mart(f"{warehouse.root}/merged/{export_date}", clean, drop_days(clean.drop_dates), export_date)
+    folder, database = f"{warehouse.root}/merged/{export_date}", f"{args.clean_database}_merged_{export_date:%Y%m%d}"
+    refresh_order_mart(folder, clean, drop_days(clean.drop_dates), export_date, database)
     log = with_count_change(extend_issues_log(clean, warehouse, args.export_time))
     _show(log.orderBy(log.job_run_timestamp.desc(), "issue_type"))
 
@@ -106,13 +141,15 @@ def _sample(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _discover(spark: SparkSession, args: argparse.Namespace) -> None:
     """infer the schemas of CSV folders and register them as catalog tables"""
-    _show(discover_tables(spark, args.raw, args.database))
+    headers = dict.fromkeys(args.header, True) | dict.fromkeys(args.no_header, False)
+    _show(discover_tables(spark, args.raw, args.database, headers=headers))
 
 
 def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
-    """start or resume a streaming job on landing Parquet files"""
-    job = start_stream(args.job, args.raw, _warehouse(spark, args), args.every, args.files_per_batch)
-    print(f"{args.job}: {job.result().count()} rows")
+    """start or resume one streaming job, or all, on landing Parquet files"""
+    jobs = list(STREAM_JOBS) if args.job == "all" else [args.job]
+    database = args.stream_database or f"{args.clean_database}_streams"
+    _show(run_streams(args.raw, _warehouse(spark, args), database, args.every, args.files_per_batch, jobs))
 
 
 def _query(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -129,7 +166,7 @@ def _open_export(spark: SparkSession, args: argparse.Namespace) -> RawExport:
     """The raw export, with the session's shuffles sized for it."""
     if args.raw_format != "catalog":
         size_shuffles(spark, args.raw)
-    return _READERS[args.raw_format](spark, args.raw)
+    return _READERS[args.raw_format](spark, args)
 
 
 def _warehouse(spark: SparkSession, args: argparse.Namespace) -> Warehouse:
@@ -151,17 +188,21 @@ def _parser() -> argparse.ArgumentParser:
         for argument in arguments:
             added.add_argument(argument, **_arguments()[argument])
 
-    source = ("--raw", "--raw-format")
+    source = ("--raw", "--raw-format", "--quarantine")
     target = ("--output", "--clean-database", "--inconsistencies-database")
     add("daily-run", _daily_run, *source, *target, "--run-time", "--row-cap", "--redo")
+    add("catalog-run", _catalog_run, "--raw", "--database", *target, "--run-time")
+    add("catch-up", _catch_up, *source, *target, "--run-time")
+    add("star-schema", _star_schema, *source, *target)
+    add("erase-dormant", _erase_dormant, *source, *target, "--cutoff", "--hold")
     add("clean", _clean, "table", *source, *target, "--row-cap")
     add("transform", _transform, *target, "--run-time")
     add("apply-drops", _apply_drops, *source, *target, "--export-time")
     add("ingest-payments", _ingest_payments, *source, *target)
     add("audit", _audit, *source, *target)
     add("sample", _sample, *source, *target, "--one-in")
-    add("discover", _discover, "--raw", "--database")
-    add("stream", _stream, "job", "--raw", *target, "--every", "--files-per-batch")
+    add("discover", _discover, "--raw", "--database", "--header", "--no-header")
+    add("stream", _stream, "job", "--raw", *target, "--stream-database", "--every", "--files-per-batch")
     add("query", _query, "name", "--raw", "--save")
     return parser
 
@@ -169,19 +210,25 @@ def _parser() -> argparse.ArgumentParser:
 def _arguments() -> dict[str, dict]:
     return {
         "table": {"choices": _CLEANERS},
-        "job": {"choices": STREAM_JOBS},
+        "job": {"choices": [*STREAM_JOBS, "all"]},
         "name": {"choices": ready_made(), "metavar": "name", "help": "one of: %(choices)s"},
         "--raw": {"required": True, "help": "root of the raw data, or its catalog database"},
         "--raw-format": {"choices": _READERS, "default": "csv"},
+        "--quarantine": {"help": "with single-line-csv, a folder for damaged lines, which otherwise fail the job"},
         "--output": {"required": True, "help": "root of the warehouse"},
         "--clean-database": {"default": layout.CLEAN},
         "--inconsistencies-database": {"default": layout.INCONSISTENCIES},
         "--run-time": {"required": True, "type": _time, "help": "ISO 8601; UTC unless it names a zone"},
         "--export-time": {"required": True, "type": _time, "help": "when the full export was taken, in ISO 8601"},
-        "--row-cap": {"type": int, "help": "read at most this many rows of each raw table"},
+        "--row-cap": {"type": int, "help": "a trial on whole orders, with up to this many rows in each large table"},
         "--redo": {"action": "store_true", "help": "also run the jobs that an earlier attempt finished"},
         "--one-in": {"type": int, "default": 10, "help": "take one order in this many"},
         "--database": {"default": "raw", "help": "catalog database for the tables found"},
+        "--header": {"action": "append", "default": [], "help": "a folder whose files are known to have a header"},
+        "--no-header": {"action": "append", "default": [], "help": "a folder whose files are known to have none"},
+        "--cutoff": {"required": True, "type": _time, "help": "people whose last purchase is before this are erased"},
+        "--hold": {"required": True, "help": "a restricted folder outside the warehouse, for the tables' old copies"},
+        "--stream-database": {"help": "where the streams' tables are registered; by default <clean database>_streams"},
         "--every": {"help": "keep running, with a batch this often, such as '5 minutes'"},
         "--files-per-batch": {"type": int},
         "--save": {"help": "a new folder for the whole result, as Parquet"},

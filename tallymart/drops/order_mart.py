@@ -21,17 +21,21 @@ from tallymart.operators.lineage import materialize
 from tallymart.sources.batch_table import CLEARED, BatchTable
 
 
-def refresh_order_mart(root: str, clean: CleanExport, days: Sequence[date], run_date: date) -> BatchTable:
+def refresh_order_mart(
+    root: str, clean: CleanExport, days: Sequence[date], run_date: date, database: str | None = None
+) -> BatchTable:
     """Take the mart in ``<root>/order_facts`` through these days' drops, building it first if it is new.
 
     Each drop replaces the rows of just the orders that it touches, so rows appear, change and vanish.
     The tables that the mart is computed from are kept beside it and brought up to date first. Every
     table knows its own drops, so an interrupted refresh goes on from where each had got to.
+    In a ``database``, readers find the current rows as ``orders``, ``payments`` and ``order_facts``.
     """
+    names = {table: database and f"{database}.{table}" for table in ("orders", "payments", "order_facts")}
     orders, payments, customers, contents = concurrently(
         clean.orders.sparkSession,
-        lambda: upsert_order_drops(f"{root}/orders", clean.orders, clean.order_updates, days),
-        lambda: merge_payment_drops(f"{root}/payments", clean.payments, clean.payment_updates, days),
+        lambda: upsert_order_drops(f"{root}/orders", clean.orders, clean.order_updates, days, names["orders"]),
+        lambda: merge_payment_drops(f"{root}/payments", clean.payments, clean.payment_updates, days, names["payments"]),
         lambda: BatchTable.open(f"{root}/customers", clean.customers).read(),
         lambda: BatchTable.open(f"{root}/order_contents", order_contents(clean.items)).read(),
     )
@@ -40,7 +44,7 @@ def refresh_order_mart(root: str, clean: CleanExport, days: Sequence[date], run_
         return facts_from_totals(paid_orders.join(contents, "order_id"), customers, run_date, *carried)
 
     exported = orders.read_initial().join(paid_by_order(payments.read_initial()), "order_id")
-    mart = BatchTable.open(f"{root}/order_facts", mart_rows(exported), ["order_id"])
+    mart = BatchTable.open(f"{root}/order_facts", mart_rows(exported), ["order_id"], names["order_facts"])
     if pending := pending_days(mart, days):
         new_versions = _changes_by_drop(orders, pending)
         new_payments = _changes_by_drop(payments, pending)

@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallymart.cleaning.cleaners import ORDER_COLUMNS
-from tallymart.drops.schedule import commit_drops, pending_days
+from tallymart.drops.schedule import admit_drops, commit_drops
 from tallymart.operators.dedupe import ordered_row
 from tallymart.operators.frames import union_all
 from tallymart.operators.joins import keys_of
@@ -51,14 +51,16 @@ def newest_by_drop(versions: DataFrame) -> DataFrame:
     return by_drop.select("order_id", *version_columns("newest"), "drop_date")
 
 
-def upsert_order_drops(path: str, orders: DataFrame, updates: DataFrame, days: Sequence[date]) -> BatchTable:
+def upsert_order_drops(
+    path: str, orders: DataFrame, updates: DataFrame, days: Sequence[date], name: str | None = None
+) -> BatchTable:
     """Upsert these days' drops into the table at ``path``. A version older than the stored one changes nothing.
 
     A new table starts from the clean ``orders``, with a null ``exported_at``. Drops that were merged
-    before are passed over.
+    before are passed over, or refused if they have changed. With a ``name``, the table is in the catalog.
     """
-    table = BatchTable.open(path, orders.withColumn("exported_at", F.lit(None).cast("timestamp")), ["order_id"])
-    if pending := pending_days(table, days):
+    table = BatchTable.open(path, orders.withColumn("exported_at", F.lit(None).cast("timestamp")), ["order_id"], name)
+    if pending := admit_drops(table, updates, days):
         arrived = updates.where(F.col("drop_date").isin(pending))
         # Rows of the full export lose to any update, so only those that were updated before compete.
         updated = table.read().where(F.isnotnull("exported_at"))

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallymart.cleaning.cleaners import PAYMENT_COLUMNS
-from tallymart.drops.schedule import commit_drops, pending_days
+from tallymart.drops.schedule import admit_drops, commit_drops
 from tallymart.operators.frames import union_all
 from tallymart.operators.joins import with_match
 from tallymart.sources.batch_table import BatchTable
@@ -15,18 +15,25 @@ from tallymart.sources.batch_table import BatchTable
 
 def first_arrivals(known: DataFrame, updates: DataFrame) -> DataFrame:
     """Each distinct payment with its ``first_drop_date``, which is null for those already ``known``."""
-    arrivals = union_all([known.select(*PAYMENT_COLUMNS), updates])
+    return earliest_drops(union_all([known.select(*PAYMENT_COLUMNS), updates]))
+
+
+def earliest_drops(arrivals: DataFrame) -> DataFrame:
+    """Each distinct payment with its least ``drop_date`` as ``first_drop_date``. Null, the full export, is least."""
     first_drop = F.when(F.count("drop_date") == F.count("*"), F.min("drop_date"))
     return arrivals.groupBy(*PAYMENT_COLUMNS).agg(first_drop.alias("first_drop_date"))
 
 
-def merge_payment_drops(path: str, payments: DataFrame, updates: DataFrame, days: Sequence[date]) -> BatchTable:
+def merge_payment_drops(
+    path: str, payments: DataFrame, updates: DataFrame, days: Sequence[date], name: str | None = None
+) -> BatchTable:
     """Insert the payments of these days' drops that the table at ``path`` lacks; nothing is updated or deleted.
 
-    A new table starts from the clean ``payments``. Drops that were merged before are passed over.
+    A new table starts from the clean ``payments``. Drops that were merged before are passed over, or refused
+    if they have changed. With a ``name``, the table is in the catalog.
     """
-    table = BatchTable.open(path, payments.withColumn("first_drop_date", F.lit(None).cast("date")))
-    if pending := pending_days(table, days):
+    table = BatchTable.open(path, payments.withColumn("first_drop_date", F.lit(None).cast("date")), name=name)
+    if pending := admit_drops(table, updates, days):
         arrived = updates.where(F.col("drop_date").isin(pending))
         new = first_arrivals(with_match(table.read(), arrived, "order_id"), arrived).dropna(subset="first_drop_date")
         commit_drops(table, new.withColumn("drop_date", F.col("first_drop_date")), pending)

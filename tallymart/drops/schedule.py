@@ -5,6 +5,7 @@ are worked out in one pass over it, each on top of those before, and then commit
 up on a week costs about as much as one day, and the table still passes through the state of every day.
 """
 
+import json
 from collections.abc import Sequence
 from datetime import date
 
@@ -12,9 +13,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallymart.operators.lineage import materialize_as_table
+from tallymart.sources import files
 from tallymart.sources.batch_table import BatchTable
 
 
+class DropChanged(ValueError):
+    """A drop holds other rows than when it was merged."""
+
+
 def drop_days(rows: DataFrame) -> list[date]:
     """The distinct values of ``drop_date`` in order: a short list, with one entry per day at most."""
     return sorted(day for (day,) in rows.select("drop_date").distinct().collect())
@@ -26,6 +32,24 @@ def pending_days(table: BatchTable, days: Sequence[date]) -> list[date]:
     return sorted(day for day in days if str(day) not in committed)
 
 
+def admit_drops(table: BatchTable, updates: DataFrame, days: Sequence[date]) -> list[date]:
+    """The :func:`pending_days`, after noting what each holds and making sure that no merged one has changed.
+
+    Raises:
+        DropChanged: a file landed, or changed, for a date that is merged already, and would be passed over for good.
+    """
+    hashes = F.xxhash64(*updates.columns).cast("decimal(20)")
+    counted = updates.groupBy("drop_date").agg(F.count("*"), F.sum(hashes).cast("string")).collect()
+    pending = pending_days(table, days)
+    for day, *content in counted:
+        note, digest = f"{table.path}/_drops/{day}.json", json.dumps(content)
+        if day in pending:
+            files.write_text(table.spark, note, digest, overwrite=True)
+        elif day in days and not (files.exists(table.spark, note) and files.read_text(table.spark, note) == digest):
+            raise DropChanged(f"the drop of {day} changed after its merge; give the late file a new date, or catch up")
+    return pending
+
+
 def commit_drops(table: BatchTable, changes: DataFrame, days: Sequence[date]) -> None:
     """Commit the ``changes`` of each ``drop_date`` as one batch, labelled with the date."""
     staged = materialize_as_table(changes, "drop_date")

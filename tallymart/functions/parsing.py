@@ -34,14 +34,20 @@ def plain_decimal(text: str) -> str:
     return _if_matches(text, r"-?\d++(?:\.\d++)?", f"try_cast({text} AS double)")
 
 
-def csv_fields(line: str) -> str:
-    """The fields of a properly quoted CSV line, empty ones as null.
+def utc_text(time: str) -> str:
+    """A timestamp as the text that :func:`utc_time` reads. A fraction of a second is left out."""
+    return f"string(timestamp_ntz'1970-01-01' + INTERVAL 1 SECOND * unix_seconds({time}))"
+
+
+def csv_fields(line: str, keep_empty_text: bool = False) -> str:
+    """The fields of a properly quoted CSV record, empty ones as null. ``keep_empty_text`` spares the quoted ones.
 
     Spark's ``from_csv`` repairs stray quotes silently, which would let a damaged line pass.
     """
     ended = f"concat({line}, ',')"
-    unquote = """field -> CASE
-        WHEN field IN ('', '""') THEN NULL
+    nulls = "''" if keep_empty_text else """'', '""'"""
+    unquote = f"""field -> CASE
+        WHEN field IN ({nulls}) THEN NULL
         WHEN startswith(field, '"') THEN replace(substring(field, 2, length(field) - 2), '""', '"')
         ELSE field END"""
     fields = f"transform(regexp_extract_all({ended}, '({_CSV_FIELD}),'), {unquote})"

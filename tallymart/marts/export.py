@@ -1,12 +1,23 @@
 """The marts of an export as lazy DataFrames, for queries that start from raw data."""
 
 from datetime import date
+from functools import cached_property
 
 from pyspark.sql import DataFrame
 
 from tallymart.cleaning.export import CleanExport
 from tallymart.marts.customers import customer_summary
-from tallymart.marts.orders import line_item_facts, order_facts, order_facts_strict
+from tallymart.marts.orders import (
+    complete_orders,
+    facts_from_totals,
+    line_item_facts,
+    order_facts,
+    order_facts_strict,
+    order_lines,
+    product_sales,
+)
+from tallymart.marts.products import product_performance
+from tallymart.operators.lineage import materialize
 
 
 class MartExport(CleanExport):
@@ -20,9 +31,20 @@ class MartExport(CleanExport):
         """Every order, complete or not."""
         return order_facts_strict(self.orders, self.accounts, self.items, self.payments)
 
+    @cached_property
+    def lines(self) -> DataFrame:
+        """The products of each order. They are stored, since the marts need them both singly and summed."""
+        return materialize(order_lines(self.items))
+
     def line_item_facts(self, run_date: date) -> DataFrame:
         """The products of each row of the order mart."""
-        return line_item_facts(self.order_facts(run_date), self.items, self.products)
+        facts = facts_from_totals(complete_orders(self.orders, self.lines, self.payments), self.customers, run_date)
+        return line_item_facts(facts, self.lines, self.products)
+
+    def product_performance(self) -> DataFrame:
+        """The products of the line mart, which need not be built for it."""
+        orders = complete_orders(self.purchases, self.lines, self.payments)
+        return product_performance(product_sales(orders, self.customers, self.lines, self.products), has_repeats=False)
 
     def customer_summary(self, run_date: date) -> DataFrame:
         """The customers of the order mart."""

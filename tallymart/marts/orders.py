@@ -5,11 +5,12 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallymart.functions.money import amount
+from tallymart.functions.money import amount, cents
 from tallymart.functions.statuses import payment_status
 from tallymart.functions.times import utc_date
 from tallymart.marts.totals import owed_by_order, paid_by_order
-from tallymart.operators.joins import skew_join
+from tallymart.operators.frames import sum_by, union_all
+from tallymart.operators.joins import keys_of, skew_join
 
 _HEADER = (
     "order_id",
@@ -78,14 +79,41 @@ def _facts(joined: DataFrame, partition_day: Column, *carried: str) -> DataFrame
     )
 
 
-def line_item_facts(facts: DataFrame, items: DataFrame, products: DataFrame) -> DataFrame:
-    """One row per order mart row, known product of the order and category of that product.
+def order_lines(items: DataFrame) -> DataFrame:
+    """A row per order id and product id, null being one of each. Their sums by order are :func:`order_contents`."""
+    return items.groupBy("order_id", "product_id").agg(
+        F.sum(cents("total_price")).alias("owed_cents"),
+        F.count("*").alias("item_rows"),
+        F.isnotnull("product_id").cast("int").alias("distinct_products"),
+    )
+
+
+def complete_orders(orders: DataFrame, lines: DataFrame, payments: DataFrame) -> DataFrame:
+    """The orders that have :func:`order_lines` and payments, with the totals of both, which share one shuffle."""
+    paid = payments.select("order_id", cents("payment_value").alias("paid_cents"), F.lit(1).alias("payment_rows"))
+    totals = sum_by(union_all([lines.drop("product_id"), paid]), "order_id")
+    return orders.join(totals.dropna(subset=["item_rows", "payment_rows"]), "order_id")
+
+
+def line_item_facts(facts: DataFrame, lines: DataFrame, products: DataFrame) -> DataFrame:
+    """One row per order mart row, known product among its :func:`order_lines` and category of that product.
 
-    The totals are those of the whole order. Repeats are removed from the two narrow inputs, which
-    makes the wide result distinct without shuffling it.
+    The totals are those of the whole order. The narrow inputs have no repeats, which makes the wide result
+    distinct without shuffling it.
     """
-    ordered = items.select("order_id", "product_id").distinct()
-    lines = skew_join(ordered, products.select(*_PRODUCT).distinct(), "product_id")
-    return skew_join(lines, facts, "order_id").select(
+    known = skew_join(lines.select("order_id", "product_id"), products.select(*_PRODUCT).distinct(), "product_id")
+    return skew_join(known, facts, "order_id").select(
         *_HEADER, *_PRODUCT, "order_calculated_total", "order_paid_total", "year", "month"
     )
+
+
+def product_sales(orders: DataFrame, customers: DataFrame, lines: DataFrame, products: DataFrame) -> DataFrame:
+    """What the product mart needs of the line mart, straight from the :func:`complete_orders`.
+
+    Accounts and English categories are made distinct first, so each order, product and category comes once.
+    """
+    categories = products.select("product_id", "product_category_name_english").distinct()
+    known = skew_join(lines.select("order_id", "product_id"), categories, "product_id")
+    totals = {"order_calculated_total": amount("owed_cents"), "order_paid_total": amount("paid_cents")}
+    with_customer = skew_join(orders, keys_of(customers, "customer_id"), "customer_id")
+    return skew_join(known, with_customer.withColumns(totals), "order_id")

@@ -9,18 +9,20 @@ from tallymart.marts.totals import balances
 from tallymart.operators.joins import skew_join
 
 
-def product_performance(line_facts: DataFrame) -> DataFrame:
+def product_performance(line_facts: DataFrame, has_repeats: bool = True) -> DataFrame:
     """Reach and revenue per product, category and pair of order totals.
 
     A product has one row for each pair of totals that its orders had, and the revenue is that of the
     whole order. :func:`product_performance_strict` gives figures that add up across products.
+    Turn ``has_repeats`` off for lines that come once per order, product and English category.
     """
     expected = F.col("order_calculated_total")
     actual = F.col("order_paid_total")
     orders = F.col("number_of_orders")
     group = ("product_id", "product_category_name_english", expected, actual)
     # With one row per order first, only one distinct count is left. Two would make Spark triple the rows.
-    sales = line_facts.select(*group, "order_id", "customer_id", "order_purchase_timestamp").distinct()
+    sales = line_facts.select(*group, "order_id", "customer_id", "order_purchase_timestamp")
+    sales = sales.distinct() if has_repeats else sales
     reach = sales.groupBy(*group).agg(F.count("*").alias("number_of_orders"), *_customers_and_dates())
     revenue = {
         "total_revenue_expected": expected,

@@ -11,6 +11,7 @@ from tallymart.functions.money import amount
 from tallymart.marts import customers, products, sellers, totals
 from tallymart.marts.export import MartExport
 from tallymart.marts.snapshots import store_snapshot
+from tallymart.marts.star import publish_star_schema
 from tallymart.sources import layout
 from tallymart.sources.warehouse import Warehouse
 
@@ -59,7 +60,7 @@ def customer_summary(spark: SparkSession, data_dir: str, run_date: date = EXPORT
 
 def product_performance(spark: SparkSession, data_dir: str) -> DataFrame:
     """The product mart: reach and whole-order revenue per product and order total."""
-    performance = products.product_performance(MartExport.from_parquet(spark, data_dir).line_item_facts(EXPORT_DATE))
+    performance = MartExport.from_parquet(spark, data_dir).product_performance()
     return Warehouse.scratch(spark).replace(layout.PRODUCT_PERFORMANCE, performance)
 
 
@@ -86,3 +87,8 @@ def seller_performance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each seller's sales, reach and missed shipping deadlines."""
     clean = CleanExport.from_parquet(spark, data_dir)
     return sellers.seller_performance(clean.sellers, clean.orders, clean.items)
+
+
+def sales_star_schema(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The sales fact table, published together with its four dimensions."""
+    return publish_star_schema(CleanExport.from_parquet(spark, data_dir), Warehouse.scratch(spark))

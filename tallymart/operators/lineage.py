@@ -7,18 +7,19 @@ from pyspark.sql import DataFrame, SparkSession
 _SETTING = "spark.checkpoint.dir"
 
 
-def shared_folder(spark: SparkSession) -> str:
+def shared_folder(spark: SparkSession, fallback_root: str | None = None) -> str:
     """The folder that the cluster names in ``spark.checkpoint.dir``.
 
-    A session that names none gets a folder in its SQL warehouse, unless that is one machine's disk on a cluster.
+    A session that names none gets, for good, a folder under ``fallback_root`` or else in its SQL warehouse. On a
+    cluster, that must not be one machine's disk.
     """
     context = spark.sparkContext
     folder = spark.conf.get(_SETTING, None) or context.getCheckpointDir()
     if not folder:
-        warehouse = spark.conf.get("spark.sql.warehouse.dir", "file:spark-warehouse")
-        if warehouse.startswith("file:") and not context.master.startswith("local"):
+        root = fallback_root or spark.conf.get("spark.sql.warehouse.dir", "file:spark-warehouse")
+        if root.startswith("file:") and not context.master.startswith("local"):
             raise RuntimeError(f"set {_SETTING} to a folder that all executors can reach")
-        folder = f"{warehouse.rstrip('/')}/_checkpoints"
+        folder = f"{root.rstrip('/')}/_checkpoints"
     if not context.getCheckpointDir():
         context.setCheckpointDir(folder)
     return folder.rstrip("/")

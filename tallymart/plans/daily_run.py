@@ -2,17 +2,21 @@
 
 import logging
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 from datetime import datetime
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallymart.cleaning.jobs import CLEANING_JOBS
+from tallymart.cleaning.jobs import CLEANING_JOBS, CleaningJob
+from tallymart.cleaning.sampling import capped
 from tallymart.functions.times import as_utc
 from tallymart.operators.concurrent import concurrently
+from tallymart.operators.lineage import shared_folder
 from tallymart.plans import transformations
 from tallymart.plans.journal import Journal
+from tallymart.session import size_shuffles
+from tallymart.sources import files
 from tallymart.sources.layout import CLEAN, INCONSISTENCIES, Table
 from tallymart.sources.raw import RawExport
 from tallymart.sources.warehouse import Warehouse
@@ -44,13 +48,15 @@ def daily_run(
     clean_database: str = CLEAN,
     inconsistencies_database: str = INCONSISTENCIES,
     row_cap: int | None = None,
+    resume: bool = True,
 ) -> DataFrame:
     """Turn the CSV folders under ``raw_root`` into all 19 tables, and return their sizes.
 
-    For an export in another form, give :func:`run_jobs` its ``RawExport``.
+    :func:`run_jobs` explains the options, and takes an export in any other form.
     """
     warehouse = Warehouse(spark, output_root, clean_database, inconsistencies_database)
-    run_jobs(RawExport.from_csv(spark, raw_root), warehouse, run_time, row_cap)
+    size_shuffles(spark, raw_root)
+    run_jobs(RawExport.from_csv(spark, raw_root), warehouse, run_time, row_cap, resume)
     return warehouse.row_counts(TABLES)
 
 
@@ -59,23 +65,35 @@ def run_jobs(
 ) -> dict[str, str]:
     """Make one attempt at a run, and return each job's status: ``done`` or ``skipped``.
 
-    A job is skipped if an earlier attempt with the same run time and row cap finished it and no other
-    run has touched its tables since. Turn ``resume`` off to redo everything, say on corrected input.
+    With ``resume``, a job is skipped if an earlier attempt with the same run time and row cap finished it, its
+    input files are the same, and nothing has written its tables since. A ``row_cap`` makes a trial run on whole
+    orders with their related rows; it is refused where it would replace full tables.
 
     Raises:
         RunFailed: a job is ``failed``. The other cleaners still finish; the transformations are ``blocked``.
     """
-    raw = raw.capped(row_cap)
-    journal = Journal(warehouse.spark, f"{warehouse.root}/_journal")
+    spark = warehouse.spark
+    # Should the session lack a folder for intermediate results, this says so before any work is done.
+    shared_folder(spark, warehouse.root)
+    if row_cap is not None:
+        raw, warehouse = capped(raw, row_cap), replace(warehouse, is_sample=True)
+        for table in TABLES:
+            warehouse.check_writable(table)
+    journal = Journal(spark, f"{warehouse.root}/_journal")
     attempt = _Attempt(warehouse, journal, {"run_time": as_utc(run_time).isoformat(), "row_cap": row_cap}, resume)
-    if not all(attempt.may_skip(job.name) for job in CLEANING_JOBS):
-        # Whatever was derived from the clean tables is about to go stale, even if this process dies.
+
+    def clean(job: CleaningJob) -> str:
+        signatures = [place and files.signature(spark, place) for place in map(raw.location, job.sources)]
+        return attempt.execute(job.name, signatures, partial(job.run, raw, warehouse))
+
+    cleaned = concurrently(spark, *[partial(clean, job) for job in CLEANING_JOBS])
+    statuses = dict(zip(JOB_TABLES, [*cleaned, "blocked"], strict=True))
+    if attempt.errors:
         attempt.record(TRANSFORMATIONS, "blocked")
-    cleaning = [partial(attempt.execute, job.name, partial(job.run, raw, warehouse)) for job in CLEANING_JOBS]
-    statuses = dict(zip(JOB_TABLES, [*concurrently(warehouse.spark, *cleaning), "blocked"], strict=True))
-    if not attempt.errors:
+    else:
+        versions = list(map(warehouse.version, transformations.INPUTS))
         transform = partial(transformations.run_transformations, warehouse, run_time)
-        statuses[TRANSFORMATIONS] = attempt.execute(TRANSFORMATIONS, transform)
+        statuses[TRANSFORMATIONS] = attempt.execute(TRANSFORMATIONS, versions, transform)
     if attempt.errors:
         raise RunFailed(statuses) from attempt.errors[0]
     return statuses
@@ -98,20 +116,17 @@ class _Attempt:
     resume: bool
     errors: list[Exception] = field(default_factory=list)
 
-    def may_skip(self, job: str) -> bool:
-        """Whether the last thing that happened to a job is that this run finished it."""
-        return self.resume and self.journal.latest(job) == {**self.run, "status": "done"}
-
-    def record(self, job: str, status: str, **details: str) -> None:
+    def record(self, job: str, status: str, **details: object) -> None:
         """Note a job's status in the journal."""
         self.journal.record(job, **self.run, status=status, **details)
 
-    def execute(self, job: str, work: Callable[[], object]) -> str:
-        """Do a job's work unless it may be skipped, and return its status."""
-        if self.may_skip(job):
+    def execute(self, job: str, inputs: list, work: Callable[[], object]) -> str:
+        """Do a job's work unless it may be skipped, and return its status. Unknown ``inputs`` are never trusted."""
+        finished = {**self.run, "status": "done", "inputs": inputs}
+        latest = self.journal.latest(job) if self.resume and all(inputs) else {}
+        if latest and latest == {**finished, "outputs": self._outputs(job)}:
             self.warehouse.attach(JOB_TABLES[job])
             return "skipped"
-        # If the process dies from here on, this entry keeps an older success from being trusted.
         self.record(job, "started")
         try:
             work()
@@ -120,5 +135,8 @@ class _Attempt:
             self.errors.append(error)
             self.record(job, "failed", error=str(error))
             return "failed"
-        self.record(job, "done")
+        self.record(job, "done", inputs=inputs, outputs=self._outputs(job))
         return "done"
+
+    def _outputs(self, job: str) -> list[dict]:
+        return list(map(self.warehouse.version, JOB_TABLES[job]))

@@ -1,6 +1,6 @@
 """Whole jobs, ready to run on a folder of raw Parquet tables. Output goes to a new scratch warehouse."""
 
-from datetime import datetime
+from datetime import datetime, timedelta
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -8,10 +8,18 @@ from pyspark.sql import DataFrame, SparkSession
 from tallymart.cleaning.jobs import CLEANING_JOBS
 from tallymart.config import EXPORT_TIME
 from tallymart.operators.concurrent import concurrently
+from tallymart.operators.lineage import scratch_folder
+from tallymart.plans.catch_up import catch_up_and_compare
+from tallymart.plans.daily_run import run_jobs
+from tallymart.plans.erasure import erase_dormant
 from tallymart.plans.transformations import INPUTS, OUTPUTS, run_transformations
+from tallymart.sources import schemas
 from tallymart.sources.raw import RawExport
 from tallymart.sources.warehouse import Warehouse
 
+_A_WEEK_LATER = EXPORT_TIME + timedelta(days=7)
+_A_YEAR_EARLIER = EXPORT_TIME.replace(year=EXPORT_TIME.year - 1)
+
 
 def business_transformations(spark: SparkSession, data_dir: str, run_time: datetime = EXPORT_TIME) -> DataFrame:
     """Store the five clean tables, derive the 13 findings, marts and reports, and return their sizes."""
@@ -20,3 +28,17 @@ def business_transformations(spark: SparkSession, data_dir: str, run_time: datet
     concurrently(spark, *[partial(job.run, raw, warehouse) for job in CLEANING_JOBS if job.table in INPUTS])
     run_transformations(warehouse, run_time)
     return warehouse.row_counts(OUTPUTS)
+
+
+def catch_up_run(spark: SparkSession, data_dir: str, run_time: datetime = _A_WEEK_LATER) -> DataFrame:
+    """After a daily run on the full export, take in all drops at once; returns each table's rows and new rows."""
+    raw, warehouse = RawExport.from_parquet(spark, data_dir), Warehouse.scratch(spark)
+    run_jobs(raw, warehouse, EXPORT_TIME)
+    return catch_up_and_compare(raw, warehouse, run_time)
+
+
+def dormant_customer_erasure(spark: SparkSession, data_dir: str, cutoff: datetime = _A_YEAR_EARLIER) -> DataFrame:
+    """After a daily run, erase the people who have bought nothing since ``cutoff``; reports on the four tables."""
+    raw, warehouse = RawExport.from_parquet(spark, data_dir), Warehouse.scratch(spark)
+    run_jobs(raw, warehouse, EXPORT_TIME)
+    return erase_dormant(warehouse, raw.read(schemas.CUSTOMERS), cutoff, scratch_folder(spark, "held"))

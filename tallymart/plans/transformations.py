@@ -1,20 +1,22 @@
 """The second stage of a run: from five clean tables to seven tables of findings, four marts and two reports."""
 
+from dataclasses import replace
 from datetime import date, datetime
 from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallymart.cleaning.cleaners import PAYMENT_COLUMNS
 from tallymart.functions.times import as_utc
 from tallymart.marts.customers import customer_summary
-from tallymart.marts.orders import facts_from_totals, line_item_facts
+from tallymart.marts.orders import facts_from_totals, line_item_facts, order_lines
 from tallymart.marts.products import product_performance
 from tallymart.marts.snapshots import store_snapshot
 from tallymart.operators.concurrent import concurrently
-from tallymart.operators.lineage import materialize
+from tallymart.operators.lineage import materialize, materialize_as_table
 from tallymart.quality import reports
-from tallymart.quality.ledger import has_findings, is_complete, ledger, line_entries, offending_rows, payment_entries
+from tallymart.quality.ledger import has_findings, is_complete, ledger, offending_rows, payment_entries
 from tallymart.quality.orphans import invalid_product_refs
 from tallymart.sources import layout
 from tallymart.sources.warehouse import Warehouse
@@ -43,14 +45,16 @@ def run_transformations(warehouse: Warehouse, run_time: datetime) -> None:
     the stored tables.
 
     The two fact tables keep one snapshot per month and the reports one entry per run time. A repeated
-    run replaces its own and leaves the rest.
+    run replaces its own and leaves the rest. What is made from a sample counts as a sample.
     """
     run_time = as_utc(run_time)
+    warehouse = replace(warehouse, is_sample=any(warehouse.version(table).get("is_sample") for table in INPUTS))
     orders, items, payments = map(warehouse.read, (layout.ORDERS, layout.ORDER_ITEMS, layout.PAYMENTS))
-    book = materialize(ledger(orders, line_entries(items), payment_entries(payments)))
+    lines = materialize(order_lines(items))
+    book = materialize_as_table(ledger(orders, lines.drop("product_id"), payment_entries(payments)))
     facts, _ = concurrently(
         warehouse.spark,
-        partial(_write_marts, warehouse, book, run_time.date()),
+        partial(_write_marts, warehouse, book, lines, run_time.date()),
         partial(_write_findings, warehouse, book),
     )
     _write_reports(warehouse, facts, run_time)
@@ -60,19 +64,20 @@ def _write_findings(warehouse: Warehouse, book: DataFrame) -> None:
     items, products, payments = map(warehouse.read, (layout.ORDER_ITEMS, layout.PRODUCTS, layout.PAYMENTS))
     # Few orders have findings, so one pass over the ledger leaves each check little to read.
     flagged = materialize(book.where(has_findings()))
-    found = {**offending_rows(flagged, items, payments), "invalid_product_refs": invalid_product_refs(items, products)}
+    found = offending_rows(flagged, items, payments.select(*PAYMENT_COLUMNS))
+    found["invalid_product_refs"] = invalid_product_refs(items, products)
     writes = [partial(warehouse.replace, table, found[check]) for check, table in FINDINGS.items()]
     concurrently(warehouse.spark, *writes)
 
 
-def _write_marts(warehouse: Warehouse, book: DataFrame, run_date: date) -> DataFrame:
+def _write_marts(warehouse: Warehouse, book: DataFrame, lines: DataFrame, run_date: date) -> DataFrame:
     """Write the four marts and return this run's snapshot of the order mart."""
-    customers, items, products = map(warehouse.read, (layout.CUSTOMERS, layout.ORDER_ITEMS, layout.PRODUCTS))
+    customers, products = map(warehouse.read, (layout.CUSTOMERS, layout.PRODUCTS))
     facts = store_snapshot(warehouse, facts_from_totals(book.where(is_complete()), customers, run_date), run_date)
 
     def write_lines_and_products() -> None:
-        lines = line_item_facts(facts, items, products)
-        stored = warehouse.replace_partition(layout.LINE_ITEM_FACTS, lines, run_date.year, run_date.month)
+        line_facts = line_item_facts(facts, lines, products)
+        stored = warehouse.replace_partition(layout.LINE_ITEM_FACTS, line_facts, run_date.year, run_date.month)
         warehouse.replace(layout.PRODUCT_PERFORMANCE, product_performance(stored))
 
     def write_customers() -> None:

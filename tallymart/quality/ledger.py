@@ -30,12 +30,6 @@ def item_entries(items: DataFrame, *carried: str) -> DataFrame:
     return items.select("order_id", F.lit(1).alias("item_rows"), cents("total_price").alias("owed_cents"), *carried)
 
 
-def line_entries(items: DataFrame) -> DataFrame:
-    """Like :func:`item_entries`, and at the cost of one more shuffle the order's ``distinct_products`` too."""
-    lines = sum_by(item_entries(items, "product_id"), "order_id", "product_id")
-    return lines.withColumn("distinct_products", F.isnotnull("product_id").cast("int")).drop("product_id")
-
-
 def payment_entries(payments: DataFrame, *carried: str) -> DataFrame:
     """What each payment adds to its order's tallies."""
     return payments.select(

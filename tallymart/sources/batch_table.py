@@ -7,6 +7,8 @@ restarted finds out from the labels which batches it has already applied.
 
 A ``snapshot`` batch holds the whole table and a ``changes`` batch what happened next. Committed folders
 are never rewritten or removed; those before the latest snapshot can be left to a retention rule.
+
+A table with a ``name`` is also a view in the catalog, which every commit points at the batches that count.
 """
 
 from __future__ import annotations
@@ -17,19 +19,18 @@ from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tallymart.operators.frames import union_all
-from tallymart.sources import files
+from tallymart.sources import catalog, files
 
 # The optional boolean column by which a batch of changes deletes a key.
 CLEARED = "cleared"
 
 _SNAPSHOT, _CHANGES = "snapshot", "changes"
 _DEFINITION_FILE = "_table.json"
-_WRITE_OPTIONS = {"compression": "snappy", "mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
+_OPTIONS = {"compression": "snappy", "mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
 
 
 class _Batch(NamedTuple):
@@ -52,6 +53,7 @@ class BatchTable:
             a key, batches only add rows.
         compact_after: a keyed table writes a new snapshot after this many batches of changes, which
             bounds the work left to readers.
+        name: ``<database>.<view>`` under which readers find the current rows.
     """
 
     spark: SparkSession
@@ -59,11 +61,12 @@ class BatchTable:
     schema: StructType
     key: Sequence[str] = ()
     compact_after: int = 30
+    name: str | None = None
 
     @classmethod
-    def open(cls, path: str, initial: DataFrame, key: Sequence[str] = ()) -> BatchTable:
+    def open(cls, path: str, initial: DataFrame, key: Sequence[str] = (), name: str | None = None) -> BatchTable:
         """The table at ``path``, filled with the ``initial`` rows if it has no batch yet."""
-        table = cls(initial.sparkSession, path, initial.schema, key)
+        table = cls(initial.sparkSession, path, initial.schema, key, name=name).registered()
         if not table._committed():
             table.replace("initial", initial)
         return table
@@ -74,6 +77,11 @@ class BatchTable:
         definition = json.loads(files.read_text(spark, f"{path}/{_DEFINITION_FILE}"))
         return cls(spark, path, StructType.fromJson(definition["schema"]), definition["key"])
 
+    def registered(self) -> BatchTable:
+        """Bring the catalog up to date, also for an empty table or after a crash, and return the table."""
+        self._register()
+        return self
+
     def labels(self) -> set[str]:
         """The labels of all committed batches."""
         return {batch.label for batch in self._committed()}
@@ -96,13 +104,7 @@ class BatchTable:
         """The table as it is now. Read ``without`` the labels of its last batches, it is as it was before them."""
         left_out = set(map(str, without))
         snapshot, changes = _since_snapshot(batch for batch in self._committed() if batch.label not in left_out)
-        if not (self.key and changes):
-            return self._scan([*snapshot, *changes]).drop(CLEARED, "batch")
-        age = F.rank().over(Window.partitionBy(*self.key).orderBy(F.desc("batch")))
-        parts = [self._scan(changes).withColumn("age", age).where(f"age = 1 AND {CLEARED} IS NULL")]
-        if snapshot:
-            parts.append(self._scan(snapshot).join(self._scan(changes), list(self.key), "left_anti"))
-        return union_all(parts).select(*self.schema.names)
+        return self.spark.sql(self._rows_sql("{stored}", snapshot, changes), stored=self._scan([*snapshot, *changes]))
 
     def read_initial(self) -> DataFrame:
         """The rows that the table was opened with."""
@@ -118,9 +120,41 @@ class BatchTable:
         markers = files.matching(self.spark, f"{self.path}/batch=*/_SUCCESS")
         return [_Batch(*marker.split("/")[-2].removeprefix("batch=").split("_", 2)) for marker in markers]
 
+    def _rows_sql(self, stored: str, snapshot: Sequence[_Batch], changes: Sequence[_Batch]) -> str:
+        """SQL for the rows that these batches of the relation ``stored`` add up to."""
+        columns, key = ", ".join(self.schema.names), ", ".join(self.key)
+
+        def rows_in(batches: Sequence[_Batch]) -> str:
+            listed = ", ".join(catalog.quoted("_".join(batch)) for batch in batches) or "NULL"
+            return f"(SELECT * FROM {stored} WHERE batch IN ({listed}))"
+
+        if not (self.key and changes):
+            return f"SELECT {columns} FROM {rows_in([*snapshot, *changes])}"
+        aged = f"SELECT *, rank() OVER (PARTITION BY {key} ORDER BY batch DESC) AS age FROM {rows_in(changes)}"
+        return f"""
+            SELECT {columns} FROM ({aged}) WHERE age = 1 AND {CLEARED} IS NULL
+            UNION ALL SELECT {columns} FROM {rows_in(snapshot)} old ANTI JOIN {rows_in(changes)} new USING ({key})"""
+
+    def _register(self, new_partitions: list[list[str]] | None = None) -> None:
+        if not self.name:
+            return
+        stored, path = catalog.backing_name(self.name), files.qualified(self.spark, self.path)
+        if not new_partitions:
+            catalog.check_claim(self.spark, stored, path)
+            self._define()
+        catalog.register(self.spark, stored, path, self._stored_schema(), "parquet", _OPTIONS, ["batch"], new_partitions)
+        catalog.register_view(self.spark, self.name, self._rows_sql(stored, *_since_snapshot(self._committed())))
+
+    def _define(self) -> None:
+        if not self._committed():
+            definition = json.dumps({"schema": self.schema.jsonValue(), "key": list(self.key)})
+            files.write_text(self.spark, f"{self.path}/{_DEFINITION_FILE}", definition, overwrite=True)
+
+    def _stored_schema(self) -> StructType:
+        return StructType(list(self.schema)).add(CLEARED, "boolean").add("batch", "string")
+
     def _scan(self, batches: Sequence[_Batch]) -> DataFrame:
-        stored = StructType(list(self.schema)).add(CLEARED, "boolean").add("batch", "string")
-        reader = self.spark.read.schema(stored)
+        reader = self.spark.read.schema(self._stored_schema())
         if batches:
             reader = reader.option("basePath", self.path)
         return reader.parquet(*[f"{self.path}/{batch.folder}" for batch in batches])
@@ -128,14 +162,14 @@ class BatchTable:
     def _write(self, kind: str, label: object, rows: DataFrame) -> None:
         number = max((int(batch.number) + 1 for batch in self._committed()), default=0)
         if number == 0:
-            definition = json.dumps({"schema": self.schema.jsonValue(), "key": list(self.key)})
-            files.write_text(self.spark, f"{self.path}/{_DEFINITION_FILE}", definition, overwrite=True)
+            self._define()
         batch = _Batch(f"{number:010d}", kind, str(label))
         folder = f"{self.path}/{batch.folder}"
         if files.exists(self.spark, folder):
             # The remains of an attempt that did not commit.
             files.move(self.spark, folder, f"{self.path}/_abandoned/{uuid.uuid4().hex}")
-        rows.write.options(**_WRITE_OPTIONS).parquet(folder)
+        rows.write.options(**_OPTIONS).parquet(folder)
+        self._register([["_".join(batch)]])
 
 
 def _since_snapshot(batches: Iterable[_Batch]) -> tuple[list[_Batch], list[_Batch]]:

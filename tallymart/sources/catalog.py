@@ -1,5 +1,6 @@
 """Catalog entries for files that are written by path. The tables are external, so nothing here touches data."""
 
+import json
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import SparkSession
@@ -8,18 +9,24 @@ from pyspark.sql.types import StructType
 from tallymart.sources import files
 
 
+def describe(spark: SparkSession, name: str) -> dict:
+    """What the catalog knows of a table or view, such as its ``type``, ``provider`` and ``location``; else nothing."""
+    if not spark.catalog.tableExists(name):
+        return {}
+    return json.loads(spark.sql(f"DESCRIBE TABLE EXTENDED {name} AS JSON").collect()[0][0])
+
+
 def check_claim(spark: SparkSession, name: str, path: str) -> None:
     """Raise ``ValueError`` unless the name is free or belongs to an external table at ``path``.
 
     This keeps a trial run under another root from taking over the names of the real tables.
     """
-    if not spark.catalog.tableExists(name):
+    if not (details := describe(spark, name)):
         return
-    details = {row.col_name: row.data_type for row in spark.sql(f"DESCRIBE TABLE EXTENDED {name}").collect()}
-    if details.get("Type") != "EXTERNAL":
+    if details.get("type") != "EXTERNAL":
         raise ValueError(f"{name} exists and is not an external table")
-    if files.qualified(spark, details["Location"]) != files.qualified(spark, path):
-        raise ValueError(f"{name} is registered at {details['Location']}, not at {path}")
+    if files.qualified(spark, details["location"]) != files.qualified(spark, path):
+        raise ValueError(f"{name} is registered at {details['location']}, not at {path}")
 
 
 def register(
@@ -30,33 +37,53 @@ def register(
     source: str,
     options: Mapping[str, str],
     partition_by: Sequence[str] = (),
+    new_partitions: Sequence[Sequence[object]] | None = None,
 ) -> None:
     """Make ``<database>.<table>`` describe the files at ``path``, after :func:`check_claim` has passed.
 
     New columns are added to an existing entry, which keeps its grants and comments. An entry with a
-    column that is gone or has changed its type is made anew.
+    column that is gone or has changed its type is made anew. A caller who knows the values of the
+    ``new_partitions`` saves an existing entry the listing of all its folders.
     """
     database, schema = name.rsplit(".", 1)[0], schema.toNullable()
     known = spark.table(name).schema if spark.catalog.tableExists(name) else None
-    if known is None or not _typed_columns(known) <= _typed_columns(schema):
-        spark.sql(f"CREATE DATABASE IF NOT EXISTS {database} LOCATION {_quoted(path.rsplit('/', 1)[0])}")
+    is_new = known is None or not _typed_columns(known) <= _typed_columns(schema)
+    if is_new:
+        spark.sql(f"CREATE DATABASE IF NOT EXISTS {database} LOCATION {quoted(path.rsplit('/', 1)[0])}")
         spark.sql(f"DROP TABLE IF EXISTS {name}")
-        settings = ", ".join(f"{option} {_quoted(value)}" for option, value in options.items())
+        settings = ", ".join(f"{option} {quoted(value)}" for option, value in options.items())
         partitions = f"PARTITIONED BY ({', '.join(partition_by)})" if partition_by else ""
         spark.sql(
             f"CREATE TABLE {name} ({schema.toDDL()}) USING {source} "
-            f"OPTIONS ({settings}) {partitions} LOCATION {_quoted(path)}"
+            f"OPTIONS ({settings}) {partitions} LOCATION {quoted(path)}"
         )
     elif added := [field for field in schema if field.name not in known.names]:
         spark.sql(f"ALTER TABLE {name} ADD COLUMNS ({StructType(added).toDDL()})")
-    if partition_by:
+    if partition_by and (is_new or new_partitions is None):
         spark.sql(f"REPAIR TABLE {name} SYNC PARTITIONS")
+    elif new_partitions:
+        specs = [", ".join(f"{c} = {quoted(str(v))}" for c, v in zip(partition_by, new)) for new in new_partitions]
+        spark.sql(f"ALTER TABLE {name} ADD IF NOT EXISTS {' '.join(f'PARTITION ({spec})' for spec in specs)}")
     spark.catalog.refreshTable(name)
 
 
+def backing_name(view: str) -> str:
+    """The name of the table behind one of the library's views. It lies in a database of its own, out of the way."""
+    database, name = view.rsplit(".", 1)
+    return f"{database}_files.{name}"
+
+
+def register_view(spark: SparkSession, name: str, query: str) -> None:
+    """Make a name stand for a query on its :func:`backing_name` table. Spark refuses to replace a table by it."""
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {name.rsplit('.', 1)[0]}")
+    statement = "ALTER VIEW" if spark.catalog.tableExists(name) else "CREATE VIEW"
+    spark.sql(f"{statement} {name} AS {query}")
+
+
 def _typed_columns(schema: StructType) -> set[tuple[str, str]]:
     return {(field.name, field.dataType.simpleString()) for field in schema}
 
 
-def _quoted(text: str) -> str:
+def quoted(text: str) -> str:
+    """Text as a SQL literal."""
     return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"

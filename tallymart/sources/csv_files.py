@@ -1,8 +1,18 @@
-"""Folders of CSV files, read and written so that every value survives."""
+"""Folders of CSV files, read and written so that every value survives and no damage goes unnoticed.
 
-from pyspark.sql import DataFrame, SparkSession
+Spark's CSV reader either splits files or allows line breaks in values, and in the second case one stray quote
+swallows the rest of a file. So files are cut into records here, and one strict parser reads them, whatever their size.
+"""
+
+import uuid
+from collections.abc import Mapping
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallymart.functions.parsing import csv_fields
+from tallymart.operators.joins import with_match, without_match
+from tallymart.operators.lineage import materialize_as_table
 from tallymart.operators.sliced_window import SlicedWindow
 
 # RFC 4180 with a header line. Nothing is trimmed, a bare empty field is null and "" is empty text.
@@ -16,32 +26,76 @@ CSV_DIALECT = {
 }
 # Spark reads "" as null too, unless it is given another spelling of null that the data never uses.
 CSV_READ_OPTIONS = {**CSV_DIALECT, "nullValue": "\uffffnull\uffff"}
+# With non-characters for its marks, the CSV reader yields whole lines. Unlike the text reader, it can skip headers.
+_WHOLE_LINES = {**CSV_READ_OPTIONS, "sep": "\ufffe" * 2, "quote": "\uffff", "escape": "\uffff"}
 
-# A file up to this size is little enough for one task.
-_LARGE_FILE_BYTES = 256 * 1024**2
+# A record with more lines than this is taken for the work of a stray quote.
+MAX_RECORD_LINES = 10_000
 
 
 def read_csv(
-    spark: SparkSession, folder: str, schema: str, multi_line: bool = True, large_file_bytes: int = _LARGE_FILE_BYTES
+    spark: SparkSession,
+    folder: str,
+    types: Mapping[str, str],
+    multi_line: bool = True,
+    quarantine: str | None = None,
+    header: bool = True,
 ) -> DataFrame:
-    """A folder's rows, taken by position. A number that cannot be read becomes null.
+    """A folder's rows, taken by position or from partition folders. A number that cannot be read becomes null.
 
-    Spark can either split a file over tasks or allow line breaks in quoted values. So large files are first
-    searched for such values, and split unless they have one. Turn ``multi_line`` off to save that pass.
+    A record that is badly quoted or has another number of fields is damaged, and fails the job. With
+    ``multi_line`` off, damaged lines can go to a new folder under ``quarantine`` instead.
     """
+    if quarantine and multi_line:
+        raise ValueError("a quarantine needs multi_line off, since a stray quote hides where the next records end")
+    records = read_records(spark, folder, multi_line, header)
+    in_files = [name for name in types if name not in records.columns]
+    is_whole = F.array_size("fields").eqNullSafe(len(in_files))
+    parsed = with_fields(records)
+    if quarantine:
+        parsed.where(~is_whole).select("file_path", "record").write.parquet(f"{quarantine}/read={uuid.uuid4().hex}")
+        parsed = parsed.where(is_whole)
+    else:
+        failure = F.raise_error(F.format_string("damaged CSV record in %s: %.200s", "file_path", "record"))
+        # Inside a generator, the check runs on every record, whatever a query goes on to filter or prune.
+        parsed = parsed.withColumn("fields", F.explode(F.array(F.when(is_whole, F.col("fields")).otherwise(failure))))
+    texts = {name: F.col("fields")[position] for position, name in enumerate(in_files)}
+    return parsed.select(
+        *[typed(texts.get(name, F.col(name).cast("string")), kind).alias(name) for name, kind in types.items()]
+    )
+
 
-    def read(whole_files: bool) -> DataFrame:
-        return spark.read.schema(schema).options(**CSV_READ_OPTIONS, multiLine=whole_files).csv(folder)
+def read_records(spark: SparkSession, folder: str, multi_line: bool = True, header: bool = True) -> DataFrame:
+    """Each ``record`` of a folder's files as text, with its ``file_path`` and any partition columns.
 
+    Files of any size are split over tasks. ``multi_line`` allows line breaks in quoted values, at the cost of one
+    quick pass that looks for lines which leave a quote open.
+    """
+    reader = spark.read.schema("record string").options(**_WHOLE_LINES).option("header", header)
+    lines = reader.csv(folder).select("_metadata.file_path", "*")
     if not multi_line:
-        return read(whole_files=False)
-    # Filters on file metadata apply to the listing, so files that fail them are never opened.
-    path = F.col("_metadata.file_path")
-    is_large = F.col("_metadata.file_size") > large_file_bytes
-    leaves_quote_open = F.regexp_count("value", F.lit('"')) % 2 == 1
-    unsplittable = spark.read.text(folder).where(is_large & leaves_quote_open).select(path).distinct().collect()
-    is_split = is_large & ~path.isin([row.file_path for row in unsplittable])
-    return read(whole_files=False).where(is_split).union(read(whole_files=True).where(~is_split))
+        return lines
+    spanning = spark.read.text(folder).where(_leaves_quote_open()).select("_metadata.file_path")
+    if not spanning.count():
+        return lines
+    spanning = materialize_as_table(spanning.distinct())
+    return without_match(lines, spanning, "file_path").unionByName(_joined_lines(spanning, folder, header))
+
+
+def with_fields(records: DataFrame) -> DataFrame:
+    """Add the ``fields`` of each ``record``; null if it is badly quoted."""
+    unquoted = F.transform(F.split("record", ","), lambda field: F.when(field != "", field))
+    quoted = F.expr(csv_fields("record", keep_empty_text=True))
+    # Exploding a one-element array stops the optimiser from copying the split into every later filter.
+    fields = F.explode(F.array(F.when(F.col("record").contains('"'), quoted).otherwise(unquoted)))
+    return records.withColumn("fields", fields)
+
+
+def typed(text: Column, data_type: str) -> Column:
+    """A field's value, or null if it is not of the type. A time without a zone is in UTC."""
+    if data_type == "timestamp":
+        return F.from_csv(text, "value timestamp", {"timeZone": "UTC"})["value"]
+    return text.try_cast(data_type)
 
 
 def write_csv(rows: DataFrame, folder: str) -> None:
@@ -63,3 +117,28 @@ def read_dropped_lines(spark: SparkSession, folder: str) -> DataFrame:
     in_file = SlicedWindow(["file_path"], ["file_block_start", "place_in_block"])
     numbered = in_file.with_sums(in_file.slice(placed), lines=F.lit(1))
     return numbered.selectExpr("file_name", "running_lines AS line_no", "drop_date", "line_text")
+
+
+def _leaves_quote_open() -> Column:
+    return F.col("value").contains('"') & (F.regexp_count("value", F.lit('"')) % 2 == 1)
+
+
+def _joined_lines(paths: DataFrame, folder: str, header: bool) -> DataFrame:
+    """The records of some files. A line starts one if an even number of quotes precedes it in its file."""
+    text = paths.sparkSession.read.text(folder, lineSep="\n")
+    place = F.struct("_metadata.file_block_start", F.monotonically_increasing_id())
+    lines = with_match(text.select("_metadata.file_path", place.alias("place"), "*"), paths, "file_path")
+    in_file = SlicedWindow(["file_path"], ["place"])
+    flips = _leaves_quote_open().cast("int")
+    lines = in_file.with_sums(in_file.slice(lines), flips=flips)
+    lines = in_file.with_sums(lines, starts=((F.col("running_flips") - flips) % 2 == 0).cast("int"))
+    record = ["file_path", "running_starts", *text.columns[1:]]
+    by_record = materialize_as_table(lines.select(*record, "place", "value")).groupBy(*record)
+    if runaway := by_record.count().where(F.col("count") > MAX_RECORD_LINES).first():
+        raise ValueError(f"damaged CSV record in {runaway.file_path}: a quote stays open for {runaway['count']} lines")
+
+    joined = F.array_join(F.sort_array(F.collect_list(F.struct("place", "value")))["value"], "\n")
+    records = by_record.agg(F.regexp_replace(joined, r"\r\z", "").alias("record"))
+    is_header = (F.col("running_starts") == 1) & ~F.col("record").contains("\n") & header
+    # Like Spark's reader, this passes over blank lines.
+    return records.where(~is_header & F.col("record").rlike(r"[^\x00-\x20]")).drop("running_starts")

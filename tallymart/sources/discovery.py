@@ -4,18 +4,24 @@ Spark's own inference has to be told about headers, and gives up on a column at
 every line votes on the number of columns and on their types, so a few damaged ones are outvoted.
 """
 
+import json
 import re
 from collections import Counter
-from dataclasses import astuple, dataclass
+from collections.abc import Mapping
+from contextlib import suppress
+from dataclasses import astuple, dataclass, replace
+from functools import partial
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tallymart.functions.parsing import csv_fields, integer, plain_decimal, utc_time
+from tallymart.operators.concurrent import concurrently
 from tallymart.operators.frames import literal_rows
-from tallymart.sources import catalog, files
-from tallymart.sources.csv_files import CSV_READ_OPTIONS
+from tallymart.sources import catalog, files, schemas
+from tallymart.sources.csv_files import CSV_READ_OPTIONS, read_records
 
 # The kinds of value that each type can hold, narrowest type first.
 _HOLDS = {
@@ -25,7 +31,11 @@ _HOLDS = {
     "date": {"date"},
     "timestamp": {"date", "timestamp"},
 }
-_NAME = r"[A-Za-z_][A-Za-z0-9_ ]*"
+_NAME = r"(?!(?i:true|false)$)[A-Za-z_][A-Za-z0-9_ ]*"
+_NOT_BLANK = r"[^\x00-\x20]"
+_KNOWN_HEADERS = [list(table.types) for table in (*schemas.FULL_EXPORT, schemas.ORDER_UPDATES)]
+# Where the table behind a view notes the header that the view leaves out.
+_HEADER_OPTION = "headerFields"
 _REPORT = (
     "table_name string, has_header boolean, row_count bigint, malformed_rows bigint, "
     "position int, column_name string, data_type string, null_count bigint, misfit_count bigint"
@@ -44,75 +54,140 @@ class InferredColumn:
 
 @dataclass(frozen=True)
 class InferredTable:
-    """``malformed_rows`` are badly quoted or have another number of fields. ``row_count`` leaves them out."""
+    """``malformed_rows`` are badly quoted or have another number of fields. ``row_count`` leaves them out.
 
-    has_header: bool
+    A table ``is_regular`` if it has none of those, and its ``header``, if any, begins every file and stands nowhere
+    else. It is ``multi_line`` if quoted values hold line breaks.
+    """
+
+    header: list[str] | None
     row_count: int
     malformed_rows: int
     columns: list[InferredColumn]
+    is_regular: bool
+    multi_line: bool = False
 
 
-def discover_tables(spark: SparkSession, root: str, database: str, agreement: float = 0.9) -> DataFrame:
-    """Register each folder under ``root`` as a table over its files, and report every column found.
+def discover_tables(
+    spark: SparkSession, root: str, database: str, agreement: float = 0.9, headers: Mapping[str, bool] | None = None
+) -> DataFrame:
+    """Register each folder under ``root`` under its name, and report every column found in its files.
 
-    A table that is registered already gets the new schema. No file is changed.
+    ``headers`` says of any folders whether their files have a header, where the evidence would mislead. A name
+    returns exactly the rows that the report counts: a regular folder becomes a CSV table, and any other a view
+    that leaves out headers and malformed lines. Partition folders add their columns. No file is changed.
     """
     root = files.qualified(spark, root)
+    names = [name for name in files.names_in(spark, root) if re.fullmatch(r"[^\W_]\w*", name)]
+    scans = [partial(infer_table, spark, f"{root}/{name}", agreement, (headers or {}).get(name)) for name in names]
     report = []
-    for name in files.names_in(spark, root):
-        table = infer_table(spark, f"{root}/{name}", agreement) if re.fullmatch(r"[^\W_]\w*", name) else None
+    for name, table in zip(names, concurrently(spark, *scans)):
         if table:
             _register(spark, f"{database}.{name}", f"{root}/{name}", table)
-            summary = (name, table.has_header, table.row_count, table.malformed_rows)
+            summary = (name, bool(table.header), table.row_count, table.malformed_rows)
             report += [(*summary, position, *astuple(column)) for position, column in enumerate(table.columns, 1)]
     return literal_rows(spark, report, _REPORT)
 
 
-def infer_table(spark: SparkSession, folder: str, agreement: float = 0.9) -> InferredTable | None:
-    """The layout of a folder's CSV files, in which no record spans lines; None if they hold no record.
+def infer_table(
+    spark: SparkSession, folder: str, agreement: float = 0.9, has_header: bool | None = None
+) -> InferredTable | None:
+    """The layout of a folder's CSV files; None if they hold no record.
 
-    A column gets the narrowest type that holds the ``agreement`` share of its values. The line that most
-    files begin with is a header if its fields look like distinct names. Otherwise the columns are
-    ``col0``, ``col1`` and so on.
+    A column gets the narrowest type that holds the ``agreement`` share of its values. Unless ``has_header`` says
+    so, the line that most files begin with is a header only if its fields look like distinct names and there is
+    evidence: several files agree on it, or it does not fit its columns' types, or it names a raw table's columns.
+    Without a header, the columns are ``col0``, ``col1`` and so on.
+
+    Line breaks are taken to lie inside quoted values only if that leaves no record malformed.
     """
-    lines = spark.read.text(folder, recursiveFileLookup=True).where(F.col("value") != "")
+    lines = _lines(spark, folder).where(F.col("value").rlike(_NOT_BLANK))
+    infer = partial(_infer, opening=_usual_opening(lines), agreement=agreement, has_header=has_header)
+    table = infer(lines.select("value"))
+    if table and table.malformed_rows and not _is_nested(spark, folder):
+        with suppress(ValueError):
+            joined = infer(read_records(spark, folder, header=False).select(F.col("record").alias("value")))
+            if joined and joined.is_regular:
+                return replace(joined, multi_line=True)
+    return table
+
+
+def text_behind_view(spark: SparkSession, name: str) -> DataFrame:
+    """The rows of a view that :func:`discover_tables` registered, with the fields still as text."""
+    backing = catalog.backing_name(name)
+    partitions = spark.table(backing).columns[1:]
+    header = json.loads(catalog.describe(spark, backing)["storage_properties"][_HEADER_OPTION])
+    columns = dict.fromkeys(spark.table(name).drop(*partitions).columns, "string")
+    return spark.sql(_well_formed_rows(backing, columns, header, partitions))
+
+
+class _Opening(NamedTuple):
+    """The fields of the line that most files begin with, how many do, and how many files there are."""
+
+    fields: list[str | None]
+    agreeing_files: int
+    all_files: int
+
+
+def _is_nested(spark: SparkSession, folder: str) -> bool:
+    """Whether there are files in subfolders that are not partitions."""
+    return any("=" not in path.split("/")[-2] for path in files.matching(spark, f"{folder}/[^_.]*/*"))
+
+
+def _lines(spark: SparkSession, folder: str) -> DataFrame:
+    return spark.read.text(folder, recursiveFileLookup=_is_nested(spark, folder))
+
+
+def _usual_opening(lines: DataFrame) -> _Opening:
+    first_blocks = lines.where("_metadata.file_block_start = 0")
+    placed = first_blocks.select("_metadata.file_path", "value", F.monotonically_increasing_id().alias("place"))
+    first_lines = placed.groupBy("file_path").agg(F.min_by("value", "place").alias("value"))
+    usual = first_lines.groupBy("value").count().selectExpr(
+        "min_by(value, struct(-count, value)) AS value", "max(count) AS agreeing", "sum(count) AS files"
+    )
+    fields, agreeing, all_files = usual.selectExpr(csv_fields("value"), "agreeing", "files").first()
+    return _Opening(fields or [], agreeing or 0, all_files or 0)
+
+
+def _infer(texts: DataFrame, opening: _Opening, agreement: float, has_header: bool | None) -> InferredTable | None:
     # Exploding a one-element array stops the optimiser from copying the split into every later filter.
-    records = lines.selectExpr(f"explode(array({csv_fields('value')})) AS fields")
+    records = texts.selectExpr(f"explode(array({csv_fields('value')})) AS fields")
     shapes = records.groupBy(F.array_size("fields").alias("width")).count()
     commonest = F.max_by("width", F.when(F.isnotnull("width"), F.struct("count", "width")))
-    width, line_count = shapes.agg(commonest, F.sum("count")).first()
+    width, record_count = shapes.agg(commonest, F.sum("count")).first()
     if width is None:
         return None
 
-    first = _usual_first_fields(lines)
-    header = first if len(first) == width and _are_names(first) else None
-    votes = _votes(records, width, header)
-    names = [_column_name(name) for name in header] if header else [f"col{position}" for position in range(width)]
+    votes, opening_votes = _votes(records, width, opening.fields)
+    n_openings, well_formed = opening_votes[0].total(), (votes[0] + opening_votes[0]).total()
+    if has_header is None:
+        is_agreed = opening.agreeing_files > max(1, opening.all_files / 2)
+        is_misfit = any(_elect("", own, agreement).data_type != "string" for own in votes)
+        has_header = _are_names(opening.fields) and (is_agreed or is_misfit or opening.fields in _KNOWN_HEADERS)
+    header = opening.fields if has_header and n_openings else None
+    if not header:
+        votes = [own + more for own, more in zip(votes, opening_votes)]
+    names = map(_column_name, header) if header and _are_names(header) else (f"col{n}" for n in range(width))
+    opens_every_file = n_openings == opening.agreeing_files == opening.all_files
     return InferredTable(
-        has_header=bool(header),
-        row_count=votes[0].total() - votes[0]["header"],
-        malformed_rows=line_count - votes[0].total(),
-        columns=[_elect(name, column_votes, agreement) for name, column_votes in zip(names, votes, strict=True)],
+        header=header,
+        row_count=votes[0].total(),
+        malformed_rows=record_count - well_formed,
+        columns=[_elect(name, own, agreement) for name, own in zip(names, votes, strict=True)],
+        is_regular=record_count == well_formed and (opens_every_file or not header),
     )
 
 
-def _usual_first_fields(lines: DataFrame) -> list[str | None]:
-    """The fields of the line that most files begin with; none if it is badly quoted."""
-    first_blocks = lines.where("_metadata.file_block_start = 0")
-    placed = first_blocks.select("_metadata.file_path", "value", F.monotonically_increasing_id().alias("place"))
-    first_lines = placed.groupBy("file_path").agg(F.min_by("value", "place").alias("value"))
-    usual = first_lines.groupBy("value").count().orderBy(F.desc("count"), "value").limit(1)
-    return next((fields for (fields,) in usual.selectExpr(csv_fields("value")).collect() if fields), [])
-
-
-def _votes(records: DataFrame, width: int, header: list[str] | None) -> list[Counter]:
-    """For each position, how many of the records of this width hold each kind of value there."""
-    is_header = F.col("fields") == F.lit(header) if header else F.lit(False)
-    cells = records.where(F.size("fields") == width).select(is_header.alias("is_header"), F.posexplode("fields"))
-    kind = F.when(F.col("is_header"), "header").otherwise(_kind_of("col"))
-    votes = [Counter() for _ in range(width)]
-    for position, name, count in cells.groupBy("pos", kind).count().collect():
-        votes[position][name] = count
+def _votes(records: DataFrame, width: int, opening: list[str | None]) -> list[list[Counter]]:
+    """For each position, how many records of this width hold each kind of value there.
+
+    The records that equal the ``opening`` line are counted apart, in a second list.
+    """
+    is_opening = F.col("fields") == F.lit(opening).cast("array<string>")
+    cells = records.where(F.size("fields") == width).select(is_opening.alias("is_opening"), F.posexplode("fields"))
+    votes = [[Counter() for _ in range(width)] for _ in range(2)]
+    for apart, position, kind, count in cells.groupBy("is_opening", "pos", _kind_of("col")).count().collect():
+        votes[apart][position][kind] = count
     return votes
 
 
@@ -130,7 +205,7 @@ def _kind_of(text: str) -> Column:
 
 
 def _elect(name: str, votes: Counter, agreement: float) -> InferredColumn:
-    values = votes.total() - votes["header"] - votes["null"]
+    values = votes.total() - votes["null"]
     for data_type, kinds in _HOLDS.items():
         held = sum(votes[kind] for kind in kinds)
         if held and held >= agreement * values:
@@ -148,9 +223,36 @@ def _column_name(field: str) -> str:
 
 
 def _register(spark: SparkSession, name: str, folder: str, table: InferredTable) -> None:
-    catalog.check_claim(spark, name, folder)
-    # CSV is read by position and by its header option, so an earlier entry cannot simply be extended.
-    spark.sql(f"DROP TABLE IF EXISTS {name}")
-    schema = StructType.fromDDL(", ".join(f"`{column.name}` {column.data_type}" for column in table.columns))
-    options = {**CSV_READ_OPTIONS, "header": str(table.has_header).lower(), "recursiveFileLookup": "true"}
-    catalog.register(spark, name, folder, schema, "csv", options)
+    backing, was_view = catalog.backing_name(name), catalog.describe(spark, name).get("type") == "VIEW"
+    catalog.check_claim(spark, backing if was_view and spark.catalog.tableExists(backing) else name, folder)
+    catalog.check_claim(spark, backing, folder)
+    # CSV is read by position and by its options, so an earlier entry cannot simply be extended.
+    spark.sql(f"DROP {'VIEW' if was_view else 'TABLE'} IF EXISTS {name}")
+    spark.sql(f"DROP TABLE IF EXISTS {backing}")
+
+    lines = _lines(spark, folder).schema
+    partitions, types = lines.names[1:], {column.name: column.data_type for column in table.columns}
+    options = {"recursiveFileLookup": json.dumps(_is_nested(spark, folder))}
+    if table.is_regular and not types.keys() & set(partitions):
+        schema = StructType.fromDDL(", ".join(f"`{column}` {kind}" for column, kind in types.items()))
+        options |= CSV_READ_OPTIONS | {"header": json.dumps(bool(table.header))}
+        options["multiLine"] = json.dumps(table.multi_line)
+        catalog.register(spark, name, folder, StructType([*schema, *lines[1:]]), "csv", options, partitions)
+    else:
+        options[_HEADER_OPTION] = json.dumps(table.header)
+        catalog.register(spark, backing, folder, lines, "text", options, partitions)
+        renamed = {f"{column}_in_file" if column in partitions else column: kind for column, kind in types.items()}
+        catalog.register_view(spark, name, _well_formed_rows(backing, renamed, table.header, partitions))
+
+
+def _well_formed_rows(lines: str, types: Mapping[str, str], header: list[str] | None, partitions: list[str]) -> str:
+    """SQL for the rows in a table of text lines, without headers and malformed lines."""
+    values = []
+    for position, (name, kind) in enumerate(types.items()):
+        in_utc = f"from_csv(fields[{position}], 'value timestamp', map('timeZone', 'UTC')).value"
+        values.append(f"{in_utc if kind == 'timestamp' else f'try_cast(fields[{position}] AS {kind})'} AS `{name}`")
+    spelt = ", ".join("NULL" if field is None else catalog.quoted(field) for field in header or [])
+    return f"""
+        SELECT {', '.join([*values, *partitions])}
+        FROM (SELECT *, explode(array({csv_fields('value', keep_empty_text=True)})) AS fields FROM {lines})
+        WHERE value RLIKE r'{_NOT_BLANK}' AND size(fields) = {len(types)} AND fields <> array({spelt})"""

@@ -1,6 +1,7 @@
 """Listing, moving and small files on any storage that Spark can reach: HDFS, object stores or a local disk."""
 
 from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
 
 
 def qualified(spark: SparkSession, path: str) -> str:
@@ -21,6 +22,15 @@ def size_of(spark: SparkSession, folder: str) -> int:
     return filesystem.getContentSummary(resolved).getLength()
 
 
+def signature(spark: SparkSession, path: str) -> str | None:
+    """Text that changes when a data file under a path is added, removed or written again; None if there is no path."""
+    if not exists(spark, path):
+        return None
+    listing = spark.read.format("binaryFile").load(path, recursiveFileLookup=True)
+    count, digest = listing.agg(F.count("*"), F.bit_xor(F.xxhash64("path", "length", "modificationTime"))).first()
+    return f"{qualified(spark, path)} {count} {digest}"
+
+
 def names_in(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names of a folder's entries; none if the folder does not exist."""
     filesystem, resolved = _resolve(spark, folder)

@@ -47,3 +47,10 @@ PAYMENT_FILE_ROWS = Table(CLEAN, "payment_file_rows")
 MALFORMED_PAYMENT_LINES = Table(INCONSISTENCIES, "malformed_payment_lines")
 DELIVERED_UNPAID_STRICT = Table(INCONSISTENCIES, "delivered_no_payments_strict")
 EXACT_PAYMENT_MISMATCHES = Table(INCONSISTENCIES, "order_items")
+
+# The star schema.
+SALES_FACTS = Table(CLEAN, "fact_sales")
+CUSTOMER_DIMENSION = Table(CLEAN, "dim_customer")
+PRODUCT_DIMENSION = Table(CLEAN, "dim_product")
+SELLER_DIMENSION = Table(CLEAN, "dim_seller")
+DATE_DIMENSION = Table(CLEAN, "dim_date")

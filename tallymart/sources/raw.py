@@ -6,60 +6,101 @@ from collections.abc import Callable
 from dataclasses import dataclass
 from functools import cache
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from tallymart.functions.parsing import utc_text
 from tallymart.operators.frames import apply_mapping
-from tallymart.sources import schemas
-from tallymart.sources.csv_files import read_csv, read_dropped_lines
+from tallymart.sources import catalog, schemas
+from tallymart.sources.csv_files import CSV_READ_OPTIONS, read_csv, read_dropped_lines, typed
+from tallymart.sources.discovery import text_behind_view
 from tallymart.sources.schemas import RawTable
 
 
 @dataclass(frozen=True)
 class RawExport:
-    """``read(table)`` gives a raw table in its fixed schema, wherever the export is stored."""
+    """``read(table)`` gives a raw table in its fixed schema, and ``location(table)`` where its files are, if known."""
 
     read: Callable[[RawTable], DataFrame]
+    location: Callable[[RawTable], str | None] = lambda table: None
 
     @classmethod
     def from_parquet(cls, spark: SparkSession, folder: str) -> RawExport:
         """One ``<table name>.parquet`` file or folder per table."""
-        return cls(lambda table: spark.read.schema(table.schema).parquet(f"{folder}/{table.name}.parquet"))
+
+        def location(table: RawTable) -> str:
+            return f"{folder}/{table.name}.parquet"
+
+        return cls(lambda table: spark.read.schema(table.schema).parquet(location(table)), location)
 
     @classmethod
-    def from_csv(cls, spark: SparkSession, root: str, multi_line: bool = True) -> RawExport:
+    def from_csv(
+        cls, spark: SparkSession, root: str, multi_line: bool = True, quarantine: str | None = None
+    ) -> RawExport:
         """One folder of CSV files per table. The payment files of the daily drops are read line by line.
 
-        Turn ``multi_line`` off if no value holds a line break; large files then need no search for one.
+        A damaged record fails the job. If no value holds a line break, turn ``multi_line`` off: that saves a pass,
+        and allows for a ``quarantine`` folder to which damaged lines go instead.
         """
 
+        def location(table: RawTable) -> str:
+            return f"{root}/{table.folder}"
+
         def read(table: RawTable) -> DataFrame:
-            folder = f"{root}/{table.folder}"
             if table == schemas.PAYMENT_LINES:
-                return read_dropped_lines(spark, folder)
-            return read_csv(spark, folder, table.schema, multi_line)
+                return read_dropped_lines(spark, location(table))
+            own_quarantine = quarantine and f"{quarantine}/{table.folder}"
+            return read_csv(spark, location(table), table.types, multi_line, own_quarantine)
 
-        return cls(cache(read))
+        return cls(cache(read), location)
 
     @classmethod
     def from_catalog(cls, spark: SparkSession, database: str) -> RawExport:
-        """Catalog tables, mapped by position, since inferred names and types cannot be relied on."""
-
-        def read(table: RawTable) -> DataFrame:
-            found = spark.table(f"{database}.{table.folder}")
-            if len(found.columns) != len(table.types):
-                raise ValueError(f"{database}.{table.folder} has {len(found.columns)} columns, not {len(table.types)}")
-            return apply_mapping(found, zip(found.columns, table.types, table.types.values()))
+        """Catalog tables, mapped by position, since inferred names and types cannot be relied on.
 
-        return cls(read)
-
-    def capped(self, row_cap: int | None) -> RawExport:
-        """At most ``row_cap`` arbitrary rows of each table but the translations, for a smoke test.
-
-        Tables are cut independently, which creates orphans; ``cleaning.sampling`` does not.
+        The columns of CSV files are read as text, whatever types the catalog gives them, so that neither these
+        nor the session's time zone alter an id or a time.
         """
 
-        def read(table: RawTable) -> DataFrame:
-            rows = self.read(table)
-            return rows if table == schemas.CATEGORY_TRANSLATION else rows.limit(row_cap)
+        def location(table: RawTable) -> str | None:
+            name = f"{database}.{table.folder}"
+            entries = (catalog.describe(spark, own) for own in (name, catalog.backing_name(name)))
+            return next((entry["location"] for entry in entries if "location" in entry), None)
 
-        return self if row_cap is None else RawExport(read)
+        def read(table: RawTable) -> DataFrame:
+            name = f"{database}.{table.folder}"
+            if table == schemas.PAYMENT_LINES and "line_text" not in spark.table(name).columns:
+                return read_dropped_lines(spark, location(table))
+            found = _untyped(spark, name)
+            if len(found.columns) != len(table.types):
+                raise ValueError(f"{name} has {len(found.columns)} columns, not {len(table.types)}")
+            found = found.toDF(*table.types)
+            found = found.withColumns({own: _in_utc(own, kind, table.types[own]) for own, kind in found.dtypes})
+            return apply_mapping(found, zip(table.types, table.types, table.types.values()))
+
+        return cls(cache(read), location)
+
+
+def _untyped(spark: SparkSession, name: str) -> DataFrame:
+    """A catalog table or view, with text for columns if CSV files lie behind it."""
+    stored, entry = spark.table(name), catalog.describe(spark, name)
+    if entry.get("type") == "VIEW" and spark.catalog.tableExists(catalog.backing_name(name)):
+        return text_behind_view(spark, name)
+    if entry.get("provider", "").lower() != "csv":
+        return stored
+    options, texts = entry.get("storage_properties", {}), dict.fromkeys(stored.columns, "string")
+    if options.get("nullValue") == CSV_READ_OPTIONS["nullValue"]:
+        declared = {"multi_line": options.get("multiLine") == "true", "header": options["header"] == "true"}
+        return read_csv(spark, entry["location"], texts, **declared)
+    # Some other tool registered this one, and its options name its dialect.
+    schema = ", ".join(f"`{column}` string" for column in texts)
+    return spark.read.schema(schema).options(**options).csv(entry["location"])
+
+
+def _in_utc(name: str, found: str, wanted: str) -> Column:
+    """A column that the cast to its ``wanted`` type leaves the same in every time zone."""
+    if (found, wanted) == ("timestamp", "string"):
+        return F.expr(utc_text(name))
+    if wanted == "timestamp" and found != wanted:
+        return typed(F.col(name).cast("string"), wanted)
+    return F.col(name)

@@ -1,17 +1,19 @@
 """Snappy Parquet tables under one root, registered in the session's catalog as they are written.
 
 A table or partition is replaced by writing its successor under ``<root>/_staging`` and renaming that into
-place. Readers see the old rows until then, and a write that fails changes nothing. What was replaced is
-kept under ``<root>/_replaced``, for a rollback or for the storage's retention rule; nothing is deleted.
+place. Readers see the old rows until then, and a write that fails changes nothing. Between the two renames the
+old files wait under ``<root>/_swapping``, from where the next job to touch the table restores them after a crash.
+They are then kept under ``<root>/_replaced``, for a rollback or for the storage's retention rule; nothing is deleted.
 """
 
 from __future__ import annotations
 
+import json
 import uuid
 from collections.abc import Iterable
 from dataclasses import dataclass
 from datetime import datetime, timezone
-from urllib.parse import quote
+from urllib.parse import quote, unquote
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
@@ -28,16 +30,21 @@ from tallymart.sources.layout import CLEAN, INCONSISTENCIES, Table
 _OPTIONS = {"compression": "snappy", "timeZone": "UTC"}
 # Lies with each table's files, since an empty table has no other record of its columns.
 _SCHEMA_FILE = "_schema.ddl"
+_VERSION_FILE = "_version.json"
 
 
 @dataclass
 class Warehouse:
-    """The output of the jobs. ``root`` is a path or URI on storage that all executors reach."""
+    """The output of the jobs. ``root`` is a path or URI on storage that all executors reach.
+
+    A warehouse that ``is_sample`` writes part of the data only, and refuses to change a table that holds all.
+    """
 
     spark: SparkSession
     root: str
     clean_database: str = CLEAN
     inconsistencies_database: str = INCONSISTENCIES
+    is_sample: bool = False
 
     def __post_init__(self) -> None:
         # Left as given, a relative root would mean one folder to the catalog and another to the writer.
@@ -66,13 +73,46 @@ class Warehouse:
         """The table, read by name. Partition columns come last."""
         return self.spark.table(self.name(table))
 
+    def version(self, table: Table) -> dict:
+        """An ``id`` that every write changes, and whether the table ``is_sample``; empty if nothing is recorded."""
+        self.recover(table)
+        path = f"{self.path(table)}/{_VERSION_FILE}"
+        try:
+            return json.loads(files.read_text(self.spark, path)) if files.exists(self.spark, path) else {}
+        except json.JSONDecodeError:
+            return {}
+
+    def check_writable(self, table: Table) -> None:
+        """Raise ``ValueError`` if the table's name belongs to other files, or a sample would replace full data."""
+        self.recover(table)
+        catalog.check_claim(self.spark, self.name(table), self.path(table))
+        if self.is_sample and self._stored_schema(table) and not self.version(table).get("is_sample"):
+            raise ValueError(f"{self.name(table)} holds full data; write the sample under another root")
+
+    def recover(self, table: Table) -> None:
+        """Finish a swap: put the old files back if nothing took their place, and else with the replaced ones."""
+        waiting = self._side_folder("_swapping", table)
+        for name in files.names_in(self.spark, waiting):
+            place = unquote(name)
+            if files.exists(self.spark, f"{self.root}/{place}"):
+                place = f"_replaced/{place}/{datetime.now(timezone.utc):%Y%m%dT%H%M%S.%fZ}"
+            files.move(self.spark, f"{waiting}/{name}", f"{self.root}/{place}")
+
+    def withdraw_old_copies(self, table: Table, folder: str) -> None:
+        """Move the table's replaced and half-written files into ``folder``, leaving only its current ones here."""
+        self.recover(table)
+        for kind in ("_replaced", "_staging"):
+            if files.exists(self.spark, copies := self._side_folder(kind, table)):
+                files.move(self.spark, copies, f"{folder}/{table.layer}/{table.name}/{uuid.uuid4().hex}")
+
     def replace(self, table: Table, rows: DataFrame) -> DataFrame:
         """Make ``rows`` the table's whole content, and return them as stored."""
-        catalog.check_claim(self.spark, self.name(table), self.path(table))
+        self.check_writable(table)
         staged = self._staging_folder(table)
         _writer(table, rows).parquet(staged)
         files.write_text(self.spark, f"{staged}/{_SCHEMA_FILE}", rows.schema.toDDL())
-        self._swap(staged, self.path(table))
+        self._stamp(staged)
+        self._swap(table, staged, self.path(table))
         return self._register(table, rows.schema).select(*rows.columns)
 
     def replace_partition(self, table: Table, rows: DataFrame, *values: int | datetime) -> DataFrame:
@@ -80,16 +120,17 @@ class Warehouse:
 
         Unlike a dynamic overwrite, this also empties the partition when there are no rows.
         """
-        catalog.check_claim(self.spark, self.name(table), self.path(table))
+        self.check_writable(table)
         in_utc = [as_utc(value) if isinstance(value, datetime) else value for value in values]
         partition = dict(zip(table.partition_by, in_utc, strict=True))
         schema = self._widened_schema(table, rows.schema)
         staged = self._staging_folder(table)
         rows.drop(*partition).write.options(**_OPTIONS).parquet(staged)
-        self._swap(staged, f"{self.path(table)}/{_partition_folder(partition)}")
+        self._stamp(self.path(table))
+        self._swap(table, staged, f"{self.path(table)}/{_partition_folder(partition)}")
         self._store_schema(table, schema)
 
-        stored = self._register(table, schema).select(*rows.columns)
+        stored = self._register(table, schema, [list(map(_partition_text, in_utc))]).select(*rows.columns)
         for name, value in partition.items():
             stored = stored.where(F.col(name) == F.lit(value))
         return stored
@@ -100,18 +141,20 @@ class Warehouse:
         Columns that only the rows have are added to the catalog's schema, and read as null from the
         files already stored, which stay untouched. Columns that the rows lack read as null in them.
         """
-        catalog.check_claim(self.spark, self.name(table), self.path(table))
+        self.check_writable(table)
         schema = self._widened_schema(table, rows.schema)
         if unless_stored and self._stored_schema(table):
             rows = without_match(rows, self._register(table, schema), unless_stored)
         # The schema goes first, so that a retry after a crash looks for rows that are stored already.
         self._store_schema(table, schema)
+        self._stamp(self.path(table))
         _writer(table, rows).parquet(self.path(table), "append")
         return self._register(table, schema)
 
     def attach(self, tables: Iterable[Table]) -> None:
         """Register tables that an earlier process stored, for a catalog that did not outlive it."""
         for table in tables:
+            self.recover(table)
             catalog.check_claim(self.spark, self.name(table), self.path(table))
             schema = self._stored_schema(table)
             if not schema:
@@ -130,18 +173,30 @@ class Warehouse:
         )
 
     def _staging_folder(self, table: Table) -> str:
-        return f"{self.root}/_staging/{table.layer}/{table.name}/{uuid.uuid4().hex}"
-
-    def _swap(self, staged: str, target: str) -> None:
-        if files.exists(self.spark, target):
-            version = f"{datetime.now(timezone.utc):%Y%m%dT%H%M%S.%fZ}"
-            files.move(self.spark, target, f"{self.root}/_replaced{target.removeprefix(self.root)}/{version}")
-        files.move(self.spark, staged, target)
-
-    def _register(self, table: Table, schema: StructType) -> DataFrame:
+        return f"{self._side_folder('_staging', table)}/{uuid.uuid4().hex}"
+
+    def _side_folder(self, kind: str, table: Table) -> str:
+        return f"{self.root}/{kind}/{table.layer}/{table.name}"
+
+    def _swap(self, table: Table, staged: str, target: str) -> None:
+        if not files.exists(self.spark, target):
+            files.move(self.spark, staged, target)
+            return
+        place = quote(target.removeprefix(f"{self.root}/"), safe="")
+        files.move(self.spark, target, f"{self._side_folder('_swapping', table)}/{place}")
+        try:
+            files.move(self.spark, staged, target)
+        finally:
+            self.recover(table)
+
+    def _stamp(self, folder: str) -> None:
+        version = json.dumps({"id": uuid.uuid4().hex, "is_sample": self.is_sample})
+        files.write_text(self.spark, f"{folder}/{_VERSION_FILE}", version, overwrite=True)
+
+    def _register(self, table: Table, schema: StructType, new_partitions: list[list[str]] | None = None) -> DataFrame:
         name = self.name(table)
         path = self.path(table)
-        catalog.register(self.spark, name, path, schema, "parquet", _OPTIONS, table.partition_by)
+        catalog.register(self.spark, name, path, schema, "parquet", _OPTIONS, table.partition_by, new_partitions)
         return self.read(table)
 
     def _stored_schema(self, table: Table) -> StructType:
@@ -174,8 +229,8 @@ def _writer(table: Table, rows: DataFrame) -> DataFrameWriter:
 
 def _partition_folder(partition: dict[str, int | datetime]) -> str:
     """The path that Spark gives a partition within its table."""
-    parts = []
-    for name, value in partition.items():
-        text = str(value.replace(tzinfo=None) if isinstance(value, datetime) else value)
-        parts.append(f"{name}={quote(text, safe=' ')}")
-    return "/".join(parts)
+    return "/".join(f"{name}={quote(_partition_text(value), safe=' ')}" for name, value in partition.items())
+
+
+def _partition_text(value: int | datetime) -> str:
+    return str(value.replace(tzinfo=None) if isinstance(value, datetime) else value)

@@ -1,5 +1,6 @@
 """Structured Streaming jobs that apply the batch rules to rows as they arrive.
 
 Each takes streams of raw rows and a folder on shared storage, which holds its checkpoint and its tables.
-Started again on the same folder, it resumes without losing or doubling a row.
+Started again on the same folder, it resumes without losing or doubling a row. Given catalog names, it
+keeps its tables readable under them from the start.
 """

@@ -1,5 +1,6 @@
 """Order items as they arrive: checked against the clean tables, and totalled by shipping week."""
 
+from collections.abc import Mapping
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -10,12 +11,31 @@ from tallymart.functions.money import total
 from tallymart.functions.times import utc_week
 from tallymart.operators.concurrent import concurrently
 from tallymart.operators.joins import flag_unmatched, keys_of
-from tallymart.operators.lineage import materialize
+from tallymart.operators.lineage import materialize_as_table
 from tallymart.sources.batch_table import BatchTable
 from tallymart.streaming.runner import StreamJob, keep_current, start
 
 # The flag that an item gets when its id is not among the known ones.
 _FLAGS = {"order_id": "unknown_order", "product_id": "unknown_product", "seller_id": "unknown_seller"}
+# The ids of a batch are broadcast if they and their rows' overhead take at most this many bytes.
+_BROADCAST_BYTES = 64 << 20
+_ROW_BYTES = 32
+
+
+def flag_references(items: DataFrame, known: Mapping[str, DataFrame]) -> DataFrame:
+    """Add a flag for each of an item's three ids, given the distinct ``known`` values of each.
+
+    A batch is usually tiny beside all known ids. Its own ids then go to where those are stored and pick out the
+    ones it needs, so the others are never shuffled. A batch too large for that is worth a plain join.
+    """
+    sizes = items.agg(*[F.sum(F.octet_length(key) + _ROW_BYTES).alias(key) for key in _FLAGS]).first()
+    flagged = items
+    for key, flag in _FLAGS.items():
+        listed = known[key]
+        if (sizes[key] or 0) <= _BROADCAST_BYTES:
+            listed = listed.join(F.broadcast(keys_of(items, key)), key, "left_semi")
+        flagged = flag_unmatched(flagged, listed, key, flag)
+    return flagged
 
 
 def check_item_references(
@@ -25,6 +45,8 @@ def check_item_references(
     sellers: DataFrame,
     folder: str,
     every: str | None = None,
+    name: str | None = None,
+    accepted_name: str | None = None,
 ) -> StreamJob:
     """Append clean items to ``<folder>/accepted``, or with their flags to ``<folder>/quarantine``.
 
@@ -33,18 +55,13 @@ def check_item_references(
     spark = raw_items.sparkSession
     items = clean_order_items(raw_items)
     listed_in = {"order_id": orders, "product_id": products, "seller_id": sellers}
-    known = {key: materialize(keys_of(table, key)) for key, table in listed_in.items()}
-
-    def with_flags(rows: DataFrame) -> DataFrame:
-        for key, flag in _FLAGS.items():
-            rows = flag_unmatched(rows, known[key], key, flag)
-        return rows
-
-    accepted = BatchTable(spark, f"{folder}/accepted", items.schema)
-    quarantine = BatchTable(spark, f"{folder}/quarantine", with_flags(items).schema)
+    known = {key: materialize_as_table(keys_of(table, key)) for key, table in listed_in.items()}
+    with_flags = items.withColumns(dict.fromkeys(_FLAGS.values(), F.lit(False)))
+    accepted = BatchTable(spark, f"{folder}/accepted", items.schema, name=accepted_name).registered()
+    quarantine = BatchTable(spark, f"{folder}/quarantine", with_flags.schema, name=name).registered()
 
     def route(batch: DataFrame, batch_id: int) -> None:
-        flagged = materialize(with_flags(batch))
+        flagged = materialize_as_table(flag_references(batch, known))
         is_broken = F.greatest(*_FLAGS.values())
         parts = [(accepted, flagged.where(~is_broken).select(*items.columns)), (quarantine, flagged.where(is_broken))]
         concurrently(spark, *[partial(table.apply, batch_id, rows) for table, rows in parts if not table.has(batch_id)])
@@ -52,7 +69,9 @@ def check_item_references(
     return StreamJob(start(spark, items.writeStream.foreachBatch(route), folder, every), quarantine.read)
 
 
-def total_weekly_load(raw_items: DataFrame, folder: str, every: str | None = None) -> StreamJob:
+def total_weekly_load(
+    raw_items: DataFrame, folder: str, every: str | None = None, name: str | None = None
+) -> StreamJob:
     """Keep the units and value due to ship per product and week. A late item counts in its own week."""
     load = (
         clean_order_items(raw_items)
@@ -60,4 +79,4 @@ def total_weekly_load(raw_items: DataFrame, folder: str, every: str | None = Non
         .groupBy(utc_week("shipping_limit_date").alias("week_start"), "product_id")
         .agg(F.count("*").alias("units"), total("total_price").alias("total_value"))
     )
-    return keep_current(load, ["week_start", "product_id"], folder, every)
+    return keep_current(load, ["week_start", "product_id"], folder, every, name)

@@ -1,8 +1,12 @@
-"""The streaming jobs by name, wired to a landing folder and a warehouse."""
+"""The streaming jobs by name, wired to a landing folder, a warehouse and a catalog database."""
 
+import time
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
+from pyspark.sql import DataFrame
+
+from tallymart.operators.frames import row_counts
 from tallymart.sources import layout, schemas
 from tallymart.sources.layout import Table
 from tallymart.sources.schemas import RawTable
@@ -12,38 +16,89 @@ from tallymart.streaming.orders import count_statuses_hourly, track_order_state
 from tallymart.streaming.payments import clean_payment_stream, reconcile_streams
 from tallymart.streaming.runner import StreamJob, arriving
 
+_POLL_SECONDS = 0.2
+
 
 @dataclass(frozen=True)
 class Wiring:
-    """A job's function, the raw tables that it reads as ``streams``, and the clean tables that it ``looks_up``."""
+    """A job's function, the raw tables that it reads as ``streams``, and the clean tables that it ``looks_up``.
+
+    Besides its main table it may keep ``side_tables``. One that needs ``whole_drops`` takes all waiting files at once.
+    """
 
     start: Callable[..., StreamJob]
     streams: Sequence[RawTable]
     looks_up: Sequence[Table] = ()
+    side_tables: Sequence[str] = ()
+    whole_drops: bool = False
 
 
 STREAM_JOBS = {
     "clean_payments": Wiring(clean_payment_stream, [schemas.PAYMENTS]),
     "order_state": Wiring(track_order_state, [schemas.ORDER_UPDATES]),
-    "hourly_status_counts": Wiring(count_statuses_hourly, [schemas.ORDER_UPDATES]),
+    "hourly_status_counts": Wiring(
+        count_statuses_hourly, [schemas.ORDER_UPDATES], side_tables=["late_updates"], whole_drops=True
+    ),
     "payment_reconciliation": Wiring(reconcile_streams, [schemas.ORDER_ITEMS, schemas.PAYMENTS]),
     "weekly_shipping_load": Wiring(total_weekly_load, [schemas.ORDER_ITEMS]),
     "item_reference_checks": Wiring(
-        check_item_references, [schemas.ORDER_ITEMS], [layout.ORDERS, layout.PRODUCTS, layout.SELLERS]
+        check_item_references,
+        [schemas.ORDER_ITEMS],
+        looks_up=[layout.ORDERS, layout.PRODUCTS, layout.SELLERS],
+        side_tables=["accepted_items"],
     ),
 }
 
 
+def table_names(job: str) -> list[str]:
+    """What a job's tables are called in the catalog, the main one first."""
+    return [f"stream_{name}" for name in (job, *STREAM_JOBS[job].side_tables)]
+
+
 def start_stream(
-    name: str, landing: str, warehouse: Warehouse, every: str | None = None, files_per_batch: int | None = None
+    name: str,
+    landing: str,
+    warehouse: Warehouse,
+    database: str,
+    every: str | None = None,
+    files_per_batch: int | None = None,
 ) -> StreamJob:
     """Start or resume a job on the Parquet files that land in ``<landing>/<raw table's folder>``.
 
-    Its checkpoint and its tables lie in ``<warehouse root>/streams/<name>``.
+    Its checkpoint and files lie in ``<warehouse root>/streams/<name>``, and its :func:`table_names` in ``database``.
     """
     wiring = STREAM_JOBS[name]
-    streams = [
-        arriving(warehouse.spark, f"{landing}/{table.folder}", table, files_per_batch) for table in wiring.streams
-    ]
+    limit = None if wiring.whole_drops else files_per_batch
+    streams = [arriving(warehouse.spark, f"{landing}/{table.folder}", table, limit) for table in wiring.streams]
     warehouse.attach(wiring.looks_up)
-    return wiring.start(*streams, *map(warehouse.read, wiring.looks_up), f"{warehouse.root}/streams/{name}", every)
+    names = [f"{database}.{table}" for table in table_names(name)]
+    folder = f"{warehouse.root}/streams/{name}"
+    return wiring.start(*streams, *map(warehouse.read, wiring.looks_up), folder, every, *names)
+
+
+def run_streams(
+    landing: str,
+    warehouse: Warehouse,
+    database: str,
+    every: str | None = None,
+    files_per_batch: int | None = None,
+    jobs: Sequence[str] = tuple(STREAM_JOBS),
+) -> DataFrame:
+    """Run the jobs side by side until all have ended, and return the sizes of their tables, as read by name.
+
+    The first stream to fail stops the others and fails the run. The next run resumes each where it was.
+    """
+    queries = []
+    try:
+        for name in jobs:
+            queries.append(start_stream(name, landing, warehouse, database, every, files_per_batch).query)
+        while any(query.isActive for query in queries) and not any(query.exception() for query in queries):
+            time.sleep(_POLL_SECONDS)
+        for query in queries:
+            if failure := query.exception():
+                raise failure
+    finally:
+        for query in queries:
+            query.stop()
+    tables = {table: warehouse.spark.table(f"{database}.{table}") for name in jobs for table in table_names(name)}
+    return row_counts(tables, "table_name")

@@ -3,22 +3,23 @@
 from datetime import timedelta
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tallymart.cleaning.cleaners import clean_order_updates
 from tallymart.drops.orders import newest_version, version_columns
 from tallymart.functions.times import utc_hour
+from tallymart.operators.frames import sum_by
 from tallymart.sources.batch_table import BatchTable
 from tallymart.streaming.runner import StreamJob, keep_current, start
 
-_HOURLY_COUNTS = (
-    "hour_start timestamp, order_status string, on_time_count bigint, late_count bigint, newest_micros bigint"
-)
+_HOURLY_COUNTS = "hour_start timestamp, order_status string, on_time_count bigint, late_count bigint"
 
 
-def track_order_state(raw_updates: DataFrame, folder: str, every: str | None = None) -> StreamJob:
+def track_order_state(
+    raw_updates: DataFrame, folder: str, every: str | None = None, name: str | None = None
+) -> StreamJob:
     """Keep each order's newest version and the number of versions seen. A late, older one replaces nothing."""
     state = (
         clean_order_updates(raw_updates)
@@ -26,47 +27,53 @@ def track_order_state(raw_updates: DataFrame, folder: str, every: str | None = N
         .agg(newest_version().alias("newest"), F.count("*").alias("update_count"))
         .select("order_id", *version_columns("newest"), "update_count")
     )
-    return keep_current(state, ["order_id"], folder, every)
+    return keep_current(state, ["order_id"], folder, every, name)
 
 
 def count_statuses_hourly(
-    raw_updates: DataFrame, folder: str, every: str | None = None, grace: timedelta = timedelta(hours=24)
+    raw_updates: DataFrame,
+    folder: str,
+    every: str | None = None,
+    name: str | None = None,
+    late_name: str | None = None,
+    grace: timedelta = timedelta(hours=24),
 ) -> StreamJob:
     """Count updates by hour of export and status, and set the late ones aside in ``<folder>/late``.
 
-    An update is late if it was exported more than ``grace`` before the newest one of any earlier batch.
-    A Spark watermark would discard such rows unseen, so the mark is kept in the counts table instead.
+    An update is late if it was exported more than ``grace`` before the newest one of any earlier drop. The mark
+    goes by ``drop_date``, so a backlog read in one batch gives what a batch per drop would. A Spark watermark
+    would discard late rows unseen, so the marks are kept in a table of their own.
     """
     spark = raw_updates.sparkSession
     updates = clean_order_updates(raw_updates)
-    counts = BatchTable(spark, f"{folder}/table", StructType.fromDDL(_HOURLY_COUNTS))
-    late = BatchTable(spark, f"{folder}/late", updates.schema)
-    writer = updates.writeStream.foreachBatch(partial(_count_batch, counts=counts, late=late, grace=grace))
-    return StreamJob(start(spark, writer, folder, every), lambda: counts.read().drop("newest_micros"))
+    counts = BatchTable(spark, f"{folder}/table", StructType.fromDDL(_HOURLY_COUNTS), name=name).registered()
+    late = BatchTable(spark, f"{folder}/late", updates.schema, name=late_name).registered()
+    newest = BatchTable(spark, f"{folder}/newest", updates.select("drop_date", "exported_at").schema)
+    count = partial(_count_batch, counts=counts, late=late, newest=newest, grace=grace)
+    return StreamJob(start(spark, updates.writeStream.foreachBatch(count), folder, every), counts.read)
 
 
-def _count_batch(batch: DataFrame, batch_id: int, counts: BatchTable, late: BatchTable, grace: timedelta) -> None:
-    """The counts commit last. Until they do, a replay of the batch finds the same mark."""
+def _count_batch(
+    batch: DataFrame, batch_id: int, counts: BatchTable, late: BatchTable, newest: BatchTable, grace: timedelta
+) -> None:
+    """The counts commit last. A replay of the batch before that finds the same marks."""
     if counts.has(batch_id):
         return
-    stored = counts.read()
-    exported = F.unix_micros("exported_at")
-    mark = F.lit(stored.agg(F.max("newest_micros")).first()[0]).cast("bigint")
-    is_late = F.coalesce(exported < mark - grace // timedelta(microseconds=1), F.lit(False))
+    if not newest.has(batch_id):
+        exports = newest.read().union(batch.select("drop_date", "exported_at"))
+        newest.replace(batch_id, exports.groupBy("drop_date").agg(F.max("exported_at").alias("exported_at")))
+    # There is one row per day, which bounds the window and the broadcast.
+    earlier_drops = Window.orderBy("drop_date").rowsBetween(Window.unboundedPreceding, -1)
+    marks = newest.read().select("drop_date", F.max(F.unix_micros("exported_at")).over(earlier_drops).alias("mark"))
+    marked = batch.join(F.broadcast(marks), "drop_date", "left")
+    is_late = (F.col("mark") - F.unix_micros("exported_at") > grace // timedelta(microseconds=1)).eqNullSafe(True)
     if not late.has(batch_id):
-        late.apply(batch_id, batch.where(is_late))
-    arrived = batch.select(
+        late.apply(batch_id, marked.where(is_late).select(*batch.columns))
+    arrived = marked.select(
         utc_hour("exported_at").alias("hour_start"),
         "order_status",
         (~is_late).cast("int").alias("on_time_count"),
         is_late.cast("int").alias("late_count"),
-        exported.alias("newest_micros"),
     )
     # The table has a row per hour and status, however many updates there are, so it is rewritten whole.
-    by_hour = stored.unionByName(arrived).groupBy("hour_start", "order_status")
-    totals = by_hour.agg(
-        F.sum("on_time_count").alias("on_time_count"),
-        F.sum("late_count").alias("late_count"),
-        F.max("newest_micros").alias("newest_micros"),
-    )
-    counts.replace(batch_id, totals)
+    counts.replace(batch_id, sum_by(counts.read().unionByName(arrived), "hour_start", "order_status"))

@@ -8,17 +8,15 @@ from tallymart.marts.totals import balances, published_totals
 from tallymart.streaming.runner import StreamJob, keep_current, start
 
 
-def clean_payment_stream(raw_payments: DataFrame, folder: str, every: str | None = None) -> StreamJob:
+def clean_payment_stream(
+    raw_payments: DataFrame, folder: str, every: str | None = None, name: str | None = None
+) -> StreamJob:
     """Append each clean payment to ``<folder>/table`` when it first arrives, however late a copy follows."""
-    spark = raw_payments.sparkSession
-    path = f"{folder}/table"
-    payments = _first_copies(raw_payments)
-    writer = payments.writeStream.format("parquet").options(path=path, compression="snappy")
-    return StreamJob(start(spark, writer, folder, every), lambda: spark.read.schema(payments.schema).parquet(path))
+    return keep_current(_first_copies(raw_payments), [], folder, every, name)
 
 
 def reconcile_streams(
-    raw_items: DataFrame, raw_payments: DataFrame, folder: str, every: str | None = None
+    raw_items: DataFrame, raw_payments: DataFrame, folder: str, every: str | None = None, name: str | None = None
 ) -> StreamJob:
     """Keep each order's totals and payment status current, whichever of its rows come first.
 
@@ -27,7 +25,7 @@ def reconcile_streams(
     statuses = balances(clean_order_items(raw_items), _first_copies(raw_payments)).select(
         "order_id", *published_totals(), payment_status("owed_cents", "paid_cents").alias("payment_status")
     )
-    return keep_current(statuses, ["order_id"], folder, every)
+    return keep_current(statuses, ["order_id"], folder, every, name)
 
 
 def _first_copies(raw_payments: DataFrame) -> DataFrame:

@@ -50,9 +50,9 @@ def start(spark: SparkSession, writer: DataStreamWriter, folder: str, every: str
         return writer.trigger(**trigger).option("checkpointLocation", f"{folder}/checkpoint").start()
 
 
-def keep_current(aggregate: DataFrame, key: list[str], folder: str, every: str | None) -> StreamJob:
-    """Upsert the rows of a streaming aggregation that each batch changes into ``<folder>/table``."""
-    table = BatchTable(aggregate.sparkSession, f"{folder}/table", aggregate.schema, key)
+def keep_current(stream: DataFrame, key: list[str], folder: str, every: str | None, name: str | None) -> StreamJob:
+    """Upsert the rows that each batch changes into ``<folder>/table`` or, without a key, append its new ones."""
+    table = BatchTable(stream.sparkSession, f"{folder}/table", stream.schema, key, name=name).registered()
 
     def upsert(changed: DataFrame, batch_id: int) -> None:
         if table.has(batch_id):
@@ -61,7 +61,7 @@ def keep_current(aggregate: DataFrame, key: list[str], folder: str, every: str |
         else:
             table.apply(batch_id, changed)
 
-    writer = aggregate.writeStream.outputMode("update").foreachBatch(upsert)
+    writer = stream.writeStream.outputMode("update" if key else "append").foreachBatch(upsert)
     return StreamJob(start(table.spark, writer, folder, every), table.read)
 
 

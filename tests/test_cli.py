@@ -1,5 +1,8 @@
 """Each command, run on the tangled export as a scheduler would run it."""
 
+import os
+import subprocess
+import sys
 import uuid
 from collections import defaultdict
 from pathlib import Path
@@ -9,6 +12,7 @@ import pytest
 from tallymart import cli
 from tallymart.sources import layout, schemas
 from tallymart.sources.batch_table import BatchTable
+from tallymart.sources.csv_files import write_csv
 from tallymart.sources.warehouse import Warehouse
 from tallymart.sql_definitions import sql_for, standalone
 from tests.compare import assert_matches_sql, rows_of, run_sql
@@ -45,17 +49,43 @@ def test_applying_the_drops_twice_changes_nothing(spark, run, target, parquet, t
         assert run("apply-drops", *parquet, "--export-time", "2025-10-01") == 0
     mart = BatchTable.load(spark, f"{target.root}/merged/2025-10-01/order_facts")
     assert_matches_sql(mart.read(), sql_for("order_facts_refresh"), tangled_dir)
+    assert rows_of(spark.table(f"{target.clean_database}_merged_20251001.order_facts")) == rows_of(mart.read())
     assert target.read(layout.ISSUES_LOG).count() == run_sql(sql_for("issues_log_history"), tangled_dir).num_rows
 
 
-def test_payment_files_are_ingested_from_their_drop_folders(run, target, tangled_dir, tmp_path):
+def lay_out_payment_files(root):
     texts = defaultdict(str)
     for name, _, day, line in tangled_tables(seed=1)["payment_file_lines"]:
-        texts[Path(tmp_path, schemas.PAYMENT_LINES.folder, f"drop_date={day}", name)] += f"{line}\n"
+        texts[Path(root, schemas.PAYMENT_LINES.folder, f"drop_date={day}", name)] += f"{line}\n"
     for path, text in texts.items():
         path.parent.mkdir(parents=True)
         path.write_text(text, encoding="utf-8")
 
+
+def test_drops_are_applied_from_discovered_tables_and_read_by_name(spark, run, target, tangled, tangled_dir, tmp_path):
+    lay_out_payment_files(tmp_path / "raw")
+    for table in (*schemas.FULL_EXPORT, schemas.ORDER_UPDATES):
+        write_csv(tangled.raw.read(table), f"{tmp_path}/raw/{table.folder}")
+    assert cli.main(["discover", "--raw", f"{tmp_path}/raw", "--database", "dropped"]) == 0
+    assert spark.table("dropped.payment_files").dtypes[-1] == ("drop_date", "date")
+
+    assert run("apply-drops", "--raw", "dropped", "--raw-format", "catalog", "--export-time", "2025-10-01") == 0
+
+    for name, rows in {"orders": "orders_upsert", "payments": "payments_merge"}.items():
+        assert_matches_sql(spark.table(f"{target.clean_database}_merged_20251001.{name}"), sql_for(rows), tangled_dir)
+
+
+def test_a_run_without_a_checkpoint_folder_writes_only_under_its_output_root(parquet, tmp_path):
+    (tmp_path / "temporary").mkdir()
+    environment = os.environ | {"PYTHONPATH": str(Path(cli.__file__).parents[1]), "TMPDIR": f"{tmp_path}/temporary"}
+    command = ["--master", "local[4]", "daily-run", *parquet, "--output", "out", "--run-time", "2025-10-01"]
+    subprocess.run([sys.executable, "-m", "tallymart", *command], cwd=tmp_path, env=environment, check=True)
+    assert {path.relative_to(tmp_path).parts[0] for path in tmp_path.rglob("*") if path.is_file()} == {"out"}
+
+
+def test_payment_files_are_ingested_from_their_drop_folders(run, target, tangled_dir, tmp_path):
+    lay_out_payment_files(tmp_path)
+
     assert run("ingest-payments", "--raw", str(tmp_path)) == 0
 
     valid = standalone("SELECT * EXCLUDE (is_valid) FROM ingest_payment_csv WHERE is_valid")

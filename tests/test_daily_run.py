@@ -1,3 +1,4 @@
+import shutil
 from dataclasses import replace
 from datetime import datetime
 from functools import partial
@@ -5,8 +6,12 @@ from functools import partial
 import pytest
 
 from tallymart import cli
+from tallymart.cleaning import jobs
+from tallymart.cleaning.export import CleanExport
+from tallymart.cleaning.sampling import capped
 from tallymart.config import EXPORT_TIME
 from tallymart.operators.concurrent import concurrently
+from tallymart.plans.catalog_run import catalog_run
 from tallymart.plans.daily_run import JOB_TABLES, TRANSFORMATIONS, RunFailed, daily_run, run_jobs, visible_rows
 from tallymart.plans.journal import Journal
 from tallymart.plans.transformations import FINDINGS
@@ -15,6 +20,7 @@ from tallymart.sources.csv_files import write_csv
 from tallymart.sources.raw import RawExport
 from tallymart.sql_definitions import sql_for
 from tests.compare import assert_matches_sql, rows_of, run_sql
+from tests.settings import setting
 
 # The SQL statement that each table of a run must equal.
 CONTENTS = {
@@ -50,7 +56,7 @@ def test_a_failed_run_resumes_in_a_new_catalog_and_gets_all_19_tables_right(spar
         return rows.where("order_id <> 'o1' OR raise_error('lost') IS NULL") if table == schemas.PAYMENTS else rows
 
     with pytest.raises(RunFailed) as failure:
-        run_jobs(RawExport(read_with_fault), warehouse, EXPORT_TIME)
+        run_jobs(replace(raw, read=read_with_fault), warehouse, EXPORT_TIME)
     unfinished = {"clean_payments": "failed", TRANSFORMATIONS: "blocked"}
     assert failure.value.statuses == {**dict.fromkeys(JOB_TABLES, "done"), **unfinished}
     assert {job for job, rows in visible_rows(warehouse).items() if not rows} == set(unfinished)
@@ -78,6 +84,45 @@ def test_a_repeated_run_doubles_nothing_and_a_later_one_adds_its_own(spark, csv_
     assert warehouse.read(layout.QUALITY_SUMMARY).drop("job_run_timestamp").distinct().count() == 1
 
 
+def test_changed_input_and_replaced_tables_are_redone_and_no_sample_replaces_them(spark, csv_root, warehouse, tmp_path):
+    root = shutil.copytree(csv_root, tmp_path / "raw")
+
+    def redone(**options):
+        statuses = run_jobs(RawExport.from_csv(spark, str(root)), warehouse, EXPORT_TIME, **options)
+        return {job for job, status in statuses.items() if status == "done"}
+
+    redone()
+    before = visible_rows(warehouse)
+    (root / "sellers" / "late.csv").write_text("id,zip,city,state\nnew,1,vila,SP\n")
+    assert redone() == {"clean_sellers"}
+    warehouse.replace(layout.ORDERS, warehouse.read(layout.ORDERS).where("order_id = 'o1'"))
+    assert redone() == {"clean_orders", TRANSFORMATIONS}
+    with pytest.raises(ValueError, match="holds full data"):
+        redone(row_cap=5)
+    with pytest.raises(ValueError, match="holds full data"):
+        jobs.ORDERS.run(RawExport.from_csv(spark, csv_root), replace(warehouse, is_sample=True))
+    with pytest.raises(RunFailed):
+        run_jobs(RawExport.from_csv(spark, f"{root}/missing"), warehouse, EXPORT_TIME)
+    assert visible_rows(warehouse) == before | {"clean_sellers": before["clean_sellers"] + 1}
+
+
+def test_a_capped_run_repeats_and_finds_just_what_the_full_one_finds_for_its_orders(tangled, tangled_dir, warehouse):
+    run_jobs(tangled.raw, warehouse, EXPORT_TIME, row_cap=150)
+    orders = rows_of(warehouse.read(layout.ORDERS))
+    assert 0 < len(orders) <= 150 and orders == rows_of(CleanExport(capped(tangled.raw, 150)).orders)
+    for name in ("order_line_item_facts", *FINDINGS):
+        full, sampled = rows_of(run_sql(sql_for(name), tangled_dir)), rows_of(warehouse.read(CONTENTS[name]))
+        assert sampled == [row for row in full if row[0] in {own[0] for own in orders + sampled}]
+
+
+def test_a_run_through_the_catalog_gets_all_19_tables_right_in_another_zone(spark, csv_root, tangled_dir, warehouse):
+    databases = ("scanned", warehouse.clean_database, warehouse.inconsistencies_database)
+    with setting(spark, {"spark.sql.session.timeZone": "America/Sao_Paulo"}):
+        first, again = (rows_of(catalog_run(spark, csv_root, warehouse.root, EXPORT_TIME, *databases)) for _ in "12")
+    assert first == again
+    concurrently(spark, *[partial(assert_table_is_right, warehouse, name, tangled_dir) for name in CONTENTS])
+
+
 def test_a_journal_entry_that_was_cut_short_counts_as_unfinished(spark, tmp_path):
     journal = Journal(spark, str(tmp_path))
     journal.record("job", status="done")

@@ -9,7 +9,7 @@ from tallymart.drops.issues import extend_issues_log
 from tallymart.drops.order_mart import refresh_order_mart
 from tallymart.drops.orders import status_history, upsert_order_drops
 from tallymart.drops.payments import merge_payment_drops
-from tallymart.drops.schedule import drop_days
+from tallymart.drops.schedule import DropChanged, drop_days
 from tallymart.sources.batch_table import BatchTable
 from tallymart.sql_definitions import sql_for
 from tests.compare import assert_matches_sql, rows_of
@@ -33,6 +33,22 @@ def test_a_payment_sent_again_keeps_its_first_drop(export, tmp_path):
     assert rows_of(merged) == [("a", 1, None), ("b", 1, days[0]), ("b", 2, days[1])]
 
 
+def test_a_late_file_for_a_merged_date_is_refused(export, tmp_path):
+    days, first = [date(2025, 10, 1)], update("a", "2025-10-01", 1)
+    merged = export(raw_order_updates=[first], payment_file_lines=payment_file(1, "a,1,,1,10"))
+    grown = export(
+        raw_order_updates=[first, update("b", "2025-10-01", 1)],
+        payment_file_lines=payment_file(1, "a,1,,1,10", "b,1,,1,10"),
+    )
+    for merge in (
+        lambda clean: upsert_order_drops(f"{tmp_path}/orders", clean.orders, clean.order_updates, days),
+        lambda clean: merge_payment_drops(f"{tmp_path}/payments", clean.payments, clean.payment_updates, days),
+    ):
+        merge(merged)
+        with pytest.raises(DropChanged, match="2025-10-01"):
+            merge(grown)
+
+
 def test_an_interrupted_refresh_resumes_and_the_mart_was_right_after_every_drop(
     tangled, tangled_dir, tmp_path, monkeypatch
 ):

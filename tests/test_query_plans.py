@@ -7,8 +7,10 @@ import pytest
 from tallymart.config import EXPORT_DATE
 from tallymart.marts.products import product_performance
 from tallymart.operators.joins import skew_join
+from tallymart.operators.lineage import materialize_as_table
 from tallymart.queries import ready_made
 from tallymart.session import size_shuffles
+from tallymart.streaming.items import flag_references
 from tests.settings import setting
 
 # As on a cluster, where no side is small enough to broadcast and a hot partition is far over the threshold.
@@ -87,3 +89,21 @@ def test_the_marts_force_no_broadcast_and_sort_no_whole_group(spark, tangled, pl
         plan = plan_of(product_performance(tangled.line_item_facts(EXPORT_DATE)))
         plan += plan_of(tangled.customer_summary(EXPORT_DATE))
     assert not re.findall(r"Broadcast|Cartesian|SinglePartition|Window|Expand|EvalPython", plan)
+
+
+def test_the_line_and_product_marts_reduce_the_items_once(spark, tangled, plan_of):
+    with setting(spark, AS_IF_LARGE):
+        marts = (tangled.line_item_facts(EXPORT_DATE), tangled.product_performance())
+        plans = [plan_of(mart, "simple") for mart in marts]
+    assert not any("freight_value" in plan for plan in plans)
+    assert [plan.count("Exchange") for plan in plans] == [13, 16]
+
+
+def test_a_batch_of_items_is_checked_without_shuffling_all_known_ids(spark, tangled, plan_of):
+    known = materialize_as_table(spark.range(1_000).selectExpr("string(id) AS known_id"))
+    with setting(spark, AS_IF_LARGE):
+        ids = {key: known.toDF(key) for key in ("order_id", "product_id", "seller_id")}
+        plan = plan_of(flag_references(tangled.items, ids), "simple")
+    above_each_scan = [part.rpartition("Exchange hash")[2] for part in plan.split("FileScan parquet [known")]
+    assert len(above_each_scan) == 4
+    assert all(re.search("BroadcastHashJoin.*LeftSemi", part) for part in above_each_scan[:-1])

@@ -2,6 +2,7 @@ import math
 import random
 from datetime import date
 
+import pytest
 from pyspark.sql import functions as F
 
 from tallymart.cleaning.export import CleanExport
@@ -45,20 +46,36 @@ def test_csv_is_read_by_position_and_a_bad_number_costs_only_itself(spark, tmp_p
         assert rows_of(payments) == [("o1", None, "", None, 1.5), ("o2", 1, "voucher", 2, 3.0)]
 
 
-def test_a_large_file_is_split_unless_one_of_its_values_spans_lines(spark, tmp_path):
+def test_a_large_file_is_split_even_if_its_values_span_lines(spark, tmp_path):
     put(tmp_path / "plain.csv", "file,text", *['plain,"a, ""b"""'] * 1_000)
-    put(tmp_path / "spanning 100%.csv", "file,text", *['spanning,"a\nb"'] * 1_000)
-    put(tmp_path / "small.csv", "file,text", 'small,"a\nb"')
-    with setting(spark, {"spark.sql.files.maxPartitionBytes": "4000"}):
-        rows = read_csv(spark, str(tmp_path), "file string, text string", large_file_bytes=4_000)
+    put(tmp_path / "spanning 100%.csv", "file,text", *['spanning,"a\n\nb"'] * 1_000)
+    put(tmp_path / "small.csv", "file,text", 'small,"a\nb"', "", end="\r\n")
+    in_splits = {"spark.sql.files.maxPartitionBytes": "4000", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    with setting(spark, in_splits):
+        rows = read_csv(spark, str(tmp_path), {"file": "string", "text": "string"})
         by_file = rows.withColumn("task", F.spark_partition_id()).groupBy("file", "text")
         assert rows_of(by_file.agg(F.count("*"), F.count_distinct("task") > 1)) == [
             ("plain", 'a, "b"', 1_000, True),
             ("small", "a\nb", 1, False),
-            ("spanning", "a\nb", 1_000, False),
+            ("spanning", "a\n\nb", 1_000, True),
         ]
 
 
+# Made-up damage: an open quote, two of them, too few fields and too many.
+@pytest.mark.parametrize("damage", [['bad,1,"voucher,1,10.0'], ['a"', 'b"'], ["cut,1"], ["o,1,voucher,1,12,50"]])
+@pytest.mark.parametrize("split_bytes", ["4000", "128m"])
+def test_a_damaged_line_fails_the_job_or_is_quarantined_and_costs_no_other_row(spark, tmp_path, damage, split_bytes):
+    good = [f"o{number},1,voucher,1,10.0" for number in range(1_000)]
+    put(tmp_path / "order_payments" / "a.csv", PAYMENT_HEADER, *good[:10], damage[0], *good[10:], *damage[1:])
+    quarantine = str(tmp_path / "quarantine")
+    with setting(spark, {"spark.sql.files.maxPartitionBytes": split_bytes}):
+        for multi_line in (True, False):
+            with pytest.raises(Exception, match="damaged CSV record in .*a.csv"):
+                CleanExport(RawExport.from_csv(spark, str(tmp_path), multi_line)).payments.count()
+        assert CleanExport(RawExport.from_csv(spark, str(tmp_path), False, quarantine)).payments.count() == 1_000
+    assert rows_of(spark.read.parquet(f"{quarantine}/order_payments").select("record")) == [(line,) for line in damage]
+
+
 def test_lines_keep_their_numbers_when_a_file_is_read_in_splits(spark, tmp_path):
     lines = [str(number) if number % 9 else "" for number in range(1, 2_001)]
     for day in (1, 2):
@@ -89,8 +106,36 @@ def test_discovery_outvotes_damaged_lines_and_registers_readable_tables(spark, t
         ("order_payments", True, 32, 2, 5, "payment_value", "double", 0, 1),
     ]
     assert [(row[1].hour, row[2]) for row in rows_of(spark.table("found.events"))] == [(23, True), (0, False)]
+    assert spark.table("found.order_payments").count() == 32
     assert CleanExport(RawExport.from_catalog(spark, "found")).payments.count() == 31
 
     put(tmp_path / "events" / "a.csv", "Day,Event Name", "2025-01-01,sale")
     discover_tables(spark, str(tmp_path), "found")
     assert spark.table("found.events").dtypes == [("day", "date"), ("event_name", "string")]
+
+
+def test_a_first_line_is_a_header_only_on_evidence_or_when_declared(spark, tmp_path):
+    put(tmp_path / "names" / "a.csv", "redes,hammocks", "jogos,games")
+    put(tmp_path / "names" / "b.csv", "livros,books", "flores,flowers")
+    put(tmp_path / "agreed" / "a.csv", "name,english", "redes,hammocks")
+    put(tmp_path / "agreed" / "old" / "b.csv", "name,english", "jogos,games")
+    put(tmp_path / "agreed" / "old" / "c.csv", "livros,books")
+    put(tmp_path / "declared" / "a.csv", "name,english", 'redes,"ham\nmocks"')
+    report = discover_tables(spark, str(tmp_path), "evidence", headers={"declared": True})
+    found = rows_of(report.select("table_name", "has_header", "row_count", "malformed_rows").distinct())
+    assert found == [("agreed", True, 3, 0), ("declared", True, 1, 0), ("names", False, 4, 0)]
+    assert [len(spark.table(f"evidence.{row[0]}").collect()) for row in found] == [3, 1, 4]
+
+
+def test_catalog_types_and_the_time_zone_alter_no_id_or_time(spark, tmp_path):
+    times = ["2025-01-02 03:04:05"] * 20 + ["2025-01-02", "2025-01-02T03:04:05"]
+    rows = [f"00{number},c1,delivered,{time},,,," for number, time in enumerate(times)]
+    put(tmp_path / "orders" / "a.csv", "a,b,c,d,e,f,g,h", *rows)
+    discover_tables(spark, str(tmp_path), "typed")
+    assert [kind for _, kind in spark.table("typed.orders").dtypes[:4]] == ["bigint", "string", "string", "timestamp"]
+    from_files = CleanExport(RawExport.from_csv(spark, str(tmp_path))).orders
+    assert rows_of(CleanExport(RawExport.from_catalog(spark, "typed")).orders) == rows_of(from_files)
+
+    spark.sql("CREATE DATABASE true_times")
+    from_files.write.saveAsTable("true_times.orders")
+    assert rows_of(CleanExport(RawExport.from_catalog(spark, "true_times")).orders) == rows_of(from_files)

@@ -3,14 +3,17 @@
 from datetime import date, datetime
 
 import pytest
+from pyspark.errors import StreamingQueryException
 
+from tallymart.cleaning import jobs
 from tallymart.sources import schemas
 from tallymart.streaming.items import check_item_references, total_weekly_load
+from tallymart.streaming.jobs import run_streams
 from tallymart.streaming.orders import count_statuses_hourly, track_order_state
 from tallymart.streaming.payments import clean_payment_stream, reconcile_streams
 from tallymart.streaming.runner import arriving
 from tests.compare import rows_of
-from tests.exports import item, order, payment, product, update, write_rows
+from tests.exports import item, order, payment, product, shop, update, write_rows
 
 
 @pytest.fixture
@@ -91,3 +94,35 @@ def test_an_update_is_late_only_beyond_a_day_before_an_earlier_batch(spark, run,
         (datetime(2025, 10, 3, 10), "delivered", 1, 0),
     ]
     assert rows_of(spark.read.parquet(str(tmp_path / "job" / "late")).select("order_id")) == [("late",)]
+
+
+def test_a_backlog_in_one_batch_is_judged_drop_by_drop(run):
+    backlog = [update("late", "2025-10-01 09:00", 4), update("a", "2025-10-03", 3), update("b", "2025-10-01 09:30", 3)]
+    assert run(count_statuses_hourly, {schemas.ORDER_UPDATES: backlog}) == [
+        (datetime(2025, 10, 1, 9), "delivered", 1, 1),
+        (datetime(2025, 10, 3), "delivered", 1, 0),
+    ]
+
+
+def test_all_streams_keep_their_names_current_and_one_that_fails_fails_the_run(spark, export, warehouse, tmp_path):
+    clean = shop(export, [order("a")], raw_sellers=[("s1", 1, "vila", "SP")])
+    for job in (jobs.ORDERS, jobs.PRODUCTS, jobs.SELLERS):
+        job.run(clean.raw, warehouse)
+
+    def land_and_run(number, rows_by_table):
+        for table, rows in rows_by_table.items():
+            write_rows(tmp_path / table.folder / f"{number}.parquet", table, rows)
+        return dict(run_streams(str(tmp_path), warehouse, "live").collect())
+
+    first = {schemas.ORDER_ITEMS: [item("a"), item("b")], schemas.PAYMENTS: [], schemas.ORDER_UPDATES: []}
+    sizes = land_and_run(1, first)
+    assert len(sizes) == 8 and (sizes["stream_accepted_items"], sizes["stream_late_updates"]) == (1, 0)
+    assert land_and_run(2, {}) == sizes
+    assert land_and_run(3, {schemas.PAYMENTS: [payment("a")]}) == sizes | {"stream_clean_payments": 1}
+    statuses = spark.table("live.stream_payment_reconciliation").select("order_id", "payment_status")
+    assert rows_of(statuses) == [("a", "fully_paid"), ("b", "unpaid")]
+
+    (tmp_path / schemas.ORDER_UPDATES.folder / "4.parquet").write_text("a made-up file that is not Parquet")
+    with pytest.raises(StreamingQueryException):
+        land_and_run(4, {})
+    assert not spark.streams.active

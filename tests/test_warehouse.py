@@ -5,6 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tallymart.operators.frames import literal_rows
+from tallymart.sources import files
 from tallymart.sources.batch_table import CLEARED, BatchTable
 from tallymart.sources.layout import CLEAN, Table
 from tallymart.sources.warehouse import Warehouse
@@ -61,6 +62,27 @@ def test_a_table_can_be_replaced_by_rows_derived_from_it_and_its_old_files_are_k
     assert rows_of(spark.read.parquet(f"{warehouse.root}/_replaced/clean/plain/*")) == [("SP", 1)]
 
 
+def test_a_crash_between_the_two_renames_is_undone_by_the_next_job(spark, warehouse, monkeypatch):
+    old, new, move = states(spark, ("RJ", 1)), states(spark, ("SP", 2)), files.move
+    warehouse.replace(PLAIN, old)
+    warehouse.replace_partition(BY_RUN, old.withColumn("run", F.lit(1)), 1)
+
+    def move_aside_and_die(session, source, target):
+        move(session, source, target)
+        raise ConnectionError
+
+    with monkeypatch.context() as patch:
+        patch.setattr(files, "move", move_aside_and_die)
+        with pytest.raises(ConnectionError):
+            warehouse.replace(PLAIN, new)
+        with pytest.raises(ConnectionError):
+            warehouse.replace_partition(BY_RUN, new.withColumn("run", F.lit(1)), 1)
+    assert not files.exists(spark, warehouse.path(PLAIN))
+
+    warehouse.attach([PLAIN, BY_RUN])
+    assert rows_of(warehouse.read(PLAIN)) == [("RJ", 1)] and rows_of(warehouse.read(BY_RUN)) == [("RJ", 1, 1)]
+
+
 def test_another_root_cannot_take_over_a_registered_name(spark, warehouse, tmp_path):
     warehouse.replace(PLAIN, states(spark, ("SP", 1)))
     with pytest.raises(ValueError, match="is registered at"):
@@ -130,6 +152,15 @@ def test_a_batch_that_did_not_commit_is_invisible_and_can_be_retried(spark, tmp_
     assert rows_of(table.read()) == [("RJ", 2), ("SP", 1)]
 
 
+def test_a_name_shows_only_the_current_rows_from_the_empty_table_on(spark, tmp_path):
+    table = BatchTable(spark, str(tmp_path), states(spark).schema, ["state"], 3, "named.states").registered()
+    assert spark.table("named.states").collect() == []
+    for number, state in enumerate(["SP", "RJ", "SP", "RJ", "MG"]):
+        table.apply(number, states(spark, (state, number)).withColumn(CLEARED, F.when(F.lit(number == 3), True)))
+        assert rows_of(spark.newSession().table("named.states")) == rows_of(table.read())
+    assert rows_of(spark.table("named.states")) == [("MG", 4), ("SP", 2)]
+
+
 def test_compaction_keeps_the_content_and_the_labels(spark, tmp_path):
     table = BatchTable(spark, str(tmp_path), states(spark).schema, ["state"], compact_after=2)
     for number, state in enumerate(["SP", "RJ", "SP"]):
