@@ -26,14 +26,21 @@ def spark(tmp_path_factory):
     return session
 
 
+def tables_at(scale: str) -> str:
+    """The folder of realistic tables at a scale. Tests that need one are skipped if none is named."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.skip("TEST_DATA_DIR is not set")
+    return os.path.join(os.environ["TEST_DATA_DIR"], scale)
+
+
 @pytest.fixture(scope="session")
 def small_dir():
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    return tables_at("sf0.01")
 
 
 @pytest.fixture(scope="session")
 def large_dir():
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
+    return tables_at("sf0.1")
 
 
 @pytest.fixture(scope="session")
