@@ -1,9 +1,13 @@
 """Intermediate results on shared storage, where they survive the loss of an executor."""
 
 import uuid
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tallymart.sources import files
+
 _SETTING = "spark.checkpoint.dir"
 
 
@@ -42,6 +46,16 @@ def materialize_as_table(rows: DataFrame, *partition_by: str) -> DataFrame:
     Loops need this. A checkpoint inherits its plan's size estimate, which every join multiplies, so
     after a dozen iterations the estimate has millions of digits and planning stalls.
     """
-    path = scratch_folder(rows.sparkSession, "staged")
+    return _stored_at(scratch_folder(rows.sparkSession, "staged"), rows, *partition_by)
+
+
+@contextmanager
+def working_tables(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """Give a function like :func:`materialize_as_table`, whose tables are removed when the block ends."""
+    with files.new_folder(spark, scratch_folder(spark, "working")) as folder:
+        yield lambda rows: _stored_at(f"{folder}/{uuid.uuid4().hex}", rows)
+
+
+def _stored_at(path: str, rows: DataFrame, *partition_by: str) -> DataFrame:
     rows.write.partitionBy(*partition_by).parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)

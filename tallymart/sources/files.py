@@ -1,5 +1,8 @@
 """Listing, moving and small files on any storage that Spark can reach: HDFS, object stores or a local disk."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
@@ -56,6 +59,19 @@ def move(spark: SparkSession, source: str, target: str) -> None:
         raise OSError(f"could not move {source} to {target}")
 
 
+@contextmanager
+def new_folder(spark: SparkSession, path: str) -> Iterator[str]:
+    """Make a folder at an unused path for the length of a block, and remove it afterwards."""
+    filesystem, resolved = _resolve(spark, path)
+    if filesystem.exists(resolved):
+        raise FileExistsError(path)
+    filesystem.mkdirs(resolved)
+    try:
+        yield path
+    finally:
+        filesystem.delete(resolved, True)
+
+
 def read_text(spark: SparkSession, path: str) -> str:
     """The content of a small file."""
     filesystem, resolved = _resolve(spark, path)

@@ -11,8 +11,9 @@ from tallymart.operators.dedupe import flag_least
 from tallymart.operators.diff import row_changes
 from tallymart.operators.frames import apply_mapping, literal_rows
 from tallymart.operators.joins import skew_join
-from tallymart.operators.lineage import materialize, scratch_folder, shared_folder
+from tallymart.operators.lineage import materialize, scratch_folder, shared_folder, working_tables
 from tallymart.operators.sliced_window import SlicedWindow
+from tallymart.sources import files
 from tests.compare import rows_of
 from tests.settings import setting
 
@@ -110,6 +111,16 @@ def test_materialized_rows_are_computed_once_into_the_shared_folder(spark):
     assert shared_folder(spark) in spark.sparkContext.getCheckpointDir()
 
 
+def test_working_tables_go_with_their_block_and_no_other_folder_does(spark, tmp_path):
+    with working_tables(spark) as store:
+        (path,) = store(spark.range(1).coalesce(1)).inputFiles()
+        assert files.exists(spark, path)
+    assert not files.exists(spark, path)
+    with pytest.raises(FileExistsError), files.new_folder(spark, str(tmp_path)):
+        pass
+    assert tmp_path.exists()
+
+
 def test_a_cluster_must_name_its_shared_folder():
     cluster = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
