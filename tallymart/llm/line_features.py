@@ -15,24 +15,24 @@ _COUNTED = {
     "capitals": bytes(range(ord("A"), ord("Z") + 1)),
     "digits": b"0123456789",
     "exclamations": b"!",
-    "pauses": b".,;:?",
     "continuations": bytes(range(0x80, 0xC0)),
 }
 _KINDS = bytes(next((k for k, kind in enumerate(_COUNTED.values(), 1) if byte in kind), 0) for byte in range(256))
 _SENTENCE_ENDS = list(b'.?"')
+# A line of up to so many words that ends no sentence is a fragment, such as a link or a button.
+_FRAGMENT_WORDS = 3
 
+# All but the first are signs of boilerplate, and near 0 for prose however it is wrapped or punctuated. So a style
+# that training never saw counts as content.
 FEATURES = (
     "constant",
-    "length",
-    "word_length",
     "capitals",
     "digits",
     "symbols",
     "exclamations",
-    "pauses",
     "stutters",
     "repeat_words",
-    "ends_sentence",
+    "fragment",
     "seen_before",
 )
 
@@ -78,16 +78,15 @@ class Lines:
         return sums(self.counts[name], self.bounds)
 
     def features(self) -> np.ndarray:
-        """A row of ``FEATURES`` for each line, all roughly between 0 and 1."""
+        """A row of ``FEATURES`` for each line, all between 0 and 1."""
         words, characters = self.counts["words"], np.maximum(self.counts["characters"], 1)
-        per_word = ("symbols", "exclamations", "pauses", "stutters", "repeat_words")
+        per_word = ("symbols", "exclamations", "stutters", "repeat_words")
         columns = {
             "constant": np.ones(len(words)),
-            "length": np.minimum(np.log(words) / 4, 1),
-            "word_length": np.minimum(characters / words / 12, 1),
             **{name: self.counts[name] / characters for name in ("capitals", "digits")},
             **{name: np.minimum(self.counts[name] / words, 1) for name in per_word},
-            **{name: self.counts[name] for name in ("ends_sentence", "seen_before")},
+            "fragment": (words <= _FRAGMENT_WORDS) & ~self.counts["ends_sentence"],
+            "seen_before": self.counts["seen_before"],
         }
         return np.column_stack([columns[name] for name in FEATURES])
 

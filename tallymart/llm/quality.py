@@ -40,7 +40,7 @@ def fit_line_model(
     label = F.when(F.col("quality") > 0, CONTENT).otherwise(BOILERPLATE)
     texts = texts.select(F.xxhash64("doc_id", "text").alias("document"), label.alias("label"), "text")
     lines = map_portions(texts, _labelled_lines, "document long, label int, line long, features array<double>")
-    sample = lines.repartition("document").orderBy("line", "document").limit(sample_lines).toArrow()
+    sample = lines.orderBy("line", "document").limit(sample_lines).toArrow()
     sample = sample.sort_by([("document", "ascending"), ("line", "ascending")])
 
     # The last sequence is filled up from the start of the chain.

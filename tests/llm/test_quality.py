@@ -1,5 +1,6 @@
 """The random field against listing all labellings, and the quality rules on held-out documents."""
 
+import textwrap
 from itertools import pairwise, product
 
 import numpy as np
@@ -55,3 +56,6 @@ def test_held_out_junk_goes_and_good_documents_stay(spark, large_dir):
     judged = judge_quality(docs.join(labels.where("doc_id % 2 = 1"), "doc_id"), model).where("NOT base_failed")
     kept = dict(judged.selectExpr("quality", "int(kept) AS kept").groupBy("quality").avg("kept").collect())
     assert kept[1] > 0.99 and kept[0] < 0.05
+
+    unseen_styles = [textwrap.fill(prose(1, 300), 50), prose(2, 300).replace(".", "").replace(",", "")]
+    assert all(row.kept for row in judge_quality(frame_of(spark, list(enumerate(unseen_styles))), model).collect())
