@@ -27,6 +27,7 @@ _MAGIC = re.compile(b"\x1f\x8b\x08")
 _VERSIONS = (b"WARC/1.0\r\n", b"WARC/1.1\r\n")
 _BLANK_LINE = b"\r\n\r\n"
 _STORED_BLOCK_BYTES = 65_535
+_SPLITS_PER_CORE, _LEAST_SPLIT_BYTES, _MOST_SPLIT_BYTES = 8, 1 << 18, 64 << 20
 _READ_BYTES = 1 << 20
 _STEP_BYTES = 1 << 13
 _BATCH_BYTES = 8 << 20
@@ -58,16 +59,21 @@ class Record(NamedTuple):
     block: bytes
 
 
-def read_warc(spark: SparkSession, folder: str, split_bytes: int = 32 << 20) -> DataFrame:
+def read_warc(spark: SparkSession, folder: str, split_bytes: int | None = None) -> DataFrame:
     """A row for each record of the ``*.warc.gz`` files under a folder, whatever the size of the splits.
 
     A row has the record's ``path``, ``offset`` and ``record_type``, its ``headers`` and ``http_headers`` by
     lower-case name, and its ``payload`` as stored. ``payload_bytes`` and ``payload_digest`` (SHA-1 in hex) are
     measured or, for a revisit, are what it declares of the original, if anything. Repeated headers are joined by
     commas. Empty files and folders have no records. Damage fails the job, naming file and offset.
+
+    By default there are a few splits for every core, of between 256 KB and 64 MB.
     """
     reader = spark.read.format("binaryFile").options(pathGlobFilter="*.warc.gz", recursiveFileLookup=True)
     archives = reader.load(folder).select("path", "length").where("length > 0")
+    total = archives.agg(F.zeroifnull(F.sum("length"))).first()[0]
+    even_share = total // (_SPLITS_PER_CORE * spark.sparkContext.defaultParallelism)
+    split_bytes = split_bytes or min(max(even_share, _LEAST_SPLIT_BYTES), _MOST_SPLIT_BYTES)
     splits = archives.select("path", F.explode(F.sequence(F.lit(0), F.col("length") - 1, F.lit(split_bytes))))
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -77,7 +83,7 @@ def read_warc(spark: SparkSession, folder: str, split_bytes: int = 32 << 20) ->
                 with filesystem.open_input_file(name) as file:
                     yield from _batches(path, Archive(file).records_starting_in(start, start + split_bytes))
 
-    return splits.repartition(max(splits.count(), 1)).mapInArrow(read, from_arrow_schema(_SCHEMA))
+    return splits.repartition(total // split_bytes + 1).mapInArrow(read, from_arrow_schema(_SCHEMA))
 
 
 class Archive:
