@@ -66,7 +66,8 @@ def window_occurrences(
     """The row ``key``, word range from ``start`` to ``stop`` and ``item_id`` of every occurrence of a window."""
     if not 0 < containment <= 1:
         raise ValueError("containment must be above 0 and at most 1")
-    windows = _item_windows(benchmark, window_words)
+    # Once stored, the windows have a true size, by which Spark decides whether to broadcast them.
+    windows = materialize_as_table(_item_windows(benchmark, window_words))
     shingles = materialize_as_table(
         map_portions(
             windows.select(F.col("window").alias("text")).distinct(),

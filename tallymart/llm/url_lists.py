@@ -67,9 +67,9 @@ def filter_urls(captures: DataFrame, entries: DataFrame, period_days: int = 90)
     # The calendar bounds the number of periods.
     periods = F.lit(sorted(asked.agg(F.collect_set("period")).first()[0])).cast("array<long>")
     first, last = period("valid_from"), period("valid_to")
-    lasting = intervals.withColumn(
-        "period", F.explode(F.filter(periods, lambda p: (p >= first) & (last.isNull() | (p <= last))))
-    )
+    overlapped = F.filter(periods, lambda own: (own >= first) & (last.isNull() | (own <= last)))
+    # Once stored, these rows have a true size, by which Spark decides whether to broadcast them.
+    lasting = materialize_as_table(intervals.withColumn("period", F.explode(overlapped)))
     lookups = _with_covering_patterns(asked, deepest[0] or 1, deepest[1] or 0)
     active = skew_join(lookups.drop("url"), lasting, ["pattern", "period"]).where(
         "valid_from <= fetched_at AND (valid_to IS NULL OR fetched_at < valid_to)"
