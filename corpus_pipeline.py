@@ -5,7 +5,8 @@ and ``benchmark``. All stages but the last return the columns that they were giv
 every stage turns an empty table into an empty one.
 """
 
-from collections.abc import Callable
+import argparse
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,6 +18,7 @@ from tallymart.llm.quality import judge_quality
 from tallymart.llm.queries import line_model, read_table, rotating_weights
 from tallymart.llm.repeats import remove_repeats
 from tallymart.operators.lineage import materialize_as_table
+from tallymart.session import build_session, size_shuffles
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -36,7 +38,7 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
     Null texts and rows without an id pass unchanged, and repeated rows are cut alike.
     """
     something_left = (F.col("n_removed") == 0) | F.col("text").rlike(r"\S")
-    return _recounted(_filtered(docs, remove_repeats, something_left))
+    return _filtered(docs, _cut_and_recounted, something_left)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -50,7 +52,7 @@ def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
     Null is a source like any other, and texts without words yield no piece.
     """
-    return _recounted(mix_sources(docs, rotating_weights).texts(docs))
+    return mix_sources(docs, rotating_weights).texts(docs).withColumn("n_chars", F.length("text").cast("long"))
 
 
 STAGES = [
@@ -70,6 +72,19 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     return docs
 
 
+def main(argv: Sequence[str] | None = None) -> None:
+    """Run the pipeline on a folder of tables, and write the mix in training order, with a folder for each shard."""
+    parser = argparse.ArgumentParser(description=main.__doc__)
+    parser.add_argument("tables", help="the folder with documents, labels and benchmark")
+    parser.add_argument("output", help="a new folder for the mix")
+    parser.add_argument("--master", help="Spark master; leave it out under spark-submit")
+    args = parser.parse_args(argv)
+    spark = SparkSession.getActiveSession() or build_session(args.master)
+    size_shuffles(spark, f"{args.tables}/documents.parquet")
+    mix = run(spark, args.tables).repartition("shard").sortWithinPartitions("shard", "block", "position")
+    mix.write.partitionBy("shard").parquet(args.output)
+
+
 def _filtered(docs: DataFrame, operator: Callable[[DataFrame], DataFrame], keep: Column) -> DataFrame:
     """Filter by an operator's result. The other columns travel in a struct, where it cannot replace them."""
     others = [name for name in docs.columns if name != "text"]
@@ -81,7 +96,13 @@ def _quoted(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 
 
-def _recounted(docs: DataFrame) -> DataFrame:
-    if "n_chars" not in docs.columns:
-        return docs
-    return docs.withColumn("n_chars", F.coalesce(F.length("text").cast("long"), "n_chars"))
+def _cut_and_recounted(packed: DataFrame) -> DataFrame:
+    cut = remove_repeats(packed)
+    if "n_chars" not in packed.schema["others"].dataType.names:
+        return cut
+    recounted = F.col("others").withField("n_chars", F.length("text").cast("long"))
+    return cut.withColumn("others", F.when(F.col("n_removed") > 0, recounted).otherwise(F.col("others")))
+
+
+if __name__ == "__main__":
+    main()
