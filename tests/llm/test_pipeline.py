@@ -3,7 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from corpus_pipeline import STAGES, run
+from corpus_pipeline import STAGES, main, run
 from tallymart.llm.queries import read_table
 from tallymart.operators.lineage import materialize_as_table
 from tests.llm.corpora import WORKING_NAMES, awkward_documents, edited, prose, write_corpus
@@ -32,7 +32,8 @@ def test_each_stage_catches_its_cases_and_leaves_clean_documents_alone(spark, tm
         assert docs.schema == documents.schema
         assert sorted(docs.select("doc_id", "text", "n_chars").collect()) == [(n, t, len(t)) for n, t in texts.items()]
 
-    pieces = run(spark, folder).collect()
+    main([folder, f"{folder}/mix"])
+    pieces = spark.read.parquet(f"{folder}/mix").collect()
     assert all(piece.text in texts[piece.doc_id] for piece in pieces)
     taken = [sum(len(piece.text.split()) for piece in pieces if piece.source == f"source{n}") for n in range(4)]
     total = sum(len(text.split()) for text in texts.values())
