@@ -13,13 +13,14 @@ from tallymart.llm.arrays import as_structs, portions
 # The arrays made from a text are many times its size. At this size they stay near the processor's cache.
 PORTION_BYTES = 1 << 20
 
+_KEY_TYPE = "struct<doc_id: long, text_hash: long>"
+KEY_FIELD = f"key {_KEY_TYPE}"
+
 
 def row_key() -> Column:
     """What identifies a row: its id, which may be null or shared, together with a hash of its text."""
-    return F.struct(F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64("text").alias("text_hash"))
-
-
-KEY_FIELD = "key struct<doc_id: long, text_hash: long>"
+    # A stored key has nullable fields. If this one had not, a join would cast it, and shuffle the texts once more.
+    return F.struct("doc_id", F.xxhash64("text")).cast(_KEY_TYPE)
 
 
 def keyed_texts(docs: DataFrame) -> DataFrame:
