@@ -10,6 +10,7 @@
 A tile reports a count and one link for each member, so the links of a dense group never become rows.
 """
 
+from collections.abc import Callable
 from functools import partial
 
 import numpy as np
@@ -23,8 +24,8 @@ from tallymart.llm.jaccard_tiles import compared_words, prune_tiles, verify_tile
 from tallymart.llm.minhash import MinHashScheme
 from tallymart.llm.rows import KEY_FIELD, attach, fetch, keyed_texts, map_portions
 from tallymart.operators.components import connected_components
-from tallymart.operators.joins import skew_join
-from tallymart.operators.lineage import materialize_as_table
+from tallymart.operators.joins import keys_of, skew_join
+from tallymart.operators.lineage import materialize_as_table, working_tables
 
 _BUCKET = ["band", "value"]
 # Long texts make smaller blocks, of about so many shingles.
@@ -47,17 +48,17 @@ def similarity_classes(
     Exact counts take time quadratic in the size of a group of distinct near copies. :func:`drop_near_duplicates`
     needs no counts and avoids that.
     """
-    join = _Join(docs, threshold, shingle_words, tolerance, block_texts)
-    links = join.links(join.tiles_within(join.members).union(join.tiles_across(join.members)))
-    nodes = join.classes(_components(links)).join(
-        links.groupBy("node").agg(F.sum("n_links").alias("n_links")), "node", "left"
-    )
-    firsts = nodes.groupBy("component").agg(F.min("key.doc_id").alias("class_id"))
-    results = skew_join(nodes, firsts, "component").select(
-        "fingerprint", "class_id", (F.zeroifnull("n_links") + F.col("copies") - 1).alias("n_links")
-    )
-    rows = join.signed.select("key", "fingerprint").distinct()
-    return attach(docs, skew_join(rows, results, "fingerprint").drop("fingerprint"))
+    with working_tables(docs.sparkSession) as store:
+        join = _Join(docs, store, threshold, shingle_words, tolerance, block_texts)
+        links = join.links(join.tiles_within(join.members).union(join.tiles_across(join.members)))
+        counts = links.groupBy("node").agg(F.sum("n_links").alias("n_links"))
+        nodes = join.classes(_components(links)).join(counts, "node", "left")
+        firsts = nodes.groupBy("component").agg(F.min("key.doc_id").alias("class_id"))
+        by_text = skew_join(nodes, firsts, "component").select(
+            "fingerprint", "class_id", (F.zeroifnull("n_links") + F.col("copies") - 1).alias("n_links")
+        )
+        rows = join.signed.select("key", "fingerprint").distinct()
+        return attach(docs, materialize_as_table(skew_join(rows, by_text, "fingerprint").drop("fingerprint")))
 
 
 def drop_near_duplicates(
@@ -68,38 +69,40 @@ def drop_near_duplicates(
     The pairs within blocks are tried first, which is linear work and connects most of a dense group. Across
     blocks, two members of a bucket's largest class are then not compared, since a link would change nothing.
     """
-    join = _Join(docs, threshold, shingle_words, tolerance, block_texts)
-    components = _components(join.links(join.tiles_within(join.members)))
-    crowded = join.members.where(F.col("n_blocks") > 1)
-    if not crowded.isEmpty():
-        placed = _with_component(crowded.select(*_BUCKET, "node", "n_shingles"), components)
-        sizes = placed.groupBy(*_BUCKET, "component").count()
-        largest = sizes.groupBy(*_BUCKET).agg(F.max(F.struct("count", "component"))["component"].alias("largest"))
-        members = join.deal(skew_join(placed, largest, _BUCKET), settled=F.col("component") == F.col("largest"))
-        links = join.links(join.tiles_within(members).union(join.tiles_across(members)))
-        components = connected_components(components.union(links.select("node", "root")))
-    return fetch(docs, join.classes(components).groupBy("component").agg(_first_key()).select("key"))
+    with working_tables(docs.sparkSession) as store:
+        join = _Join(docs, store, threshold, shingle_words, tolerance, block_texts)
+        components = _components(join.links(join.tiles_within(join.members)))
+        crowded = join.members.where(F.col("n_blocks") > 1)
+        if not crowded.isEmpty():
+            placed = _with_component(crowded.select(*_BUCKET, "node", "n_shingles"), components)
+            sizes = placed.groupBy(*_BUCKET, "component").count()
+            largest = sizes.groupBy(*_BUCKET).agg(F.max(F.struct("count", "component"))["component"].alias("largest"))
+            members = join.deal(skew_join(placed, largest, _BUCKET), settled=F.col("component") == F.col("largest"))
+            links = join.links(join.tiles_within(members).union(join.tiles_across(members)))
+            components = connected_components(components.union(links.select("node", "root")))
+        firsts = join.classes(components).groupBy("component").agg(_first_key()).select("key")
+        return fetch(docs, materialize_as_table(firsts))
 
 
 class _Join:
     """The stored tables of one join, and the steps from its buckets to its links."""
 
-    def __init__(self, docs: DataFrame, threshold: float, width: int, tolerance: float, block_texts: int):
-        self.threshold, self.width, self.block_texts = threshold, width, block_texts
+    def __init__(
+        self, docs: DataFrame, store: Callable, threshold: float, width: int, tolerance: float, block_texts: int
+    ):
+        self.store, self.threshold, self.width, self.block_texts = store, threshold, width, block_texts
         self.scheme = MinHashScheme.for_threshold(threshold, tolerance)
         schema = f"{KEY_FIELD}, fingerprint string, n_shingles long, signature array<long>"
-        self.signed = materialize_as_table(map_portions(keyed_texts(docs), partial(_sign, self.scheme, width), schema))
+        self.signed = store(map_portions(keyed_texts(docs), partial(_sign, self.scheme, width), schema))
         nodes = self.signed.groupBy("fingerprint").agg(
             _first_key(), F.count("*").alias("copies"), *[F.first(n).alias(n) for n in ("n_shingles", "signature")]
         )
         # Storing the rows pins their numbers down.
-        self.nodes = materialize_as_table(nodes.withColumn("node", F.monotonically_increasing_id()))
+        self.nodes = store(nodes.withColumn("node", F.monotonically_increasing_id()))
         bands = self.nodes.select("node", "n_shingles", F.posexplode("signature").alias(*_BUCKET))
         self.members = self.deal(bands, settled=F.lit(False))
-        candidates = self.nodes.join(self.members.select("node").distinct(), "node")
-        self.candidates = materialize_as_table(
-            fetch(docs.select("doc_id", "text"), candidates.select("key", "node", "copies", "signature"))
-        )
+        candidates = self.nodes.select("key", "node", "copies", "signature").join(keys_of(self.members, "node"), "node")
+        self.candidates = store(fetch(docs.select("doc_id", "text"), candidates))
 
     def deal(self, members: DataFrame, settled: Column) -> DataFrame:
         """Give each member a ``block``. The first ``n_open`` of a bucket's ``n_blocks`` hold those not settled.
@@ -116,7 +119,7 @@ class _Join:
         lot, n_open = F.xxhash64("node", "band"), F.col("n_open")
         block = F.when(settled, n_open + F.pmod(lot, "n_settled")).otherwise(F.pmod(lot, n_open))
         dealt = dealt.withColumns({"block": block, "n_blocks": n_open + F.col("n_settled")})
-        return materialize_as_table(dealt.select(*_BUCKET, "node", "n_shingles", "block", "n_open", "n_blocks"))
+        return self.store(dealt.select(*_BUCKET, "node", "n_shingles", "block", "n_open", "n_blocks"))
 
     def tiles_within(self, members: DataFrame) -> DataFrame:
         """A tile for each open block."""
@@ -140,7 +143,7 @@ class _Join:
         members = F.sort_array(F.collect_list(F.struct("node", "copies", "partners", "text")))
         filled = with_texts.repartition("tile").groupBy("tile").agg(members.alias("members")).select("members")
         verify = partial(verify_tiles, self.threshold, self.width)
-        return materialize_as_table(filled.mapInArrow(verify, "node long, n_links long, root long"))
+        return self.store(filled.mapInArrow(verify, "node long, n_links long, root long"))
 
     def classes(self, components: DataFrame) -> DataFrame:
         """Every node with its ``component``."""
