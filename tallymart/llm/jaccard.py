@@ -33,7 +33,7 @@ _BLOCK_SHINGLES = 400_000
 
 
 def similarity_classes(
-    docs: DataFrame, threshold: float = 0.8, shingle_words: int = 5, tolerance: float = 1e-7, block_texts: int = 384
+    docs: DataFrame, threshold: float = 0.8, shingle_words: int = 5, tolerance: float = 1e-7, block_texts: int = 200
 ) -> DataFrame:
     """Link the documents whose sets of word shingles have a Jaccard similarity of ``threshold`` or more.
 
@@ -62,7 +62,7 @@ def similarity_classes(
 
 
 def drop_near_duplicates(
-    docs: DataFrame, threshold: float = 0.8, shingle_words: int = 5, tolerance: float = 1e-7, block_texts: int = 384
+    docs: DataFrame, threshold: float = 0.8, shingle_words: int = 5, tolerance: float = 1e-7, block_texts: int = 200
 ) -> DataFrame:
     """Keep one row of each class of :func:`similarity_classes`: that with the least id, and only once.
 

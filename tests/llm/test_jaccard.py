@@ -49,7 +49,7 @@ def numbered(spark, rows):
     return frame_of(spark, [(*row, None, None, number) for number, row in enumerate(rows)])
 
 
-@pytest.mark.parametrize("block_texts", [384, 6])
+@pytest.mark.parametrize("block_texts", [200, 6])
 def test_classes_and_links_equal_those_of_all_pairs(spark, block_texts):
     rows = tangled_rows()
     classes, n_links = classes_by_brute_force(rows)
@@ -58,7 +58,7 @@ def test_classes_and_links_equal_those_of_all_pairs(spark, block_texts):
     assert found["class_id"].to_pylist() == [least_id(rows, members) for members in classes]
 
 
-@pytest.mark.parametrize("block_texts", [384, 1])
+@pytest.mark.parametrize("block_texts", [200, 1])
 def test_one_row_with_the_least_id_stays_of_each_class(spark, block_texts):
     rows = tangled_rows()
     classes, _ = classes_by_brute_force(rows)
