@@ -21,6 +21,11 @@ def mix(values: np.ndarray) -> np.ndarray:
     return values ^ (values >> 31)
 
 
+def shards_of(hashes: np.ndarray, n_shards: int) -> np.ndarray:
+    """The shard of each unsigned 64-bit hash. Ascending hashes have ascending shards."""
+    return ((hashes >> 32) * np.uint64(n_shards) >> 32).astype(np.int32)
+
+
 def bounds_of(sizes: np.ndarray) -> np.ndarray:
     """The bounds of groups of these sizes."""
     return np.concatenate([[0], np.cumsum(sizes, dtype=np.int64)])

@@ -2,7 +2,8 @@
 
 1. Documents with the same words become one *node*, so copies are never compared with each other.
 2. Nodes that share a band of their MinHash signatures form a *bucket*. A large bucket is dealt into blocks, and
-   each block or pair of blocks is a *tile* of bounded size. Tiles spread over all tasks.
+   each block or pair of blocks is a *tile* of bounded size. Tiles spread over all tasks. Where a common passage
+   crowds a bucket, the members that have too much text of their own to be linked are not paired at all.
 3. A tile compares the signatures of its pairs a few values at a time, and drops a pair once the posterior
    probability that it reaches the threshold is under the tolerance.
 4. The texts of the remaining pairs go to their tiles, where their shingle sets are compared exactly.
@@ -22,6 +23,7 @@ from pyspark.sql import functions as F
 from tallymart.llm.arrays import as_lists
 from tallymart.llm.jaccard_tiles import compared_words, prune_tiles, verify_tiles
 from tallymart.llm.minhash import MinHashScheme
+from tallymart.llm.own_shingles import count_own_shingles
 from tallymart.llm.rows import KEY_FIELD, attach, fetch, keyed_texts, map_portions
 from tallymart.operators.components import connected_components
 from tallymart.operators.joins import keys_of, skew_join
@@ -30,6 +32,8 @@ from tallymart.operators.lineage import materialize_as_table, working_tables
 _BUCKET = ["band", "value"]
 # Long texts make smaller blocks, of about so many shingles.
 _BLOCK_SHINGLES = 400_000
+# A label that no component has.
+_FRINGE = -1
 
 
 def similarity_classes(
@@ -50,7 +54,10 @@ def similarity_classes(
     """
     with working_tables(docs.sparkSession) as store:
         join = _Join(docs, store, threshold, shingle_words, tolerance, block_texts)
-        links = join.links(join.tiles_within(join.members).union(join.tiles_across(join.members)))
+        tiles = join.tiles_within(join.members.where("n_blocks = 1"))
+        if (crowd := join.crowd()) is not None:
+            tiles = tiles.union(join.tiles(join.deal(crowd, settled=F.col("is_fringe"))))
+        links = join.links(tiles)
         counts = links.groupBy("node").agg(F.sum("n_links").alias("n_links"))
         nodes = join.classes(_components(links)).join(counts, "node", "left")
         firsts = nodes.groupBy("component").agg(F.min("key.doc_id").alias("class_id"))
@@ -72,20 +79,18 @@ def drop_near_duplicates(
     with working_tables(docs.sparkSession) as store:
         join = _Join(docs, store, threshold, shingle_words, tolerance, block_texts)
         components = _components(join.links(join.tiles_within(join.members)))
-        crowded = join.members.where(F.col("n_blocks") > 1)
-        if not crowded.isEmpty():
-            placed = _with_component(crowded.select(*_BUCKET, "node", "n_shingles"), components)
-            sizes = placed.groupBy(*_BUCKET, "component").count()
-            largest = sizes.groupBy(*_BUCKET).agg(F.max(F.struct("count", "component"))["component"].alias("largest"))
-            members = join.deal(skew_join(placed, largest, _BUCKET), settled=F.col("component") == F.col("largest"))
-            links = join.links(join.tiles_within(members).union(join.tiles_across(members)))
+        if (crowd := join.crowd()) is not None:
+            links = join.links(join.tiles(join.deal(_settle_most(crowd, components), F.col("settled"))))
             components = connected_components(components.union(links.select("node", "root")))
         firsts = join.classes(components).groupBy("component").agg(_first_key()).select("key")
         return fetch(docs, materialize_as_table(firsts))
 
 
 class _Join:
-    """The stored tables of one join, and the steps from its buckets to its links."""
+    """The stored tables of one join, and the steps from its buckets to its links.
+
+    Some of a bucket's members may be *settled*, which means that they need no comparison with each other.
+    """
 
     def __init__(
         self, docs: DataFrame, store: Callable, threshold: float, width: int, tolerance: float, block_texts: int
@@ -101,7 +106,7 @@ class _Join:
         self.nodes = store(nodes.withColumn("node", F.monotonically_increasing_id()))
         bands = self.nodes.select("node", "n_shingles", F.posexplode("signature").alias(*_BUCKET))
         self.members = self.deal(bands, settled=F.lit(False))
-        candidates = self.nodes.select("key", "node", "copies", "signature").join(keys_of(self.members, "node"), "node")
+        candidates = self.nodes.drop("fingerprint").join(keys_of(self.members, "node"), "node")
         self.candidates = store(fetch(docs.select("doc_id", "text"), candidates))
 
     def deal(self, members: DataFrame, settled: Column) -> DataFrame:
@@ -121,20 +126,31 @@ class _Join:
         dealt = dealt.withColumns({"block": block, "n_blocks": n_open + F.col("n_settled")})
         return self.store(dealt.select(*_BUCKET, "node", "n_shingles", "block", "n_open", "n_blocks"))
 
+    def crowd(self) -> DataFrame | None:
+        """The members of large buckets that can have a link there, if there is such a bucket.
+
+        A node with s shingles that other such members have too and u of its own has a similarity of at most
+        s / (s + u) to any of them, and of at most s / (s + 2u) to one with no fewer of its own. It ``is_fringe`` if
+        the second bound is under the threshold, so two fringe members are never linked.
+        """
+        crowded = self.members.where("n_blocks > 1").select(*_BUCKET, "node", "n_shingles")
+        if crowded.isEmpty():
+            return None
+        texts = self.candidates.join(keys_of(crowded, "node"), "node")
+        counted = crowded.join(self.store(count_own_shingles(texts, self.width)), "node", "left")
+        size, own = F.col("n_shingles"), F.zeroifnull("n_own")
+        hopeful = counted.where((size - own) / size >= self.threshold)
+        return hopeful.withColumn("is_fringe", (size - own) / (size + own) < self.threshold)
+
+    def tiles(self, members: DataFrame) -> DataFrame:
+        """Tiles for all pairs of a bucket's members but those of two settled ones."""
+        return self.tiles_within(members).union(self._tiles_across(members))
+
     def tiles_within(self, members: DataFrame) -> DataFrame:
         """A tile for each open block."""
         blocks = self._blocks(members.where("block < n_open")).where(F.size("members") > 1)
         return blocks.select(_tile(F.col("block")), "members")
 
-    def tiles_across(self, members: DataFrame) -> DataFrame:
-        """A tile for every two blocks of a bucket, unless both are settled."""
-        n_others = F.when(F.col("block") < F.col("n_open"), F.col("n_blocks")).otherwise(F.col("n_open"))
-        sides = self._blocks(members.where("n_blocks > 1")).withColumn(
-            "other", F.explode(F.array_remove(F.sequence(F.lit(0), n_others - 1), F.col("block")))
-        )
-        both = F.flatten(F.sort_array(F.collect_list("members")))
-        return sides.groupBy(_tile(F.col("other"))).agg(both.alias("members"))
-
     def links(self, tiles: DataFrame) -> DataFrame:
         """For each linked ``node`` of each tile, its ``n_links`` there and a ``root`` that it is connected to."""
         schema = tiles.select("tile").schema.toNullable().toDDL() + ", node long, partners array<long>"
@@ -149,6 +165,15 @@ class _Join:
         """Every node with its ``component``."""
         return _with_component(self.nodes.select("node", "fingerprint", "key", "copies"), components)
 
+    def _tiles_across(self, members: DataFrame) -> DataFrame:
+        """A tile for every two blocks of a bucket, unless both are settled."""
+        n_others = F.when(F.col("block") < F.col("n_open"), F.col("n_blocks")).otherwise(F.col("n_open"))
+        sides = self._blocks(members.where("n_blocks > 1")).withColumn(
+            "other", F.explode(F.array_remove(F.sequence(F.lit(0), n_others - 1), F.col("block")))
+        )
+        both = F.flatten(F.sort_array(F.collect_list("members")))
+        return sides.groupBy(_tile(F.col("other"))).agg(both.alias("members"))
+
     def _blocks(self, members: DataFrame) -> DataFrame:
         signed = members.join(self.candidates.select("node", "signature"), "node")
         blocks = signed.repartition(*_BUCKET, "block").groupBy(*_BUCKET, "block", "n_open", "n_blocks")
@@ -180,5 +205,14 @@ def _components(links: DataFrame) -> DataFrame:
     return connected_components(links.select("node", "root"))
 
 
+def _settle_most(crowd: DataFrame, components: DataFrame) -> DataFrame:
+    """Mark as ``settled`` each bucket's largest class or, if they are more, its fringe members."""
+    labels = F.array("component", F.when(F.col("is_fringe"), _FRINGE))
+    placed = _with_component(crowd, components).withColumn("labels", F.array_compact(labels))
+    sizes = placed.select(*_BUCKET, F.explode("labels").alias("label")).groupBy(*_BUCKET, "label").count()
+    largest = sizes.groupBy(*_BUCKET).agg(F.max(F.struct("count", "label"))["label"].alias("largest"))
+    return skew_join(placed, largest, _BUCKET).withColumn("settled", F.array_contains("labels", F.col("largest")))
+
+
 def _with_component(nodes: DataFrame, components: DataFrame) -> DataFrame:
     return nodes.join(components, "node", "left").withColumn("component", F.coalesce("component", "node"))

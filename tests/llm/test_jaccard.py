@@ -5,6 +5,7 @@ from itertools import combinations
 import numpy as np
 import pytest
 
+from tallymart.llm import jaccard
 from tallymart.llm.arrays import bounds_of
 from tallymart.llm.jaccard import drop_near_duplicates, similarity_classes
 from tallymart.llm.minhash import MinHashScheme, chance_of_reaching
@@ -12,13 +13,14 @@ from tests.llm.corpora import ODD_TEXTS, edited, frame_of, prose
 
 
 def tangled_rows():
-    """A dense family around the threshold, a chain, a pair right at it, odd texts, and null and shared ids."""
+    """A dense family around the threshold, a chain, a pair right at it, shared passages, odd texts and ids."""
     words = [f"w{n}" for n in range(400)]
     texts = [
         *[edited(prose("family", 150), n, n % 4) for n in range(70)],
         *[" ".join(words[start : start + 104]) for start in range(100, 290, 10)],
         *[" ".join(words[:n]) for n in (8, 9, 24, 30)],
         *[f"{prose('shared', 60)} {prose(n, 25)}" for n in range(20)],
+        *[f"{prose('template', 104)} {prose(-n, n % 30)}" for n in range(1, 70)],
         *ODD_TEXTS,
         prose("long", 20_000),
         edited(prose("long", 20_000), 1, 100),
@@ -67,6 +69,20 @@ def test_one_row_with_the_least_id_stays_of_each_class(spark, block_texts):
     assert {classes[row.n_chars]: row.doc_id for row in kept} == {own: least_id(rows, own) for own in classes}
 
 
+@pytest.mark.parametrize("own_words", [16, 60])
+def test_texts_that_only_share_a_passage_are_not_paired_across_blocks(spark, monkeypatch, own_words):
+    tiles, n_tiles = jaccard._Join.tiles, []
+
+    def counted_tiles(join, members):
+        n_tiles.append(tiles(join, members).count())
+        return tiles(join, members)
+
+    monkeypatch.setattr(jaccard._Join, "tiles", counted_tiles)
+    rows = [(n, prose("passage", 104) + "".join(f" {n}.{i}" for i in range(own_words))) for n in range(1_500)]
+    assert similarity_classes(frame_of(spark, rows)).where("n_links > 0").isEmpty()
+    assert n_tiles == [0]
+
+
 def test_the_posterior_is_the_tail_of_a_beta_distribution():
     grid = np.linspace(0, 1, 200_001)
     density = grid**21 * (1 - grid) ** 9
