@@ -88,10 +88,9 @@ def matching_blocks(docs: DataFrame, templates: DataFrame, threshold: float = 0.
 
 def _tokens(texts: DataFrame) -> DataFrame:
     """A row for the ``token`` at each ``place`` of ``words``."""
-    # With a plain explode, Spark would split every text again just to filter out the empty ones.
-    places = texts.select("*", F.posexplode_outer("words").alias("place", "word"))
-    token = F.concat("word", F.lit(" "), F.get("words", F.col("place") + 1))
-    return places.withColumn("token", token).where(F.col("place") + 1 < F.size("words")).drop("words", "word")
+    pairs = F.arrays_zip("words", F.slice("words", 2, F.size("words")).alias("next"))
+    places = texts.select("*", F.posexplode(pairs).alias("place", "pair")).where(F.isnotnull("pair.next"))
+    return places.withColumn("token", F.concat_ws(" ", "pair.words", "pair.next")).drop("words", "pair")
 
 
 def _ordered_sets(tokens: DataFrame, frequencies: DataFrame, key: list[str], name: str) -> DataFrame:
