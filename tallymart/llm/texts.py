@@ -16,6 +16,7 @@ from tallymart.llm.arrays import GOLDEN, bounds_of, eight_bytes, encode, encode_
 SPACED_WORD = r"[^\x20\x09-\x0D]+"
 PLAIN_WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 
+_SEPARATORS = "".join(chr(code) for code in range(128) if not chr(code).isalnum())
 _WORD_BYTES = {
     pattern: bytes(bool(re.match(pattern, chr(byte))) for byte in range(256)) for pattern in (SPACED_WORD, PLAIN_WORD)
 }
@@ -23,8 +24,9 @@ _WORD_BYTES = {
 
 def plain_words(text: Column | str) -> Column:
     """The runs of letters and digits, with A to Z in lower case. Null has none."""
-    lowered = F.translate(F.coalesce(text, F.lit("")), string.ascii_uppercase, string.ascii_lowercase)
-    return F.regexp_extract_all(lowered, F.lit(PLAIN_WORD), 0)
+    # Turning the separators into spaces on the way is much faster than matching the pattern.
+    before, after = string.ascii_uppercase + _SEPARATORS, string.ascii_lowercase + " " * len(_SEPARATORS)
+    return F.array_remove(F.split(F.translate(F.coalesce(text, F.lit("")), before, after), " "), "")
 
 
 def plain_words_of(text: str) -> list[str]:
