@@ -26,8 +26,8 @@ from tallymart.llm.vocabulary import Lattice, Vocabulary
 from tallymart.operators.joins import skew_join
 from tallymart.operators.lineage import materialize_as_table
 
-# Large portions repeat more words, and share the cost of indexing the broadcast table.
-_PORTION_BYTES = 8 << 20
+# Larger portions repeat more words and share the cost of indexing the broadcast table, but take more memory.
+_PORTION_BYTES = 2 << 20
 _LONGEST_BROADCAST_WORD = 40
 
 # What a word adds to its document.
