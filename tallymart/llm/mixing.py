@@ -102,7 +102,9 @@ def mix_sources(
     )
     quotas = quotas.join(sources, "party")
     laid_out = _laid_out(sized, sources, seed)
-    pieces = skew_join(_cut(laid_out, max_epochs, block), _drawn(quotas, block, seed), ["party", "cut"])
+    # Spark's size estimates ignore explode, so without the hint it would broadcast a row for every block.
+    drawn = _drawn(quotas, block, seed).hint("merge")
+    pieces = skew_join(_cut(laid_out, max_epochs, block), drawn, ["party", "cut"])
 
     # Among documents that have tokens, source and offset name one row.
     taken = pieces.groupBy("party", "offset", "size").agg(F.sum("n_tokens").alias("taken"))
