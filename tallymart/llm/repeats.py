@@ -42,9 +42,9 @@ _ROW_BYTES = 64
 
 _ALONE, _SHARED, _CROWDED = range(3)
 
-_ANCHOR_QUESTIONS = "shard long, block long, anchors binary, counts binary"
-_WINDOW_QUESTIONS = "shard long, block long, strings binary, n_windows binary, doc_ids binary"
-_ANSWERS = "block long, shard long, topic string, answers binary"
+_ANCHOR_QUESTIONS = "shard int, block long, anchors binary, counts binary"
+_WINDOW_QUESTIONS = "shard int, block long, strings binary, n_windows binary, doc_ids binary"
+_ANSWERS = "block long, shard int, topic string, answers binary"
 _RESULT = "text binary, n_bytes long, n_removed long, spans array<struct<start: long, stop: long>>"
 
 
@@ -84,7 +84,9 @@ def remove_repeats(
     spread = anchors.groupBy("shard").applyInArrow(lambda asked: search.answer_about_anchors(asked), _ANSWERS)
     informed = blocks.cogroup(spread.groupBy("block"))
     strings = informed.applyInArrow(lambda own, told: search.ask_about_windows(own, told), _WINDOW_QUESTIONS)
-    repeated = strings.groupBy("shard").applyInArrow(lambda asked: search.answer_about_windows(asked), _ANSWERS)
+    # Building the indexes is most of the work, so each shard gets a task of its own.
+    shards = strings.repartitionById(search.n_parts, "shard").groupBy("shard")
+    repeated = shards.applyInArrow(lambda asked: search.answer_about_windows(asked), _ANSWERS)
     schema = rows.select(*numbered).schema.toNullable().add("result", StructType.fromDDL(_RESULT))
     informed = blocks.cogroup(spread.union(repeated).groupBy("block"))
     cut = informed.applyInArrow(lambda own, told: search.cut(own, told).cast(to_arrow_schema(schema)), schema)
@@ -162,7 +164,7 @@ class _Search:
 
     def shards_of(self, routes: np.ndarray) -> np.ndarray:
         """The shard of each hash. Ascending hashes have ascending shards."""
-        return ((routes >> 32) * np.uint64(self.n_parts) >> 32).astype(np.int64)
+        return ((routes >> 32) * np.uint64(self.n_parts) >> 32).astype(np.int32)
 
     def _address(self, rows: pa.Table, routes: np.ndarray) -> tuple[dict, np.ndarray]:
         """Where a block's questions, in shard order, go and come from, and the bounds of each shard's."""
