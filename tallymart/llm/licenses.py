@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallymart.llm.license_notices import PHRASES, TEMPLATES
-from tallymart.llm.rows import attach, row_key, unpack, unused_name
+from tallymart.llm.rows import attach, row_key, unpack, unused_names
 from tallymart.llm.texts import plain_words, plain_words_of
 from tallymart.operators.frames import literal_rows
 from tallymart.operators.joins import skew_join
@@ -116,7 +116,7 @@ def _containing(blocks: DataFrame, templates: DataFrame) -> DataFrame:
 
 
 def _with_phrases(docs: DataFrame, phrases: Sequence[tuple[str, str]]) -> DataFrame:
-    words, places, result = unused_name(), unused_name(), unused_name()
+    words, places, result = unused_names(docs, 3)
     found = [_places(F.col(words), label, wanted) for label, text in phrases if (wanted := plain_words_of(text))]
     none = F.array().cast("array<struct<start: long, label: string>>")
     docs = docs.withColumn(words, plain_words("text")).withColumn(places, F.concat(none, *found))

@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallymart.llm.apportionment import capped_shares, sainte_lague
-from tallymart.llm.rows import fetch, row_key, unpack, unused_name
+from tallymart.llm.rows import fetch, row_key, unpack, unused_names
 from tallymart.llm.texts import SPACED_WORD
 from tallymart.operators.joins import skew_join
 from tallymart.operators.lineage import materialize_as_table
@@ -55,7 +55,7 @@ class Mixture:
 
     def texts(self, docs: DataFrame) -> DataFrame:
         """A row for each piece, with the columns of its document and just the piece's words as ``text``."""
-        piece, words = unused_name(), unused_name()
+        piece, words = unused_names(docs, 2)
         pieces = F.collect_list(F.struct(*self.pieces.drop("key").columns))
         rows = fetch(docs, self.pieces.groupBy("key").agg(pieces.alias(piece)))
         rows = rows.withColumn(words, F.regexp_extract_all("text", F.lit(rf"{SPACED_WORD}\s*"), 0))

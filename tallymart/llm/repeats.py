@@ -27,10 +27,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from tallymart.llm.arrays import as_bytes, as_lists, as_structs, bounds_of, sums
+from tallymart.llm.arrays import as_bytes, as_lists, as_structs, bounds_of, shards_of, sums
 from tallymart.llm.bwt import MAX_LENGTH, build_index
 from tallymart.llm.fragments import MAX_WINDOWS, Fragments, anchored_fragments
-from tallymart.llm.rows import unpack, unused_name
+from tallymart.llm.rows import unpack, unused_names
 from tallymart.llm.storage import private_folder
 from tallymart.llm.texts import Texts
 from tallymart.operators.lineage import scratch_folder
@@ -39,6 +39,7 @@ from tallymart.sources.files import qualified
 _LONGEST_WINDOW = MAX_LENGTH - MAX_WINDOWS + 1
 # What a row weighs in a block besides its text.
 _ROW_BYTES = 64
+_MOST_TASKS = 200_000
 
 _ALONE, _SHARED, _CROWDED = range(3)
 
@@ -74,7 +75,7 @@ def remove_repeats(
 
     # All three passes group the same rows in the same way, so Spark shuffles the texts once.
     numbered = [f"column_{number}" for number in range(len(docs.columns))]
-    doc_id, text = unused_name(), unused_name()
+    doc_id, text, result = unused_names(docs, 3)
     rows = docs.withColumns({doc_id: F.col("doc_id").cast("long"), text: F.col("text"), "text": F.lit("")})
     rows = rows.toDF(*numbered, "doc_id", "text")
     blocks = rows.withColumn("block", F.pmod(F.xxhash64("doc_id", "text"), F.lit(search.n_parts))).groupBy("block")
@@ -84,14 +85,13 @@ def remove_repeats(
     spread = anchors.groupBy("shard").applyInArrow(lambda asked: search.answer_about_anchors(asked), _ANSWERS)
     informed = blocks.cogroup(spread.groupBy("block"))
     strings = informed.applyInArrow(lambda own, told: search.ask_about_windows(own, told), _WINDOW_QUESTIONS)
-    # Building the indexes is most of the work, so each shard gets a task of its own.
-    shards = strings.repartitionById(search.n_parts, "shard").groupBy("shard")
+    # Building the indexes is most of the work, so each shard gets a task of its own, as far as Spark can track them.
+    shards = strings.repartitionById(min(search.n_parts, _MOST_TASKS), "shard").groupBy("shard")
     repeated = shards.applyInArrow(lambda asked: search.answer_about_windows(asked), _ANSWERS)
     schema = rows.select(*numbered).schema.toNullable().add("result", StructType.fromDDL(_RESULT))
     informed = blocks.cogroup(spread.union(repeated).groupBy("block"))
     cut = informed.applyInArrow(lambda own, told: search.cut(own, told).cast(to_arrow_schema(schema)), schema)
 
-    result = unused_name()
     cut = unpack(cut.toDF(*docs.columns, result), result)
     return cut.withColumn("text", F.col("text").cast("string")) if whole_characters else cut
 
@@ -162,13 +162,9 @@ class _Search:
         )
         return block.rows.drop_columns(["doc_id", "text", "block"]).append_column("result", result)
 
-    def shards_of(self, routes: np.ndarray) -> np.ndarray:
-        """The shard of each hash. Ascending hashes have ascending shards."""
-        return ((routes >> 32) * np.uint64(self.n_parts) >> 32).astype(np.int32)
-
     def _address(self, rows: pa.Table, routes: np.ndarray) -> tuple[dict, np.ndarray]:
         """Where a block's questions, in shard order, go and come from, and the bounds of each shard's."""
-        shards, sizes = np.unique(self.shards_of(routes), return_counts=True)
+        shards, sizes = np.unique(shards_of(routes, self.n_parts), return_counts=True)
         return {"shard": shards, "block": np.full(len(shards), rows["block"][0].as_py())}, bounds_of(sizes)
 
     def _repeated(self, strings: Fragments) -> np.ndarray:
@@ -221,7 +217,7 @@ class _Candidates:
         crowded = np.isin(self.strings.routes, anchors[spread == _CROWDED])
         self.parts, self.parents, self.offsets = self.strings.split(crowded)
         questions, codes = self.parts.distinct()
-        by_shard = np.argsort(block.search.shards_of(questions.routes), kind="stable")
+        by_shard = np.argsort(shards_of(questions.routes, block.search.n_parts), kind="stable")
         self.questions, self.question_codes = questions[by_shard], np.argsort(by_shard)[codes]
 
     def repeated_windows(self) -> np.ndarray:

@@ -1,7 +1,7 @@
 """Getting texts into tasks in small portions, and results back onto the caller's rows."""
 
-import uuid
 from collections.abc import Callable, Iterator, Mapping
+from itertools import count, islice
 
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -28,9 +28,10 @@ def keyed_texts(docs: DataFrame) -> DataFrame:
     return docs.select(row_key().alias("key"), "text")
 
 
-def unused_name() -> str:
-    """A name for a working column that no caller's column has."""
-    return f"_{uuid.uuid4().hex}"
+def unused_names(rows: DataFrame, how_many: int) -> list[str]:
+    """Names for working columns that none of the caller's columns has."""
+    taken = {name.lower() for name in rows.columns}
+    return list(islice((name for name in map("_working_{}".format, count()) if name not in taken), how_many))
 
 
 def text_portions(texts: pa.Array, limit: int = PORTION_BYTES) -> Iterator[slice]:
@@ -58,7 +59,7 @@ def with_measures(docs: DataFrame, measure: Callable[[pa.Array], Mapping], schem
     def measured(texts: pa.Array) -> pa.Array:
         return pa.concat_arrays([as_structs(**measure(texts[part])) for part in text_portions(texts)])
 
-    result = unused_name()
+    (result,) = unused_names(docs, 1)
     # Behind a generator, a later filter on the result cannot make Spark call the function twice.
     return unpack(docs.withColumn(result, F.explode(F.array(measured("text")))), result)
 
@@ -71,7 +72,7 @@ def unpack(rows: DataFrame, struct: str) -> DataFrame:
 
 def attach(docs: DataFrame, results: DataFrame) -> DataFrame:
     """Add the columns of ``results``, which has at most one row per ``key``; they are null where it has none."""
-    key = unused_name()
+    (key,) = unused_names(docs, 1)
     return _joined(docs.withColumn(key, row_key()), key, results, "left")
 
 
@@ -80,7 +81,7 @@ def fetch(docs: DataFrame, wanted: DataFrame) -> DataFrame:
 
     Of rows that share id and text, the one whose other columns come first as JSON is taken.
     """
-    key, rank = unused_name(), unused_name()
+    key, rank = unused_names(docs, 2)
     order = F.to_json(F.struct(docs.colRegex("`(?s)(?!text$).*`")))
     ranked = docs.withColumns({key: row_key(), rank: order})
     ranked = ranked.withColumn(rank, F.row_number().over(Window.partitionBy(key).orderBy(rank)))
@@ -88,6 +89,6 @@ def fetch(docs: DataFrame, wanted: DataFrame) -> DataFrame:
 
 
 def _joined(docs: DataFrame, key: str, results: DataFrame, how: str) -> DataFrame:
-    found = unused_name()
+    (found,) = unused_names(docs, 1)
     packed = results.select(F.col("key").alias(key), F.struct(*results.drop("key").columns).alias(found))
     return unpack(docs.join(packed, key, how).drop(key), found)

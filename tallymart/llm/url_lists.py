@@ -8,7 +8,7 @@ path segments: ``example.org/ads`` covers ``https://www.example.org/ads/1`` but
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallymart.llm.rows import unpack, unused_name
+from tallymart.llm.rows import unpack, unused_names
 from tallymart.operators.joins import skew_join
 from tallymart.operators.lineage import materialize_as_table
 from tallymart.operators.sliced_window import SlicedWindow
@@ -79,7 +79,7 @@ def filter_urls(captures: DataFrame, entries: DataFrame, period_days: int = 90)
     verdict = F.struct(
         blocked.alias("blocked"), F.col("pattern").alias("rule"), "category", F.col("valid_from").alias("listed_at")
     )
-    key, found = unused_name(), unused_name()
+    key, found = unused_names(captures, 2)
     precedence = F.struct(-n_labels, -n_segments, ~blocked, "category")
     verdicts = active.groupBy(F.col("capture").alias(key)).agg(F.min_by(verdict, precedence).alias(found))
     judged = unpack(captures.withColumn(key, capture).join(verdicts, key, "left").drop(key), found)

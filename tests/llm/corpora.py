@@ -34,7 +34,7 @@ ODD_TEXTS = [
 ]
 
 # Names that the operators use for their own columns, and one that needs quoting.
-WORKING_NAMES = ["key", "node", "words", "size", "count", "result", "start", "party", "column_0", "a.b c"]
+WORKING_NAMES = ["key", "node", "words", "size", "count", "result", "start", "party", "column_0", "_WORKING_0", "a.b c"]
 
 
 def prose(seed: object, n_words: int) -> str:
