@@ -2,13 +2,14 @@
 
 1. Documents with the same words become one *node*, so copies are never compared with each other.
 2. Nodes that share a band of their MinHash signatures form a *bucket*. A large bucket is dealt into blocks, and
-   each block or pair of blocks is a *tile* of bounded size. Tiles spread over all tasks. Where a common passage
-   crowds a bucket, the members that have too much text of their own to be linked are not paired at all.
+   each block or pair of blocks is a *tile* of bounded size. Tiles spread over all tasks.
 3. A tile compares the signatures of its pairs a few values at a time, and drops a pair once the posterior
    probability that it reaches the threshold is under the tolerance.
 4. The texts of the remaining pairs go to their tiles, where their shingle sets are compared exactly.
 
-A tile reports a count and one link for each member, so the links of a dense group never become rows.
+A tile reports a count and one link for each member, so the links of a dense group never become rows. Two exact
+shortcuts thin out the *crowd* in large buckets. Texts with too much of their own, which only share a passage, are
+not paired. And of *twins*, which differ only in shingles of their own, as pages from one template do, one is compared.
 """
 
 from collections.abc import Callable
@@ -23,13 +24,14 @@ from pyspark.sql import functions as F
 from tallymart.llm.arrays import as_lists
 from tallymart.llm.jaccard_tiles import compared_words, prune_tiles, verify_tiles
 from tallymart.llm.minhash import MinHashScheme
-from tallymart.llm.own_shingles import count_own_shingles
+from tallymart.llm.own_shingles import PROFILE, shingle_profiles
 from tallymart.llm.rows import KEY_FIELD, attach, fetch, keyed_texts, map_portions
 from tallymart.operators.components import connected_components
 from tallymart.operators.joins import keys_of, skew_join
 from tallymart.operators.lineage import materialize_as_table, working_tables
 
 _BUCKET = ["band", "value"]
+_MEMBER = [*_BUCKET, "node", "copies", "n_shingles"]
 # Long texts make smaller blocks, of about so many shingles.
 _BLOCK_SHINGLES = 400_000
 # A label that no component has.
@@ -49,15 +51,13 @@ def similarity_classes(
     null and empty texts are copies of each other. Rows count by their text alone, whatever their ids; a class
     without any id has a null ``class_id``. ``block_texts`` bounds the tiles and does not change the result.
 
-    Exact counts take time quadratic in the size of a group of distinct near copies. :func:`drop_near_duplicates`
-    needs no counts and avoids that.
+    Exact counts take time quadratic in the number of a text's near copies that are not twins.
+    :func:`drop_near_duplicates` needs no counts and avoids that.
     """
     with working_tables(docs.sparkSession) as store:
         join = _Join(docs, store, threshold, shingle_words, tolerance, block_texts)
-        tiles = join.tiles_within(join.members.where("n_blocks = 1"))
-        if (crowd := join.crowd()) is not None:
-            tiles = tiles.union(join.tiles(join.deal(crowd, settled=F.col("is_fringe"))))
-        links = join.links(tiles)
+        crowd = join.crowd()
+        links = join.links(join.tiles_within(join.members)) if crowd is None else _links_by_twins(join, crowd)
         counts = links.groupBy("node").agg(F.sum("n_links").alias("n_links"))
         nodes = join.classes(_components(links)).join(counts, "node", "left")
         firsts = nodes.groupBy("component").agg(F.min("key.doc_id").alias("class_id"))
@@ -80,7 +80,8 @@ def drop_near_duplicates(
         join = _Join(docs, store, threshold, shingle_words, tolerance, block_texts)
         components = _components(join.links(join.tiles_within(join.members)))
         if (crowd := join.crowd()) is not None:
-            links = join.links(join.tiles(join.deal(_settle_most(crowd, components), F.col("settled"))))
+            undecided = join.members.where("n_blocks > 1").join(crowd.where("NOT is_hopeless").drop("copies"), "node")
+            links = join.links(join.tiles(join.deal(_settle_most(undecided, components))))
             components = connected_components(components.union(links.select("node", "root")))
         firsts = join.classes(components).groupBy("component").agg(_first_key()).select("key")
         return fetch(docs, materialize_as_table(firsts))
@@ -104,43 +105,44 @@ class _Join:
         )
         # Storing the rows pins their numbers down.
         self.nodes = store(nodes.withColumn("node", F.monotonically_increasing_id()))
-        bands = self.nodes.select("node", "n_shingles", F.posexplode("signature").alias(*_BUCKET))
-        self.members = self.deal(bands, settled=F.lit(False))
-        candidates = self.nodes.drop("fingerprint").join(keys_of(self.members, "node"), "node")
+        bands = self.nodes.select("*", F.posexplode("signature").alias(*_BUCKET))
+        self.members = self.deal(bands.withColumn("settled", F.lit(False)))
+        candidates = self.nodes.select("key", "node", "signature").join(keys_of(self.members, "node"), "node")
         self.candidates = store(fetch(docs.select("doc_id", "text"), candidates))
 
-    def deal(self, members: DataFrame, settled: Column) -> DataFrame:
-        """Give each member a ``block``. The first ``n_open`` of a bucket's ``n_blocks`` hold those not settled.
+    def deal(self, members: DataFrame) -> DataFrame:
+        """Give each member a ``block``. The first ``n_open`` of a bucket's ``n_blocks`` hold those not ``settled``.
 
         Buckets that have nothing to compare are left out.
         """
+        members, settled = members.select(*_MEMBER, "settled"), F.col("settled")
         load = F.greatest(F.lit(_BLOCK_SHINGLES // self.block_texts), F.least("n_shingles", F.lit(_BLOCK_SHINGLES)))
-        blocks = {
-            name: F.ceil(F.sum(F.when(chosen, load).otherwise(0)) / _BLOCK_SHINGLES).alias(name)
+        blocks = [
+            F.ceil(F.sum(F.when(chosen, load).otherwise(0)) / _BLOCK_SHINGLES).alias(name)
             for name, chosen in (("n_open", ~settled), ("n_settled", settled))
-        }
-        buckets = members.groupBy(*_BUCKET).agg(F.count("*").alias("size"), *blocks.values())
+        ]
+        buckets = members.groupBy(*_BUCKET).agg(F.count("*").alias("size"), *blocks)
         dealt = skew_join(members, buckets.where("size > 1 AND n_open > 0"), _BUCKET)
         lot, n_open = F.xxhash64("node", "band"), F.col("n_open")
         block = F.when(settled, n_open + F.pmod(lot, "n_settled")).otherwise(F.pmod(lot, n_open))
         dealt = dealt.withColumns({"block": block, "n_blocks": n_open + F.col("n_settled")})
-        return self.store(dealt.select(*_BUCKET, "node", "n_shingles", "block", "n_open", "n_blocks"))
+        return self.store(dealt.select(*_MEMBER, "block", "n_open", "n_blocks"))
 
     def crowd(self) -> DataFrame | None:
-        """The members of large buckets that can have a link there, if there is such a bucket.
+        """The nodes of large buckets with their ``copies`` and their profiles among each other; None if there are none.
 
-        A node with s shingles that other such members have too and u of its own has a similarity of at most
-        s / (s + u) to any of them, and of at most s / (s + 2u) to one with no fewer of its own. It ``is_fringe`` if
-        the second bound is under the threshold, so two fringe members are never linked.
+        A node with s shared shingles and u of its own has a similarity of at most s / (s + u) to any other, and
+        ``is_hopeless`` if that is too little. To one with no fewer of its own it has at most s / (s + 2u), and
+        ``is_fringe`` if that is too little; so two fringe nodes are never linked.
         """
-        crowded = self.members.where("n_blocks > 1").select(*_BUCKET, "node", "n_shingles")
-        if crowded.isEmpty():
+        crowded = self.members.where("n_blocks > 1").select("node", "copies", "n_shingles").distinct()
+        if not (n_shingles := crowded.agg(F.sum("n_shingles")).first()[0]):
             return None
-        texts = self.candidates.join(keys_of(crowded, "node"), "node")
-        counted = crowded.join(self.store(count_own_shingles(texts, self.width)), "node", "left")
-        size, own = F.col("n_shingles"), F.zeroifnull("n_own")
-        hopeful = counted.where((size - own) / size >= self.threshold)
-        return hopeful.withColumn("is_fringe", (size - own) / (size + own) < self.threshold)
+        texts = self.candidates.join(crowded.select("node"), "node")
+        profiled = crowded.drop("n_shingles").join(shingle_profiles(texts, self.width, n_shingles), "node")
+        size, own = F.col("size"), F.col("n_own")
+        bounds = {"is_hopeless": (size - own) / size, "is_fringe": (size - own) / (size + own)}
+        return self.store(profiled.withColumns({name: bound < self.threshold for name, bound in bounds.items()}))
 
     def tiles(self, members: DataFrame) -> DataFrame:
         """Tiles for all pairs of a bucket's members but those of two settled ones."""
@@ -152,14 +154,14 @@ class _Join:
         return blocks.select(_tile(F.col("block")), "members")
 
     def links(self, tiles: DataFrame) -> DataFrame:
-        """For each linked ``node`` of each tile, its ``n_links`` there and a ``root`` that it is connected to."""
-        schema = tiles.select("tile").schema.toNullable().toDDL() + ", node long, partners array<long>"
+        """For each linked ``node`` of each tile: the bucket's ``value``, its ``n_links`` and a connected ``root``."""
+        schema = tiles.select("tile").schema.toNullable().toDDL() + ", node long, copies long, partners array<long>"
         likely = tiles.mapInArrow(partial(prune_tiles, self.scheme), schema)
-        with_texts = skew_join(likely, self.candidates.select("node", "copies", "text"), "node")
+        with_texts = skew_join(likely, self.candidates.select("node", "text"), "node")
         members = F.sort_array(F.collect_list(F.struct("node", "copies", "partners", "text")))
-        filled = with_texts.repartition("tile").groupBy("tile").agg(members.alias("members")).select("members")
+        filled = with_texts.repartition("tile").groupBy("tile").agg(members.alias("members"))
         verify = partial(verify_tiles, self.threshold, self.width)
-        return self.store(filled.mapInArrow(verify, "node long, n_links long, root long"))
+        return self.store(filled.mapInArrow(verify, "value long, node long, n_links long, root long"))
 
     def classes(self, components: DataFrame) -> DataFrame:
         """Every node with its ``component``."""
@@ -177,7 +179,7 @@ class _Join:
     def _blocks(self, members: DataFrame) -> DataFrame:
         signed = members.join(self.candidates.select("node", "signature"), "node")
         blocks = signed.repartition(*_BUCKET, "block").groupBy(*_BUCKET, "block", "n_open", "n_blocks")
-        return blocks.agg(F.collect_list(F.struct("block", "node", "signature")).alias("members"))
+        return blocks.agg(F.collect_list(F.struct("block", "node", "copies", "signature")).alias("members"))
 
 
 def _sign(scheme: MinHashScheme, width: int, rows: pa.RecordBatch) -> dict:
@@ -205,6 +207,29 @@ def _components(links: DataFrame) -> DataFrame:
     return connected_components(links.select("node", "root"))
 
 
+def _links_by_twins(join: _Join, crowd: DataFrame) -> DataFrame:
+    """All links, where a *leader* stands for its twins, with all their copies, towards the rest of the crowd."""
+    hopeful = crowd.where("NOT is_hopeless")
+    groups = hopeful.groupBy(*PROFILE).agg(F.min("node").alias("leader"), F.sum("copies").alias("all_copies"))
+    twins = join.store(skew_join(hopeful, groups, PROFILE))
+
+    # The small buckets keep the pairs that reach outside the crowd. Leaders meet in buckets of their own.
+    outside = join.members.where("n_blocks = 1").join(crowd.selectExpr("node", "true AS settled"), "node", "left")
+    leaders = twins.where("node = leader").selectExpr("node", "all_copies AS copies", "is_fringe AS settled")
+    inside = join.members.drop("copies").join(leaders, "node").withColumn("value", F.bitwise_not("value"))
+    found = join.links(join.tiles(join.deal(outside.fillna({"settled": False}).unionByName(inside))))
+
+    is_led = F.col("value") < 0
+    led = found.where(is_led).groupBy(F.col("node").alias("leader")).agg(F.sum("n_links").alias("n_links"))
+    # The similarity of two twins is exactly the bound that defines the fringe.
+    among_twins = F.when(F.col("is_fringe"), 0).otherwise(F.col("all_copies") - F.col("copies"))
+    inherited = skew_join(twins, led, "leader", "left").select(
+        "node", (F.zeroifnull("n_links") + among_twins).alias("n_links"), F.col("leader").alias("root")
+    )
+    direct = found.select("node", F.when(is_led, 0).otherwise(F.col("n_links")), "root")
+    return join.store(inherited.where("n_links > 0").union(direct))
+
+
 def _settle_most(crowd: DataFrame, components: DataFrame) -> DataFrame:
     """Mark as ``settled`` each bucket's largest class or, if they are more, its fringe members."""
     labels = F.array("component", F.when(F.col("is_fringe"), _FRINGE))

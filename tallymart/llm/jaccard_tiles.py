@@ -45,9 +45,8 @@ def prune_tiles(scheme: MinHashScheme, batches: Iterator[pa.RecordBatch]) -> Ite
             left, right = scheme.prune(signatures, left, right)
             involved = np.union1d(left, right)
             partners = as_lists(nodes[right], np.append(left.searchsorted(involved), len(left)))
-            yield pa.record_batch(
-                {"tile": batch["tile"].take(tile[involved]), "node": nodes[involved], "partners": partners}
-            )
+            carried = {name: members.field(name).take(involved) for name in ("node", "copies")}
+            yield pa.record_batch({"tile": batch["tile"].take(tile[involved]), **carried, "partners": partners})
 
 
 def _first_met_here(
@@ -61,7 +60,7 @@ def _first_met_here(
 
 
 def verify_tiles(threshold: float, width: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """From rows of ``members`` sorted by node, a row for each linked member.
+    """From rows of ``tile`` and ``members`` sorted by node, a row for each linked member.
 
     It has the number of documents that the member is linked to in this tile, and the least node that it reaches.
     """
@@ -76,7 +75,8 @@ def verify_tiles(threshold: float, width: int, batches: Iterator[pa.RecordBatch]
             left, right = left[linked], right[linked]
             np.add.at(n_links[tile], np.append(left, right), copies[tile][np.append(right, left)])
             roots[tile] = nodes[tile][_least_reachable(len(partners), left, right)]
-        yield pa.record_batch({"node": nodes, "n_links": n_links, "root": roots}).filter(pa.array(n_links > 0))
+        values = np.repeat(batch["tile"].field("value").to_numpy(), sizes)
+        yield pa.record_batch({"value": values, "node": nodes, "n_links": n_links, "root": roots}).filter(n_links > 0)
 
 
 def _similarities(texts: pa.Array, width: int, left: np.ndarray, right: np.ndarray) -> np.ndarray:

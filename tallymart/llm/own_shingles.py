@@ -1,4 +1,7 @@
-"""How many of each text's shingles no other text has, which bounds its similarity to all the others at once."""
+"""Tell each text's *own* shingles, which no other text has, from those that it shares.
+
+Only the shared ones and the number of the others matter to any comparison among the texts.
+"""
 
 from functools import partial
 
@@ -11,23 +14,34 @@ from tallymart.llm.arrays import as_bytes, bounds_of, shards_of
 from tallymart.llm.jaccard_tiles import compared_words
 from tallymart.llm.rows import map_portions
 from tallymart.llm.texts import Texts
-from tallymart.operators.frames import sum_by
+
+# The number of a text's distinct shingles, that of its own ones, and a hash of the set of the rest.
+PROFILE = ["size", "n_own", "shared_digest"]
 
 _SHARD_SHINGLES = 1 << 20
 # Stands for the holder of a shingle that more than one node has.
 _SEVERAL = -1
 
 
-def count_own_shingles(texts: DataFrame, width: int) -> DataFrame:
-    """``n_own`` for each ``node`` that has any, given rows of ``node``, ``n_shingles`` and ``text``.
+def shingle_profiles(texts: DataFrame, width: int, n_shingles: int) -> DataFrame:
+    """The ``PROFILE`` of each ``node``, given its ``text`` and about how many shingles all the texts have.
 
     A portion of texts sends each distinct shingle once, so one that all of them have makes no shard hot.
     """
-    total = texts.agg(F.zeroifnull(F.sum("n_shingles"))).first()[0]
-    n_shards = max(total // _SHARD_SHINGLES, texts.sparkSession.sparkContext.defaultParallelism)
-    deal = partial(_deal, width, n_shards)
-    dealt = map_portions(texts.select("node", "text"), deal, "shard int, shingles binary, holders binary")
-    return sum_by(dealt.groupBy("shard").applyInArrow(_count, "node long, n_own long"), "node")
+    n_shards = max(n_shingles // _SHARD_SHINGLES, texts.sparkSession.sparkContext.defaultParallelism)
+    texts, schema = texts.select("node", "text"), "node long, size long, n_own long, digest long"
+    dealt = map_portions(texts, partial(_deal, width, n_shards), "shard int, shingles binary, holders binary")
+    own, whole = dealt.groupBy("shard").applyInArrow(_own, schema), map_portions(texts, partial(_whole, width), schema)
+    # An own shingle enters the digest twice, and so drops out of it.
+    profiles = whole.union(own).groupBy("node").agg(F.sum("size"), F.sum("n_own"), F.bit_xor("digest"))
+    return profiles.toDF("node", *PROFILE)
+
+
+def _whole(width: int, rows: pa.RecordBatch) -> dict:
+    hashes, bounds = compared_words(rows["text"]).shingle_hashes(width)
+    sets = [np.unique(own) for own in np.split(hashes.view(np.int64), bounds[1:-1])]
+    digests = [np.bitwise_xor.reduce(own) for own in sets]
+    return {"node": rows["node"], "size": list(map(len, sets)), "n_own": [0] * len(sets), "digest": digests}
 
 
 def _deal(width: int, n_shards: int, rows: pa.RecordBatch) -> dict:
@@ -38,10 +52,13 @@ def _deal(width: int, n_shards: int, rows: pa.RecordBatch) -> dict:
     return {"shard": shards, "shingles": as_bytes(shingles, bounds), "holders": as_bytes(holders, bounds)}
 
 
-def _count(dealt: pa.Table) -> pa.Table:
-    _, holders = _sole_holders(*[Texts.of(dealt[name]).data.view(np.int64) for name in ("shingles", "holders")])
-    nodes, counts = np.unique(holders[holders != _SEVERAL], return_counts=True)
-    return pa.table({"node": nodes, "n_own": counts})
+def _own(dealt: pa.Table) -> pa.Table:
+    shingles, holders = _sole_holders(*[Texts.of(dealt[name]).data.view(np.int64) for name in ("shingles", "holders")])
+    alone = holders != _SEVERAL
+    nodes, node, counts = np.unique(holders[alone], return_inverse=True, return_counts=True)
+    digests = np.zeros_like(nodes)
+    np.bitwise_xor.at(digests, node, shingles[alone])
+    return pa.table({"node": nodes, "size": np.zeros_like(nodes), "n_own": counts, "digest": digests})
 
 
 def _sole_holders(shingles: np.ndarray, holders: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

@@ -21,6 +21,7 @@ def tangled_rows():
         *[" ".join(words[:n]) for n in (8, 9, 24, 30)],
         *[f"{prose('shared', 60)} {prose(n, 25)}" for n in range(20)],
         *[f"{prose('template', 104)} {prose(-n, n % 30)}" for n in range(1, 70)],
+        *[" ".join(words[300 : 400 - n % 2 * 7] + [f"{n}.{i}" for i in range(n % 5 * 6)]) for n in range(60)] * 2,
         *ODD_TEXTS,
         prose("long", 20_000),
         edited(prose("long", 20_000), 1, 100),
@@ -69,17 +70,17 @@ def test_one_row_with_the_least_id_stays_of_each_class(spark, block_texts):
     assert {classes[row.n_chars]: row.doc_id for row in kept} == {own: least_id(rows, own) for own in classes}
 
 
-@pytest.mark.parametrize("own_words", [16, 60])
-def test_texts_that_only_share_a_passage_are_not_paired_across_blocks(spark, monkeypatch, own_words):
+@pytest.mark.parametrize("own_words, n_links", [(2, 1_499), (16, 0), (60, 0)])
+def test_texts_around_one_passage_are_judged_without_pairing_them(spark, monkeypatch, own_words, n_links):
     tiles, n_tiles = jaccard._Join.tiles, []
 
     def counted_tiles(join, members):
-        n_tiles.append(tiles(join, members).count())
+        n_tiles.append(tiles(join, members).where("size(members) > 200").count())
         return tiles(join, members)
 
     monkeypatch.setattr(jaccard._Join, "tiles", counted_tiles)
     rows = [(n, prose("passage", 104) + "".join(f" {n}.{i}" for i in range(own_words))) for n in range(1_500)]
-    assert similarity_classes(frame_of(spark, rows)).where("n_links > 0").isEmpty()
+    assert similarity_classes(frame_of(spark, rows)).select("n_links").distinct().collect() == [(n_links,)]
     assert n_tiles == [0]
 
 
