@@ -138,11 +138,12 @@ class BatchTable:
     def _register(self, new_partitions: list[list[str]] | None = None) -> None:
         if not self.name:
             return
-        stored, path = catalog.backing_name(self.name), files.qualified(self.spark, self.path)
+        stored, schema = catalog.backing_name(self.name), self._stored_schema()
+        path = files.qualified(self.spark, self.path)
         if not new_partitions:
             catalog.check_claim(self.spark, stored, path)
             self._define()
-        catalog.register(self.spark, stored, path, self._stored_schema(), "parquet", _OPTIONS, ["batch"], new_partitions)
+        catalog.register(self.spark, stored, path, schema, "parquet", _OPTIONS, ["batch"], new_partitions)
         catalog.register_view(self.spark, self.name, self._rows_sql(stored, *_since_snapshot(self._committed())))
 
     def _define(self) -> None:

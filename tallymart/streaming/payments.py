@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame
 from tallymart.cleaning.cleaners import PAYMENT_RULES, clean_order_items
 from tallymart.functions.statuses import payment_status
 from tallymart.marts.totals import balances, published_totals
-from tallymart.streaming.runner import StreamJob, keep_current, start
+from tallymart.streaming.runner import StreamJob, keep_current
 
 
 def clean_payment_stream(
