@@ -22,7 +22,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import zstandard
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -43,9 +43,9 @@ _MOST_TASKS = 200_000
 
 _ALONE, _SHARED, _CROWDED = range(3)
 
-_ANCHOR_QUESTIONS = "shard int, block long, anchors binary, counts binary"
-_WINDOW_QUESTIONS = "shard int, block long, strings binary, n_windows binary, doc_ids binary"
-_ANSWERS = "block long, shard int, topic string, answers binary"
+_ANCHOR_QUESTIONS = "shard int, block int, anchors binary, counts binary"
+_WINDOW_QUESTIONS = "shard int, block int, strings binary, n_windows binary, doc_ids binary"
+_ANSWERS = "block int, shard int, topic string, answers binary"
 _RESULT = "text binary, n_bytes long, n_removed long, spans array<struct<start: long, stop: long>>"
 
 
@@ -73,32 +73,17 @@ def remove_repeats(
     folder = qualified(spark, scratch_folder(spark, "suffixes"))
     search = _Search(min_bytes, whole_characters, total // block_bytes + 1, crowd_size, folder)
 
-    # All three passes group the same rows in the same way, so Spark shuffles the texts once.
+    # The caller's columns travel under numbers, and the text only once.
     numbered = [f"column_{number}" for number in range(len(docs.columns))]
     doc_id, text, result = unused_names(docs, 3)
     rows = docs.withColumns({doc_id: F.col("doc_id").cast("long"), text: F.col("text"), "text": F.lit("")})
-    rows = rows.toDF(*numbered, "doc_id", "text")
-    blocks = rows.withColumn("block", F.pmod(F.xxhash64("doc_id", "text"), F.lit(search.n_parts))).groupBy("block")
-
-    # Spark would count the `self` of a bare method among its arguments.
-    anchors = blocks.applyInArrow(lambda own: search.ask_about_anchors(own), _ANCHOR_QUESTIONS)
-    spread = anchors.groupBy("shard").applyInArrow(lambda asked: search.answer_about_anchors(asked), _ANSWERS)
-    informed = blocks.cogroup(spread.groupBy("block"))
-    strings = informed.applyInArrow(lambda own, told: search.ask_about_windows(own, told), _WINDOW_QUESTIONS)
-    # Building the indexes is most of the work, so each shard gets a task of its own, as far as Spark can track them.
-    shards = strings.repartitionById(min(search.n_parts, _MOST_TASKS), "shard").groupBy("shard")
-    repeated = shards.applyInArrow(lambda asked: search.answer_about_windows(asked), _ANSWERS)
-    schema = rows.select(*numbered).schema.toNullable().add("result", StructType.fromDDL(_RESULT))
-    informed = blocks.cogroup(spread.union(repeated).groupBy("block"))
-    cut = informed.applyInArrow(lambda own, told: search.cut(own, told).cast(to_arrow_schema(schema)), schema)
-
-    cut = unpack(cut.toDF(*docs.columns, result), result)
+    cut = unpack(search.run(rows.toDF(*numbered, "doc_id", "text")).toDF(*docs.columns, result), result)
     return cut.withColumn("text", F.col("text").cast("string")) if whole_characters else cut
 
 
 @dataclass(frozen=True)
 class _Search:
-    """The steps that tasks take, on one of ``n_parts`` blocks or as many shards each."""
+    """The plan, and the steps that its tasks take on one of ``n_parts`` blocks or as many shards."""
 
     window: int
     whole_characters: bool
@@ -106,6 +91,20 @@ class _Search:
     crowd_size: int
     folder: str
 
+    def run(self, rows: DataFrame) -> DataFrame:
+        """The rows with a ``result`` in place of ``doc_id`` and ``text``."""
+        schema = rows.drop("doc_id", "text").schema.toNullable().add("result", StructType.fromDDL(_RESULT))
+        # All three passes group the same rows in the same way, so Spark shuffles the texts once.
+        blocks = self._by("block", rows.withColumn("block", F.pmod(F.hash("doc_id", "text"), F.lit(self.n_parts))))
+        # Spark would count the `self` of a bare method among its arguments.
+        anchors = blocks.applyInArrow(lambda own: self.ask_about_anchors(own), _ANCHOR_QUESTIONS)
+        spread = self._by("shard", anchors).applyInArrow(lambda asked: self.answer_about_anchors(asked), _ANSWERS)
+        informed = blocks.cogroup(self._by("block", spread))
+        strings = informed.applyInArrow(lambda own, told: self.ask_about_windows(own, told), _WINDOW_QUESTIONS)
+        repeated = self._by("shard", strings).applyInArrow(lambda asked: self.answer_about_windows(asked), _ANSWERS)
+        informed = blocks.cogroup(self._by("block", spread.union(repeated)))
+        return informed.applyInArrow(lambda own, told: self.cut(own, told).cast(to_arrow_schema(schema)), schema)
+
     def ask_about_anchors(self, rows: pa.Table) -> pa.Table:
         anchors, counts = np.unique(_Block(self, rows).fragments.routes, return_counts=True)
         address, bounds = self._address(rows, anchors)
@@ -162,10 +161,14 @@ class _Search:
         )
         return block.rows.drop_columns(["doc_id", "text", "block"]).append_column("result", result)
 
+    def _by(self, part: str, rows: DataFrame) -> GroupedData:
+        """Give each block or shard a task of its own, as far as Spark can track them. Hashing would heap some up."""
+        return rows.repartitionById(min(self.n_parts, _MOST_TASKS), part).groupBy(part)
+
     def _address(self, rows: pa.Table, routes: np.ndarray) -> tuple[dict, np.ndarray]:
         """Where a block's questions, in shard order, go and come from, and the bounds of each shard's."""
         shards, sizes = np.unique(shards_of(routes, self.n_parts), return_counts=True)
-        return {"shard": shards, "block": np.full(len(shards), rows["block"][0].as_py())}, bounds_of(sizes)
+        return {"shard": shards, "block": pa.repeat(rows["block"][0], len(shards))}, bounds_of(sizes)
 
     def _repeated(self, strings: Fragments) -> np.ndarray:
         """Each string's windows that a lesser id has: adjacent suffixes with so long a common prefix share one."""

@@ -87,13 +87,18 @@ def test_matches_stay_within_documents_and_characters_stay_whole(spark):
     assert found == dict(rows) | {2: "ɩè"}
 
 
-def test_the_query_equals_brute_force_and_shuffles_the_texts_once(spark, small_dir):
+def test_the_query_equals_brute_force(spark, small_dir):
     rows = rows_of(queries.read_table(spark, small_dir, "documents").select("doc_id", "text"))
     expected = [
         (doc_id, len(text.encode()), len(text.encode()) - len(left), len(spans), hashlib.sha256(left).hexdigest())
         for (doc_id, text), (left, spans) in zip(rows, cut_by_brute_force(rows, 50))
     ]
-    result = queries.repeated_passages(spark, small_dir)
-    assert rows_of(result) == expected
-    final_plan = result._jdf.queryExecution().executedPlan().toString().partition("== Initial Plan ==")[0]
-    assert final_plan.count("FileScan") == 1
+    assert rows_of(queries.repeated_passages(spark, small_dir)) == expected
+
+
+def test_the_texts_are_read_and_shuffled_once(spark, odd_corpus_dir, capsys):
+    result = remove_repeats(queries.read_table(spark, odd_corpus_dir, "documents"), block_bytes=50_000)
+    result.collect()
+    result.explain()
+    final_plan = capsys.readouterr().out.partition("== Initial Plan ==")[0]
+    assert final_plan.count("FileScan") == 1 and "ENSURE_REQUIREMENTS" not in final_plan
