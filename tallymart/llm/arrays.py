@@ -42,6 +42,13 @@ def sums(values: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     return np.diff(np.cumulative_sum(values, include_initial=True)[bounds])
 
 
+def differ_within(groups: np.ndarray, values: np.ndarray) -> np.ndarray:
+    """Given each value's group, numbered from 0 without gaps: whether each group has two different values."""
+    some_value = np.empty(groups.max(initial=-1) + 1, values.dtype)
+    some_value[groups] = values
+    return np.bincount(groups[some_value[groups] != values], minlength=len(some_value)) > 0
+
+
 def portions(sizes: np.ndarray, limit: int) -> Iterator[slice]:
     """Cut items into consecutive slices whose sizes, but for the last item, add up to less than ``limit``."""
     firsts = np.flatnonzero(np.diff(bounds_of(sizes)[:-1] // limit, prepend=-1))

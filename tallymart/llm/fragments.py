@@ -45,6 +45,12 @@ class Fragments:
         inside = np.arange(width, dtype=np.uint8) < self.lengths.astype(np.uint8)[:, None]
         return windows_at(self.data, self.starts, width), inside
 
+    def anchors(self) -> np.ndarray:
+        """Each fragment's anchor, worked out again from its first window."""
+        first_windows = windows_at(self.data, self.starts, self.window).ravel()
+        texts = Texts(first_windows, np.arange(len(self) + 1) * self.window)
+        return anchored_fragments(texts, self.doc_ids, self.window).routes
+
     def distinct(self) -> tuple["Fragments", np.ndarray]:
         """One fragment for each distinct string, under the least id that has it, and each fragment's string."""
         rows, inside = self.matrix()

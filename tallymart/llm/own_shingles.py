@@ -10,7 +10,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallymart.llm.arrays import as_bytes, bounds_of, shards_of
+from tallymart.llm.arrays import as_bytes, bounds_of, differ_within, shards_of
 from tallymart.llm.jaccard_tiles import compared_words
 from tallymart.llm.rows import map_portions
 from tallymart.llm.texts import Texts
@@ -63,8 +63,5 @@ def _own(dealt: pa.Table) -> pa.Table:
 
 def _sole_holders(shingles: np.ndarray, holders: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The sorted distinct shingles, and the one holder of each, or else ``_SEVERAL``."""
-    distinct, index = np.unique(shingles, return_inverse=True)
-    sole = np.empty(len(distinct), np.int64)
-    sole[index] = holders
-    sole[index[sole[index] != holders]] = _SEVERAL
-    return distinct, sole
+    distinct, first, shingle = np.unique(shingles, return_index=True, return_inverse=True)
+    return distinct, np.where(differ_within(shingle, holders), _SEVERAL, holders[first])

@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from tallymart.llm.arrays import as_bytes, as_lists, as_structs, bounds_of, shards_of, sums
+from tallymart.llm.arrays import as_bytes, as_lists, as_structs, bounds_of, differ_within, shards_of, sums
 from tallymart.llm.bwt import MAX_LENGTH, build_index
 from tallymart.llm.fragments import MAX_WINDOWS, Fragments, anchored_fragments
 from tallymart.llm.rows import unpack, unused_names
@@ -140,7 +140,13 @@ class _Search:
         doc_ids = Texts.of(questions["doc_ids"]).data.view(np.int64)
         fragments = Fragments(np.frombuffer(data, np.uint8), self.window, starts, n_windows, doc_ids, starts)
         strings, codes = fragments.distinct()
-        return _answers(questions, "windows", fragments.inherit(strings, codes, self._repeated(strings)), asked.bounds)
+        # Now that equal strings are one, many anchors are down to a single document again.
+        anchor = np.unique(strings.anchors(), return_inverse=True)[1]
+        contested = np.flatnonzero(differ_within(anchor, strings.doc_ids)[anchor])
+        masks = np.zeros(len(strings), "<u4")
+        if len(contested):
+            masks[contested] = self._repeated(strings[contested])
+        return _answers(questions, "windows", fragments.inherit(strings, codes, masks), asked.bounds)
 
     def cut(self, rows: pa.Table, answers: pa.Table) -> pa.Table:
         block = _Block(self, rows)
@@ -210,10 +216,7 @@ class _Candidates:
         spread = self._told("anchors")
         everything = block.fragments
         anchors, anchor = np.unique(everything.routes, return_inverse=True)
-        some_holder = np.empty(len(anchors), np.int64)
-        some_holder[anchor] = everything.doc_ids
-        shared = spread != _ALONE
-        shared[anchor[some_holder[anchor] != everything.doc_ids]] = True
+        shared = (spread != _ALONE) | differ_within(anchor, everything.doc_ids)
 
         self.fragments = everything[np.flatnonzero(shared[anchor])]
         self.strings, self.string_codes = self.fragments.distinct()
