@@ -34,7 +34,7 @@ def test_the_filters_lose_no_block(spark, threshold):
     assert rows_of(found.select("key.doc_id", "start", "label", "containment")) == expected
 
 
-def test_notices_are_found_when_wrapped_reworded_or_buried_and_without_python(spark):
+def test_notices_are_found_when_wrapped_reworded_or_buried_and_without_python(spark, capsys):
     bsd = dict(TEMPLATES)["bsd"]
     cases = [
         (textwrap.indent(textwrap.fill(bsd, 30), " * "), ["bsd"], 1.0),
@@ -46,5 +46,6 @@ def test_notices_are_found_when_wrapped_reworded_or_buried_and_without_python(sp
     ]
     scanned = scan_licenses(frame_of(spark, [(doc_id, case[0]) for doc_id, case in enumerate(cases)]))
     assert [(row.labels, row.score) for row in sorted(scanned.collect())] == [case[1:] for case in cases]
-    plan = scanned._jdf.queryExecution().executedPlan().toString()
+    scanned.explain()
+    plan = capsys.readouterr().out
     assert "Python" not in plan and "InArrow" not in plan
