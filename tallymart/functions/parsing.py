@@ -39,19 +39,32 @@ def utc_text(time: str) -> str:
     return f"string(timestamp_ntz'1970-01-01' + INTERVAL 1 SECOND * unix_seconds({time}))"
 
 
-def csv_fields(line: str, keep_empty_text: bool = False) -> str:
-    """The fields of a properly quoted CSV record, empty ones as null. ``keep_empty_text`` spares the quoted ones.
+def typed_text(text: str, data_type: str) -> str:
+    """A value in any spelling that Spark accepts for the type. A time without a zone is in UTC."""
+    if data_type == "timestamp":
+        return f"from_csv({text}, 'value timestamp', map('timeZone', 'UTC')).value"
+    return f"try_cast({text} AS {data_type})"
+
+
+def csv_cells(line: str) -> str:
+    """The fields of a properly quoted CSV record as they are spelt, quotes included.
 
     Spark's ``from_csv`` repairs stray quotes silently, which would let a damaged line pass.
     """
     ended = f"concat({line}, ',')"
-    nulls = "''" if keep_empty_text else """'', '""'"""
-    unquote = f"""field -> CASE
-        WHEN field IN ({nulls}) THEN NULL
-        WHEN startswith(field, '"') THEN replace(substring(field, 2, length(field) - 2), '""', '"')
-        ELSE field END"""
-    fields = f"transform(regexp_extract_all({ended}, '({_CSV_FIELD}),'), {unquote})"
-    return _if_matches(ended, f"(?:{_CSV_FIELD},)++", fields)
+    matched = _if_matches(ended, f"(?:{_CSV_FIELD},)++", f"regexp_extract_all({ended}, '({_CSV_FIELD}),')")
+    return f"""if(contains({line}, '"'), {matched}, split({line}, ','))"""
+
+
+def csv_text(cell: str) -> str:
+    """The text in one of the :func:`csv_cells`. A bare empty one is null, and a quoted one is empty text."""
+    unquoted = f"""replace(substring({cell}, 2, length({cell}) - 2), '""', '"')"""
+    return f"""CASE WHEN startswith({cell}, '"') THEN {unquoted} WHEN {cell} <> '' THEN {cell} END"""
+
+
+def csv_fields(line: str) -> str:
+    """The texts in a properly quoted CSV record, all empty ones as null."""
+    return f"transform({csv_cells(line)}, cell -> nullif({csv_text('cell')}, ''))"
 
 
 def _if_matches(text: str, pattern: str, value: str) -> str:

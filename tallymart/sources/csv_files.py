@@ -10,7 +10,7 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallymart.functions.parsing import csv_fields
+from tallymart.functions.parsing import csv_cells, csv_text, typed_text
 from tallymart.operators.joins import with_match, without_match
 from tallymart.operators.lineage import materialize_as_table
 from tallymart.operators.sliced_window import SlicedWindow
@@ -50,19 +50,19 @@ def read_csv(
         raise ValueError("a quarantine needs multi_line off, since a stray quote hides where the next records end")
     records = read_records(spark, folder, multi_line, header)
     in_files = [name for name in types if name not in records.columns]
-    is_whole = F.array_size("fields").eqNullSafe(len(in_files))
-    parsed = with_fields(records)
+    is_whole = F.array_size("cells").eqNullSafe(len(in_files))
+    # Exploding a one-element array stops the optimiser from copying the split into every later filter.
+    parsed = records.selectExpr("*", f"explode(array({csv_cells('record')})) AS cells")
     if quarantine:
         parsed.where(~is_whole).select("file_path", "record").write.parquet(f"{quarantine}/read={uuid.uuid4().hex}")
         parsed = parsed.where(is_whole)
     else:
         failure = F.raise_error(F.format_string("damaged CSV record in %s: %.200s", "file_path", "record"))
         # Inside a generator, the check runs on every record, whatever a query goes on to filter or prune.
-        parsed = parsed.withColumn("fields", F.explode(F.array(F.when(is_whole, F.col("fields")).otherwise(failure))))
-    texts = {name: F.col("fields")[position] for position, name in enumerate(in_files)}
-    return parsed.select(
-        *[typed(texts.get(name, F.col(name).cast("string")), kind).alias(name) for name, kind in types.items()]
-    )
+        parsed = parsed.withColumn("cells", F.explode(F.array(F.when(is_whole, F.col("cells")).otherwise(failure))))
+    texts = {name: f"string({name})" for name in types}
+    texts |= {name: csv_text(f"cells[{position}]") for position, name in enumerate(in_files)}
+    return parsed.selectExpr(*[f"{typed_text(texts[name], kind)} AS `{name}`" for name, kind in types.items()])
 
 
 def read_records(spark: SparkSession, folder: str, multi_line: bool = True, header: bool = True) -> DataFrame:
@@ -82,22 +82,6 @@ def read_records(spark: SparkSession, folder: str, multi_line: bool = True, head
     return without_match(lines, spanning, "file_path").unionByName(_joined_lines(spanning, folder, header))
 
 
-def with_fields(records: DataFrame) -> DataFrame:
-    """Add the ``fields`` of each ``record``; null if it is badly quoted."""
-    unquoted = F.transform(F.split("record", ","), lambda field: F.when(field != "", field))
-    quoted = F.expr(csv_fields("record", keep_empty_text=True))
-    # Exploding a one-element array stops the optimiser from copying the split into every later filter.
-    fields = F.explode(F.array(F.when(F.col("record").contains('"'), quoted).otherwise(unquoted)))
-    return records.withColumn("fields", fields)
-
-
-def typed(text: Column, data_type: str) -> Column:
-    """A field's value, or null if it is not of the type. A time without a zone is in UTC."""
-    if data_type == "timestamp":
-        return F.from_csv(text, "value timestamp", {"timeZone": "UTC"})["value"]
-    return text.try_cast(data_type)
-
-
 def write_csv(rows: DataFrame, folder: str) -> None:
     """Write a new folder of CSV files from which :func:`read_csv` gets the same values back."""
     rows.write.options(**CSV_DIALECT, timestampFormat="yyyy-MM-dd HH:mm:ss.SSSSSS").csv(folder)

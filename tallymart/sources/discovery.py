@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tallymart.functions.parsing import csv_fields, integer, plain_decimal, utc_time
+from tallymart.functions.parsing import csv_cells, csv_fields, csv_text, integer, plain_decimal, typed_text, utc_time
 from tallymart.operators.concurrent import concurrently
 from tallymart.operators.frames import literal_rows
 from tallymart.sources import catalog, files, schemas
@@ -247,12 +247,11 @@ def _register(spark: SparkSession, name: str, folder: str, table: InferredTable)
 
 def _well_formed_rows(lines: str, types: Mapping[str, str], header: list[str] | None, partitions: list[str]) -> str:
     """SQL for the rows in a table of text lines, without headers and malformed lines."""
-    values = []
-    for position, (name, kind) in enumerate(types.items()):
-        in_utc = f"from_csv(fields[{position}], 'value timestamp', map('timeZone', 'UTC')).value"
-        values.append(f"{in_utc if kind == 'timestamp' else f'try_cast(fields[{position}] AS {kind})'} AS `{name}`")
+    texts = [csv_text(f"get(cells, {position})") for position in range(len(types))]
+    values = [f"{typed_text(text, kind)} AS `{name}`" for text, (name, kind) in zip(texts, types.items())]
     spelt = ", ".join("NULL" if field is None else catalog.quoted(field) for field in header or [])
     return f"""
         SELECT {', '.join([*values, *partitions])}
-        FROM (SELECT *, explode(array({csv_fields('value', keep_empty_text=True)})) AS fields FROM {lines})
-        WHERE value RLIKE r'{_NOT_BLANK}' AND size(fields) = {len(types)} AND fields <> array({spelt})"""
+        FROM (SELECT *, explode(array({csv_cells('value')})) AS cells FROM {lines})
+        WHERE value RLIKE r'{_NOT_BLANK}' AND size(cells) = {len(types)}
+            AND array({', '.join(texts)}) <> array({spelt})"""

@@ -9,10 +9,10 @@ from functools import cache
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallymart.functions.parsing import utc_text
+from tallymart.functions.parsing import typed_text, utc_text
 from tallymart.operators.frames import apply_mapping
 from tallymart.sources import catalog, schemas
-from tallymart.sources.csv_files import CSV_READ_OPTIONS, read_csv, read_dropped_lines, typed
+from tallymart.sources.csv_files import CSV_READ_OPTIONS, read_csv, read_dropped_lines
 from tallymart.sources.discovery import text_behind_view
 from tallymart.sources.schemas import RawTable
 
@@ -102,5 +102,5 @@ def _in_utc(name: str, found: str, wanted: str) -> Column:
     if (found, wanted) == ("timestamp", "string"):
         return F.expr(utc_text(name))
     if wanted == "timestamp" and found != wanted:
-        return typed(F.col(name).cast("string"), wanted)
+        return F.expr(typed_text(f"string({name})", wanted))
     return F.col(name)
