@@ -53,7 +53,8 @@ def test_pages_survive_the_round_trip_in_small_splits(spark, tmp_path):
     copied, folder = prose("copied", 300), str(tmp_path / "an archive")
     plain = [(n, f"https://example.org/{n}", prose(n, 40 * n)) for n in range(30)] + [(30, None, prose(0, 200_000))]
     pages = plain + [(page_id, "https://example.org/", copied) for page_id in (40, 40, 41, 41, None)]
-    assert write_warc(frame_of(spark, pages, "pages"), folder, datetime(2025, 1, 2)) == len(pages)
+    clashing = {name: F.lit(name) for name in ("payload", "digest", "original", "page")}
+    assert write_warc(frame_of(spark, pages, "pages").withColumns(clashing), folder, datetime(2025, 1, 2)) == len(pages)
 
     records = read_warc(spark, folder, split_bytes=30_000)
     ids = [page_id_of(F.col("headers")[name]) for name in ("warc-record-id", "warc-refers-to")]
