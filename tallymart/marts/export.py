@@ -17,7 +17,7 @@ from tallymart.marts.orders import (
     product_sales,
 )
 from tallymart.marts.products import product_performance
-from tallymart.operators.lineage import materialize
+from tallymart.operators.frames import fenced
 
 
 class MartExport(CleanExport):
@@ -33,8 +33,8 @@ class MartExport(CleanExport):
 
     @cached_property
     def lines(self) -> DataFrame:
-        """The products of each order. They are stored, since the marts need them both singly and summed."""
-        return materialize(order_lines(self.items))
+        """The products of each order. The marts need them both singly and summed, from one pass over the items."""
+        return fenced(order_lines(self.items))
 
     def line_item_facts(self, run_date: date) -> DataFrame:
         """The products of each row of the order mart."""

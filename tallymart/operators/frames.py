@@ -17,6 +17,11 @@ def sum_by(rows: DataFrame, *key: str) -> DataFrame:
     return rows.groupBy(*key).agg(*[F.sum(name).alias(name) for name in rows.columns if name not in key])
 
 
+def fenced(rows: DataFrame) -> DataFrame:
+    """The same rows, out of reach of later filters and pruning. All their uses in a query then share one shuffle."""
+    return rows.select(F.inline(F.array(F.struct(*rows.columns))))
+
+
 def apply_mapping(rows: DataFrame, mapping: Iterable[tuple[str, str, str]]) -> DataFrame:
     """Rename and cast by ``(source, target, type)``. Unlisted columns go; values that do not fit become null."""
     return rows.select(*[rows[source].try_cast(data_type).alias(target) for source, target, data_type in mapping])

@@ -94,9 +94,10 @@ def test_the_marts_force_no_broadcast_and_sort_no_whole_group(spark, tangled, pl
 def test_the_line_and_product_marts_reduce_the_items_once(spark, tangled, plan_of):
     with setting(spark, AS_IF_LARGE):
         marts = (tangled.line_item_facts(EXPORT_DATE), tangled.product_performance())
-        plans = [plan_of(mart, "simple") for mart in marts]
-    assert not any("freight_value" in plan for plan in plans)
-    assert [plan.count("Exchange") for plan in plans] == [13, 16]
+        assert all(mart.collect() for mart in marts)
+    plans = [plan_of(mart, "simple").partition("== Initial Plan ==")[0] for mart in marts]
+    assert [len(re.findall("FileScan parquet [^ ]*freight_value", plan)) for plan in plans] == [1, 1]
+    assert [plan.count("- Exchange") for plan in plans] == [14, 17]
 
 
 def test_a_batch_of_items_is_checked_without_shuffling_all_known_ids(spark, tangled, plan_of):
