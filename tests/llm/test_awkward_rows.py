@@ -50,3 +50,9 @@ def test_every_row_gets_a_result_and_keeps_its_columns(spark, vocabulary, result
     assert all(row[name] == name for row in rows for name in WORKING_NAMES)
     first, second = (row for row in rows if row.doc_id == 1)
     assert first == second
+
+
+@pytest.mark.parametrize("result, expected", [("n_links", 2), ("n_removed", 0), ("n_hit", 0), ("kept", False)])
+def test_a_table_of_nothing_but_nulls_has_a_result_too(spark, result, expected):
+    found = OPERATORS[result](frame_of(spark, [(None, None)] * 3), None)
+    assert [row[result] for row in found.collect()] == [expected] * 3

@@ -11,8 +11,10 @@ from sentencepiece import SentencePieceProcessor
 from tokenizers.models import Unigram
 
 from tallymart.llm.likelihood import score_documents
+from tallymart.llm.queries import read_table, token_counts
 from tallymart.llm.token_counts import count_tokens
 from tallymart.llm.vocabulary import Lattice, Vocabulary
+from tests.compare import rows_of
 from tests.llm.corpora import ODD_TEXTS, frame_of, prose
 
 # Appended to a model file, this protobuf message sets the model's type to unigram.
@@ -40,6 +42,13 @@ def test_counts_equal_those_of_a_unigram_tokenizer_on_whole_texts(spark, vocabul
     assert_counts_agree(spark, vocabulary, texts)
 
 
+def test_the_query_counts_every_document_like_the_tokenizer(spark, small_dir, vocabulary):
+    tokenizer, normalize = unigram_tokenizer(vocabulary), Lattice(vocabulary).normalize
+    docs = rows_of(read_table(spark, small_dir, "documents").select("doc_id", "text"))
+    expected = [(doc_id, len(tokenizer.tokenize(normalize(text)))) for doc_id, text in docs]
+    assert rows_of(token_counts(spark, small_dir)) == expected
+
+
 def test_counts_equal_those_of_a_sentencepiece_unigram_model(vocabulary, tmp_path):
     # SentencePiece adds in single precision, where the spaces' score of -1e9 would wipe out all the others.
     model = vocabulary.model.replace(struct.pack("<f", -1e9), struct.pack("<f", -40_000)) + AS_UNIGRAM
