@@ -8,7 +8,8 @@ A block puts two rounds of questions to the shards, and is answered in the order
 
 1. Which of my anchors do other blocks have? A fragment whose anchor no other document has cannot repeat. It is
    not sent, so text without repeats costs four bytes per fragment.
-2. Which windows of my other fragments does a lesser id have?
+2. Which windows of my other fragments does a lesser id have? Equal fragments enter the index once, under the least
+   id that has them.
 
 A block asks about each distinct anchor and string once, however many of its documents hold it. The fragments of a
 *crowded* anchor, such as a stock phrase in ever new surroundings, are cut into windows that spread over all shards.
@@ -30,7 +31,7 @@ from pyspark.sql.types import StructType
 from tallymart.llm.arrays import as_bytes, as_lists, as_structs, bounds_of, differ_within, shards_of, sums
 from tallymart.llm.bwt import MAX_LENGTH, build_index
 from tallymart.llm.fragments import MAX_WINDOWS, Fragments, anchored_fragments
-from tallymart.llm.rows import unpack, unused_names
+from tallymart.llm.rows import evenly_by, unpack, unused_names
 from tallymart.llm.storage import private_folder
 from tallymart.llm.texts import Texts
 from tallymart.operators.lineage import scratch_folder
@@ -39,7 +40,7 @@ from tallymart.sources.files import qualified
 _LONGEST_WINDOW = MAX_LENGTH - MAX_WINDOWS + 1
 # What a row weighs in a block besides its text.
 _ROW_BYTES = 64
-_MOST_TASKS = 200_000
+_PARTS_PER_TASK = 4
 
 _ALONE, _SHARED, _CROWDED = range(3)
 
@@ -168,8 +169,8 @@ class _Search:
         return block.rows.drop_columns(["doc_id", "text", "block"]).append_column("result", result)
 
     def _by(self, part: str, rows: DataFrame) -> GroupedData:
-        """Give each block or shard a task of its own, as far as Spark can track them. Hashing would heap some up."""
-        return rows.repartitionById(min(self.n_parts, _MOST_TASKS), part).groupBy(part)
+        n_tasks = max(self.n_parts // _PARTS_PER_TASK, rows.sparkSession.sparkContext.defaultParallelism)
+        return evenly_by(rows, part, min(n_tasks, self.n_parts))
 
     def _address(self, rows: pa.Table, routes: np.ndarray) -> tuple[dict, np.ndarray]:
         """Where a block's questions, in shard order, go and come from, and the bounds of each shard's."""

@@ -5,13 +5,14 @@ from itertools import count, islice
 
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from tallymart.llm.arrays import as_structs, portions
 
 # The arrays made from a text are many times its size. At this size they stay near the processor's cache.
 PORTION_BYTES = 1 << 20
+_MOST_TASKS = 200_000
 
 _KEY_TYPE = "struct<doc_id: long, text_hash: long>"
 KEY_FIELD = f"key {_KEY_TYPE}"
@@ -52,6 +53,11 @@ def map_portions(
     return rows.mapInArrow(run, schema)
 
 
+def evenly_by(rows: DataFrame, part: str, n_tasks: int) -> GroupedData:
+    """Group by a column of consecutive numbers, equally many to each task. Hashing them would heap some up."""
+    return rows.repartitionById(min(n_tasks, _MOST_TASKS), part).groupBy(part)
+
+
 def with_measures(docs: DataFrame, measure: Callable[[pa.Array], Mapping], schema: str) -> DataFrame:
     """Add the columns of ``schema``, which ``measure`` computes from a portion of texts. Only texts go to Python."""
 
