@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tallymart.llm.arrays import as_bytes, bounds_of, differ_within, shards_of
 from tallymart.llm.jaccard_tiles import compared_words
-from tallymart.llm.rows import map_portions
+from tallymart.llm.rows import evenly_by, map_portions
 from tallymart.llm.texts import Texts
 
 # The number of a text's distinct shingles, that of its own ones, and a hash of the set of the rest.
@@ -28,10 +28,11 @@ def shingle_profiles(texts: DataFrame, width: int, n_shingles: int) -> DataFrame
 
     A portion of texts sends each distinct shingle once, so one that all of them have makes no shard hot.
     """
-    n_shards = max(n_shingles // _SHARD_SHINGLES, texts.sparkSession.sparkContext.defaultParallelism)
+    n_shards = max(n_shingles // _SHARD_SHINGLES, int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions")))
     texts, schema = texts.select("node", "text"), "node long, size long, n_own long, digest long"
     dealt = map_portions(texts, partial(_deal, width, n_shards), "shard int, shingles binary, holders binary")
-    own, whole = dealt.groupBy("shard").applyInArrow(_own, schema), map_portions(texts, partial(_whole, width), schema)
+    own = evenly_by(dealt, "shard", n_shards).applyInArrow(_own, schema)
+    whole = map_portions(texts, partial(_whole, width), schema)
     # An own shingle enters the digest twice, and so drops out of it.
     profiles = whole.union(own).groupBy("node").agg(F.sum("size"), F.sum("n_own"), F.bit_xor("digest"))
     return profiles.toDF("node", *PROFILE)
