@@ -57,7 +57,7 @@ def similarity_classes(
     with working_tables(docs.sparkSession) as store:
         join = _Join(docs, store, threshold, shingle_words, tolerance, block_texts)
         crowd = join.crowd()
-        links = join.links(join.tiles_within(join.members)) if crowd is None else _links_by_twins(join, crowd)
+        links = join.links(_tiles_within(join.blocks(join.members))) if crowd is None else _links_by_twins(join, crowd)
         counts = links.groupBy("node").agg(F.sum("n_links").alias("n_links"))
         nodes = join.classes(_components(links)).join(counts, "node", "left")
         firsts = nodes.groupBy("component").agg(F.min("key.doc_id").alias("class_id"))
@@ -78,7 +78,7 @@ def drop_near_duplicates(
     """
     with working_tables(docs.sparkSession) as store:
         join = _Join(docs, store, threshold, shingle_words, tolerance, block_texts)
-        components = _components(join.links(join.tiles_within(join.members)))
+        components = _components(join.links(_tiles_within(join.blocks(join.members))))
         if (crowd := join.crowd()) is not None:
             undecided = join.members.where("n_blocks > 1").join(crowd.where("NOT is_hopeless").drop("copies"), "node")
             links = join.links(join.tiles(join.deal(_settle_most(undecided, components))))
@@ -144,14 +144,17 @@ class _Join:
         bounds = {"is_hopeless": (size - own) / size, "is_fringe": (size - own) / (size + own)}
         return self.store(profiled.withColumns({name: bound < self.threshold for name, bound in bounds.items()}))
 
+    def blocks(self, members: DataFrame) -> DataFrame:
+        """A row for each block, with its ``members`` and their signatures."""
+        signed = members.join(self.candidates.select("node", "signature"), "node")
+        # Ranges give every task equally many members, where hashing would heap up full blocks or tiles.
+        blocks = signed.repartitionByRange(*_BUCKET, "block").groupBy(*_BUCKET, "block", "n_open", "n_blocks")
+        return blocks.agg(F.collect_list(F.struct("block", "node", "copies", "signature")).alias("members"))
+
     def tiles(self, members: DataFrame) -> DataFrame:
         """Tiles for all pairs of a bucket's members but those of two settled ones."""
-        return self.tiles_within(members).union(self._tiles_across(members))
-
-    def tiles_within(self, members: DataFrame) -> DataFrame:
-        """A tile for each open block."""
-        blocks = self._blocks(members.where("block < n_open")).where(F.size("members") > 1)
-        return blocks.select(_tile(F.col("block")), "members")
+        blocks = self.store(self.blocks(members))
+        return _tiles_within(blocks).union(_tiles_across(blocks))
 
     def links(self, tiles: DataFrame) -> DataFrame:
         """For each linked ``node`` of each tile: the bucket's ``value``, its ``n_links`` and a connected ``root``."""
@@ -159,7 +162,7 @@ class _Join:
         likely = tiles.mapInArrow(partial(prune_tiles, self.scheme), schema)
         with_texts = skew_join(likely, self.candidates.select("node", "text"), "node")
         members = F.sort_array(F.collect_list(F.struct("node", "copies", "partners", "text")))
-        filled = with_texts.repartition("tile").groupBy("tile").agg(members.alias("members"))
+        filled = with_texts.repartitionByRange("tile").groupBy("tile").agg(members.alias("members"))
         verify = partial(verify_tiles, self.threshold, self.width)
         return self.store(filled.mapInArrow(verify, "value long, node long, n_links long, root long"))
 
@@ -167,20 +170,6 @@ class _Join:
         """Every node with its ``component``."""
         return _with_component(self.nodes.select("node", "fingerprint", "key", "copies"), components)
 
-    def _tiles_across(self, members: DataFrame) -> DataFrame:
-        """A tile for every two blocks of a bucket, unless both are settled."""
-        n_others = F.when(F.col("block") < F.col("n_open"), F.col("n_blocks")).otherwise(F.col("n_open"))
-        sides = self._blocks(members.where("n_blocks > 1")).withColumn(
-            "other", F.explode(F.array_remove(F.sequence(F.lit(0), n_others - 1), F.col("block")))
-        )
-        both = F.flatten(F.sort_array(F.collect_list("members")))
-        return sides.groupBy(_tile(F.col("other"))).agg(both.alias("members"))
-
-    def _blocks(self, members: DataFrame) -> DataFrame:
-        signed = members.join(self.candidates.select("node", "signature"), "node")
-        blocks = signed.repartition(*_BUCKET, "block").groupBy(*_BUCKET, "block", "n_open", "n_blocks")
-        return blocks.agg(F.collect_list(F.struct("block", "node", "copies", "signature")).alias("members"))
-
 
 def _sign(scheme: MinHashScheme, width: int, rows: pa.RecordBatch) -> dict:
     shingles, bounds = compared_words(rows["text"]).shingle_hashes(width)
@@ -203,6 +192,19 @@ def _tile(other: Column) -> Column:
     return F.struct(*_BUCKET, *ends).alias("tile")
 
 
+def _tiles_within(blocks: DataFrame) -> DataFrame:
+    """A tile for each open block."""
+    return blocks.where("block < n_open AND size(members) > 1").select(_tile(F.col("block")), "members")
+
+
+def _tiles_across(blocks: DataFrame) -> DataFrame:
+    """A tile for every two blocks of a bucket, unless both are settled."""
+    n_others = F.when(F.col("block") < F.col("n_open"), F.col("n_blocks")).otherwise(F.col("n_open"))
+    others = F.array_remove(F.sequence(F.lit(0), n_others - 1), F.col("block"))
+    sides = blocks.where("n_blocks > 1").withColumn("other", F.explode(others))
+    return sides.groupBy(_tile(F.col("other"))).agg(F.flatten(F.sort_array(F.collect_list("members"))).alias("members"))
+
+
 def _components(links: DataFrame) -> DataFrame:
     return connected_components(links.select("node", "root"))
 
