@@ -51,7 +51,8 @@ def find_contamination(
         F.sort_array(F.collect_set(F.struct("start", "stop"))).alias("spans"),
         F.sort_array(F.collect_set("item_id")).alias("item_ids"),
     )
-    hits = hits.select("key", "item_ids", _merged_spans(F.col("spans")).alias("hit_spans"))
+    # If the stored hits turn out to be few, Spark broadcasts them and the documents are not shuffled at all.
+    hits = materialize_as_table(hits.select("key", "item_ids", _merged_spans(F.col("spans")).alias("hit_spans")))
     found = attach(with_measures(docs, lambda texts: {"n_words": _words(texts).counts}, "n_words long"), hits)
     found = found.withColumns({name: F.coalesce(name, F.array()) for name in ("hit_spans", "item_ids")})
     found = found.withColumn("n_hit", F.expr("aggregate(hit_spans, 0L, (n, span) -> n + span.stop - span.start)"))
