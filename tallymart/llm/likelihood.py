@@ -1,7 +1,9 @@
 """Score documents by their probability under a subword lattice, next to a smoothed word model as a baseline.
 
 The lattice model writes a text word by word, and ends it at the rate seen in training. A word's probability is
-the sum over all the ways in which the vocabulary's pieces spell it, so unseen words are scored by how they look.
+the sum over all its paths: one that takes it whole, as often as training saw it, and all the ways in which the
+vocabulary's pieces spell it, so unseen words are scored by how they look. Spelling gets the weight of the distinct
+training words (Witten-Bell smoothing), and the pieces' probabilities are learnt from those words.
 
 The corpus is reduced to a *lexicon* of its distinct words, and each is scored once. The most frequent words, a
 bounded number, are then looked up in a broadcast table. The others, none of which is hot, go through a join.
@@ -29,6 +31,8 @@ from tallymart.operators.lineage import materialize_as_table
 # Larger portions repeat more words and share the cost of indexing the broadcast table, but take more memory.
 _PORTION_BYTES = 2 << 20
 _LONGEST_BROADCAST_WORD = 40
+# The vocabulary's own probabilities weigh as much as so many pieces seen in training.
+_PRIOR_PIECES = 1_000
 
 # What a word adds to its document.
 _TERMS = ("known", "base", "lattice")
@@ -40,6 +44,7 @@ def score_documents(
     training: Column | None = None,
     smoothing: float = 0.1,
     broadcast_words: int = 300_000,
+    fitting_passes: int = 1,
 ) -> DataFrame:
     """Score every document, learning from those where ``training`` is true; by default, from all.
 
@@ -48,16 +53,18 @@ def score_documents(
     probabilities of the text: ``score`` by the lattice, and ``base_score`` by word counts with ``smoothing`` added
     to each and to one unseen word. Without training rows, the baseline is 0 and a text ends with probability 1/2.
     Repeated rows count again in training. ``broadcast_words`` bounds the broadcast and does not change the result.
+    Each of the ``fitting_passes`` is a step of expectation maximisation over all distinct training words.
     """
-    lexicon = materialize_as_table(_lexicon(docs, vocabulary, F.lit(True) if training is None else training))
+    lexicon = materialize_as_table(_lexicon(docs, F.lit(True) if training is None else training))
     totals = _Totals.of(lexicon, broadcast_words)
+    lexicon = materialize_as_table(_with_spelling(lexicon, _fitted(vocabulary, lexicon, fitting_passes)))
     scale = math.log10(totals.n_tokens + smoothing * (totals.n_distinct + 1))
     terms = lexicon.where(F.length("word") > 0).select(
         "word",
         (F.col("band") >= totals.least_broadcast_band).alias("frequent"),
         (F.col("trained") > 0).cast("double").alias("known"),
         (F.log10(F.col("trained") + smoothing) - scale).alias("base"),
-        "lattice",
+        _word_score(totals).alias("lattice"),
     )
     end_rate = (totals.n_ends + 1) / (totals.n_tokens + 2)
     results = _document_sums(docs, terms).select(
@@ -97,25 +104,50 @@ class _Totals:
         return cls(*[sum(row[name] for row in rows) for name in ("n_tokens", "n_distinct", "n_ends")], least)
 
 
-def _lexicon(docs: DataFrame, vocabulary: Vocabulary, training: Column) -> DataFrame:
-    """Each distinct ``word`` with its ``trained`` count, ``lattice`` score and frequency ``band``.
+def _lexicon(docs: DataFrame, training: Column) -> DataFrame:
+    """Each distinct ``word`` with its ``trained`` count and frequency ``band``.
 
     The empty word is the end of a text. There are four bands to each doubling; words too long to broadcast have -1.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(vars(vocabulary.with_probabilities()))
+    texts = docs.select("text", F.coalesce(training, F.lit(False)).alias("training"))
+    counts = map_portions(texts, _count_words, "word binary, seen long, trained long", _PORTION_BYTES)
+    words = counts.groupBy("word").agg(F.sum("seen").alias("seen"), F.sum("trained").alias("trained"))
+    band = F.when(F.length("word") <= _LONGEST_BROADCAST_WORD, F.floor(4 * F.log2("seen"))).otherwise(-1)
+    return words.select("word", "trained", band.alias("band"))
+
+
+def _fitted(vocabulary: Vocabulary, lexicon: DataFrame, passes: int) -> Vocabulary:
+    """The pieces with their probabilities in the training words. Each word counts once, as unseen ones are rare."""
+    words = lexicon.where((F.col("trained") > 0) & (F.length("word") > 0)).select("word")
+    fitted = vocabulary.with_probabilities()
+    for _ in range(passes):
+        count = partial(_count_pieces, lexicon.sparkSession.sparkContext.broadcast(vars(fitted)))
+        # There is a row for each piece or single character at most, whatever the size of the corpus.
+        counts = words.mapInArrow(count, "piece string, count double").groupBy("piece").sum("count")
+        fitted = vocabulary.with_counts(dict(counts.collect()), _PRIOR_PIECES)
+    return fitted
+
+
+def _with_spelling(lexicon: DataFrame, vocabulary: Vocabulary) -> DataFrame:
+    """Add ``spelt``, the log10 probability of all the ways in which the pieces spell the word."""
+    shared = lexicon.sparkSession.sparkContext.broadcast(vars(vocabulary))
 
     @F.arrow_udf("double")
     def lattice_scores(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         lattice = Lattice(Vocabulary(**shared.value))
         for words in batches:
-            spelt = (lattice.normalize(word.decode(errors="replace")) for word in words.to_pylist())
+            spelt = _normalized(lattice, words)
             yield pa.array([lattice.log_marginal(word) / math.log(10) for word in spelt], pa.float64())
 
-    texts = docs.select("text", F.coalesce(training, F.lit(False)).alias("training"))
-    counts = map_portions(texts, _count_words, "word binary, seen long, trained long", _PORTION_BYTES)
-    words = counts.groupBy("word").agg(F.sum("seen").alias("seen"), F.sum("trained").alias("trained"))
-    band = F.when(F.length("word") <= _LONGEST_BROADCAST_WORD, F.floor(4 * F.log2("seen"))).otherwise(-1)
-    return words.select("word", "trained", band.alias("band"), lattice_scores("word").alias("lattice"))
+    return lexicon.withColumn("spelt", lattice_scores("word"))
+
+
+def _word_score(totals: _Totals) -> Column:
+    """The log10 probability of a word, taken whole or spelt. An unseen one stays in logs, lest it underflow."""
+    spelling = max(totals.n_distinct - (totals.n_ends > 0), 1)
+    trained, spelt = F.col("trained"), F.col("spelt") + math.log10(spelling)
+    both = F.when(trained > 0, F.log10(trained + F.pow(10.0, spelt))).otherwise(spelt)
+    return both - math.log10(totals.n_tokens - totals.n_ends + spelling)
 
 
 def _document_sums(docs: DataFrame, terms: DataFrame) -> DataFrame:
@@ -139,6 +171,16 @@ def _words(texts: pa.Array) -> Words:
     return Texts.of(texts).lowered().words(SPACED_WORD)
 
 
+def _normalized(lattice: Lattice, words: pa.Array) -> Iterator[str]:
+    return (lattice.normalize(word.decode(errors="replace")) for word in words.to_pylist())
+
+
+def _count_pieces(vocabulary: Broadcast, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    lattice = Lattice(Vocabulary(**vocabulary.value))
+    if counts := lattice.expected_counts(word for rows in batches for word in _normalized(lattice, rows["word"])):
+        yield pa.record_batch({"piece": list(counts), "count": list(counts.values())})
+
+
 def _count_words(rows: pa.RecordBatch) -> dict:
     words, training = _words(rows["text"]), rows["training"].to_numpy(zero_copy_only=False)
     ends = pa.repeat(pa.scalar(b"", pa.large_binary()), len(rows))

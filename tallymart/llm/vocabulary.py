@@ -2,6 +2,7 @@
 
 import math
 import os
+from collections import defaultdict
 from collections.abc import Iterable, Mapping
 from dataclasses import dataclass, replace
 from heapq import merge
@@ -48,9 +49,20 @@ class Vocabulary:
         weights = 1 / (np.sort(costs).searchsorted(costs) + 1)
         return replace(self, scores=dict(zip(self.scores, np.log(weights / weights.sum()).tolist())))
 
+    def with_counts(self, counts: Mapping[str, float], prior_count: float) -> "Vocabulary":
+        """With log probabilities from the pieces' ``counts``, and ``prior_count`` more shared by the present ones.
+
+        A character that is counted but was no piece becomes one.
+        """
+        weights = defaultdict(float, counts)
+        for piece, score in self.with_probabilities().scores.items():
+            weights[piece] += prior_count * math.exp(score)
+        total = math.fsum(weights.values())
+        return replace(self, scores={piece: math.log(weight / total) for piece, weight in weights.items() if weight})
+
 
 class Lattice:
-    """Lists the pieces in a word with an Aho-Corasick automaton, and runs the two recursions over them."""
+    """Lists the pieces in a word with an Aho-Corasick automaton, and runs the recursions over them."""
 
     def __init__(self, vocabulary: Vocabulary):
         self.normalize = SentencePieceProcessor(model_proto=vocabulary.model).normalize
@@ -84,13 +96,32 @@ class Lattice:
 
     def log_marginal(self, word: str) -> float:
         """The natural log of the summed weights of all paths, by the forward recursion in log space."""
+        return self._forward(word, self._pieces(word))[len(word) - 1]
+
+    def expected_counts(self, words: Iterable[str]) -> dict[str, float]:
+        """How often each piece occurs in the words, every path counting by its share of its word's weight."""
+        counts = defaultdict(float)
+        for word in words:
+            pieces = list(self._pieces(word))
+            forward = self._forward(word, pieces)
+            # The share of the paths on which a piece ends at each place, handed back from the last place.
+            through = [0.0] * (len(word) - 1) + [1.0, 0.0]
+            for end, (length, score) in reversed(pieces):
+                before = end - length
+                share = through[end] * math.exp(forward[before] + score - forward[end])
+                through[before] += share
+                counts[word[before + 1 : end + 1]] += share
+        return counts
+
+    @staticmethod
+    def _forward(word: str, pieces: Iterable[tuple[int, tuple[int, float]]]) -> list[float]:
         forward = [-math.inf] * len(word) + [0.0]
-        for end, (length, score) in self._pieces(word):
+        for end, (length, score) in pieces:
             high, low = forward[end - length] + score, forward[end]
             if high < low:
                 high, low = low, high
             forward[end] = high + math.log1p(math.exp(low - high))
-        return forward[len(word) - 1]
+        return forward
 
     def _pieces(self, word: str) -> Iterable[tuple[int, tuple[int, float]]]:
         """The last place, length and score of every match, by place and then from the longest to the shortest."""

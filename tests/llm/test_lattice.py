@@ -3,7 +3,9 @@
 import math
 import random
 import struct
+from collections import Counter
 from dataclasses import replace
+from itertools import combinations
 
 import pytest
 from pyspark.sql import functions as F
@@ -11,7 +13,7 @@ from sentencepiece import SentencePieceProcessor
 from tokenizers.models import Unigram
 
 from tallymart.llm.likelihood import score_documents
-from tallymart.llm.queries import read_table, token_counts
+from tallymart.llm.queries import document_likelihoods, read_table, token_counts
 from tallymart.llm.token_counts import count_tokens
 from tallymart.llm.vocabulary import Lattice, Vocabulary
 from tests.compare import rows_of
@@ -37,6 +39,18 @@ def probability(scores, word):
     return sum(math.exp(scores[piece]) * probability(scores, rest) for piece, rest in splits) if word else 1.0
 
 
+def learnt_scores(scores, words):
+    """Each piece is counted at each place by the share of the word's segmentations that have it there."""
+    counts = Counter({piece: 1_000 * math.exp(score) for piece, score in scores.items()})
+    for word in words:
+        for start, end in combinations(range(len(word) + 1), 2):
+            if (piece := word[start:end]) in scores:
+                around = probability(scores, word[:start]) * probability(scores, word[end:])
+                counts[piece] += around * math.exp(scores[piece]) / probability(scores, word)
+    total = counts.total()
+    return {piece: math.log(count / total) for piece, count in counts.items()}
+
+
 def test_counts_equal_those_of_a_unigram_tokenizer_on_whole_texts(spark, vocabulary):
     texts = [*ODD_TEXTS, "  indented   and ▁ spaced  ", prose("long", 20_000), *[prose(n, 50) for n in range(40)]]
     assert_counts_agree(spark, vocabulary, texts)
@@ -85,11 +99,17 @@ def test_the_score_sums_all_segmentations_whichever_words_are_broadcast(spark, v
 
     trained = [(text or "").split() for doc_id, text in rows if (doc_id or 0) > 1]
     n_tokens = sum(map(len, trained)) + len(trained)
-    end, scores = (len(trained) + 1) / (n_tokens + 2), vocabulary.with_probabilities().scores
+    end = (len(trained) + 1) / (n_tokens + 2)
+    seen = Counter(f"▁{word.encode().lower().decode()}" for words in trained for word in words)
+    scores = learnt_scores(vocabulary.with_probabilities().scores, seen)
+
+    def whole_or_spelt(word):
+        return (seen[word] + len(seen) * probability(scores, word)) / (seen.total() + len(seen))
+
     assert len(found) == len(rows)
     for row in found:
         words = (row.text or "").encode().lower().decode().split()
-        expected = sum(math.log10(probability(scores, f"▁{word}") * (1 - end)) for word in words) + math.log10(end)
+        expected = sum(math.log10(whole_or_spelt(f"▁{word}") * (1 - end)) for word in words) + math.log10(end)
         assert (row.n_tokens, row.train_tokens, row.score) == (len(words) + 1, n_tokens, pytest.approx(expected))
 
 
@@ -97,3 +117,16 @@ def test_without_training_words_still_score_better_than_noise(spark, vocabulary)
     docs = frame_of(spark, [(1, "the house stands by the water"), (2, "hte oehsu tsdnsa yb eht wrtae")])
     plain, scrambled = sorted(score_documents(docs, vocabulary, F.lit(False)).collect())
     assert plain.score > scrambled.score and (plain.n_known, plain.base_score) == (0, pytest.approx(0))
+
+
+def test_a_held_out_text_of_familiar_words_scores_like_the_word_model(spark, vocabulary):
+    # The words are made up, so that the vocabulary has no piece for them.
+    docs = frame_of(spark, [(n, "zxqv wrtkj zxqv qqpfh") for n in range(200)])
+    row = score_documents(docs, vocabulary, F.col("doc_id") > 0).where("doc_id = 0").first()
+    assert row.score == pytest.approx(row.base_score, rel=0.01)
+
+
+def test_every_odd_text_has_a_finite_score(spark, vocabulary, odd_corpus_dir):
+    scores = [row.score for row in document_likelihoods(spark, odd_corpus_dir).collect()]
+    assert len(scores) == read_table(spark, odd_corpus_dir, "documents").count()
+    assert all(-math.inf < score < 0 for score in scores)
