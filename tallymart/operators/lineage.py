@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tallymart.sources import files
 
 _SETTING = "spark.checkpoint.dir"
+_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def shared_folder(spark: SparkSession, fallback_root: str | None = None) -> str:
@@ -50,12 +51,27 @@ def materialize_as_table(rows: DataFrame, *partition_by: str) -> DataFrame:
 
 
 @contextmanager
-def working_tables(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
+def working_tables(spark: SparkSession, compression: str | None = None) -> Iterator[Callable[[DataFrame], DataFrame]]:
     """Give a function like :func:`materialize_as_table`, whose tables are removed when the block ends."""
     with files.new_folder(spark, scratch_folder(spark, "working")) as folder:
-        yield lambda rows: _stored_at(f"{folder}/{uuid.uuid4().hex}", rows)
+        yield lambda rows: _stored_at(f"{folder}/{uuid.uuid4().hex}", rows, compression=compression)
 
 
-def _stored_at(path: str, rows: DataFrame, *partition_by: str) -> DataFrame:
-    rows.write.partitionBy(*partition_by).parquet(path)
+@contextmanager
+def short_lived_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Have Spark free a query's shuffle files as it ends, not at some later garbage collection on the driver.
+
+    A session that has made this choice itself keeps it.
+    """
+    if is_open := spark.conf.get(_SHUFFLE_CLEANUP, None) is None:
+        spark.conf.set(_SHUFFLE_CLEANUP, "true")
+    try:
+        yield
+    finally:
+        if is_open:
+            spark.conf.unset(_SHUFFLE_CLEANUP)
+
+
+def _stored_at(path: str, rows: DataFrame, *partition_by: str, compression: str | None = None) -> DataFrame:
+    rows.write.partitionBy(*partition_by).parquet(path, compression=compression)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)

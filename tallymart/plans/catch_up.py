@@ -11,8 +11,8 @@ from tallymart.drops.orders import newest_orders
 from tallymart.drops.payments import earliest_drops
 from tallymart.operators.concurrent import concurrently
 from tallymart.operators.frames import union_all
-from tallymart.operators.joins import with_match, without_match
-from tallymart.operators.lineage import materialize_as_table
+from tallymart.operators.key_filter import split_by_match
+from tallymart.operators.lineage import materialize_as_table, short_lived_shuffles, working_tables
 from tallymart.plans.daily_run import TABLES
 from tallymart.plans.transformations import OUTPUTS, run_transformations
 from tallymart.sources import layout
@@ -31,46 +31,64 @@ def catch_up(raw: RawExport, warehouse: Warehouse, run_time: datetime) -> None:
     """
     clean = CleanExport(raw)
     warehouse.attach(TABLES)
-    concurrently(
-        warehouse.spark,
-        partial(_merge_orders, warehouse, clean.order_updates),
-        partial(_merge_payments, warehouse, clean.payment_updates),
-    )
+    with short_lived_shuffles(warehouse.spark):
+        concurrently(
+            warehouse.spark,
+            partial(_merge_orders, warehouse, clean.order_updates),
+            partial(_merge_payments, warehouse, clean.payment_updates),
+        )
     run_transformations(warehouse, run_time)
 
 
 def catch_up_and_compare(raw: RawExport, warehouse: Warehouse, run_time: datetime) -> DataFrame:
-    """:func:`catch_up`, returning each table's ``row_count`` and how many are ``new_rows``, unlike any it held."""
+    """:func:`catch_up`, returning each table's ``row_count`` and how many are ``new_rows``, unlike any it held.
+
+    Rows are compared by their :func:`row_digests`, so no table is copied or shuffled for it.
+    """
+    spark = warehouse.spark
     warehouse.attach(_CHANGING)
     columns = {table: warehouse.read(table).columns for table in _CHANGING}
 
-    def whole_rows(table: layout.Table) -> DataFrame:
-        # Structs compare their null fields as equal.
-        return warehouse.read(table).select(F.struct(*columns[table]).alias("row"))
+    def digests(table: layout.Table) -> DataFrame:
+        return row_digests(warehouse.read(table).select(*columns[table]))
 
-    copies = concurrently(warehouse.spark, *[partial(materialize_as_table, whole_rows(table)) for table in _CHANGING])
-    catch_up(raw, warehouse, run_time)
-    new_rows = union_all(
-        whole_rows(table).groupBy("row").count().join(old.distinct(), "row", "left_anti").select(
-            F.lit(table.name).alias("table_name"), "count"
+    with short_lived_shuffles(spark), working_tables(spark) as store:
+        before = concurrently(spark, *[partial(store, digests(table)) for table in _CHANGING])
+        catch_up(raw, warehouse, run_time)
+        totals = materialize_as_table(
+            union_all(
+                _count_new(old, digests(table)).withColumn("table_name", F.lit(table.name))
+                for table, old in zip(_CHANGING, before)
+            )
         )
-        for table, old in zip(_CHANGING, copies)
-    )
-    totals = new_rows.groupBy("table_name").agg(F.sum("count").alias("new_rows"))
     sizes = warehouse.row_counts(TABLES)
     return sizes.join(totals, "table_name", "left").select(*sizes.columns, F.zeroifnull("new_rows").alias("new_rows"))
 
 
+def row_digests(rows: DataFrame) -> DataFrame:
+    """A 128-bit hash of each row, as ``high`` and ``low``. Equal rows have the same, nulls counting as equal."""
+    # The hash passes over nulls, so it is also told where they are.
+    fields = [field for name in rows.columns for field in (F.isnull(name), F.col(name))]
+    return rows.select(*[F.xxhash64(F.lit(half), *fields).alias(half) for half in ("high", "low")])
+
+
+def _count_new(old: DataFrame, current: DataFrame) -> DataFrame:
+    both = union_all([old, current.withColumn("is_current", F.lit(True))])
+    copies = F.count("is_current")
+    unseen = both.groupBy(*old.columns).agg(F.when(copies == F.count("*"), copies).alias("copies"))
+    return unseen.agg(F.sum("copies").alias("new_rows"))
+
+
 def _merge_orders(warehouse: Warehouse, updates: DataFrame) -> None:
     """Only the orders that have an update are compared; the others are copied as they are."""
     stored, updates = warehouse.read(layout.ORDERS), materialize_as_table(updates)
-    touched = newest_orders(with_match(stored, updates, "order_id"), updates)
-    warehouse.replace(layout.ORDERS, union_all([touched, without_match(stored, updates, "order_id")]))
+    touched, others = split_by_match(stored, updates, "order_id")
+    warehouse.replace(layout.ORDERS, union_all([newest_orders(touched, updates), others]))
 
 
 def _merge_payments(warehouse: Warehouse, updates: DataFrame) -> None:
     """A stored payment competes with its first drop date, which a late file may move back."""
     stored, updates = warehouse.read(layout.PAYMENTS), materialize_as_table(updates)
-    known = with_match(stored, updates, "order_id").withColumnRenamed("first_drop_date", "drop_date")
-    touched = earliest_drops(union_all([known, updates]))
-    warehouse.replace(layout.PAYMENTS, union_all([touched, without_match(stored, updates, "order_id")]))
+    touched, others = split_by_match(stored, updates, "order_id")
+    merged = earliest_drops(union_all([touched.withColumnRenamed("first_drop_date", "drop_date"), updates]))
+    warehouse.replace(layout.PAYMENTS, union_all([merged, others]))
