@@ -10,6 +10,7 @@ from tallymart.functions.times import as_utc
 from tallymart.operators.concurrent import concurrently
 from tallymart.operators.frames import union_all
 from tallymart.operators.joins import flag_unmatched, skew_join
+from tallymart.operators.key_filter import KeyFilter
 from tallymart.operators.lineage import materialize_as_table
 from tallymart.sources import files, layout
 from tallymart.sources.layout import Table
@@ -44,18 +45,23 @@ def erase_dormant(warehouse: Warehouse, raw_customers: DataFrame, cutoff: dateti
     tables = (*_ABOUT_PEOPLE, *_ABOUT_ORDERS)
     warehouse.attach([layout.ORDERS, *tables])
     dormant = materialize_as_table(dormant_people(raw_customers, warehouse.read(layout.ORDERS), cutoff))
-    jobs = [partial(_erase, warehouse, table, dormant, hold_folder) for table in tables]
+    likely = KeyFilter.of(dormant, _PERSON)
+    jobs = [partial(_erase, warehouse, table, dormant, likely, hold_folder) for table in tables]
     return union_all(concurrently(warehouse.spark, *jobs))
 
 
-def _erase(warehouse: Warehouse, table: Table, dormant: DataFrame, hold_folder: str) -> DataFrame:
-    rows = flag_unmatched(warehouse.read(table), dormant, _PERSON, "stays")
+def _erase(warehouse: Warehouse, table: Table, dormant: DataFrame, likely: KeyFilter, hold_folder: str) -> DataFrame:
+    """Only the rows of people who are ``likely`` dormant are joined; the others are copied as they are."""
+    in_doubt, others = likely.split(warehouse.read(table))
+    rows = flag_unmatched(in_doubt, dormant, _PERSON, "stays")
     if erased := rows.where("NOT stays").count():
         if table in _ABOUT_PEOPLE:
             rows = rows.where("stays")
         else:
             rows = rows.withColumns({name: F.when(F.col("stays"), F.col(name)) for name in _PERSONAL_COLUMNS})
-        warehouse.replace(table, rows.drop("stays"))
+        # Each partition of a fact table is a whole snapshot, whose files need no gathering.
+        rebalance = table in _ABOUT_PEOPLE
+        warehouse.replace(table, others.unionByName(rows.drop("stays")), rebalance)
     warehouse.withdraw_old_copies(table, hold_folder)
     return warehouse.read(table).agg(
         F.lit(table.name).alias("table_name"),

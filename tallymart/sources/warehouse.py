@@ -105,11 +105,14 @@ class Warehouse:
             if files.exists(self.spark, copies := self._side_folder(kind, table)):
                 files.move(self.spark, copies, f"{folder}/{table.layer}/{table.name}/{uuid.uuid4().hex}")
 
-    def replace(self, table: Table, rows: DataFrame) -> DataFrame:
-        """Make ``rows`` the table's whole content, and return them as stored."""
+    def replace(self, table: Table, rows: DataFrame, rebalance: bool = True) -> DataFrame:
+        """Make ``rows`` the table's whole content, and return them as stored.
+
+        Turn ``rebalance`` off for rows that fill whole files of their partitions as they are, which saves a shuffle.
+        """
         self.check_writable(table)
         staged = self._staging_folder(table)
-        _writer(table, rows).parquet(staged)
+        _writer(table, rows, rebalance).parquet(staged)
         files.write_text(self.spark, f"{staged}/{_SCHEMA_FILE}", rows.schema.toDDL())
         self._stamp(staged)
         self._swap(table, staged, self.path(table))
@@ -219,10 +222,10 @@ class Warehouse:
         return StructType(list(fields.values()))
 
 
-def _writer(table: Table, rows: DataFrame) -> DataFrameWriter:
+def _writer(table: Table, rows: DataFrame, rebalance: bool = True) -> DataFrameWriter:
     # Findings are a few rows from every task, and so are small partitions. Rebalancing gathers them into
     # whole files, and splits a large partition such as the biggest state.
-    if table.partition_by or table.layer == INCONSISTENCIES:
+    if rebalance and (table.partition_by or table.layer == INCONSISTENCIES):
         rows = rows.hint("rebalance", *table.partition_by)
     return rows.write.partitionBy(*table.partition_by).options(**_OPTIONS)
 
