@@ -1,12 +1,14 @@
 """Which products to offer each customer next."""
 
 from datetime import date
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallymart.functions.times import midnight
 from tallymart.operators.frames import union_all
+from tallymart.operators.grouping import per_key
 from tallymart.operators.joins import skew_join
 from tallymart.operators.lineage import materialize
 from tallymart.operators.sliced_window import SlicedWindow
@@ -17,6 +19,8 @@ _MIN_SUPPORT, _MIN_CONFIDENCE = 2, 0.02
 _PRIOR_BUYERS = 10
 # Histories are paired in blocks of so many purchases, which changes the plan but not the rules.
 _BLOCK_STEPS = 1_000
+# The candidates of a customer with more purchases than about this are spread over many tasks.
+_BIG_BUYER = 5_000
 
 
 def recommend_products(
@@ -37,26 +41,40 @@ def recommend_products(
         .agg(F.min("order_purchase_timestamp").alias("first_bought"))
     )
     catalog = materialize(_by_popularity(bought))
-    customers = bought.groupBy("customer_id").agg(F.count("*").alias("owned"))
+    customers = materialize(bought.groupBy("customer_id").agg(F.count("*").alias("owned")))
     history = skew_join(skew_join(bought, customers, "customer_id"), catalog, "product_id")
     history = materialize(history.drop("product_id"))
 
-    by_rule = skew_join(history, purchase_rules(history, context_steps), "rank").select(
-        "customer_id", F.col("consequent").alias("rank"), "confidence", "owned"
-    )
-    own = history.select("customer_id", "rank", F.lit(True).alias("is_own"))
-    # Summed as decimals, since the order of adding doubles could decide a tie.
-    affinity = F.sum(F.col("confidence").cast("decimal(8, 7)")).cast("double") / F.max("owned")
+    # The least confidence bounds the rules of a product, so they travel as one list with each purchase of it.
+    shares = catalog.select("rank", "share")
+    rules = skew_join(purchase_rules(history, context_steps), shares.toDF("consequent", "share"), "consequent")
+    lists = rules.groupBy("rank").agg(F.collect_list(_offer("consequent", F.col("confidence"))).alias("offers"))
+    by_rule = skew_join(history.select("customer_id", "owned", "rank"), lists, "rank", "left")
+    offers = union_all([by_rule, _best_sellers(customers, history, shares, top)])
+    best = per_key(offers, "customer_id", partial(_best_offers, top=top), _BIG_BUYER, sized_by=history)
+    return skew_join(best, catalog, "rank").select("customer_id", "position", "product_id")
+
+
+def _offer(rank: str, confidence: Column) -> Column:
+    # Confidences are summed as decimals, since the order of adding doubles could decide a tie.
+    return F.struct(F.col(rank).alias("rank"), "share", confidence.cast("decimal(8, 7)").alias("confidence"))
+
+
+def _best_offers(offers: DataFrame, top: int) -> DataFrame:
+    """The ``position`` of each customer's best ranks among all their ``offers``, but for any ``rank`` they own."""
+    # An owned product joins the offers without a share, which marks it.
+    listed = F.array_append(F.coalesce("offers", F.array()), _offer("rank", F.lit(None)))
+    entries = offers.withColumn("share", F.lit(None).cast("double")).select("customer_id", "owned", F.inline(listed))
+    affinity = F.sum("confidence").cast("double") / F.max("owned")
     candidates = (
-        union_all([by_rule, _best_sellers(customers, history, top), own])
-        .groupBy("customer_id", "rank")
-        .agg(affinity.alias("affinity"), F.count("is_own").alias("is_own"))
-        .where(F.col("is_own") == 0)
+        entries.groupBy("customer_id", "rank")
+        .agg((F.zeroifnull(affinity) + F.max("share")).alias("score"), F.every(F.isnotnull("share")).alias("is_new"))
+        .where("is_new")
     )
     # Spark applies the limit within each task before it shuffles, so a big buyer's candidates never meet.
-    best_first = Window.partitionBy("customer_id").orderBy(F.desc(F.zeroifnull("affinity") + F.col("share")), "rank")
-    ranked = skew_join(candidates, catalog, "rank").withColumn("position", F.row_number().over(best_first))
-    return ranked.where(F.col("position") <= top).select("customer_id", "position", "product_id")
+    best_first = Window.partitionBy("customer_id").orderBy(F.desc("score"), "rank")
+    ranked = candidates.select("customer_id", "rank", F.row_number().over(best_first).alias("position"))
+    return ranked.where(F.col("position") <= top)
 
 
 def _by_popularity(bought: DataFrame) -> DataFrame:
@@ -93,13 +111,15 @@ def purchase_rules(history: DataFrame, context_steps: int) -> DataFrame:
     )
 
 
-def _best_sellers(customers: DataFrame, history: DataFrame, top: int) -> DataFrame:
-    """Ranks that are sure to include each customer's ``top`` best ones that the customer does not own.
+def _best_sellers(customers: DataFrame, history: DataFrame, shares: DataFrame, top: int) -> DataFrame:
+    """``offers`` that are sure to include each customer's ``top`` best ranks that the customer does not own.
 
     Those that are not among the first ``top`` ranks follow an owned rank by no more than ``top`` places.
     """
-    rank = F.col("rank")
-    first = customers.select("customer_id", F.sequence(F.lit(1), F.lit(top)).alias("ranks"))
+    rank, offer = F.col("rank"), _offer("rank", F.lit(None))
+    leading = shares.where(rank <= top).agg(F.collect_list(offer).alias("offers"))
+    first = customers.select("customer_id").crossJoin(F.broadcast(leading))
     near_top = history.where(rank < F.col("owned") + top)
-    further = near_top.select("customer_id", F.sequence(F.greatest(rank, F.lit(top)) + 1, rank + top).alias("ranks"))
-    return first.union(further).select("customer_id", F.explode("ranks").alias("rank"))
+    following = F.explode(F.sequence(F.greatest(rank, F.lit(top)) + 1, rank + top))
+    further = skew_join(near_top.select("customer_id", following.alias("rank")), shares, "rank")
+    return first.union(further.select("customer_id", F.array(offer)))
