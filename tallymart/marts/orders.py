@@ -95,14 +95,15 @@ def complete_orders(orders: DataFrame, lines: DataFrame, payments: DataFrame) ->
     return orders.join(totals.dropna(subset=["item_rows", "payment_rows"]), "order_id")
 
 
-def line_item_facts(facts: DataFrame, lines: DataFrame, products: DataFrame) -> DataFrame:
+def line_item_facts(facts: DataFrame, lines: DataFrame, products: DataFrame, order: Column | None = None) -> DataFrame:
     """One row per order mart row, known product among its :func:`order_lines` and category of that product.
 
     The totals are those of the whole order. The narrow inputs have no repeats, which makes the wide result
-    distinct without shuffling it.
+    distinct without shuffling it. The lines carry ``order``, a one-to-one stand-in for the order id, if one is given.
     """
-    known = skew_join(lines.select("order_id", "product_id"), products.select(*_PRODUCT).distinct(), "product_id")
-    return skew_join(known, facts, "order_id").select(
+    order = (F.col("order_id") if order is None else order).alias("order_key")
+    known = skew_join(lines.select(order, "product_id"), products.select(*_PRODUCT).distinct(), "product_id")
+    return skew_join(known, facts.select("*", order), "order_key").select(
         *_HEADER, *_PRODUCT, "order_calculated_total", "order_paid_total", "year", "month"
     )
 
