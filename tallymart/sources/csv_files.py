@@ -82,9 +82,9 @@ def read_records(spark: SparkSession, folder: str, multi_line: bool = True, head
     return without_match(lines, spanning, "file_path").unionByName(_joined_lines(spanning, folder, header))
 
 
-def write_csv(rows: DataFrame, folder: str) -> None:
+def write_csv(rows: DataFrame, folder: str, compression: str | None = None) -> None:
     """Write a new folder of CSV files from which :func:`read_csv` gets the same values back."""
-    rows.write.options(**CSV_DIALECT, timestampFormat="yyyy-MM-dd HH:mm:ss.SSSSSS").csv(folder)
+    rows.write.options(**CSV_DIALECT, timestampFormat="yyyy-MM-dd HH:mm:ss.SSSSSS").csv(folder, compression=compression)
 
 
 def read_dropped_lines(spark: SparkSession, folder: str) -> DataFrame:
