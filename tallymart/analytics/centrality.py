@@ -1,5 +1,8 @@
 """How central each product is in the graph of products that share orders."""
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -10,6 +13,9 @@ from tallymart.operators.joins import skew_join
 from tallymart.operators.lineage import materialize, materialize_as_table
 
 _ITERATIONS_PER_CHECKPOINT = 4
+# Whole baskets are dealt into blocks of about so many members at most. A giant basket is spread by joins instead.
+_BLOCK_MEMBERS = 2_000_000
+_GIANT_BASKET = 20_000
 
 
 def copurchase_rank(items: DataFrame, iterations: int = 20, damping: float = 0.85) -> DataFrame:
@@ -37,29 +43,50 @@ def copurchase_rank(items: DataFrame, iterations: int = 20, damping: float = 0.8
 
 
 def _scores(members: DataFrame, nodes: DataFrame, iterations: int, damping: float) -> DataFrame:
+    """A round sends a product's payment once to each block that holds it, rather than once to each basket."""
     even_share = 1 / max(nodes.count(), 1)
-    flows = materialize(_flows(members, nodes))
-    pot = F.sum(F.col("score") / F.col("weight"))
-    new_score = (1 - damping) * even_share + damping * F.sum(F.col("pot") * F.col("draws"))
+    is_giant = F.col("size") > _GIANT_BASKET
+    n_members, n_giant = members.agg(F.count("*"), F.count_if(is_giant)).first()
+    n_blocks = max(members.sparkSession.sparkContext.defaultParallelism, n_members // _BLOCK_MEMBERS + 1)
+    block = F.pmod(F.xxhash64("basket"), F.lit(n_blocks)).alias("block")
+    blocks = members.where(~is_giant).select(block, "basket", "product")
+    held_by = blocks.groupBy("product").agg(F.collect_set("block").alias("blocks"))
+    routes = materialize_as_table(nodes.select("product", "weight").join(held_by, "product", "left"))
+    new_score = (1 - damping) * even_share + damping * F.sum("drawn")
 
     scores = nodes.select("product", F.lit(even_share).alias("score"))
     for done in range(1, iterations + 1):
-        pots = skew_join(flows, scores, "product").groupBy("basket").agg(pot.alias("pot"))
-        scores = skew_join(flows, pots, "basket").groupBy("product").agg(new_score.alias("score"))
-        if done % _ITERATIONS_PER_CHECKPOINT == 0:
+        payments = scores.join(routes, "product").selectExpr("product AS payer", "score / weight AS paid", "blocks")
+        drawn = _drawn_in_blocks(blocks, payments)
+        if n_giant:
+            drawn = drawn.union(_drawn_by_joins(members.where(is_giant), payments))
+        scores = drawn.groupBy("product").agg(new_score.alias("score"))
+        # With giant baskets a round uses the scores three times, so that the plan would triple with each.
+        if n_giant or done % _ITERATIONS_PER_CHECKPOINT == 0:
             scores = materialize_as_table(scores)
     return scores
 
 
-def _flows(members: DataFrame, nodes: DataFrame) -> DataFrame:
-    """The baskets that each product pays into, and how many times it ``draws`` their sum.
+def _drawn_in_blocks(blocks: DataFrame, payments: DataFrame) -> DataFrame:
+    """What each product has ``drawn`` from its baskets in each block."""
 
-    It draws each real basket once. To take its own part back out, it also pays into a private basket,
-    numbered below zero, and draws that minus once for each real one.
-    """
-    real = skew_join(members, nodes, "product").select("basket", "product", "weight", F.lit(1).alias("draws"))
-    private = nodes.selectExpr("-1 - product AS basket", "product", "weight", "-baskets AS draws")
-    return real.union(private)
+    # Nested, so that it is shipped by value and executors need not have this package installed.
+    def settle(members, payers):
+        payer = pc.index_in(members["product"], value_set=payers["payer"]).to_numpy()
+        basket = members["basket"].combine_chunks().dictionary_encode().indices.to_numpy()
+        paid = payers["paid"].to_numpy()[payer]
+        drawn = np.bincount(payer, np.bincount(basket, paid)[basket] - paid, len(payers))
+        return pa.table({"product": payers["payer"], "drawn": drawn})
+
+    sent = payments.select(F.explode("blocks").alias("to_block"), "payer", "paid")
+    return blocks.groupBy("block").cogroup(sent.groupBy("to_block")).applyInArrow(settle, "product long, drawn double")
+
+
+def _drawn_by_joins(members: DataFrame, payments: DataFrame) -> DataFrame:
+    """What each product has ``drawn`` from each of these baskets, however large they are."""
+    paying = skew_join(members, payments.selectExpr("payer AS product", "paid"), "product")
+    pots = paying.groupBy("basket").agg(F.sum("paid").alias("pot"))
+    return skew_join(paying, pots, "basket").selectExpr("product", "pot - paid AS drawn")
 
 
 def _neighbour_counts(members: DataFrame, nodes: DataFrame) -> DataFrame:
