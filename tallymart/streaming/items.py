@@ -11,7 +11,8 @@ from tallymart.functions.money import total
 from tallymart.functions.times import utc_week
 from tallymart.operators.concurrent import concurrently
 from tallymart.operators.joins import flag_unmatched, keys_of
-from tallymart.operators.lineage import materialize_as_table
+from tallymart.operators.key_filter import KeyFilter, possible_matches
+from tallymart.operators.lineage import materialize_as_table, working_tables
 from tallymart.sources.batch_table import BatchTable
 from tallymart.streaming.runner import StreamJob, keep_current, start
 
@@ -38,6 +39,19 @@ def flag_references(items: DataFrame, known: Mapping[str, DataFrame]) -> DataFra
     return flagged
 
 
+def split_doubtful(items: DataFrame, known: Mapping[str, DataFrame]) -> tuple[DataFrame, DataFrame]:
+    """The items that may have a null or unknown id, and those that surely have none. Only ids are shuffled."""
+
+    def unknown(key: str) -> KeyFilter:
+        return KeyFilter.of(keys_of(items, key).join(possible_matches(known[key], items, key), key, "left_anti"), key)
+
+    flagged = items
+    for ids in concurrently(items.sparkSession, *[partial(unknown, key) for key in _FLAGS]):
+        flagged = ids.flag(flagged, _FLAGS[ids.key])
+    in_doubt = F.greatest(*[F.col(flag) | F.isnull(key) for key, flag in _FLAGS.items()])
+    return flagged.where(in_doubt).select(*items.columns), flagged.where(~in_doubt).select(*items.columns)
+
+
 def check_item_references(
     raw_items: DataFrame,
     orders: DataFrame,
@@ -61,10 +75,14 @@ def check_item_references(
     quarantine = BatchTable(spark, f"{folder}/quarantine", with_flags.schema, name=name).registered()
 
     def route(batch: DataFrame, batch_id: int) -> None:
-        flagged = materialize_as_table(flag_references(batch, known))
+        doubtful, sound = split_doubtful(batch, known)
         is_broken = F.greatest(*_FLAGS.values())
-        parts = [(accepted, flagged.where(~is_broken).select(*items.columns)), (quarantine, flagged.where(is_broken))]
-        concurrently(spark, *[partial(table.apply, batch_id, rows) for table, rows in parts if not table.has(batch_id)])
+        with working_tables(spark) as store:
+            flagged = store(flag_references(store(doubtful), known))
+            passed = sound.union(flagged.where(~is_broken).select(*items.columns))
+            parts = [(accepted, passed), (quarantine, flagged.where(is_broken))]
+            writes = [partial(table.apply, batch_id, rows) for table, rows in parts if not table.has(batch_id)]
+            concurrently(spark, *writes)
 
     return StreamJob(start(spark, items.writeStream.foreachBatch(route), folder, every), quarantine.read)
 

@@ -1,13 +1,13 @@
 """Catching up tells new rows from old ones without copying the tables."""
 
+import uuid
 from datetime import datetime
-from pathlib import Path
 
 import pyarrow.parquet as pq
 
 from tallymart.config import EXPORT_TIME
+from tallymart.operators import lineage
 from tallymart.operators.frames import literal_rows
-from tallymart.operators.lineage import shared_folder
 from tallymart.plans.catch_up import catch_up_and_compare, row_digests
 from tallymart.plans.daily_run import run_jobs
 from tests.exports import order, shop, update
@@ -19,15 +19,13 @@ def test_digests_tell_rows_apart_as_a_comparison_does(spark):
     assert row_digests(rows).distinct().count() == rows.distinct().count() == 5
 
 
-def test_no_copy_of_the_stored_rows_is_left_in_the_shared_folder(spark, export, warehouse):
+def test_no_copy_of_the_stored_rows_is_left_in_the_shared_folder(export, warehouse, tmp_path, monkeypatch):
     updates = [update("changed", "2025-10-02 10:00", 2, status="shipped")]
     raw = shop(export, [order("changed"), order("untouched")], raw_order_updates=updates).raw
     run_jobs(raw, warehouse, EXPORT_TIME)
-    shared = Path(shared_folder(spark).removeprefix("file:"))
-    before = set(shared.glob("*/**/*.parquet"))
+    monkeypatch.setattr(lineage, "scratch_folder", lambda *_: str(tmp_path / uuid.uuid4().hex))
 
     report = catch_up_and_compare(raw, warehouse, datetime(2025, 10, 8))
     assert report.where("table_name = 'orders'").first()[2:] == (2, 1)
-    root = Path(warehouse.root.removeprefix("file:"))
-    left = [path for path in set(shared.glob("*/**/*.parquet")) - before if root not in path.parents]
+    left = list(tmp_path.rglob("*.parquet"))
     assert left and not any("untouched" in str(pq.ParquetFile(path).read().to_pylist()) for path in left)
