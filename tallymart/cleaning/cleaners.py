@@ -11,6 +11,7 @@ from tallymart.cleaning.rules import Rules
 from tallymart.config import STATE_CODES
 from tallymart.functions.money import amount, cents
 from tallymart.functions.parsing import utc_time, whole_cents
+from tallymart.operators.dedupe import Dedupe, keep_least
 from tallymart.operators.joins import skew_join
 from tallymart.sources import schemas
 from tallymart.sources.schemas import RawTable
@@ -119,9 +120,9 @@ def with_total_price(items: DataFrame) -> DataFrame:
     return items.withColumn("total_price", amount(cents("price") + cents("freight_value")))
 
 
-def clean_orders(raw: DataFrame, through: str | None = None) -> DataFrame:
+def clean_orders(raw: DataFrame, through: str | None = None, dedupe: Dedupe = keep_least) -> DataFrame:
     """One typed row per order, without header lines. Columns after ``through`` are not even read."""
-    return ORDER_RULES.kept(raw, through)
+    return ORDER_RULES.kept(raw, through, dedupe)
 
 
 def clean_order_updates(raw: DataFrame) -> DataFrame:
@@ -129,9 +130,9 @@ def clean_order_updates(raw: DataFrame) -> DataFrame:
     return ORDER_RULES.checked(raw, "exported_at", "drop_date")
 
 
-def clean_customers(raw: DataFrame) -> DataFrame:
+def clean_customers(raw: DataFrame, dedupe: Dedupe = keep_least) -> DataFrame:
     """One row per person. Orders placed under the person's other accounts find no customer here."""
-    return CUSTOMER_RULES.kept(raw)
+    return CUSTOMER_RULES.kept(raw, dedupe=dedupe)
 
 
 def clean_accounts(raw: DataFrame) -> DataFrame:
@@ -149,9 +150,9 @@ def clean_products(raw: DataFrame, raw_translation: DataFrame) -> DataFrame:
     return PRODUCT_RULES.kept(with_translation(raw, raw_translation))
 
 
-def clean_payments(raw: DataFrame) -> DataFrame:
+def clean_payments(raw: DataFrame, dedupe: Dedupe = keep_least) -> DataFrame:
     """The distinct payments that name an order and have a positive value."""
-    return PAYMENT_RULES.kept(raw)
+    return PAYMENT_RULES.kept(raw, dedupe=dedupe)
 
 
 def clean_sellers(raw: DataFrame) -> DataFrame:

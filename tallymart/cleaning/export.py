@@ -9,15 +9,20 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallymart.cleaning import cleaners
 from tallymart.cleaning.payment_files import clean_payment_lines
+from tallymart.operators.dedupe import Dedupe, keep_least
 from tallymart.sources import schemas
 from tallymart.sources.raw import RawExport
 
 
 @dataclass(frozen=True)
 class CleanExport:
-    """Nothing is stored: cleaning becomes part of the plan of whatever uses a table."""
+    """Nothing is stored: cleaning becomes part of the plan of whatever uses a table.
+
+    ``dedupe`` is the way in which repeated orders, customers and payments are removed.
+    """
 
     raw: RawExport
+    dedupe: Dedupe = keep_least
 
     @classmethod
     def from_parquet(cls, spark: SparkSession, folder: str) -> CleanExport:
@@ -27,7 +32,7 @@ class CleanExport:
     @cached_property
     def orders(self) -> DataFrame:
         """One row per order."""
-        return cleaners.clean_orders(self.raw.read(schemas.ORDERS))
+        return cleaners.clean_orders(self.raw.read(schemas.ORDERS), dedupe=self.dedupe)
 
     @cached_property
     def purchases(self) -> DataFrame:
@@ -42,7 +47,7 @@ class CleanExport:
     @cached_property
     def customers(self) -> DataFrame:
         """One row per person."""
-        return cleaners.clean_customers(self.raw.read(schemas.CUSTOMERS))
+        return cleaners.clean_customers(self.raw.read(schemas.CUSTOMERS), self.dedupe)
 
     @cached_property
     def accounts(self) -> DataFrame:
@@ -62,7 +67,7 @@ class CleanExport:
     @cached_property
     def payments(self) -> DataFrame:
         """The distinct payments."""
-        return cleaners.clean_payments(self.raw.read(schemas.PAYMENTS))
+        return cleaners.clean_payments(self.raw.read(schemas.PAYMENTS), self.dedupe)
 
     @cached_property
     def sellers(self) -> DataFrame:

@@ -6,6 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 
 from tallymart.cleaning.export import CleanExport
+from tallymart.operators.dedupe import keep_least_in_place
 from tallymart.sources import layout, schemas
 from tallymart.sources.layout import Table
 from tallymart.sources.raw import RawExport
@@ -24,7 +25,7 @@ class CleaningJob:
 
     def run(self, raw: RawExport, warehouse: Warehouse) -> DataFrame:
         """Clean, write and register the table, and return it as stored."""
-        return warehouse.replace(self.table, self.rows(CleanExport(raw)))
+        return warehouse.replace(self.table, self.rows(CleanExport(raw, keep_least_in_place)))
 
 
 ORDERS = CleaningJob("clean_orders", layout.ORDERS, [schemas.ORDERS], lambda clean: clean.orders)

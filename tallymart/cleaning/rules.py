@@ -6,7 +6,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallymart.operators.dedupe import flag_least, keep_least
+from tallymart.operators.dedupe import Dedupe, flag_least, keep_least
 from tallymart.operators.joins import skew_join
 
 
@@ -38,7 +38,7 @@ class Rules:
         """The outcome of the first check that a typed row fails; null if it passes all."""
         return _first_failure(self.checks)
 
-    def kept(self, raw: DataFrame, through: str | None = None) -> DataFrame:
+    def kept(self, raw: DataFrame, through: str | None = None, dedupe: Dedupe = keep_least) -> DataFrame:
         """The clean table, or just its columns up to and including ``through``.
 
         The least row is chosen column by column, so later columns cannot change the earlier ones. Spark
@@ -48,7 +48,7 @@ class Rules:
         if through:
             rows = rows.select(*rows.columns[: rows.columns.index(through) + 1])
         if self.unique_by:
-            rows = keep_least(rows, self.unique_by)
+            rows = dedupe(rows, self.unique_by)
         return _passing(rows, self.survivor_checks)
 
     def rejected(self, raw: DataFrame) -> DataFrame:

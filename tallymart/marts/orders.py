@@ -10,6 +10,7 @@ from tallymart.functions.statuses import payment_status
 from tallymart.functions.times import utc_date
 from tallymart.marts.totals import owed_by_order, paid_by_order
 from tallymart.operators.frames import sum_by, union_all
+from tallymart.operators.grouping import per_key
 from tallymart.operators.joins import keys_of, skew_join
 
 _HEADER = (
@@ -95,14 +96,21 @@ def complete_orders(orders: DataFrame, lines: DataFrame, payments: DataFrame) ->
     return orders.join(totals.dropna(subset=["item_rows", "payment_rows"]), "order_id")
 
 
-def line_item_facts(facts: DataFrame, lines: DataFrame, products: DataFrame, order: Column | None = None) -> DataFrame:
+def line_item_facts(
+    facts: DataFrame, lines: DataFrame, products: DataFrame, order: Column | None = None, has_repeats: bool = False
+) -> DataFrame:
     """One row per order mart row, known product among its :func:`order_lines` and category of that product.
 
     The totals are those of the whole order. The narrow inputs have no repeats, which makes the wide result
     distinct without shuffling it. The lines carry ``order``, a one-to-one stand-in for the order id, if one is given.
+    With ``has_repeats`` they may be the items themselves, which become distinct where they meet their products.
     """
     order = (F.col("order_id") if order is None else order).alias("order_key")
-    known = skew_join(lines.select(order, "product_id"), products.select(*_PRODUCT).distinct(), "product_id")
+    keyed, listed = lines.select(order, "product_id"), products.select(*_PRODUCT).distinct()
+    if has_repeats:
+        known = per_key(keyed, "product_id", lambda part: part.distinct().join(listed, "product_id"), sort=True)
+    else:
+        known = skew_join(keyed, listed, "product_id")
     return skew_join(known, facts.select("*", order), "order_key").select(
         *_HEADER, *_PRODUCT, "order_calculated_total", "order_paid_total", "year", "month"
     )

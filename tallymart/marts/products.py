@@ -6,8 +6,11 @@ from pyspark.sql import functions as F
 from tallymart.cleaning.cleaners import product_categories
 from tallymart.functions.money import amount, cents
 from tallymart.marts.totals import balances
+from tallymart.operators.grouping import in_runs, per_key, split_repeated
 from tallymart.operators.joins import skew_join
 
+_GROUP = ("product_id", "product_category_name_english", "order_calculated_total", "order_paid_total")
+
 
 def product_performance(line_facts: DataFrame, has_repeats: bool = True) -> DataFrame:
     """Reach and revenue per product, category and pair of order totals.
@@ -16,14 +19,30 @@ def product_performance(line_facts: DataFrame, has_repeats: bool = True) -> Data
     whole order. :func:`product_performance_strict` gives figures that add up across products.
     Turn ``has_repeats`` off for lines that come once per order, product and English category.
     """
+    # With one row per order first, only one distinct count is left. Two would make Spark triple the rows.
+    sales = line_facts.select(*_GROUP, "order_id", "customer_id", "order_purchase_timestamp")
+    sales = sales.distinct() if has_repeats else sales
+    return _with_revenue(sales.groupBy(*_GROUP).agg(F.count("*").alias("number_of_orders"), *_customers_and_dates()))
+
+
+def product_performance_in_place(line_facts: DataFrame) -> DataFrame:
+    """:func:`product_performance` of stored lines. One that makes a row of the mart by itself is not shuffled."""
+    in_doubt, alone = split_repeated(line_facts, _GROUP)
+    grouped = in_runs(per_key(in_doubt, "product_id", product_performance, sort=True), "product_id")
+    reach = alone.select(
+        *_GROUP,
+        F.lit(1).cast("bigint").alias("number_of_orders"),
+        F.isnotnull("customer_id").cast("bigint").alias("number_of_customers"),
+        F.col("order_purchase_timestamp").alias("first_sale_date"),
+        F.col("order_purchase_timestamp").alias("last_sale_date"),
+    )
+    return grouped.unionByName(_with_revenue(reach))
+
+
+def _with_revenue(reach: DataFrame) -> DataFrame:
     expected = F.col("order_calculated_total")
     actual = F.col("order_paid_total")
     orders = F.col("number_of_orders")
-    group = ("product_id", "product_category_name_english", expected, actual)
-    # With one row per order first, only one distinct count is left. Two would make Spark triple the rows.
-    sales = line_facts.select(*group, "order_id", "customer_id", "order_purchase_timestamp")
-    sales = sales.distinct() if has_repeats else sales
-    reach = sales.groupBy(*group).agg(F.count("*").alias("number_of_orders"), *_customers_and_dates())
     revenue = {
         "total_revenue_expected": expected,
         "total_actual_revenue": actual,

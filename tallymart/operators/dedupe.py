@@ -1,10 +1,14 @@
 """De-duplication that picks the same survivor on every run."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tallymart.operators.grouping import split_repeated
+
+Dedupe = Callable[[DataFrame, Sequence[str]], DataFrame]
+
 
 def ordered_row(columns: Sequence[str], *leading: str) -> Column:
     """A struct of the columns that sorts by the ``leading`` SQL, then column by column with nulls last."""
@@ -25,6 +29,12 @@ def keep_least(rows: DataFrame, key: Sequence[str]) -> DataFrame:
     return least.selectExpr(*[name if name in key else f"least.{name}" for name in rows.columns])
 
 
+def keep_least_in_place(rows: DataFrame, key: Sequence[str]) -> DataFrame:
+    """:func:`keep_least` for wide rows whose keys seldom repeat. It reads them thrice, but shuffles only the repeats."""
+    in_doubt, alone = split_repeated(rows, key)
+    return alone.union(keep_least(in_doubt, key))
+
+
 def flag_least(rows: DataFrame, key: Sequence[str], order: Sequence[Column], flag: str) -> DataFrame:
     """Keep every row, and set ``flag`` on exactly one per key: the first in ``order``.
 

@@ -1,6 +1,6 @@
 """Ways to shuffle less when grouping and joining by long ids. They change a job's plan, never its rows."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -10,6 +10,8 @@ from tallymart.operators.key_filter import KeyFilter
 
 # A key is taken for hot if a sample holds so many of its rows.
 _SAMPLED_ROWS = 50
+# Among a billion keys, one in a thousand shares a fingerprint of this length by chance.
+_FINGERPRINT_BITS = 40
 
 
 def in_runs(rows: DataFrame, key: str) -> DataFrame:
@@ -25,19 +27,22 @@ def per_key(
     hot_rows: int = 100_000,
     sized_by: DataFrame | None = None,
     sort: bool = False,
+    ranged_by: str | None = None,
 ) -> DataFrame:
     """``work(rows)``, for work that treats each value of the key on its own, with one shuffle for all its steps.
 
     Keys with more than about ``hot_rows`` rows are kept out of that shuffle. For them each step shuffles as it
     would anyway, after reducing the rows within each task. Finding them takes a pass over the rows or, where
-    these are costly to make, over ``sized_by``. With ``sort``, the rows are sent :func:`in_runs`.
+    these are costly to make, over ``sized_by``. With ``sort``, the rows are sent :func:`in_runs`. Work that also
+    groups by the column ``ranged_by`` gets each value of it in as few tasks as will hold it.
     """
     sampled = (sized_by or rows).select(key).sample(min(_SAMPLED_ROWS / hot_rows, 1.0), seed=0)
     counted = sampled.groupBy(F.xxhash64(key).alias("_key_hash")).count()
     hot_keys = KeyFilter.of(counted.where(F.col("count") >= _SAMPLED_ROWS), "_key_hash")
 
     def gathered(part: DataFrame) -> DataFrame:
-        return (in_runs(part, key) if sort else part).repartition(key)
+        sent = in_runs(part, key) if sort else part
+        return sent.repartitionByRange(ranged_by, key) if ranged_by else sent.repartition(key)
 
     if hot_keys.words.isEmpty():
         return work(gathered(rows))
@@ -45,6 +50,18 @@ def per_key(
     return work(gathered(ordinary)).union(work(hot))
 
 
+def split_repeated(rows: DataFrame, key: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    """The rows that may share their key with another, nulls counting as equal, and those that surely do not.
+
+    Only fingerprints of the keys are shuffled. In return the rows are read right away and again for each part,
+    and must be the same each time.
+    """
+    marked = rows.withColumn("_fingerprint", F.shiftrightunsigned(F.xxhash64(*key), 64 - _FINGERPRINT_BITS))
+    repeated = marked.groupBy("_fingerprint").count().where(F.col("count") > 1)
+    in_doubt, alone = KeyFilter.of(repeated, "_fingerprint").split(marked)
+    return in_doubt.drop("_fingerprint"), alone.drop("_fingerprint")
+
+
 def short_key(rows: DataFrame, key: str) -> Column:
     """A stand-in for the key's values in ``rows``: their 64-bit hash or, if any two share one, the key itself."""
     hashed = F.when(F.isnotnull(key), F.xxhash64(key))

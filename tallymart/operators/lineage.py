@@ -57,6 +57,15 @@ def working_tables(spark: SparkSession, compression: str | None = None) -> Itera
         yield lambda rows: _stored_at(f"{folder}/{uuid.uuid4().hex}", rows, compression=compression)
 
 
+@contextmanager
+def cached(rows: DataFrame) -> Iterator[DataFrame]:
+    """Keep the rows on the executors for the length of a block. What is lost with one is computed again."""
+    try:
+        yield rows.persist()
+    finally:
+        rows.unpersist()
+
+
 @contextmanager
 def short_lived_shuffles(spark: SparkSession) -> Iterator[None]:
     """Have Spark free a query's shuffle files as it ends, not at some later garbage collection on the driver.

@@ -26,8 +26,10 @@ from tallymart.operators.lineage import scratch_folder
 from tallymart.sources import catalog, files
 from tallymart.sources.layout import CLEAN, INCONSISTENCIES, Table
 
+# Parquet's default dictionary of 1 MB is full after some 30,000 ids, and every later row then spells its id out.
+ROOMY_DICTIONARIES = {"parquet.dictionary.page.size": str(8 << 20)}
 # The time zone is that of timestamps in partition folder names.
-_OPTIONS = {"compression": "snappy", "timeZone": "UTC"}
+_OPTIONS = {"compression": "snappy", "timeZone": "UTC", **ROOMY_DICTIONARIES}
 # Lies with each table's files, since an empty table has no other record of its columns.
 _SCHEMA_FILE = "_schema.ddl"
 _VERSION_FILE = "_version.json"

@@ -1,5 +1,7 @@
 """Watch how much of a table reaches a costly step."""
 
+import re
+
 
 def rows_passed_to(monkeypatch, module, name: str) -> list[int]:
     """A list that gains the number of rows in the first argument with each call of the module's function."""
@@ -11,3 +13,11 @@ def rows_passed_to(monkeypatch, module, name: str) -> list[int]:
 
     monkeypatch.setattr(module, name, counting)
     return counts
+
+
+def shuffle_keys(rows, capsys) -> list[str]:
+    """Compute the rows, and list the first column of each shuffle that this took."""
+    rows.collect()
+    rows.explain()
+    plan = capsys.readouterr().out.partition("== Initial Plan ==")[0]
+    return re.findall(r"- Exchange \w+partitioning\(([^#]+)#", plan)
