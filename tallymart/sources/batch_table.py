@@ -24,13 +24,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tallymart.sources import catalog, files
+from tallymart.sources.warehouse import ROOMY_DICTIONARIES
 
 # The optional boolean column by which a batch of changes deletes a key.
 CLEARED = "cleared"
 
 _SNAPSHOT, _CHANGES = "snapshot", "changes"
 _DEFINITION_FILE = "_table.json"
-_OPTIONS = {"compression": "snappy", "mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
+_OPTIONS = {"compression": "zstd", "mapreduce.fileoutputcommitter.marksuccessfuljobs": "true", **ROOMY_DICTIONARIES}
 
 
 class _Batch(NamedTuple):

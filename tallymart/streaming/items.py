@@ -11,8 +11,9 @@ from tallymart.functions.money import total
 from tallymart.functions.times import utc_week
 from tallymart.operators.concurrent import concurrently
 from tallymart.operators.joins import flag_unmatched, keys_of
-from tallymart.operators.key_filter import KeyFilter, possible_matches
-from tallymart.operators.lineage import materialize_as_table, working_tables
+from tallymart.operators.key_filter import KeyFilter
+from tallymart.operators.key_index import bucketed_keys
+from tallymart.operators.lineage import working_tables
 from tallymart.sources.batch_table import BatchTable
 from tallymart.streaming.runner import StreamJob, keep_current, start
 
@@ -27,14 +28,15 @@ def flag_references(items: DataFrame, known: Mapping[str, DataFrame]) -> DataFra
     """Add a flag for each of an item's three ids, given the distinct ``known`` values of each.
 
     A batch is usually tiny beside all known ids. Its own ids then go to where those are stored and pick out the
-    ones it needs, so the others are never shuffled. A batch too large for that is worth a plain join.
+    ones it needs, so the others are never shuffled. Nor are the items, unless their ids are too many to broadcast.
     """
     sizes = items.agg(*[F.sum(F.octet_length(key) + _ROW_BYTES).alias(key) for key in _FLAGS]).first()
     flagged = items
     for key, flag in _FLAGS.items():
-        listed = known[key]
         if (sizes[key] or 0) <= _BROADCAST_BYTES:
-            listed = listed.join(F.broadcast(keys_of(items, key)), key, "left_semi")
+            listed = F.broadcast(known[key].join(F.broadcast(keys_of(items, key)), key, "left_semi"))
+        else:
+            listed = known[key].join(keys_of(items, key), key, "left_semi")
         flagged = flag_unmatched(flagged, listed, key, flag)
     return flagged
 
@@ -43,7 +45,7 @@ def split_doubtful(items: DataFrame, known: Mapping[str, DataFrame]) -> tuple[Da
     """The items that may have a null or unknown id, and those that surely have none. Only ids are shuffled."""
 
     def unknown(key: str) -> KeyFilter:
-        return KeyFilter.of(keys_of(items, key).join(possible_matches(known[key], items, key), key, "left_anti"), key)
+        return KeyFilter.of(keys_of(items, key).join(known[key], key, "left_anti"), key)
 
     flagged = items
     for ids in concurrently(items.sparkSession, *[partial(unknown, key) for key in _FLAGS]):
@@ -69,7 +71,7 @@ def check_item_references(
     spark = raw_items.sparkSession
     items = clean_order_items(raw_items)
     listed_in = {"order_id": orders, "product_id": products, "seller_id": sellers}
-    known = {key: materialize_as_table(keys_of(table, key)) for key, table in listed_in.items()}
+    known = {key: bucketed_keys(table, key) for key, table in listed_in.items()}
     with_flags = items.withColumns(dict.fromkeys(_FLAGS.values(), F.lit(False)))
     accepted = BatchTable(spark, f"{folder}/accepted", items.schema, name=accepted_name).registered()
     quarantine = BatchTable(spark, f"{folder}/quarantine", with_flags.schema, name=name).registered()
@@ -77,7 +79,7 @@ def check_item_references(
     def route(batch: DataFrame, batch_id: int) -> None:
         doubtful, sound = split_doubtful(batch, known)
         is_broken = F.greatest(*_FLAGS.values())
-        with working_tables(spark) as store:
+        with working_tables(spark, "zstd") as store:
             flagged = store(flag_references(store(doubtful), known))
             passed = sound.union(flagged.where(~is_broken).select(*items.columns))
             parts = [(accepted, passed), (quarantine, flagged.where(is_broken))]

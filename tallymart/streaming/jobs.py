@@ -1,7 +1,7 @@
 """The streaming jobs by name, wired to a landing folder, a warehouse and a catalog database."""
 
 import time
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -61,15 +61,20 @@ def start_stream(
     warehouse: Warehouse,
     database: str,
     every: str | None = None,
-    files_per_batch: int | None = None,
+    files_per_batch: int | Mapping[str, int] | None = None,
 ) -> StreamJob:
     """Start or resume a job on the Parquet files that land in ``<landing>/<raw table's folder>``.
 
     Its checkpoint and files lie in ``<warehouse root>/streams/<name>``, and its :func:`table_names` in ``database``.
+    Give ``files_per_batch`` by folder where tables differ in size: a number that suits a small one cuts a large one
+    into many batches, and each batch writes the keys that it changes once more.
     """
     wiring = STREAM_JOBS[name]
     limit = None if wiring.whole_drops else files_per_batch
-    streams = [arriving(warehouse.spark, f"{landing}/{table.folder}", table, limit) for table in wiring.streams]
+    streams = []
+    for table in wiring.streams:
+        own_limit = limit.get(table.folder) if isinstance(limit, Mapping) else limit
+        streams.append(arriving(warehouse.spark, f"{landing}/{table.folder}", table, own_limit))
     warehouse.attach(wiring.looks_up)
     names = [f"{database}.{table}" for table in table_names(name)]
     folder = f"{warehouse.root}/streams/{name}"
@@ -81,7 +86,7 @@ def run_streams(
     warehouse: Warehouse,
     database: str,
     every: str | None = None,
-    files_per_batch: int | None = None,
+    files_per_batch: int | Mapping[str, int] | None = None,
     jobs: Sequence[str] = tuple(STREAM_JOBS),
 ) -> DataFrame:
     """Run the jobs side by side until all have ended, and return the sizes of their tables, as read by name.
